@@ -29,7 +29,7 @@ def locate_municipalities(answers: DataFrame, municipalities: DataFrame) -> Data
         F.min(F.when(on_earth, F.struct("linha", "latitude", "longitude"))).alias("first"),
         F.max(holds_a_day).alias("has_weather"),
     )
-    return by_code(requested.dropna(subset="first"), "code", municipalities).select(
+    return by_code(requested.dropna(subset="first"), F.col("code"), municipalities).select(
         "codigo_ibge",
         F.col("nome_municipio").alias("nome"),
         F.col("uf_municipio").alias("uf"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from celeiro.functions.measures import below, exact_mean, exact_sum
 from celeiro.lakehouse import tables
-from celeiro.operators.frames import union_by_name
+from celeiro.operators.frames import computed_once, union_by_name
 from celeiro.operators.joins import as_of_join, lookup
 from celeiro.operators.medians import exact_median
 from celeiro.plans.landed import open_star
@@ -25,15 +25,15 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 def state_month_quotes(monthly_prices: DataFrame) -> DataFrame:
     """Municipal quotes with a state and a real month, their state and trade level upper-cased."""
-    quotes = priced_quotes(monthly_prices, MUNICIPAL_MONTHLY)
-    dated = quotes.where(F.col("uf").isNotNull() & F.col("mes").between(1, 12))
-    return dated.withColumns({name: F.upper(name) for name in ("uf", "nivel_comercializacao")})
+    upper_cased = {name: F.upper(name) for name in ("uf", "nivel_comercializacao")}
+    quotes = priced_quotes(monthly_prices, MUNICIPAL_MONTHLY).withColumns(upper_cased)
+    return computed_once(quotes, "mes", *upper_cased).where(F.col("uf").isNotNull() & F.col("mes").between(1, 12))
 
 
 def weekly_quotes(weekly_prices: DataFrame) -> DataFrame:
     """Municipal quotes with a readable ``week_start``."""
-    quotes = priced_quotes(weekly_prices, MUNICIPAL_WEEKLY)
-    return quotes.withColumn("week_start", week_start()).where(F.col("week_start").isNotNull())
+    quotes = priced_quotes(weekly_prices, MUNICIPAL_WEEKLY).withColumn("week_start", week_start())
+    return computed_once(quotes, "week_start").where(F.col("week_start").isNotNull())
 
 
 def compare_trade_levels(monthly_prices: DataFrame) -> DataFrame:

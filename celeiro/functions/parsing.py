@@ -12,18 +12,19 @@ from celeiro.functions.text import ColumnOrName, as_column
 # Spark's own casts would also accept "2d", "NaN", "2024" as a date and the like.
 _NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*\z"
 _YEAR = "(?:19|20|21)[0-9]{2}"
-_DATE = rf"(?U)\A\s*+({_YEAR}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR})(?: |\s*\z)"
+_ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
+_DATE = rf"(?U)\A\s*+({_ISO_DATE}|[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR})(?: |\s*\z)"
 
 
 def finite(value: ColumnOrName) -> Column:
     """The double itself, or null for NaN and infinities."""
-    # The remainder keeps a finite value and turns an infinite one into NaN, evaluating ``value`` only once.
-    return F.nanvl(as_column(value) % math.inf, F.lit(None))
+    return F.when(F.abs(value) < math.inf, as_column(value))
 
 
 def number(text: ColumnOrName) -> Column:
     """A decimal-point number as a double."""
-    return finite(F.regexp_extract(text, _NUMBER, 1).try_cast("double"))
+    # Like ``finite``, but parsing only once: the remainder keeps a finite value and turns an overflow into NaN.
+    return F.nanvl(F.regexp_extract(text, _NUMBER, 1).try_cast("double") % math.inf, F.lit(None))
 
 
 def comma_number(text: ColumnOrName) -> Column:
@@ -42,5 +43,6 @@ def integer_or_zero(text: ColumnOrName) -> Column:
 
 def date(text: ColumnOrName) -> Column:
     """A day-first or ISO date of the years 1900 to 2199, ignoring whatever follows the first space."""
-    day = F.regexp_extract(text, _DATE, 1)
-    return F.regexp_replace(day, r"\A([0-9]++)/([0-9]++)/([0-9]++)", "$3-$2-$1").try_cast("date")
+    text = as_column(text)
+    as_iso = F.regexp_replace(F.regexp_extract(text, _DATE, 1), r"\A([0-9]++)/([0-9]++)/([0-9]++)", "$3-$2-$1")
+    return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text).otherwise(as_iso).try_cast("date")

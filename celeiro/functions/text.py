@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 import re
 import unicodedata
 from collections.abc import Mapping, Sequence
@@ -14,6 +16,8 @@ ColumnOrName = Column | str
 # Spellings of "no value" in the feeds, besides the empty string.
 NULL_TOKENS = ("NA", "N/A", "nan", "NaN", "NULL", "null")
 
+_PLAIN_RANGES = (("0", "N"), ("O", "n"))
+
 # Spark has no Unicode normalisation function, but it ships ICU for its collations.
 _NORMALISER = "com.ibm.icu.text.Normalizer"
 
@@ -26,10 +30,9 @@ def has_value(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column
     """Whether the text, once trimmed, is neither empty nor one of ``tokens``."""
     text = as_column(text)
     is_token = text.rlike(rf"(?U)\A\s*+(?:{'|'.join(map(re.escape, tokens))})?\s*\z")
-    if any("0" <= token <= "M" for token in tokens):
-        return ~is_token
-    # Most cells start with a digit, and two comparisons spare them the regular expression.
-    return text.between("0", "M") | ~is_token
+    # Most text falls in a range that holds no token, and two comparisons spare it the regular expression.
+    clear = [text.between(*ends) for ends in _PLAIN_RANGES if not any(ends[0] <= token <= ends[1] for token in tokens)]
+    return functools.reduce(operator.or_, [*clear, ~is_token])
 
 
 def value_of(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:
@@ -70,9 +73,11 @@ def unquoted(text: ColumnOrName) -> Column:
 
 def scrubbed(text: ColumnOrName) -> Column:
     """The text without the residue of web forms: enclosing quotes, short tags and escaped apostrophes."""
+    text = as_column(text)
     untagged = F.regexp_replace(unquoted(trimmed(text)), r"<[^>]{0,30}>", "")
     unescaped = F.regexp_replace(untagged, r"(?<!\\)\\++(?=')", "")
-    return F.nullif(trimmed(unescaped), F.lit(""))
+    is_clean = text.rlike(r"""(?U)\A(?![\s'"])[^<\\]++(?<!\s)\z""")
+    return F.when(is_clean, text).otherwise(F.nullif(trimmed(unescaped), F.lit("")))
 
 
 def respelled(text: ColumnOrName, corrections: Mapping[str, str]) -> Column:
@@ -83,9 +88,8 @@ def respelled(text: ColumnOrName, corrections: Mapping[str, str]) -> Column:
 
 def split_alternate_name(text: ColumnOrName) -> tuple[Column, Column]:
     """The two halves of ``name / alternate``; the second is null when absent or empty."""
-    halves = F.split(text, "/", 2)
-    name, alternate = (trimmed(unquoted(trimmed(F.get(halves, index)))) for index in (0, 1))
-    return name, F.nullif(alternate, F.lit(""))
+    halves = F.transform(F.split(text, "/", 2), lambda half: trimmed(unquoted(trimmed(half))))
+    return F.get(halves, 0), F.nullif(F.get(halves, 1), F.lit(""))
 
 
 def contains_in_any_case(text: ColumnOrName, part: str) -> Column:

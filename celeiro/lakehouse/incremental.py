@@ -55,11 +55,11 @@ def merge_newest(lake: Lakehouse, table: Table, rows: DataFrame, keys: Sequence[
     """
     journal = lake.run_log / "merges" / table.name
     stopped = [copy for copy in journal.folders() if (copy / _COMPLETE).exists() and not (copy / _PUBLISHED).exists()]
-    incoming = union_by_name([rows.select(*table.columns), *(_staged(table, copy) for copy in stopped)])
+    incoming = union_by_name([rows, *(_staged(table, copy) for copy in stopped)])
     touched = [partition for (partition,) in incoming.select(table.partition).distinct().collect()]
     if touched:
         stored = lake.read(table).where(F.col(table.partition).isin(touched))
-        merged = first_per_key(stored.unionByName(incoming), keys, [F.desc(name) for name in version])
+        merged = first_per_key(union_by_name([stored, incoming]), keys, [F.desc(name) for name in version])
         with journal.working_folder() as own_copy:
             _stage(table, merged, own_copy)
             lake.replace_partitions(dataclasses.replace(table, rebalanced=False), _staged(table, own_copy))

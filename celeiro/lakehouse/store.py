@@ -43,12 +43,10 @@ class Lakehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Store a load in place of the previous one and count its rows. A load without rows changes nothing."""
-        if not table.replaced_whole:
-            written = self.replace_partitions(table, rows)
-        elif rows.isEmpty():
-            written = 0
+        if table.replaced_whole and self.holds(table):
+            written = 0 if rows.isEmpty() else write_table(table, rows, self.folder(table), "overwrite")
         else:
-            written = write_table(table, rows, self.folder(table), "overwrite")
+            written = self.replace_partitions(table, rows)
         if not written:
             log.warning("the load of %s has no rows; the stored table is left as it was", table.name)
         return written

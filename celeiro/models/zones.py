@@ -51,7 +51,8 @@ def cluster_profiles(profiles: DataFrame, zones: int = ZONES) -> DataFrame:
         .withColumn("profile", F.array(*scores))
         .withColumn("features", array_to_vector("profile"))
     )
-    model = KMeans(k=zones, seed=_SEED, maxIter=100, tol=1e-3).fit(points)
+    # The default block solver fails when there are fewer distinct profiles than zones.
+    model = KMeans(k=zones, seed=_SEED, maxIter=100, tol=1e-3, solver="row").fit(points)
     members = model.transform(points).select("codigo_ibge", (F.col("prediction") + 1).alias("zone"), "profile")
     squares = F.zip_with("profile", "centre", lambda own, mean: F.pow(own - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

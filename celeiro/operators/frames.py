@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from celeiro.session import scratch_folder
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 256 << 10
-
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str) -> DataFrame:
     """Settings or results held in Python as a local relation, whose size Catalyst knows."""
@@ -28,6 +26,26 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep Catalyst from copying the expressions behind these columns into every later filter on them.
+
+    A parser would otherwise run once per filter and again for the result. Filters on other columns still
+    reach the scan.
+    """
+    if not columns:
+        return rows
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(F.struct(*columns))))
+
+
+def transform_columns(rows: DataFrame, columns: Sequence[str], change: Callable[[Column], Column]) -> DataFrame:
+    """Apply one long expression to many columns of the same type.
+
+    A copy of it per column would generate a method too large for the JVM to compile to machine code.
+    """
+    packed = rows.withColumn("_changed", F.transform(F.array(*columns), lambda value: change(value)))
+    return packed.withColumns({name: F.get("_changed", index) for index, name in enumerate(columns)}).drop("_changed")
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to shared scratch storage and read them back.
 
@@ -42,13 +60,3 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, which comes from file sizes and costs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Hand a small scan to more cores before each of its rows is exploded into many.
-
-    Spark splits files by their bytes, not by the work they cause. A scan with a split per core is left alone.
-    """
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, key) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows

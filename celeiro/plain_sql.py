@@ -13,8 +13,8 @@ from unicodedata import normalize
 
 _TRIM = r"regexp_replace(@, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')"
 _DAY = f"split_part({_TRIM}, ' ', 1)"
-# DuckDB has no NFKD, so ordinal signs, the no-break space and the full-width forms are translated.
-_VARIANTS = "ªº\N{NO-BREAK SPACE}" + "".join(map(chr, range(0xFF10, 0xFF5B)))
+# DuckDB has no NFKD, so ordinal signs, the no-break space and full-width letters and digits are translated.
+_VARIANTS = "ªº\N{NO-BREAK SPACE}" + "".join(filter(str.isalnum, map(chr, range(0xFF10, 0xFF5B))))
 _RULES = {
     "trim": _TRIM,
     "value": f"CASE WHEN {_TRIM} NOT IN ('', 'NA', 'N/A', 'nan', 'NaN', 'NULL', 'null') THEN @ END",

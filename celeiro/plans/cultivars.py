@@ -14,6 +14,7 @@ from celeiro.lakehouse import tables
 from celeiro.lakehouse.incremental import insert_absent
 from celeiro.lakehouse.star import Star
 from celeiro.lakehouse.store import Lakehouse
+from celeiro.operators.frames import transform_columns
 from celeiro.operators.ranking import first_per_key
 from celeiro.plans.load import FactLoad, run_load
 from celeiro.plans.matching import with_tracked_crop
@@ -76,10 +77,10 @@ def sector(maintainer: ColumnOrName, public_bodies: Sequence[str] = PUBLIC_BODIE
 
 
 def clean_registry(raw: DataFrame) -> DataFrame:
-    """The registry's rows scrubbed and parsed. Of rows that are identical afterwards, the first is kept."""
+    """The registry's rows scrubbed and parsed; ``cultura`` is the folded plant name, tracked or not."""
     name, alternate_name = split_alternate_name("cultivar")
-    cleaned = (
-        raw.withColumns({column: registry_text(column) for column in _FREE_TEXT})
+    return (
+        transform_columns(raw, _FREE_TEXT, registry_text)
         .withColumns(
             {
                 "cultivar": name,
@@ -94,6 +95,10 @@ def clean_registry(raw: DataFrame) -> DataFrame:
         )
         .withColumns({"cultura": folded("nome_comum"), "ano": F.year("data_reg")})
     )
+
+
+def distinct_applications(cleaned: DataFrame) -> DataFrame:
+    """The first of the rows that are identical once cleaned."""
     return first_per_key(cleaned, CLEANED_COLUMNS, ["linha"])
 
 
@@ -117,6 +122,7 @@ CULTIVARS = FactLoad(
     table=tables.CULTIVARS,
     clean=clean_registry,
     resolve=tracked_registrations,
+    drop_copies=distinct_applications,
     extend_dimension=add_maintainers,
 )
 
@@ -135,7 +141,8 @@ def dim_maintainer(spark: SparkSession, landing: str, root: str | None = None) -
 
 def clean_cultivar_registry(spark: SparkSession, landing: str) -> DataFrame:
     """The whole cleaned registry, of all species, before validation."""
-    return clean_registry(Landing(spark, landing).read(feeds.CULTIVARS)).select("linha", *CLEANED_COLUMNS)
+    cleaned = clean_registry(Landing(spark, landing).read(feeds.CULTIVARS))
+    return distinct_applications(cleaned).select("linha", *CLEANED_COLUMNS)
 
 
 def spelling_corrections(raw: DataFrame) -> DataFrame:

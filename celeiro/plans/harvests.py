@@ -10,6 +10,7 @@ from celeiro.functions.parsing import integer, number
 from celeiro.functions.text import has_value, value_of
 from celeiro.lakehouse import tables
 from celeiro.lakehouse.star import Star
+from celeiro.operators.frames import computed_once
 from celeiro.plans.load import FactLoad, run_load
 from celeiro.plans.matching import by_code, municipality_code
 from celeiro.quality import rules
@@ -42,10 +43,11 @@ def pivot_measures(values: DataFrame, star: Star) -> DataFrame:
 
     The directory is joined after the aggregation, when no municipality is heavier than another.
     """
-    usable = values.where(has_value("d1n")).dropna(subset=["ano", "medida", "valor"])
+    parsed = ("ano", "medida", "valor")
+    usable = computed_once(values.where(has_value("d1n")), *parsed).dropna(subset=parsed)
     measures = (exact_mean(F.when(F.col("medida") == name, F.col("valor"))).alias(name) for name in VARIABLES.values())
     harvests = usable.groupBy("cultura", "cod_municipio_ibge", "ano").agg(*measures)
-    return by_code(harvests, "cod_municipio_ibge", star.municipalities())
+    return by_code(harvests, F.col("cod_municipio_ibge"), star.municipalities())
 
 
 HARVESTS = FactLoad(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from celeiro.functions.crops import TRACKED_CROPS
 from celeiro.lakehouse.star import Star, StoredStar, named_columns
@@ -43,7 +44,7 @@ class LandedStar(Star):
 
     def municipalities(self) -> DataFrame:
         """Nothing is stored, so the landing position of a code's first entry serves as its id."""
-        entries = directory_entries(self.landing.read(DIRECTORY)).dropna(subset="codigo_ibge")
+        entries = directory_entries(self.landing.read(DIRECTORY)).where(F.col("codigo_ibge").isNotNull())
         return first_per_key(entries, ["codigo_ibge"], ["linha"]).withColumnRenamed("linha", "id_municipio")
 
     def fact(self, table: Table) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from celeiro.lakehouse.star import Star, StoredStar
 from celeiro.lakehouse.store import Lakehouse
 from celeiro.lakehouse.tables import Table
-from celeiro.operators.frames import spread
 from celeiro.operators.joins import lookup
 from celeiro.plans.dimensions import load_directory, seed_crops
 from celeiro.plans.matching import crops_by_label
@@ -41,8 +40,8 @@ class FactLoad:
     crop_label: str | None = None
     # The values of the raw ``feed`` column that belong to this fact, where facts share a raw table.
     feed_names: tuple[str, ...] = ()
-    # Whether one raw row becomes many fact rows.
-    explodes: bool = False
+    # Removes the cleaned rows that merely repeat another, so that they are not rejected twice.
+    drop_copies: Callable[[DataFrame], DataFrame] = lambda rows: rows
     # Adds to a dimension from the rows that passed, before the fact is stored.
     extend_dimension: Callable[[Lakehouse, DataFrame], object] | None = None
 
@@ -54,10 +53,10 @@ class FactLoad:
 
     def bad_rows(self, raw: DataFrame) -> DataFrame:
         """The cleaned rows that break the contract, of tracked crops or not."""
-        return self.contract.bad_rows(self.clean(self.own_rows(raw)))
+        return self.drop_copies(self.contract.bad_rows(self.clean(self.own_rows(raw))))
 
     def fact_rows(self, raw: DataFrame, star: Star) -> DataFrame:
-        rows = self.good_rows(spread(raw, "linha") if self.explodes else raw)
+        rows = self.good_rows(raw)
         if self.crop_label:
             crops = crops_by_label(self.own_rows(raw), self.crop_label, star.tracked_crops)
             labelled = rows.withColumn("_label", F.col(self.crop_label)).drop("cultura")

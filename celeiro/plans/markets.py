@@ -12,7 +12,7 @@ from celeiro.functions.text import trimmed_value, value_of
 from celeiro.lakehouse import tables
 from celeiro.lakehouse.star import Star
 from celeiro.plans.load import FactLoad, run_load
-from celeiro.plans.matching import by_code
+from celeiro.plans.matching import by_code, municipality_code
 from celeiro.quality import rules
 from celeiro.sources import feeds
 
@@ -54,7 +54,7 @@ def clean_prices(raw: DataFrame) -> DataFrame:
 
 def locate_quotes(quotes: DataFrame, star: Star) -> DataFrame:
     """State-level quotes have no municipality, so rows without one are kept."""
-    return by_code(quotes, "cod_ibge", star.municipalities(), "left")
+    return by_code(quotes, municipality_code("cod_ibge"), star.municipalities(), "left")
 
 
 def priced_quotes(prices: DataFrame, feed: str) -> DataFrame:

@@ -34,10 +34,10 @@ def municipality_code(code: ColumnOrName) -> Column:
     return F.substring(trimmed(code), 1, CODE_LENGTH)
 
 
-def by_code(rows: DataFrame, code: str, municipalities: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the municipality that ``code`` names. A left join keeps the rows without one."""
+def by_code(rows: DataFrame, code: Column, municipalities: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the municipality that a ``municipality_code`` names. A left join keeps the rows without one."""
     known = as_seen_from_facts(municipalities, "id_municipio").withColumn("_code", F.col("codigo_ibge"))
-    coded = rows.withColumn("_code", municipality_code(code)).drop("codigo_ibge")
+    coded = rows.withColumn("_code", code).drop("codigo_ibge")
     return lookup(coded, known, ["_code"], how).drop("_code")
 
 

@@ -10,7 +10,7 @@ from celeiro.lakehouse import tables
 from celeiro.lakehouse.star import Star
 from celeiro.operators.ranking import first_per_key
 from celeiro.plans.load import FactLoad, run_load
-from celeiro.plans.matching import by_code
+from celeiro.plans.matching import by_code, municipality_code
 from celeiro.quality import rules
 from celeiro.sources import feeds
 
@@ -27,7 +27,8 @@ def clean_vegetation(raw: DataFrame) -> DataFrame:
 
 
 def first_of_each_year(seasons: DataFrame, star: Star) -> DataFrame:
-    return first_per_key(by_code(seasons, "codigo_ibge", star.municipalities()), ["codigo_ibge", "ano"], ["linha"])
+    located = by_code(seasons, municipality_code("codigo_ibge"), star.municipalities())
+    return first_per_key(located, ["codigo_ibge", "ano"], ["linha"])
 
 
 VEGETATION = FactLoad(

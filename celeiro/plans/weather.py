@@ -11,9 +11,10 @@ from celeiro.functions.text import value_of
 from celeiro.lakehouse import tables
 from celeiro.lakehouse.incremental import merge_newest
 from celeiro.lakehouse.star import Star, StoredStar
+from celeiro.operators.frames import computed_once
 from celeiro.operators.ranking import first_per_key
-from celeiro.plans.load import FactLoad, keyed_rows, run_load
-from celeiro.plans.matching import by_code
+from celeiro.plans.load import FactLoad, run_load
+from celeiro.plans.matching import by_code, municipality_code
 from celeiro.quality import rules
 from celeiro.sources import feeds
 
@@ -28,7 +29,7 @@ DAILY_MEASURES = {
 }
 
 _DAY_KEY = ("id_municipio", "data")
-_ANSWER_VERSION = ("consultado_em", "linha")
+_READING_VERSION = ("consultado_em", "linha", "posicao")
 
 
 def clean_answers(raw: DataFrame) -> DataFrame:
@@ -44,15 +45,20 @@ def explode_days(answers: DataFrame) -> DataFrame:
     )
 
 
-def latest_readings(answers: DataFrame, star: Star) -> DataFrame:
-    """One row per municipality and day: the latest reading, whole, even where an earlier one had more values."""
-    days = explode_days(by_code(answers, "codigo_ibge", star.municipalities())).where(F.col("data").isNotNull())
-    latest = first_per_key(days, _DAY_KEY, [F.desc(name) for name in (*_ANSWER_VERSION, "posicao")])
-    return latest.withColumns(
+def readings(answers: DataFrame, star: Star) -> DataFrame:
+    """Every dated day of every answer for a known municipality."""
+    located = by_code(answers, municipality_code("codigo_ibge"), star.municipalities())
+    days = computed_once(explode_days(located), "data").where(F.col("data").isNotNull())
+    return days.withColumns(
         {"umidade_media": F.lit(None).cast("double"), "estacao_id": F.lit(STATION), "ano_mes": year_month("data")}
     )
 
 
+def latest_readings(answers: DataFrame, star: Star) -> DataFrame:
+    """One row per municipality and day: the latest reading, whole, even where an earlier one had more values."""
+    return first_per_key(readings(answers, star), _DAY_KEY, [F.desc(name) for name in _READING_VERSION])
+
+
 WEATHER = FactLoad(
     source="open_meteo",
     feed=feeds.WEATHER,
@@ -60,7 +66,6 @@ WEATHER = FactLoad(
     table=tables.WEATHER,
     clean=clean_answers,
     resolve=latest_readings,
-    explodes=True,
 )
 
 
@@ -69,8 +74,8 @@ def merge_answers(star: StoredStar, answers: DataFrame) -> list[int]:
 
     A stored day gives way only to a later reading, so batches may come late, out of order or twice.
     """
-    days = keyed_rows(star, WEATHER, WEATHER.feed.conform(answers))
-    return merge_newest(star.lake, tables.WEATHER, days, _DAY_KEY, _ANSWER_VERSION)
+    days = readings(WEATHER.good_rows(WEATHER.feed.conform(answers)), star)
+    return merge_newest(star.lake, tables.WEATHER, days, _DAY_KEY, _READING_VERSION)
 
 
 def etl_weather(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from celeiro.functions.text import has_value, value_of
 from celeiro.lakehouse import tables
 from celeiro.lakehouse.star import Star
 from celeiro.plans.load import FactLoad, run_load
-from celeiro.plans.matching import by_code
+from celeiro.plans.matching import by_code, municipality_code
 from celeiro.quality import rules
 from celeiro.sources import feeds
 from celeiro.sources.feeds import PERIOD_COLUMNS
@@ -30,7 +30,7 @@ def unpivot_periods(rows: DataFrame, star: Star) -> DataFrame:
 
     A delivery that already has ``periodo_plantio`` and ``risco_climatico`` columns passes through.
     """
-    located = by_code(rows, "cod_municipio_ibge", star.municipalities())
+    located = by_code(rows, municipality_code("geocodigo"), star.municipalities())
     periods, cells = [F.lit(name) for name in PERIOD_COLUMNS], list(PERIOD_COLUMNS)
     if {"periodo_plantio", "risco_climatico"} <= set(rows.columns):
         periods.append(F.col("periodo_plantio"))
@@ -47,7 +47,6 @@ RISKS = FactLoad(
     clean=clean_zoning,
     resolve=unpivot_periods,
     crop_label="nome_cultura",
-    explodes=True,
 )
 
 

@@ -11,7 +11,7 @@ from celeiro.operators.frames import materialise, union_by_name
 from celeiro.operators.ranking import first_per_key
 from celeiro.operators.similarity import edit_distance_join
 from celeiro.plans.landed import LOADS, LandedStar
-from celeiro.plans.matching import by_code, by_name, with_tracked_crop
+from celeiro.plans.matching import by_code, by_name, municipality_code, with_tracked_crop
 from celeiro.sources import feeds
 from celeiro.sources.csv_feeds import REGISTRY_NULL_TOKENS
 from celeiro.sources.feeds import Landing
@@ -73,7 +73,7 @@ def risk_municipalities(spark: SparkSession, landing: str) -> DataFrame:
     codes = spellings.groupBy(trimmed_value("geocodigo").alias("cod_municipio_ibge")).agg(
         first_row.alias("first"), F.sum("n_rows").alias("n_rows")
     )
-    return by_code(codes.dropna(), "cod_municipio_ibge", star.municipalities(), "left").select(
+    return by_code(codes.dropna(), municipality_code("cod_municipio_ibge"), star.municipalities(), "left").select(
         "cod_municipio_ibge",
         value_of("first.municipio").alias("municipio"),
         value_of("first.uf").alias("uf"),

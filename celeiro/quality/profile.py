@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from celeiro.functions.parsing import comma_number, date, number
 from celeiro.functions.text import NULL_TOKENS, folded, has_value, value_of
 from celeiro.operators.frames import union_by_name
-from celeiro.plans.cultivars import clean_registry, spelling_corrections
+from celeiro.plans.cultivars import clean_registry, distinct_applications, spelling_corrections
 from celeiro.sources import feeds
 from celeiro.sources.csv_feeds import REGISTRY_NULL_TOKENS
 from celeiro.sources.feeds import Feed, Landing
@@ -65,7 +65,7 @@ def _registry_changes(raw: DataFrame) -> list[DataFrame]:
     }
     return [
         _metrics(feeds.CULTIVARS, spelling_corrections(raw), corrected),
-        _metrics(feeds.CULTIVARS, clean_registry(raw), after_cleaning),
+        _metrics(feeds.CULTIVARS, distinct_applications(clean_registry(raw)), after_cleaning),
     ]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.errors import ContractError, require_columns
+from celeiro.operators.frames import computed_once
 from celeiro.sources.json_feeds import DAILY_SERIES
 
 
@@ -79,7 +80,8 @@ class DataContract:
         return F.array_compact(F.array(*described))
 
     def good_rows(self, rows: DataFrame) -> DataFrame:
-        return self.coerce(rows).where(~self.is_broken())
+        parsed = (check.column_name for check in self.checks() if check.rule == "range")
+        return computed_once(self.coerce(rows), *parsed).where(~self.is_broken())
 
     def bad_rows(self, rows: DataFrame) -> DataFrame:
         return self.coerce(rows).where(self.is_broken())

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from celeiro.filesystem import StoragePath
 from celeiro.functions.crops import TRACKED_CROPS
 from celeiro.functions.text import folded, has_value, value_of
-from celeiro.operators.frames import spread
 from celeiro.session import scratch_folder
 from celeiro.sources.delimited import Dialect
 from celeiro.sources.feeds import PERIOD_COLUMNS, ZONING, Landing
@@ -43,7 +42,7 @@ def split_risk_by_crop(spark: SparkSession, landing: str, target: str | None = N
     """Split the landed zoning into ``target``, by default scratch storage, and describe the rows written."""
     folder = StoragePath(spark, target) if target else scratch_folder(spark, "crop-files")
     zoning = Landing(spark, landing).read(ZONING)
-    write_crop_files(spread(zoning, "linha"), folder)
+    write_crop_files(zoning, folder)
     written = CROP_FILE_DIALECT.reader(spark, [*zoning.columns, "cultura"]).csv(str(folder))
     return written.select(
         "cultura",

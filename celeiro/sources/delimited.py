@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from celeiro.errors import require_columns
 from celeiro.filesystem import StoragePath
 from celeiro.functions.text import NULL_TOKENS, fold_literal, value_of
-from celeiro.operators.frames import union_by_name
+from celeiro.operators.frames import transform_columns, union_by_name
 from celeiro.sources.provenance import with_landing_position
 
 _MALFORMED = "_malformed_line"
@@ -85,7 +85,7 @@ def read_delimited(
         reader = dialect.reader(spark, [*columns, _MALFORMED])
         reader = reader.options(columnNameOfCorruptRecord=_MALFORMED, columnPruning=False)
         lines = reader.csv([_literal_path(file) for file in files]).where(_is_sound(columns, dialect))
-        part = lines.select(*(value_of(name, dialect.null_tokens).alias(name) for name in columns))
+        part = transform_columns(lines.drop(_MALFORMED), columns, lambda text: value_of(text, dialect.null_tokens))
         part = part.withColumns({name: value for name, value in defaults.items() if name not in columns})
         if "linha" in columns:
             part = part.withColumn("linha", F.col("linha").try_cast("bigint"))
