@@ -68,8 +68,12 @@ def summarise_periods(weather: DataFrame) -> DataFrame:
     complete = (
         weather.dropna(subset=[RAIN, "temp_min_c"])
         .groupBy("codigo_ibge", F.year("data"), ten_day_period("data").alias("period"))
-        .agg(F.count("*").alias("days"), F.min("data").alias("day"), exact_sum(RAIN).alias("rain"), frost_days().alias("frosts"))
-        .where(F.col("days") == ten_day_length("day"))
+        .agg(
+            (F.count("*") == ten_day_length(F.min("data"))).alias("is_complete"),
+            exact_sum(RAIN).alias("rain"),
+            frost_days().alias("frosts"),
+        )
+        .where("is_complete")
     )
     return complete.groupBy("codigo_ibge", "period").agg(
         F.count("*").cast("int").alias("n_years"),

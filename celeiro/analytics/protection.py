@@ -109,3 +109,9 @@ def match_traits(cultivars: DataFrame, pesticides: DataFrame, traits: DataFrame
     return lookup(marked, lookup(ingredients, traits, ["substance"]), ["cultura", "mark"]).select(
         "cultura", "nr_registro", "cultivar", "situacao", "mark", "ingredient", "n_products", "n_unmixed"
     )
+
+
+def tolerated_herbicides(spark: SparkSession, folder: str) -> DataFrame:
+    """The registered herbicides that each cultivar with a well-known trait mark tolerates."""
+    star = open_star(spark, folder)
+    return match_traits(star.fact(tables.CULTIVARS), star.fact(tables.PESTICIDES))

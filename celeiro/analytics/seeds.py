@@ -54,9 +54,8 @@ def share_seed_area(fields: DataFrame, cultivars: DataFrame) -> DataFrame:
 
     Case, accents and spaces do not matter. A main name beats an alternate one, then the smaller registration.
     """
-    names = cultivars.select(
-        "cultura", "nr_registro", "mantenedor", F.posexplode(F.array("cultivar", "nome_secundario")).alias("kind", "name")
-    ).withColumn("name", _name_key("name"))
+    each_name = F.posexplode(F.array("cultivar", "nome_secundario")).alias("kind", "name")
+    names = cultivars.select("cultura", "nr_registro", "mantenedor", each_name).withColumn("name", _name_key("name"))
     owners = first_per_key(names, ["cultura", "name"], ["kind", F.asc_nulls_last("nr_registro")])
     sown = (
         fields.where((F.col("area_ha") > 0) & F.col("safra").isNotNull())

@@ -71,11 +71,23 @@ class StoragePath:
         if not system.rename(path, destination):
             raise OSError(f"could not move {self} to {target}")
 
+    def new_folder(self, prefix: str = "") -> StoragePath:
+        """Create a subfolder under a name that nothing else has."""
+        folder = self / f"{prefix}{uuid.uuid4().hex}"
+        folder.make_folder()
+        return folder
+
+    def temporary_folder(self, prefix: str) -> StoragePath:
+        """A ``new_folder`` that is removed when the Spark application ends."""
+        folder = self.new_folder(prefix)
+        system, path = folder._hadoop()
+        system.deleteOnExit(path)
+        return folder
+
     @contextmanager
     def working_folder(self) -> Iterator[StoragePath]:
-        """A new, uniquely named subfolder. It is removed if the block succeeds and kept for recovery if not."""
-        folder = self / uuid.uuid4().hex
-        folder.make_folder()
+        """A ``new_folder`` that is removed if the block succeeds, and kept for recovery if not."""
+        folder = self.new_folder()
         yield folder
         system, path = folder._hadoop()
         system.delete(path, True)

@@ -34,16 +34,19 @@ def insert_absent(lake: Lakehouse, dimension: Table, offers: DataFrame, order: S
     return added
 
 
-def append_once(lake: Lakehouse, table: Table, rows: DataFrame, receipt: StoragePath) -> None:
-    """Append the rows unless ``receipt`` shows that this was done; a stopped attempt is finished instead.
+def append_once(lake: Lakehouse, table: Table, rows: DataFrame, delivery: str) -> int:
+    """Append a delivery's rows, unless that was done before; returns the number of rows newly written.
 
-    The rows are written inside the receipt folder, marked complete and then moved into the table file by
-    file. A moved file cannot be moved again, and the emptied folder stays as the record.
+    The rows are written aside, marked complete and then moved into the table file by file. A second call only
+    moves what a stopped one left behind, and the mark stays as the receipt.
     """
-    if not (receipt / _COMPLETE).exists():
-        _stage(table, rows, receipt)
-    for file in list(receipt.data_files()):
-        (receipt / file).move_to(lake.folder(table) / file)
+    attempts, written = lake.run_log / "receipts" / table.name / delivery, 0
+    if not _complete_copies(attempts):
+        written = _stage(table, rows, attempts.new_folder())
+    for copy in _complete_copies(attempts):
+        for file in list(copy.data_files()):
+            (copy / file).move_to(lake.folder(table) / file)
+    return written
 
 
 def merge_newest(lake: Lakehouse, table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> list:
@@ -54,7 +57,7 @@ def merge_newest(lake: Lakehouse, table: Table, rows: DataFrame, keys: Sequence[
     one takes that copy as further input.
     """
     journal = lake.run_log / "merges" / table.name
-    stopped = [copy for copy in journal.folders() if (copy / _COMPLETE).exists() and not (copy / _PUBLISHED).exists()]
+    stopped = [copy for copy in _complete_copies(journal) if not (copy / _PUBLISHED).exists()]
     incoming = union_by_name([rows, *(_staged(table, copy) for copy in stopped)])
     touched = [partition for (partition,) in incoming.select(table.partition).distinct().collect()]
     if touched:
@@ -68,9 +71,14 @@ def merge_newest(lake: Lakehouse, table: Table, rows: DataFrame, keys: Sequence[
     return touched
 
 
-def _stage(table: Table, rows: DataFrame, folder: StoragePath) -> None:
-    write_table(table, rows, folder, "overwrite")
+def _stage(table: Table, rows: DataFrame, folder: StoragePath) -> int:
+    written = write_table(table, rows, folder, "append")
     (folder / _COMPLETE).write_text("")
+    return written
+
+
+def _complete_copies(parent: StoragePath) -> list[StoragePath]:
+    return [copy for copy in parent.folders() if (copy / _COMPLETE).exists()]
 
 
 def _staged(table: Table, folder: StoragePath) -> DataFrame:

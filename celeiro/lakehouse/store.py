@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from celeiro.filesystem import StoragePath
 from celeiro.lakehouse.tables import Table
-from celeiro.operators.frames import small_table
+from celeiro.operators.frames import materialise, small_table
 from celeiro.session import scratch_folder
 
 log = logging.getLogger(__name__)
 
 COMPRESSION = "zstd"
 
+# The folder for the quarantine, run reports and stream state. Its hyphen keeps it out of the SQL catalog.
+RUN_LOG = "run-log"
+
 
 class Lakehouse:
     """One folder per table under ``root``. Without a root, a new folder in shared scratch storage is used."""
@@ -23,8 +26,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = StoragePath(spark, str(root)) if root else scratch_folder(spark, "lakehouse")
-        # Quarantine, run reports and stream state. The hyphen keeps this folder out of the SQL catalog.
-        self.run_log = self.root / "run-log"
+        self.run_log = self.root / RUN_LOG
 
     def folder(self, table: Table) -> StoragePath:
         return self.root / table.name
@@ -44,6 +46,8 @@ class Lakehouse:
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Store a load in place of the previous one and count its rows. A load without rows changes nothing."""
         if table.replaced_whole and self.holds(table):
+            # This kind of overwrite empties the table first, so the rows are computed before it starts.
+            rows = materialise(rows.select(*table.columns), table.name)
             written = 0 if rows.isEmpty() else write_table(table, rows, self.folder(table), "overwrite")
         else:
             written = self.replace_partitions(table, rows)

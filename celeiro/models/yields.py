@@ -1,6 +1,6 @@
 """Predicting a year's yields and crop failures before the harvest survey is published.
 
-One ridge regression serves all crops. It explains yield, relative to the crop's mean, by the municipality's
+One ridge regression serves all crops. It explains yield, relative to the crop's norm, by the municipality's
 own level and by how far the year's vegetation and weather departed from what is usual there.
 """
 
@@ -22,7 +22,7 @@ _KEYS = ("cultura", "codigo_ibge")
 
 # A relative yield outside this range is a typing error, and must not steer the fit.
 _PLAUSIBLE_RELATIVE_YIELD = (0.0, 4.0)
-# The crop's mean counts as this many years of a municipality's own history.
+# The crop's norm counts as this many years of a municipality's own history.
 _PRIOR_YEARS = 0.3
 _MIN_OBSERVED_DAYS = 180
 _RIDGE = 1e-3
@@ -38,8 +38,15 @@ def yield_features(panel: DataFrame, year: int) -> DataFrame:
     planted = panel.where((F.col("ano") <= year) & (F.col("area_plantada_ha") > 0))
     known = planted.withColumn("known", F.when(F.col("ano") < year, F.col("yield_t_ha")))
     is_training = F.col("known").isNotNull()
-    scaled = with_group_totals(known, ["cultura"], crop_mean=F.avg("known"), crop_failure_rate=F.avg(_failed("known")))
-    relative = _clamped(F.try_divide("known", "crop_mean"), *_PLAUSIBLE_RELATIVE_YIELD)
+    scaled = with_group_totals(
+        known,
+        ["cultura"],
+        # The geometric mean, which a mistyped harvest barely moves.
+        crop_norm=F.zeroifnull(F.exp(F.avg(F.log("known")))),
+        crop_mean=F.avg("known"),
+        crop_failure_rate=F.avg(_failed("known")),
+    )
+    relative = _clamped(F.try_divide("known", "crop_norm"), *_PLAUSIBLE_RELATIVE_YIELD)
     scaled = scaled.dropna(subset="crop_mean").withColumn("relative", F.when(is_training, relative))
 
     series = Window.partitionBy(*_KEYS)
@@ -77,17 +84,17 @@ def expected_yields(panel: DataFrame, year: int) -> DataFrame:
     rows = yield_features(panel, year)
     training = rows.dropna(subset="relative").select(array_to_vector("features").alias("features"), "relative")
     if training.isEmpty():
-        return rows.withColumn("expected", F.col("crop_mean"))
+        return rows.withColumn("expected", F.col("crop_norm"))
     fit = LinearRegression(labelCol="relative", solver="normal", regParam=_RIDGE).fit(training)
     intercept, *weights = (round(float(weight), STABLE_DECIMALS) for weight in (fit.intercept, *fit.coefficients))
     relative = sum((F.col("features")[index] * weight for index, weight in enumerate(weights)), F.lit(intercept))
-    expected = F.greatest(_clamped(relative, *_PLAUSIBLE_RELATIVE_YIELD) * F.col("crop_mean"), F.lit(0.0))
+    expected = _clamped(relative, *_PLAUSIBLE_RELATIVE_YIELD) * F.col("crop_norm")
     return rows.withColumn("expected", F.round(expected, STABLE_DECIMALS))
 
 
-def backtest_yields(panel: DataFrame, year: int = LATEST_YEAR) -> Backtest:
+def backtest_yields(expected: DataFrame, year: int) -> Backtest:
     """Absolute error relative to the crop's mean, against predicting the municipality's mean yield."""
-    rows = expected_yields(panel, year).where(F.col("ano") == year)
+    rows = expected.where(F.col("ano") == year)
     scale = F.when(F.col("crop_mean") > 0, F.col("crop_mean"))
     return Backtest(
         "yield_model",
@@ -97,19 +104,19 @@ def backtest_yields(panel: DataFrame, year: int = LATEST_YEAR) -> Backtest:
     )
 
 
-def backtest_failures(panel: DataFrame, year: int = LATEST_YEAR) -> Backtest:
+def backtest_failures(expected: DataFrame, year: int) -> Backtest:
     """The Brier score, against predicting the crop's past failure rate.
 
     The expected yield is turned into a log-logistic chance of failure, calibrated linearly on the past years.
     """
-    rows = expected_yields(panel, year)
     exposure = 1 / (1 + F.pow(F.col("expected") / FAILURE_YIELD, _FAILURE_STEEPNESS))
-    line = rows.agg(F.regr_intercept(_failed("known"), exposure), F.regr_slope(_failed("known"), exposure)).first()
+    line = expected.agg(F.regr_intercept(_failed("known"), exposure), F.regr_slope(_failed("known"), exposure)).first()
     calibrated = F.coalesce(F.lit(line[0]) + F.lit(line[1]) * exposure, "crop_failure_rate")
     probability = F.round(_clamped(calibrated, 0.0, 1.0), STABLE_DECIMALS)
+    rows = expected.where(F.col("ano") == year)
     return Backtest(
         "crop_failure_model",
-        rows.where(F.col("ano") == year).withColumns({"prediction": probability, "baseline": F.col("crop_failure_rate")}),
+        rows.withColumns({"prediction": probability, "baseline": F.col("crop_failure_rate")}),
         _KEYS,
         lambda predicted: F.pow(predicted - _failed("yield_t_ha"), 2),
     )
@@ -117,12 +124,14 @@ def backtest_failures(panel: DataFrame, year: int = LATEST_YEAR) -> Backtest:
 
 def yield_model(spark: SparkSession, folder: str, year: int = LATEST_YEAR) -> DataFrame:
     """The predicted yield, in tonnes per hectare, of every crop and municipality planted in ``year``."""
-    return backtest_yields(crop_year_panel(spark, folder), year).reported_as("predicted_yield")
+    expected = expected_yields(crop_year_panel(spark, folder), year)
+    return backtest_yields(expected, year).reported_as("predicted_yield")
 
 
 def crop_failure_model(spark: SparkSession, folder: str, year: int = LATEST_YEAR) -> DataFrame:
     """The probability that each crop and municipality planted in ``year`` yields under a tonne per hectare."""
-    return backtest_failures(crop_year_panel(spark, folder), year).reported_as("failure_probability")
+    expected = expected_yields(crop_year_panel(spark, folder), year)
+    return backtest_failures(expected, year).reported_as("failure_probability")
 
 
 def _failed(yield_t_ha: str) -> Column:

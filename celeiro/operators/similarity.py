@@ -50,7 +50,8 @@ def _segment_signatures(texts: DataFrame, text: str, growths: Sequence[tuple[int
         for growth in growths
     ]
     case_type = "array<struct<damaged: array<int>, growth: array<int>, total_growth: int>>"
-    tried = texts.withColumn("length", F.length(text)).select("*", F.inline(F.from_json(F.lit(json.dumps(cases)), case_type)))
+    each_case = F.inline(F.from_json(F.lit(json.dumps(cases)), case_type))
+    tried = texts.withColumn("length", F.length(text)).select("*", each_case)
     original_length = F.col("length") - F.col("total_growth")
 
     kept, start, shift = [], F.lit(0), F.lit(0)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celeiro.errors import MissingFeedError
+from celeiro.errors import SPARK_ERRORS, MissingColumnsError, MissingFeedError, summary_of
 from celeiro.functions.crops import TRACKED_CROPS
 from celeiro.functions.text import has_value, trimmed_value, value_of
 from celeiro.lakehouse.incremental import insert_absent
@@ -60,14 +60,16 @@ def directory_entries(directory: DataFrame) -> DataFrame:
     )
 
 
-def load_directory(lake: Lakehouse, landing: Landing) -> int:
-    """Add the directory's new codes. If it was not delivered, the stored dimension stands."""
+def load_directory(lake: Lakehouse, landing: Landing) -> list[str]:
+    """Add the directory's new codes. If it is absent or unreadable, the dimension stands and a warning is returned."""
     try:
         directory = landing.read(feeds.DIRECTORY)
-    except MissingFeedError as error:
-        log.warning("keeping the stored municipalities: %s", error)
-        return 0
-    return insert_absent(lake, MUNICIPALITIES, directory_entries(directory), ["linha"])
+    except (MissingFeedError, MissingColumnsError, *SPARK_ERRORS) as error:
+        warning = f"{MUNICIPALITIES.name} is left as it was: {summary_of(error)}"
+        log.warning(warning)
+        return [warning]
+    insert_absent(lake, MUNICIPALITIES, directory_entries(directory), ["linha"])
+    return []
 
 
 def backfill_municipalities(lake: Lakehouse, harvests: DataFrame, zoning: DataFrame) -> int:

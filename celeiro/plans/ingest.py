@@ -46,9 +46,9 @@ def ingest(
         raise ValueError(f"unknown source(s) {', '.join(unknown)}; choose from {', '.join(SOURCES)}")
     started = time.monotonic()
     run = _Run(new_run_id(), landing, StoredStar(lake, crops), strict)
-    prepare_dimensions(run.star, landing, [load for load in LOADS if load.source in sources])
+    warnings = prepare_dimensions(run.star, landing, [load for load in LOADS if load.source in sources])
     outcomes = run_concurrently(lake.spark, run.attempt, dict.fromkeys(sources), concurrency)
-    report = RunReport(run.run_id, _seconds_since(started), outcomes)
+    report = RunReport(run.run_id, _seconds_since(started), outcomes, warnings)
     report.save(lake)
     log.info("run %s ended with %s after %.1f s", report.run_id, report.status, report.seconds)
     return report

@@ -69,13 +69,12 @@ def new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 
 
-def prepare_dimensions(star: StoredStar, landing: Landing, loads: Iterable[FactLoad]) -> None:
-    """Bring up to date the shared dimensions that the loads look keys up in."""
+def prepare_dimensions(star: StoredStar, landing: Landing, loads: Iterable[FactLoad]) -> list[str]:
+    """Bring up to date the shared dimensions that the loads look keys up in; returns any warnings."""
     needed = {column for load in loads for column in load.table.columns}
     if "id_cultura" in needed:
         seed_crops(star.lake, star.tracked_crops)
-    if "id_municipio" in needed:
-        load_directory(star.lake, landing)
+    return load_directory(star.lake, landing) if "id_municipio" in needed else []
 
 
 def set_aside(lake: Lakehouse, load: FactLoad, raw: DataFrame, delivery: str) -> int:

@@ -53,6 +53,7 @@ class RunReport:
     run_id: str
     seconds: float
     outcomes: list[SourceOutcome]
+    dimension_warnings: list[str]
 
     @property
     def status(self) -> str:
@@ -99,7 +100,7 @@ class RunReport:
             "status": self.status,
             "seconds": self.seconds,
             "errors": {outcome.source: outcome.error for outcome in self.outcomes if outcome.error},
-            "warnings": [warning for outcome in self.outcomes for warning in outcome.warnings],
+            "warnings": self.dimension_warnings + [text for outcome in self.outcomes for text in outcome.warnings],
             "sources": [{"status": outcome.status, **asdict(outcome)} for outcome in self.outcomes],
         }
         return json.dumps(summary, ensure_ascii=False, indent=2)

@@ -35,13 +35,13 @@ _PARSED_COLUMNS = {
 def cleaning_profile(spark: SparkSession, landing: str) -> DataFrame:
     """A count ``n`` per raw table and metric: unparsed values, corrections, duplicates and missing keys."""
     landed = Landing(spark, landing)
-    unregistered = F.count_if(value_of("numero_registro_estabelecimento").isNull())
+    unregistered = {"missing_registrations": F.count_if(value_of("numero_registro_estabelecimento").isNull())}
     crops = landed.read(feeds.PESTICIDES).select("cultura").distinct().select(folded(value_of("cultura")).alias("crop"))
     return union_by_name(
         [
             *(_unparsed_values(landed, feed) for feed in _PARSED_COLUMNS),
             *_registry_changes(landed.read(feeds.CULTIVARS)),
-            _metrics(feeds.FERTILISER_SITES, landed.read(feeds.FERTILISER_SITES), {"missing_registrations": unregistered}),
+            _metrics(feeds.FERTILISER_SITES, landed.read(feeds.FERTILISER_SITES), unregistered),
             _metrics(feeds.PESTICIDES, crops, {"distinct_crops": F.count_distinct("crop")}),
         ]
     )

@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from celeiro.lakehouse.store import Lakehouse, write_table
+from celeiro.lakehouse.incremental import append_once
+from celeiro.lakehouse.store import RUN_LOG, Lakehouse
 from celeiro.lakehouse.tables import Table
-from celeiro.operators.frames import small_table
 
-_REJECTS = Table(
-    "quarantine", "violations array<struct<column_name: string, rule: string, failure_value: double>>, raw_row string"
+QUARANTINE = Table(
+    f"{RUN_LOG}/quarantine",
+    """table_name string, delivery string, raw_row string,
+       violations array<struct<column_name: string, rule: string, failure_value: double>>""",
+    partition="table_name",
 )
 
 
 def quarantine(lake: Lakehouse, fact: Table, delivery: str, rejects: DataFrame) -> int:
-    """Store and count one delivery's rejects. Storing a delivery again does not double them."""
-    folder = lake.run_log / _REJECTS.name / f"table_name={fact.name}" / f"delivery={delivery}"
-    return write_table(_REJECTS, rejects, folder, "overwrite")
-
-
-def read_quarantine(lake: Lakehouse) -> DataFrame:
-    """All rejects: ``violations``, the ``raw_row`` as JSON, and the ``table_name`` and ``delivery`` they missed."""
-    folder, ddl = lake.run_log / _REJECTS.name, f"{_REJECTS.ddl}, table_name string, delivery string"
-    return lake.spark.read.schema(ddl).parquet(str(folder)) if folder.exists() else small_table(lake.spark, [], ddl)
+    """Store and count a delivery's rejects, each with its ``raw_row`` as JSON. A replay does not double them."""
+    labelled = rejects.withColumns({"table_name": F.lit(fact.name), "delivery": F.lit(delivery)})
+    return append_once(lake, QUARANTINE, labelled, f"{fact.name}-{delivery}")

@@ -1,34 +1,30 @@
-WITH raw_values AS (
-    SELECT 'pam_valores' AS table_name, 'number' AS kind, unnest([('v', v)]) AS cell FROM pam_valores
-    UNION ALL
-    SELECT 'conab_safras', 'number', unnest([
-        ('area_plantada_mil_ha', area_plantada_mil_ha), ('producao_mil_t', producao_mil_t),
-        ('produtividade_mil_ha_mil_t', produtividade_mil_ha_mil_t)
-    ]) FROM conab_safras
-    UNION ALL
-    SELECT 'ndvi_safras', 'number', unnest([('ndvi_max_safra', ndvi_max_safra), ('ndvi_mean_safra', ndvi_mean_safra)])
-    FROM ndvi_safras
-    UNION ALL
-    SELECT 'conab_precos', 'comma', ('valor_produto_kg', valor_produto_kg) FROM conab_precos
-    UNION ALL
-    SELECT 'sigef_campos', 'comma',
-        unnest([('area', area), ('producao_bruta', producao_bruta), ('producao_estimada', producao_estimada)])
-    FROM sigef_campos
-    UNION ALL
-    SELECT 'sigef_campos', 'date',
-        unnest([('data_do_plantio', data_do_plantio), ('data_de_colheita', data_de_colheita)])
-    FROM sigef_campos
-    UNION ALL
-    SELECT 'rnc_cultivares', 'date',
-        unnest([('data_registro', {data_registro:undashed}), ('data_validade', {data_validade:undashed})])
-    FROM rnc_cultivares
-), texts AS (
-    SELECT table_name, kind, cell[1] AS name, {cell[2]:value} AS raw FROM raw_values
-)
-SELECT table_name, 'unparsed:' || name AS metric,
-    count(raw) FILTER (CASE kind WHEN 'number' THEN {raw:number} IS NULL WHEN 'comma' THEN {raw:points|number} IS NULL
-        ELSE {raw:date} IS NULL END) AS n
-FROM texts GROUP BY ALL
+SELECT 'pam_valores' AS table_name, 'unparsed:v' AS metric, count({v:value}) - count({v:number}) AS n FROM pam_valores
+UNION ALL SELECT 'conab_safras', 'unparsed:area_plantada_mil_ha',
+    count({area_plantada_mil_ha:value}) - count({area_plantada_mil_ha:number}) FROM conab_safras
+UNION ALL SELECT 'conab_safras', 'unparsed:producao_mil_t',
+    count({producao_mil_t:value}) - count({producao_mil_t:number}) FROM conab_safras
+UNION ALL SELECT 'conab_safras', 'unparsed:produtividade_mil_ha_mil_t',
+    count({produtividade_mil_ha_mil_t:value}) - count({produtividade_mil_ha_mil_t:number}) FROM conab_safras
+UNION ALL SELECT 'ndvi_safras', 'unparsed:ndvi_max_safra',
+    count({ndvi_max_safra:value}) - count({ndvi_max_safra:number}) FROM ndvi_safras
+UNION ALL SELECT 'ndvi_safras', 'unparsed:ndvi_mean_safra',
+    count({ndvi_mean_safra:value}) - count({ndvi_mean_safra:number}) FROM ndvi_safras
+UNION ALL SELECT 'conab_precos', 'unparsed:valor_produto_kg',
+    count({valor_produto_kg:value}) - count({valor_produto_kg:points|number}) FROM conab_precos
+UNION ALL SELECT 'sigef_campos', 'unparsed:area',
+    count({area:value}) - count({area:points|number}) FROM sigef_campos
+UNION ALL SELECT 'sigef_campos', 'unparsed:producao_bruta',
+    count({producao_bruta:value}) - count({producao_bruta:points|number}) FROM sigef_campos
+UNION ALL SELECT 'sigef_campos', 'unparsed:producao_estimada',
+    count({producao_estimada:value}) - count({producao_estimada:points|number}) FROM sigef_campos
+UNION ALL SELECT 'sigef_campos', 'unparsed:data_do_plantio',
+    count({data_do_plantio:value}) - count({data_do_plantio:date}) FROM sigef_campos
+UNION ALL SELECT 'sigef_campos', 'unparsed:data_de_colheita',
+    count({data_de_colheita:value}) - count({data_de_colheita:date}) FROM sigef_campos
+UNION ALL SELECT 'rnc_cultivares', 'unparsed:data_registro',
+    count({data_registro:value|undashed}) - count({data_registro:date}) FROM rnc_cultivares
+UNION ALL SELECT 'rnc_cultivares', 'unparsed:data_validade',
+    count({data_validade:value|undashed}) - count({data_validade:date}) FROM rnc_cultivares
 UNION ALL SELECT 'rnc_cultivares', 'spellings_corrected', count(*) FROM registry_rows WHERE nome_comum <> nome_original
 UNION ALL SELECT 'rnc_cultivares', 'duplicates_removed', (SELECT count(*) FROM rnc_cultivares) - count(*)
     FROM clean_cultivar_registry

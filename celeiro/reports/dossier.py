@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from celeiro.functions.measures import band_from, exact_sum, nonzero, round2
 from celeiro.functions.text import contains_in_any_case
 from celeiro.lakehouse import tables
 from celeiro.lakehouse.star import Star
-from celeiro.operators.frames import small_table
+from celeiro.operators.paging import where_given
 from celeiro.operators.ranking import as_ranked_list, most_frequent, smallest_distinct
 from celeiro.plans.landed import open_star
 from celeiro.reports.lookups import get_crop
@@ -56,19 +54,16 @@ def compile_dossiers(
 
 
 def input_dossier(spark: SparkSession, folder: str) -> DataFrame:
-    """The dossier of every tracked crop."""
-    star = open_star(spark, folder)
-    return _dossiers(star, star.tracked_crops)
+    """The dossier of every crop."""
+    return _dossiers(open_star(spark, folder))
 
 
 def dossier_of(star: Star, cultura: str) -> DataFrame:
     """One crop's dossier. Raises ``UnknownKeyError`` for an unknown crop."""
-    return _dossiers(star, [get_crop(star, cultura).nome_padronizado])
+    return _dossiers(star, get_crop(star, cultura).nome_padronizado)
 
 
-def _dossiers(star: Star, crops: Sequence[str]) -> DataFrame:
-    facts = (
-        star.fact(table).where(F.col("cultura").isin(*crops))
-        for table in (tables.CULTIVARS, tables.SEED_FIELDS, tables.PESTICIDES)
-    )
-    return compile_dossiers(small_table(star.spark, zip(crops), "cultura string"), *facts)
+def _dossiers(star: Star, only_crop: str | None = None) -> DataFrame:
+    crops = star.crops().select(F.col("nome_padronizado").alias("cultura"))
+    facts = map(star.fact, (tables.CULTIVARS, tables.SEED_FIELDS, tables.PESTICIDES))
+    return compile_dossiers(*(where_given(rows, ("cultura", only_crop)) for rows in (crops, *facts)))

@@ -34,11 +34,12 @@ def describe_harvests(
     """
     prevailing = modal_value(risks, ["codigo_ibge", "cultura"], "risco_climatico")
     summary = (exact_mean("temp_media_c"), exact_mean("umidade_media"), exact_sum("precipitacao_total_mm"))
+    rounded = F.struct(*(round2(name).alias(name) for name in _CLIMATE))
     climate = (
         weather.groupBy("codigo_ibge", F.year("data").alias("ano"))
         .agg(*(value.alias(name) for name, value in zip(_CLIMATE, summary)))
         .where(F.col("temp_media_c").isNotNull())
-        .select("codigo_ibge", "ano", F.struct(*(round2(name).alias(name) for name in _CLIMATE)).alias("resumo_climatico"))
+        .select("codigo_ibge", "ano", rounded.alias("resumo_climatico"))
     )
     area, quantity = map(F.col, _HARVEST)
     failed = F.when(quantity.isNotNull(), (area <= 0) | below(quantity, area * failure_yield))

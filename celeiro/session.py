@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import functools
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -34,13 +33,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def scratch_folder(spark: SparkSession, label: str) -> StoragePath:
-    """A new path in the shared checkpoint folder, which outlives any executor."""
+    """A new path in the shared checkpoint folder, which outlives any executor but not the application."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         shared = _single_machine_scratch()
-    return StoragePath(spark, shared) / f"celeiro-{label}-{uuid.uuid4().hex}"
+    return StoragePath(spark, shared).temporary_folder("celeiro-") / label
 
 
 @functools.cache

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celeiro.errors import require_columns
 from celeiro.filesystem import StoragePath
 from celeiro.functions.text import NULL_TOKENS, respelled
 from celeiro.sources.delimited import Dialect, read_delimited, renaming
@@ -94,7 +95,14 @@ def read_pesticide_files(folder: StoragePath, dialect: Dialect = SEMICOLON_UTF8)
 def read_registry_files(folder: StoragePath, dialect: Dialect = REGISTRY_DIALECT) -> DataFrame:
     """Cultivar registry exports. In one without common names, the species group stands in."""
     defaults = {"nome_comum": F.col("grupo_especie")}
-    return read_delimited(folder, dialect, renaming(REGISTRY_HEADERS), ["cultivar"], defaults, landing_order=sorted)
+    return read_delimited(folder, dialect, _registry_columns, ["cultivar"], defaults, landing_order=sorted)
+
+
+def _registry_columns(headers: list[str]) -> list[str]:
+    columns = renaming(REGISTRY_HEADERS)(headers)
+    if "grupo_especie" not in columns:
+        require_columns(columns, ["nome_comum"], "a registry export without species groups")
+    return columns
 
 
 def read_fertiliser_files(folder: StoragePath, dialect: Dialect = SEMICOLON_LATIN1) -> DataFrame:

@@ -13,7 +13,7 @@ IMMEDIATE_REGION = "struct<nome: string, regiao_intermediaria: struct<nome: stri
 DAILY_SERIES = """struct<time: array<string>, precipitation_sum: array<double>, temperature_2m_max: array<double>,
     temperature_2m_min: array<double>, temperature_2m_mean: array<double>>"""
 
-_DIRECTORY_ENTRY = """id string, nome string,
+DIRECTORY_ENTRY = """id string, nome string,
     microrregiao struct<id: string, nome: string, mesorregiao: struct<nome: string, UF: struct<sigla: string>>>,
     `regiao-imediata` struct<nome: string, `regiao-intermediaria`: struct<nome: string, UF: struct<sigla: string>>>"""
 _HARVEST_FIELDS = ("D1C", "D1N", "D2N", "D3N", "D4C", "D4N", "V")
@@ -23,7 +23,7 @@ WEATHER_ANSWER = f"""linha bigint, codigo_ibge string, latitude double, longitud
 
 def read_directory_files(folder: StoragePath) -> DataFrame:
     """The municipality directory, from JSON arrays of nested entries."""
-    entries = _scan(folder, _DIRECTORY_ENTRY, multiLine=True).select(
+    entries = _scan(folder, DIRECTORY_ENTRY, multiLine=True).select(
         "id",
         "nome",
         F.col("microrregiao").cast(MICRO_REGION),

@@ -11,6 +11,7 @@ from celeiro.functions.text import value_of
 from celeiro.lakehouse.incremental import append_once, merge_newest
 from celeiro.lakehouse.star import StoredStar
 from celeiro.lakehouse.tables import Table
+from celeiro.operators.frames import small_table
 from celeiro.operators.joins import lookup
 from celeiro.plans.markets import MONTHLY_PRICES, WEEKLY_PRICES, clean_prices
 from celeiro.plans.matching import crops_by_label
@@ -56,14 +57,13 @@ def tally_arrivals(raw: DataFrame, crops: Sequence[str]) -> DataFrame:
 def update_health(star: StoredStar, batch: Batch) -> None:
     """A repeat may come in any later batch, so the days that a batch touches are counted again from the log."""
     lake = star.lake
-    append_once(lake, ARRIVALS, tally_arrivals(batch.rows, star.tracked_crops), batch.receipt)
-    first, last = batch.rows.agg(F.to_date(F.min("recebido_em")), F.to_date(F.max("recebido_em"))).first()
-    if first is None:
+    append_once(lake, ARRIVALS, tally_arrivals(batch.rows, star.tracked_crops), batch.name)
+    days = sorted(day for (day,) in batch.rows.select(F.to_date("recebido_em")).dropna().distinct().collect())
+    if not days:
         return
-    in_years, in_days = F.col("ano").between(first.year, last.year), F.col("dia").between(first, last)
+    in_range = F.col("ano").between(days[0].year, days[-1].year) & F.col("dia").between(days[0], days[-1])
     recounted = (
-        lake.read(ARRIVALS)
-        .where(in_years & in_days)
+        lookup(lake.read(ARRIVALS).where(in_range), small_table(lake.spark, zip(days), "dia date"), ["dia"], "semi")
         .groupBy("ano", "feed", "dia")
         .agg(
             *(F.sum(name).alias(name) for name in ("n_rows", "n_bad", "n_loadable")),

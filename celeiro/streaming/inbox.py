@@ -8,18 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from celeiro.filesystem import StoragePath
 from celeiro.lakehouse.star import StoredStar
 from celeiro.sources.feeds import Feed
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The raw rows of one micro-batch. A batch that is replayed after a stop has the same name and receipt."""
+    """The raw rows of one micro-batch. A batch that is replayed after a stop has the same name."""
 
     rows: DataFrame
     name: str
-    receipt: StoragePath
 
 
 @dataclass(frozen=True)
@@ -38,12 +36,12 @@ def follow(
 
     It works through the files present and ends, or with ``every`` (such as "5 minutes") keeps polling.
     """
-    state = star.lake.run_log / "streams" / job.name
+    checkpoint = star.lake.run_log / "streams" / job.name
 
     def handle(rows: DataFrame, number: int) -> None:
-        job.apply(star, Batch(rows, f"{job.name}-{number}", state / "receipts" / str(number)))
+        job.apply(star, Batch(rows, f"{job.name}-{number}"))
 
     reader = star.spark.readStream.schema(job.feed.schema).option("maxFilesPerTrigger", files_per_batch)
-    writer = reader.parquet(str(inbox)).writeStream.option("checkpointLocation", str(state / "checkpoint"))
+    writer = reader.parquet(str(inbox)).writeStream.option("checkpointLocation", str(checkpoint))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.foreachBatch(handle).trigger(**trigger).start()

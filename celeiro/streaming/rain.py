@@ -15,7 +15,10 @@ from celeiro.reports.application import rain_in_window
 from celeiro.streaming.inbox import Batch, StreamJob
 
 MONTHS = Table(
-    "chuva_mensal", "id_municipio int, ano_mes int, n_days int, rain_mm double, frost_days int", "ano_mes", rebalanced=True
+    "chuva_mensal",
+    "id_municipio int, ano_mes int, n_days int, rain_mm double, frost_days int",
+    partition="ano_mes",
+    rebalanced=True,
 )
 
 

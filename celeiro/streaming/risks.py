@@ -13,9 +13,9 @@ from celeiro.streaming.inbox import Batch, StreamJob
 
 
 def add_risks(star: StoredStar, batch: Batch) -> None:
-    """The fact has no key and keeps repeated rows, so only the batch's receipt can tell a replay."""
+    """The fact has no key and keeps repeated rows, so only the batch's name can tell a replay."""
     set_aside(star.lake, RISKS, batch.rows, batch.name)
-    append_once(star.lake, RISKS.table, keyed_rows(star, RISKS, batch.rows), batch.receipt)
+    append_once(star.lake, RISKS.table, keyed_rows(star, RISKS, batch.rows), batch.name)
 
 
 RISK_LOAD = StreamJob("risk-load", RISKS.feed, add_risks)

@@ -1,9 +1,8 @@
-"""Helpers shared by the tests: sample data, small landed tables, and comparison with DuckDB."""
+"""Helpers shared by the tests: small landed tables, plans, and comparison with DuckDB."""
 
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -16,15 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from celeiro.sources.feeds import Feed
 
 
-def sample_folder(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
-
-
 def land(folder: Path, feed: Feed, rows: Iterable[Mapping[str, object]], name: str | None = None) -> None:
     """Write a landed table. Columns that a row lacks are null, and ``linha`` counts the rows unless given."""
     folder.mkdir(parents=True, exist_ok=True)
     numbered = [{"linha": index, **row} for index, row in enumerate(rows, start=1)]
-    pq.write_table(pa.Table.from_pylist(numbered, to_arrow_schema(feed.schema)), folder / f"{name or feed.name}.parquet")
+    table = pa.Table.from_pylist(numbered, to_arrow_schema(feed.schema))
+    pq.write_table(table, folder / f"{name or feed.name}.parquet")
 
 
 def municipality(code: str, name: str, state: str | None = "MT", region: str = "1") -> dict[str, object]:
@@ -39,6 +35,12 @@ def rows_of(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_row_order)
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as adaptive execution finally ran it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def query_duckdb(sql: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as database:
         for table in Path(folder).glob("*.parquet"):
