@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.errors import require_columns
 from celeiro.filesystem import StoragePath
 from celeiro.functions.text import NULL_TOKENS, respelled
 from celeiro.sources.delimited import Dialect, read_delimited, renaming
-from celeiro.sources.provenance import from_path, landed_at
+from celeiro.sources.provenance import FROM_PATH, LANDED_AT, POSITION
 
 # The cultivar registry also writes dashes for "no value".
 REGISTRY_NULL_TOKENS = (*NULL_TOKENS, "-", "--")
@@ -61,9 +61,13 @@ SEED_RESERVE_HEADERS = {"dataplantia": "dataplantio"}
 
 def read_zoning_files(folder: StoragePath, dialect: Dialect = SEMICOLON_UTF8) -> DataFrame:
     """Climate-risk files. Without a label column, the crop is the one in a name such as ``zarc_soja.csv``."""
-    crop_in_name = from_path(r"/zarc_([^/.]+)[^/]*(?:/part-[^/]*)?\z")
     return read_delimited(
-        folder, dialect, _zoning_columns, ["geocodigo"], {"nome_cultura": crop_in_name}, landing_order=sorted
+        folder,
+        dialect,
+        _zoning_columns,
+        required=["geocodigo"],
+        defaults={"linha": POSITION, "nome_cultura": FROM_PATH},
+        path_pattern=r"/zarc_([^/.]+)[^/]*(?:/part-[^/]*)?$",
     )
 
 
@@ -73,19 +77,15 @@ def _zoning_columns(headers: list[str]) -> list[str]:
     return renaming(aliases | {code: "geocodigo"})(headers)
 
 
-def read_forecast_files(folder: StoragePath, dialect: Dialect = SEMICOLON_LATIN1) -> DataFrame:
-    return read_delimited(folder, dialect, required=["produto"], defaults={"feed": _conab_feed()})
-
-
-def read_price_files(folder: StoragePath, dialect: Dialect = SEMICOLON_LATIN1) -> DataFrame:
-    defaults = {"feed": _conab_feed(), "recebido_em": landed_at()}
-    return read_delimited(folder, dialect, required=["produto", "valor_produto_kg"], defaults=defaults)
-
-
-def _conab_feed() -> Column:
-    """The feed that the file, or its folder, is named after, by CONAB's name or by ours."""
-    names = "|".join([*CONAB_FILES, *CONAB_FILES.values()])
-    return respelled(from_path(rf".*/({names})"), CONAB_FILES)
+def read_conab_files(folder: StoragePath, dialect: Dialect = SEMICOLON_LATIN1) -> DataFrame:
+    """Forecast or price files. Each file, or its folder, is named after its feed, by CONAB's name or by ours."""
+    return read_delimited(
+        folder,
+        dialect,
+        required=["produto", "uf"],
+        defaults={"feed": respelled(FROM_PATH, CONAB_FILES), "recebido_em": LANDED_AT},
+        path_pattern=f".*/({'|'.join([*CONAB_FILES, *CONAB_FILES.values()])})",
+    )
 
 
 def read_pesticide_files(folder: StoragePath, dialect: Dialect = SEMICOLON_UTF8) -> DataFrame:
@@ -94,8 +94,8 @@ def read_pesticide_files(folder: StoragePath, dialect: Dialect = SEMICOLON_UTF8)
 
 def read_registry_files(folder: StoragePath, dialect: Dialect = REGISTRY_DIALECT) -> DataFrame:
     """Cultivar registry exports. In one without common names, the species group stands in."""
-    defaults = {"nome_comum": F.col("grupo_especie")}
-    return read_delimited(folder, dialect, _registry_columns, ["cultivar"], defaults, landing_order=sorted)
+    defaults = {"linha": POSITION, "nome_comum": "grupo_especie"}
+    return read_delimited(folder, dialect, _registry_columns, ["cultivar"], defaults)
 
 
 def _registry_columns(headers: list[str]) -> list[str]:
@@ -110,13 +110,15 @@ def read_fertiliser_files(folder: StoragePath, dialect: Dialect = SEMICOLON_LATI
 
     Files are numbered from the last name to the first, so that a site's first row is from its newest download.
     """
-    day = F.coalesce(from_path(r"(\d{4}-\d\d-\d\d)[^/]*\z").try_cast("date"), landed_at().cast("date"))
-    required = ["numero_registro_estabelecimento"]
-    return read_delimited(folder, dialect, required=required, defaults={"baixado_em": day}, landing_order=_last_first)
-
-
-def _last_first(files: list[str]) -> list[str]:
-    return sorted(files, reverse=True)
+    day = F.coalesce(F.col(FROM_PATH).try_cast("date"), F.to_date(LANDED_AT))
+    return read_delimited(
+        folder,
+        dialect,
+        required=["numero_registro_estabelecimento"],
+        defaults={"linha": POSITION, "baixado_em": day},
+        path_pattern=r"(\d{4}-\d\d-\d\d)[^/]*$",
+        last_file_first=True,
+    )
 
 
 def read_seed_field_files(folder: StoragePath, dialect: Dialect = SEMICOLON_UTF8) -> DataFrame:
@@ -129,4 +131,4 @@ def read_seed_reserve_files(folder: StoragePath, dialect: Dialect = SEMICOLON_UT
 
 
 def read_vegetation_files(folder: StoragePath, dialect: Dialect = COMMA_UTF8) -> DataFrame:
-    return read_delimited(folder, dialect, required=["codigo_ibge", "ano"], landing_order=sorted)
+    return read_delimited(folder, dialect, required=["codigo_ibge", "ano"], defaults={"linha": POSITION})

@@ -15,9 +15,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from celeiro.errors import require_columns
 from celeiro.filesystem import StoragePath
-from celeiro.functions.text import NULL_TOKENS, fold_literal, value_of
+from celeiro.functions.text import NULL_TOKENS, ColumnOrName, as_column, fold_literal, value_of
 from celeiro.operators.frames import transform_columns, union_by_name
-from celeiro.sources.provenance import with_landing_position
+from celeiro.sources.provenance import PROVENANCE, with_provenance
 
 _MALFORMED = "_malformed_line"
 
@@ -64,19 +64,20 @@ def read_delimited(
     dialect: Dialect,
     name_columns: Callable[[list[str]], list[str]] = list,
     required: Collection[str] = (),
-    defaults: Mapping[str, Column] | None = None,
-    landing_order: Callable[[list[str]], list[str]] | None = None,
+    defaults: Mapping[str, ColumnOrName] | None = None,
+    path_pattern: str | None = None,
+    last_file_first: bool = False,
 ) -> DataFrame:
     """Every file below ``folder``, plain or gzip, as one table of text columns with null tokens as null.
 
     Files are grouped by header and each layout is scanned once. ``name_columns`` turns a layout's normalised
     headers into column names, of which ``required`` must be present. A column that a layout lacks takes its
-    value from ``defaults``, or is null. Short lines are padded with nulls. Given a ``landing_order`` of the
-    file names, rows that bring no ``linha`` are numbered in it.
+    value from ``defaults``, which may use the columns of ``with_provenance``, or is null. Short lines are padded
+    with nulls.
     """
     spark, defaults = folder.spark, defaults or {}
     layouts = _files_by_header(folder, dialect)
-    every_file = [file for files in layouts.values() for file in files]
+    every_file = sorted((file for files in layouts.values() for file in files), reverse=last_file_first)
     parts = []
     for headers, files in layouts.items():
         columns = _distinct_names(name_columns(list(headers)))
@@ -86,11 +87,9 @@ def read_delimited(
         reader = reader.options(columnNameOfCorruptRecord=_MALFORMED, columnPruning=False)
         lines = reader.csv([_literal_path(file) for file in files]).where(_is_sound(columns, dialect))
         part = transform_columns(lines.drop(_MALFORMED), columns, lambda text: value_of(text, dialect.null_tokens))
-        part = part.withColumns({name: value for name, value in defaults.items() if name not in columns})
-        if "linha" in columns:
-            part = part.withColumn("linha", F.col("linha").try_cast("bigint"))
-        elif landing_order:
-            part = with_landing_position(part, landing_order(every_file))
+        if lacking := {name: value for name, value in defaults.items() if name not in columns}:
+            as_text = {name: as_column(value).cast("string") for name, value in lacking.items()}
+            part = with_provenance(part, every_file, path_pattern).withColumns(as_text).drop(*PROVENANCE)
         parts.append(part)
     return union_by_name(parts) if parts else spark.range(0).select()
 

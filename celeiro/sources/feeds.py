@@ -76,7 +76,7 @@ FORECASTS = Feed(
         "area_plantada_mil_ha producao_mil_t produtividade_mil_ha_mil_t",
     ),
     required=("feed", "uf", "produto", "area_plantada_mil_ha", "producao_mil_t", "produtividade_mil_ha_mil_t"),
-    read_files=csv_feeds.read_forecast_files,
+    read_files=csv_feeds.read_conab_files,
 )
 PRICES = Feed(
     "conab_precos",
@@ -86,7 +86,7 @@ PRICES = Feed(
     )
     + ", recebido_em timestamp_ntz",
     required=("feed", "produto", "uf", "ano", "valor_produto_kg"),
-    read_files=csv_feeds.read_price_files,
+    read_files=csv_feeds.read_conab_files,
 )
 PESTICIDES = Feed(
     "agrofit_produtos",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.filesystem import StoragePath
-from celeiro.sources.provenance import from_path, landed_at, with_landing_position
+from celeiro.sources.provenance import FROM_PATH, LANDED_AT, POSITION, PROVENANCE, with_provenance
 
 MICRO_REGION = "struct<id: string, nome: string, mesorregiao: struct<nome: string, uf: struct<sigla: string>>>"
 IMMEDIATE_REGION = "struct<nome: string, regiao_intermediaria: struct<nome: string, uf: struct<sigla: string>>>"
@@ -23,13 +23,13 @@ WEATHER_ANSWER = f"""linha bigint, codigo_ibge string, latitude double, longitud
 
 def read_directory_files(folder: StoragePath) -> DataFrame:
     """The municipality directory, from JSON arrays of nested entries."""
-    entries = _scan(folder, DIRECTORY_ENTRY, multiLine=True).select(
+    return _scan(folder, DIRECTORY_ENTRY, multiLine=True, mode="FAILFAST").select(
+        F.col(POSITION).alias("linha"),
         "id",
         "nome",
         F.col("microrregiao").cast(MICRO_REGION),
         F.col("regiao-imediata").cast(IMMEDIATE_REGION).alias("regiao_imediata"),
     )
-    return with_landing_position(entries, sorted(entries.inputFiles()))
 
 
 def read_harvest_files(folder: StoragePath) -> DataFrame:
@@ -38,13 +38,14 @@ def read_harvest_files(folder: StoragePath) -> DataFrame:
     An answer does not say which crop was requested, so it lies in a folder named ``<crop>`` or
     ``cultura=<crop>``. A truncated array fails the read, as it would lose a whole crop.
     """
+    schema = ", ".join(f"{name} string" for name in _HARVEST_FIELDS)
+    elements = _scan(folder, schema, r"([^/=]+)/[^/]+$", multiLine=True, mode="FAILFAST")
     is_label = F.coalesce(F.col("D1C").rlike(r"\A\D.*\(Código\)\z"), F.lit(False))
-    elements = _scan(folder, ", ".join(f"{name} string" for name in _HARVEST_FIELDS), multiLine=True, mode="FAILFAST")
-    values = elements.where(~is_label).select(
+    return elements.where(~is_label).select(
+        F.col(POSITION).alias("linha"),
         *(F.col(name).alias(name.lower()) for name in _HARVEST_FIELDS),
-        from_path(r"([^/=]+)/[^/]+\z").alias("cultura_raw"),
+        F.col(FROM_PATH).alias("cultura_raw"),
     )
-    return with_landing_position(values, sorted(values.inputFiles()))
 
 
 def read_weather_files(folder: StoragePath) -> DataFrame:
@@ -53,15 +54,11 @@ def read_weather_files(folder: StoragePath) -> DataFrame:
     An answer saved just as the service sent it takes its municipality from the seven digits in its file's
     name, and its time and position from the file too.
     """
-    answers = _scan(folder, WEATHER_ANSWER, mode="DROPMALFORMED").withColumns(
-        {
-            "codigo_ibge": F.coalesce("codigo_ibge", from_path(r"/\D*(\d{7})[^/]*\z")),
-            "consultado_em": F.coalesce("consultado_em", landed_at()),
-        }
-    )
-    placed = with_landing_position(answers.withColumnRenamed("linha", "own"), sorted(answers.inputFiles()))
-    return placed.withColumn("linha", F.coalesce("own", "linha")).drop("own")
+    answers = _scan(folder, WEATHER_ANSWER, r"/[^/\d]*(\d{7})[^/]*$", mode="DROPMALFORMED")
+    fallbacks = {"linha": POSITION, "codigo_ibge": FROM_PATH, "consultado_em": LANDED_AT}
+    return answers.withColumns({name: F.coalesce(name, other) for name, other in fallbacks.items()}).drop(*PROVENANCE)
 
 
-def _scan(folder: StoragePath, schema: str, **options: object) -> DataFrame:
-    return folder.spark.read.schema(schema).options(recursiveFileLookup=True, **options).json(str(folder))
+def _scan(folder: StoragePath, schema: str, path_pattern: str | None = None, **options: object) -> DataFrame:
+    rows = folder.spark.read.schema(schema).options(recursiveFileLookup=True, **options).json(str(folder))
+    return with_provenance(rows, sorted(rows.inputFiles()), path_pattern)

@@ -1,46 +1,46 @@
-"""What a file scan knows about a row beyond its fields: its file, and its place in the delivery."""
+"""What a file scan knows about a row beyond its fields: its file's name and time, and its place in the delivery."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.operators.frames import small_table
 from celeiro.operators.joins import lookup
 from celeiro.operators.ranking import ROW_COUNTER_BITS
 
-_SLOTS = 1 << (63 - ROW_COUNTER_BITS)
-
-
-def from_path(pattern: str) -> Column:
-    """The first group of ``pattern`` in the path of the row's file, or null."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.nullif(F.regexp_extract(path, pattern, 1), F.lit(""))
+POSITION, LANDED_AT, FROM_PATH = PROVENANCE = ("_position", "_landed_at", "_from_path")
 
-
-def landed_at() -> Column:
-    """When the row's file was written, in UTC without a zone like the feeds' own timestamps."""
-    since_epoch = F.col("_metadata.file_modification_time") - F.timestamp_seconds(F.lit(0))
-    return F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
+_SLOTS = 1 << (63 - ROW_COUNTER_BITS)
 
 
-def with_landing_position(scan: DataFrame, files: Iterable[str]) -> DataFrame:
-    """Add ``linha``, unique and increasing through ``files`` and through each file, with gaps.
+def with_provenance(scan: DataFrame, files: Iterable[str], path_pattern: str | None = None) -> DataFrame:
+    """Add the ``PROVENANCE`` columns to a scan of some of ``files``.
 
-    Its high bits place the row's file split among all splits and its low bits count rows within the task,
-    so no sort is needed and the order holds however Spark splits and packs the files.
+    ``LANDED_AT`` is when the file was written, in UTC, and ``FROM_PATH`` the first group of ``path_pattern`` in
+    its path. ``POSITION`` is unique and increases through ``files`` and through each file, with gaps. Its high
+    bits place the row's file split among all splits and its low bits count rows within the task, so no sort is
+    needed and the order holds however Spark splits and packs the files.
     """
-    names = [name.replace(":///", ":/") for name in files]
-    ranks = small_table(scan.sparkSession, enumerate(names), "_rank bigint, _file string")
-    slots_per_file = _SLOTS // max(len(names), 1)
+    described = []
+    for rank, uri in enumerate(files):
+        found = re.search(path_pattern, unquote(uri)) if path_pattern else None
+        # DataFrame.inputFiles and the scan's metadata spell a URI without a host differently.
+        described.append((uri.replace(":///", ":/"), rank, found[1] if found else None))
+    slots_per_file = _SLOTS // max(len(described), 1)
+    since_epoch = F.unix_micros("_metadata.file_modification_time")
     placed = scan.withColumns(
         {
-            "_file": F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/")),
+            "_file": F.col("_metadata.file_path"),
             "_slot": F.floor(F.col("_metadata.file_block_start") / F.col("_metadata.file_size") * slots_per_file),
             "_row": F.monotonically_increasing_id() % (1 << ROW_COUNTER_BITS),
+            LANDED_AT: F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz")),
         }
     )
+    per_file = small_table(scan.sparkSession, described, f"_file string, _rank bigint, {FROM_PATH} string")
     position = F.shiftleft(F.col("_rank") * slots_per_file + F.col("_slot"), ROW_COUNTER_BITS) + F.col("_row")
-    return lookup(placed, ranks, ["_file"]).select(*scan.columns, position.alias("linha"))
+    return lookup(placed, per_file, ["_file"], "left").withColumn(POSITION, position).select(*scan.columns, *PROVENANCE)

@@ -18,6 +18,7 @@ from celeiro.sources.categories import CONFIGURED_IDS, crop_category_ids, read_c
 from celeiro.sources.crop_files import split_risk_by_crop
 from celeiro.sources.delimited import read_delimited
 from celeiro.sources.feeds import Landing
+from celeiro.sources.provenance import FROM_PATH, POSITION
 from tests.support import land, rows_of
 
 
@@ -64,8 +65,9 @@ def test_a_long_line_fails_a_dialect_that_does_not_skip(put, folder):
 
 def test_odd_headers_and_file_names(put, folder):
     put("são [1] + 50%.csv", '﻿Código-IBGE," Nome, curto",,Codigo IBGE\r\n1,2,3,4\r\n')
-    rows = read_delimited(folder, csv_feeds.COMMA_UTF8, landing_order=sorted).drop("linha")
-    assert rows.first().asDict() == {"codigo_ibge": "1", "nome_curto": "2", "campo_3": "3", "campo_4": "4"}
+    rows = read_delimited(folder, csv_feeds.COMMA_UTF8, defaults={"file": FROM_PATH}, path_pattern="([^/]+)$")
+    assert rows.columns == ["codigo_ibge", "nome_curto", "campo_3", "campo_4", "file"]
+    assert rows_of(rows) == [("1", "2", "3", "4", "são [1] + 50%.csv")]
 
 
 def test_landing_position_follows_files_and_lines_across_splits(put, folder, configure):
@@ -73,9 +75,9 @@ def test_landing_position_follows_files_and_lines_across_splits(put, folder, con
     put("a.csv", "n\n" + "\n".join(map(str, range(50))))
     put("b.csv", "n,other\n" + "\n".join(map(str, range(50, 900))))
     put("c.csv.gz", "n\n" + "\n".join(map(str, range(900, 1000))))
-    rows = rows_of(read_delimited(folder, csv_feeds.COMMA_UTF8, landing_order=sorted), "linha", "n")
-    assert [int(n) for _, n in rows] == list(range(1000))
-    assert len(dict(rows)) == 1000
+    rows = read_delimited(folder, csv_feeds.COMMA_UTF8, defaults={"linha": POSITION})
+    by_position = {int(row.linha): int(row.n) for row in rows.collect()}
+    assert [n for _, n in sorted(by_position.items())] == list(range(1000))
 
 
 def test_zoning_layouts_are_learnt_from_headers(put, landing):
