@@ -6,7 +6,7 @@ import functools
 import operator
 import re
 import unicodedata
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +26,19 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def has_value(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+def _built_once_per_name(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Every load applies these expressions to dozens of columns, and each build is dozens of calls into the JVM."""
+    remembered = functools.cache(build)
+
+    @functools.wraps(build)
+    def expression(text: ColumnOrName, *arguments: object) -> Column:
+        return (remembered if isinstance(text, str) else build)(text, *arguments)
+
+    return expression
+
+
+@_built_once_per_name
+def has_value(text: ColumnOrName, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Whether the text, once trimmed, is neither empty nor one of ``tokens``."""
     text = as_column(text)
     is_token = text.rlike(rf"(?U)\A\s*+(?:{'|'.join(map(re.escape, tokens))})?\s*\z")
@@ -35,7 +47,8 @@ def has_value(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column
     return functools.reduce(operator.or_, [*clear, ~is_token])
 
 
-def value_of(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+@_built_once_per_name
+def value_of(text: ColumnOrName, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """The text exactly as it came, or null if it only spells a missing value."""
     text = as_column(text)
     return F.when(has_value(text, tokens), text)

@@ -13,6 +13,7 @@ from celeiro.lakehouse import tables
 from celeiro.lakehouse.store import Lakehouse
 from celeiro.lakehouse.tables import Table
 from celeiro.operators.joins import lookup
+from celeiro.operators.paging import where_given
 
 # For each surrogate id: its dimension, and the names under which that dimension's columns appear in a fact.
 NAMES_BEHIND_IDS = {
@@ -57,6 +58,10 @@ class Star(ABC):
     def fact(self, table: Table) -> DataFrame:
         """The ``named_columns`` of a fact."""
 
+    def fact_of(self, table: Table, codigo_ibge: str | None) -> DataFrame:
+        """The fact's rows in one municipality, or all of them without a code."""
+        return where_given(self.fact(table), ("codigo_ibge", codigo_ibge))
+
     def best_feed(self, table: Table, preferred: str, fallback: str) -> DataFrame:
         """One feed of a fact whose two feeds overlap, so that nothing is counted twice."""
         rows = self.fact(table)
@@ -78,10 +83,19 @@ class StoredStar(Star):
     def fact(self, table: Table) -> DataFrame:
         return self.with_names(self.lake.read(table)).select(*named_columns(table))
 
+    def fact_of(self, table: Table, codigo_ibge: str | None) -> DataFrame:
+        """The code is resolved first, because a filter on the stored id lets Parquet skip whole row groups."""
+        if not codigo_ibge:
+            return self.fact(table)
+        ids = [row.id_municipio for row in self.municipalities().where(F.col("codigo_ibge") == codigo_ibge).take(1)]
+        rows = self.lake.read(table).where(F.col("id_municipio").isin(ids))
+        return self.with_names(rows).select(*named_columns(table))
+
     def with_names(self, rows: DataFrame) -> DataFrame:
         """Add the names and codes behind whichever surrogate ids the rows have."""
-        for surrogate in filter(rows.columns.__contains__, NAMES_BEHIND_IDS):
-            rows = lookup(rows, self._dimension(surrogate), [surrogate], "left")
+        for surrogate in NAMES_BEHIND_IDS:
+            if surrogate in rows.columns:
+                rows = lookup(rows, self._dimension(surrogate), [surrogate], "left")
         return rows
 
     def with_ids(self, rows: DataFrame, table: Table) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +17,8 @@ from celeiro.plans.landed import open_star
 ZONES = 6
 
 _PROFILE_LENGTH = 24
-_PROFILES_PER_TASK = 100_000
+_PROFILES_PER_TASK = 50_000
+_MIN_TASKS = 4
 _SEED = 1
 
 
@@ -46,7 +45,7 @@ def cluster_profiles(profiles: DataFrame, zones: int = ZONES) -> DataFrame:
     scores = ((value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in zip(values, means, spreads))
     # The seeded start samples by position, so the layout must depend on the data alone.
     points = (
-        profiles.repartition(math.ceil(count / _PROFILES_PER_TASK), "codigo_ibge")
+        profiles.repartition(max(_MIN_TASKS, count // _PROFILES_PER_TASK), "codigo_ibge")
         .sortWithinPartitions("codigo_ibge")
         .withColumn("profile", F.array(*scores))
         .withColumn("features", array_to_vector("profile"))

@@ -7,11 +7,11 @@ import json
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celeiro.operators.frames import materialise
-from celeiro.operators.joins import skew_join
+from celeiro.operators.joins import skew_join, with_group_totals
 
 # A text is cut into this many more segments than edits are allowed, so this many survive the edits.
 _INTACT_SEGMENTS = 3
@@ -68,39 +68,66 @@ def _segment_signatures(texts: DataFrame, text: str, growths: Sequence[tuple[int
 def jaccard_pairs(rows: DataFrame, item: str, token: Sequence[str], threshold: float, min_size: int = 1) -> DataFrame:
     """Every pair of items ``a < b`` whose token sets have a Jaccard ``similarity`` of at least ``threshold``.
 
-    Two such sets must share one of their rarest tokens and be of similar size (Bayardo, Ma and Srikant, WWW
-    2007), so common tokens propose no pairs. Overlaps are then counted, as ``n_shared``, over the whole sets
-    by joins, so no set has to fit in one row.
+    Items with identical sets are recognised by a 128-bit fingerprint and searched for once, through their
+    smallest member, so a large group of copies costs no more than its rows in the result.
     """
-    ratio = Fraction(str(threshold))
     members = materialise(rows.select(F.col(item).alias("item"), *token).distinct(), "members")
-    rare = materialise(_rarest_members(members, token, ratio, min_size), "rare")
-    left, right = (rare.withColumnsRenamed({"item": end, "size": f"size_{end}"}) for end in "ab")
-    sizes = F.col("size_a"), F.col("size_b")
-    comparable = F.least(*sizes) * ratio.denominator >= F.greatest(*sizes) * ratio.numerator
-    candidates = skew_join(left, right, token).where((F.col("a") < F.col("b")) & comparable).drop(*token).distinct()
-
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *token)) for seed in (0, 1))
+    sets = members.groupBy("item").agg(F.count("*").alias("size"), F.array(*halves).alias("fingerprint"))
+    copies = with_group_totals(sets.where(F.col("size") >= min_size), ["fingerprint"], leader=F.min("item"))
+    leaders = copies.where(F.col("item") == F.col("leader")).select("item", "size")
+
+    distinct_sets = materialise(skew_join(members, leaders, ["item"]), "sets")
+    pairs = _similar_sets(distinct_sets, token, Fraction(str(threshold)))
+    pairs = pairs.union(leaders.select("item", "item", "size", F.lit(1.0)))
+    for end in "ab":
+        pairs = skew_join(pairs, copies.select(F.col("leader").alias(end), F.col("item").alias(f"copy_{end}")), [end])
+    once = pairs.where((F.col("a") != F.col("b")) | (F.col("copy_a") < F.col("copy_b")))
+    ends = ("copy_a", "copy_b")
+    return once.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "n_shared", "similarity")
+
+
+def _similar_sets(members: DataFrame, token: Sequence[str], ratio: Fraction) -> DataFrame:
+    """Two similar sets share at least two of their rarest tokens (Wang, Li and Feng, SIGMOD 2012).
+
+    Common tokens therefore propose no pairs. Overlaps are then counted over the whole sets by joins, so no set
+    has to fit in one row.
+    """
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+
+    def suffices(overlap: Column) -> Column:
+        return overlap * ratio.denominator >= (size_a + size_b - overlap) * ratio.numerator
+
+    rare = materialise(_rarest_members(members, token, ratio), "rare")
+    left, right = (rare.toDF(end, f"size_{end}", f"best_{end}", *token) for end in "ab")
+    candidates = (
+        skew_join(left, right, token)
+        .where((F.col("a") < F.col("b")) & suffices(F.least("best_a", "best_b")))
+        .groupBy("a", "b", size_a, size_b)
+        .count()
+        .where((F.col("count") >= 2) | suffices(F.lit(1)))
+    )
     tokens_of_a = skew_join(candidates, members.withColumnRenamed("item", "a"), ["a"])
     shared = skew_join(tokens_of_a, members.withColumnRenamed("item", "b"), ["b", *token], "semi")
-    overlaps = shared.groupBy("a", "b", *sizes).agg(F.count("*").alias("n_shared"))
-    union_size = sizes[0] + sizes[1] - F.col("n_shared")
-    similar = overlaps.where(F.col("n_shared") * ratio.denominator >= union_size * ratio.numerator)
-    return similar.select("a", "b", "n_shared", (F.col("n_shared") / union_size).alias("similarity"))
+    overlap = F.col("n_shared")
+    overlaps = shared.groupBy("a", "b", size_a, size_b).agg(F.count("*").alias("n_shared")).where(suffices(overlap))
+    return overlaps.select("a", "b", overlap, (overlap / (size_a + size_b - overlap)).alias("similarity"))
 
 
-def _rarest_members(members: DataFrame, token: Sequence[str], ratio: Fraction, min_size: int) -> DataFrame:
-    """Enough of each item's rarest tokens that a similar set must hold one, with the item's ``size``.
+def _rarest_members(members: DataFrame, token: Sequence[str], ratio: Fraction) -> DataFrame:
+    """The tokens that could be an item's first or second in common with a similar set, rarest first.
 
-    Rarity is ordered in a bounded number of tiers, so the window over even the largest set stays small.
+    ``best`` is the largest overlap possible in that case. Rarity is ordered in a bounded number of tiers, so
+    the window over even the largest set stays small.
     """
     tier = F.floor(F.log2("count")) * _TIERS_PER_DOUBLING + F.pmod(F.xxhash64(*token), F.lit(_TIERS_PER_DOUBLING))
     tiered = skew_join(members, members.groupBy(*token).count().withColumn("tier", tier), token)
-    of_item = Window.partitionBy("item")
-    histogram = (
-        tiered.groupBy("item", "tier")
+    from_this_tier_on = F.sum("n").over(Window.partitionBy("item").orderBy(F.desc("tier")))
+    rare_tiers = (
+        tiered.groupBy("item", "size", "tier")
         .agg(F.count("*").alias("n"))
-        .withColumns({"size": F.sum("n").over(of_item), "from_here": F.sum("n").over(of_item.orderBy(F.desc("tier")))})
+        .select("item", "size", "tier", F.least(from_this_tier_on + 1, "size").alias("best"))
+        .where(F.col("best") * ratio.denominator >= F.col("size") * ratio.numerator)
     )
-    could_still_match = F.col("from_here") * ratio.denominator >= F.col("size") * ratio.numerator
-    rare_tiers = histogram.where(could_still_match & (F.col("size") >= min_size)).select("item", "tier", "size")
-    return skew_join(tiered.where(F.col("count") > 1), rare_tiers, ["item", "tier"]).select("item", "size", *token)
+    rare = skew_join(tiered.where(F.col("count") > 1), rare_tiers, ["item", "size", "tier"])
+    return rare.select("item", "size", "best", *token)

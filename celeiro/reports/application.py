@@ -67,5 +67,5 @@ def application_window_of(star: Star, codigo_ibge: str, ano: int, mes: int) -> D
         [(place.codigo_ibge, place.nome, place.uf, month)],
         "codigo_ibge string, nome_municipio string, uf_municipio string, ano_mes int",
     )
-    days = star.fact(tables.WEATHER).where((F.col("codigo_ibge") == place.codigo_ibge) & (F.col("ano_mes") == month))
+    days = star.fact_of(tables.WEATHER, place.codigo_ibge).where(F.col("ano_mes") == month)
     return rate_months(union_by_name([days, blank]), star.fact(tables.FERTILISER_SITES).where(F.col("uf") == place.uf))

@@ -98,7 +98,7 @@ def weather_page(
     page: Page = FIRST_PAGE,
 ) -> DataFrame:
     """Daily weather; both ends of the date range are included."""
-    rows = where_given(_days_between(star, data_inicio, data_fim), ("codigo_ibge", as_text(codigo_ibge)))
+    rows = _days_between(star.fact_of(tables.WEATHER, as_text(codigo_ibge)), data_inicio, data_fim)
     listed = rows.select("data", "precipitacao_total_mm", "temp_media_c", "umidade_media", *_place())
     return paginate(listed, page, "id_meteo")
 
@@ -111,19 +111,15 @@ def climate_risk_page(
     page: Page = FIRST_PAGE,
 ) -> DataFrame:
     """Planting risks per ten-day period and soil."""
-    rows = where_given(
-        star.fact(tables.RISKS),
-        ("codigo_ibge", as_text(codigo_ibge)),
-        ("cultura", as_crop(cultura)),
-        ("tipo_solo", as_text(id_solo)),
-    )
+    risks = star.fact_of(tables.RISKS, as_text(codigo_ibge))
+    rows = where_given(risks, ("cultura", as_crop(cultura)), ("tipo_solo", as_text(id_solo)))
     listed = rows.select("periodo_plantio", "tipo_solo", "risco_climatico", "cultura", *_place("municipio"))
     return paginate(listed, page, "posicao")
 
 
 def export_weather_pages(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """A year's whole weather listing at once, each row with the number and page that paging would give it."""
-    days = _days_between(open_star(spark, folder), date(year, 1, 1), date(year, 12, 31))
+    days = _days_between(open_star(spark, folder).fact(tables.WEATHER), date(year, 1, 1), date(year, 12, 31))
     return all_pages(days.select("data", "precipitacao_total_mm", "temp_media_c", *_place()), MAX_PAGE_SIZE, "id_meteo")
 
 
@@ -131,9 +127,8 @@ def _place(name: str = "municipio_nome") -> tuple[Column, Column]:
     return F.col("nome_municipio").alias(name), F.col("uf_municipio").alias("uf")
 
 
-def _days_between(star: Star, first: date | str | None, last: date | str | None) -> DataFrame:
+def _days_between(days: DataFrame, first: date | str | None, last: date | str | None) -> DataFrame:
     """Each bound is repeated on the month, which prunes the stored partitions."""
-    days = star.fact(tables.WEATHER)
     if first:
         day = F.lit(first).cast("date")
         days = days.where((F.col("data") >= day) & (F.col("ano_mes") >= year_month(day)))

@@ -101,15 +101,15 @@ def answer_profile_requests(star: Star, requests: DataFrame) -> DataFrame:
 
 
 def _facts_covering(star: Star, keys: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three facts cut to the requested crops and range of codes and years, so that their scans are pruned."""
+    """The three facts cut to the requested crops, years and, if there is only one, municipality."""
     crops, first_code, last_code, first_year, last_year = keys.agg(
         F.collect_set("cultura"), F.min("codigo_ibge"), F.max("codigo_ibge"), F.min("ano"), F.max("ano")
     ).first()
-    of_crops, of_places = F.col("cultura").isin(crops), F.col("codigo_ibge").between(first_code, last_code)
+    of_crops, only_code = F.col("cultura").isin(crops), first_code if first_code == last_code else None
     return (
-        star.fact(tables.HARVESTS).where(of_places & of_crops & F.col("ano").between(first_year, last_year)),
-        star.fact(tables.RISKS).where(of_places & of_crops),
-        star.fact(tables.WEATHER).where(of_places & F.floor(F.col("ano_mes") / 100).between(first_year, last_year)),
+        star.fact_of(tables.HARVESTS, only_code).where(of_crops & F.col("ano").between(first_year, last_year)),
+        star.fact_of(tables.RISKS, only_code).where(of_crops),
+        star.fact_of(tables.WEATHER, only_code).where(F.floor(F.col("ano_mes") / 100).between(first_year, last_year)),
     )
 
 

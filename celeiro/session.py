@@ -22,6 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     # A fact has a handful of partitions per task, so writers can stay open instead of sorting the rows.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # Recording the Python line behind every column expression doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

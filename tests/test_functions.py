@@ -30,7 +30,7 @@ def test_null_tokens_become_null_and_other_text_is_untouched(check):
 
 
 def test_custom_null_tokens_are_honoured_even_among_plain_text(check):
-    check(lambda x: text.value_of(x, ["9999", "X"]), {"9999": None, "X": None, "999": "999", "NA": "NA"})
+    check(lambda x: text.value_of(x, ("9999", "X")), {"9999": None, "X": None, "999": "999", "NA": "NA"})
 
 
 def test_trimming_covers_unicode_white_space(check):

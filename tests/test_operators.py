@@ -265,15 +265,15 @@ def test_edit_distance_join_misses_no_pair(frame, limit):
     assert_same_rows(rows_of(edit_distance_join(left, right, ["state"], "typed", "name", limit)), expected)
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.5])
-def test_jaccard_join_misses_no_pair(frame, threshold):
+@pytest.mark.parametrize(("threshold", "min_size"), [(0.8, 4), (0.5, 1)])
+def test_jaccard_join_misses_no_pair(frame, threshold, min_size):
     dice = random.Random(8)
-    bases = [{0, *dice.sample(range(60), dice.choice([2, 4, 9, 25]))} for _ in range(25)]
+    bases = [{0, *dice.sample(range(60), dice.choice([0, 2, 4, 9, 25]))} for _ in range(25)]
     sets = [dice.choice(bases) ^ set(dice.sample(range(70), dice.randint(0, 3))) for _ in range(160)]
     expected = [
         (a, b, len(left & right), len(left & right) / len(left | right))
         for (a, left), (b, right) in itertools.combinations(enumerate(sets), 2)
-        if min(len(left), len(right)) >= 4 and len(left & right) / len(left | right) >= threshold
+        if min(len(left), len(right)) >= min_size and len(left & right) / len(left | right) >= threshold
     ]
     rows = frame([(item, token) for item, tokens in enumerate(sets) for token in tokens] * 2, "item int, token int")
-    assert_same_rows(rows_of(jaccard_pairs(rows, "item", ["token"], threshold, min_size=4)), expected)
+    assert_same_rows(rows_of(jaccard_pairs(rows, "item", ["token"], threshold, min_size)), expected)

@@ -56,3 +56,10 @@ def test_a_job_on_landed_feeds_reads_only_its_feed_and_columns(spark, tiny_landi
 def test_repeated_weather_days_are_dropped_before_the_shuffle(spark, tiny_landing):
     plan = executed_plan(open_star(spark, tiny_landing).fact(tables.WEATHER))
     assert re.search(r"WindowGroupLimit \[id_municipio\S*, data\S*\].*Partial", plan)
+
+
+def test_one_municipality_is_filtered_in_the_scan_by_its_id(sample_lake):
+    star = StoredStar(sample_lake)
+    plan = executed_plan(listings.weather_page(star, codigo_ibge="5100000"))
+    assert all("EqualTo(id_municipio," in filters for filters in scans_of(plan, "fato_meteorologia", "PushedFilters"))
+    assert listings.weather_page(star, codigo_ibge="0").isEmpty()
