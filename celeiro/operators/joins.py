@@ -23,7 +23,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
         table = materialise(table, "lookup")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
+    # A recomputed double may differ in its last digit, which would send a retried row to another task.
+    stable = [name for name, dtype in rows.dtypes if dtype in ("string", "int", "bigint", "date")]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*on, *stable), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

@@ -37,8 +37,9 @@ def edit_distance_join(
     probes = _segment_signatures(left.select(*on, left_text).dropna().distinct(), left_text, growths)
     index = _segment_signatures(right.select(*on, right_text).dropna().distinct(), right_text, [(0,) * max_distance])
     distance = F.levenshtein(left_text, right_text, max_distance)
-    pairs = skew_join(probes, index, [*on, "signature"]).select(*on, left_text, right_text, distance.alias("distance"))
-    return pairs.where(F.col("distance") >= 0).distinct()
+    # The planner does not see how far the signatures multiply the rows, and might broadcast them.
+    pairs = skew_join(probes, index.hint("merge"), [*on, "signature"])
+    return pairs.select(*on, left_text, right_text, distance.alias("distance")).where(F.col("distance") >= 0).distinct()
 
 
 def _segment_signatures(texts: DataFrame, text: str, growths: Sequence[tuple[int, ...]]) -> DataFrame:

@@ -102,8 +102,9 @@ def _facing_points(points: DataFrame, keys: Sequence[str], radius: float) -> Dat
         # The radius is 1.73 sides, so it reaches at most two cubes along each axis.
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 2, F.col(axis) + 2)))
     in_reach = (F.col("node") != F.col("other")) & (geo.least_chord("place", "box") <= radius + _SLACK_KM)
+    # The planner does not see how far the neighbourhoods multiply the rows, and might broadcast them.
     return (
-        skew_join(places, around, cube)
+        skew_join(places, around.hint("merge"), cube)
         .where(in_reach)
         .select(
             F.least("node", "other").alias("a"),

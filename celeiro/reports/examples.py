@@ -1,4 +1,4 @@
-"""One worked request per listing, with arguments as untidy as a web form would send them."""
+"""A worked request for each listing and for ad hoc SQL, with arguments as untidy as a web form would send them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celeiro.lakehouse.catalog import Catalog
 from celeiro.lakehouse.star import StoredStar
 from celeiro.lakehouse.store import Lakehouse
 from celeiro.operators.paging import Page
@@ -64,3 +65,14 @@ def list_climate_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The second hundred planting risks of maize on class 2 soil, in any municipality."""
     star = open_star(spark, folder)
     return listings.climate_risk_page(star, codigo_ibge="", cultura="Milho", id_solo=" 2", page=Page(2, 100))
+
+
+def production_by_state(catalog: Catalog, crops: list[str], first_year: int) -> DataFrame:
+    """An ad hoc statement over the stored tables. The crop names are bound, so they need not be trusted."""
+    statement = """
+        SELECT nome_padronizado AS cultura, uf, ano,
+            count(*) AS n_municipios, sum(qtde_produzida_ton) AS qtde_produzida_ton
+        FROM fato_producao_pam JOIN dim_cultura USING (id_cultura) JOIN dim_municipio USING (id_municipio)
+        WHERE array_contains(:crops, nome_padronizado) AND ano >= :first_year
+        GROUP BY ALL"""
+    return catalog.sql(statement, {"crops": crops, "first_year": first_year})

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from celeiro.lakehouse.incremental import append_once
 from celeiro.lakehouse.star import StoredStar
 from celeiro.plans.load import keyed_rows, set_aside
@@ -19,13 +16,3 @@ def add_risks(star: StoredStar, batch: Batch) -> None:
 
 
 RISK_LOAD = StreamJob("risk-load", RISKS.feed, add_risks)
-
-
-def stored_risk_counts(star: StoredStar) -> DataFrame:
-    """Rows and distinct periods per crop, municipality and risk, to reconcile the fact with its source."""
-    counts = (
-        star.lake.read(RISKS.table)
-        .groupBy("id_cultura", "id_municipio", "risco_climatico")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("periodo_plantio").cast("int").alias("n_periods"))
-    )
-    return star.with_names(counts).select("cultura", "codigo_ibge", "risco_climatico", "n_rows", "n_periods")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -39,17 +40,37 @@ READERS_OF_THE_STAR = [name for name, job in STATED_JOBS.items() if "folder" in
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "ExistingRDD")
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_hostile_landed_feeds(spark, hostile_landing, name):
-    result = STATED_JOBS[name](spark, hostile_landing)
-    assert_matches_sql(result, STATEMENTS[name], hostile_landing)
+def compare(spark, name: str, folder: str, landing: str) -> None:
+    result = STATED_JOBS[name](spark, folder)
+    assert_matches_sql(result, STATEMENTS[name], landing)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, hostile_landing, sample_landing, sample_lake):
+    """The selected comparisons, started four at a time because one small job leaves most cores idle."""
+    folders = {
+        "test_on_hostile_landed_feeds": (hostile_landing, hostile_landing),
+        "test_on_the_stored_lakehouse": (str(sample_lake.root), sample_landing),
+    }
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            test: pool.submit(compare, spark, test.callspec.params["name"], *folders[test.originalname])
+            for test in request.session.items
+            if test.originalname in folders
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_on_hostile_landed_feeds(request, comparisons, name):
+    comparisons[request.node].result()
+
+
 @pytest.mark.parametrize("name", READERS_OF_THE_STAR)
-def test_on_the_stored_lakehouse(spark, sample_lake, sample_landing, name):
-    assert_matches_sql(STATED_JOBS[name](spark, str(sample_lake.root)), STATEMENTS[name], sample_landing)
+def test_on_the_stored_lakehouse(request, comparisons, name):
+    comparisons[request.node].result()
 
 
 @pytest.mark.parametrize(
@@ -58,4 +79,4 @@ def test_on_the_stored_lakehouse(spark, sample_lake, sample_landing, name):
 )
 def test_on_empty_feeds(spark, tiny_landing, tmp_path, name):
     write_empty_copy(tiny_landing, tmp_path)
-    assert_matches_sql(STATED_JOBS[name](spark, str(tmp_path)), STATEMENTS[name], tmp_path)
+    compare(spark, name, str(tmp_path), str(tmp_path))

@@ -11,13 +11,14 @@ from celeiro.lakehouse import tables
 from celeiro.lakehouse.star import StoredStar
 from celeiro.plans.landed import LOADS
 from celeiro.plans.load import prepare_dimensions
+from celeiro.quality.control_totals import risk_counts
 from celeiro.quality.quarantine import QUARANTINE
 from celeiro.sources.feeds import Landing
 from celeiro.streaming.feed_health import FEED_HEALTH, feed_health
 from celeiro.streaming.inbox import Batch, StreamJob, follow
 from celeiro.streaming.price_board import PRICE_BOARD, latest_prices
 from celeiro.streaming.rain import MONTHLY_RAIN, monthly_rain
-from celeiro.streaming.risks import RISK_LOAD, stored_risk_counts
+from celeiro.streaming.risks import RISK_LOAD
 from tests.support import assert_matches_sql, land, rows_of
 
 
@@ -40,7 +41,7 @@ def crash_after_storing(job: StreamJob, number: int) -> StreamJob:
 @pytest.mark.parametrize(
     ("job", "result", "statement"),
     [
-        (RISK_LOAD, stored_risk_counts, "risk_counts"),
+        (RISK_LOAD, risk_counts, "risk_counts"),
         (MONTHLY_RAIN, monthly_rain, "monthly_rain"),
         (PRICE_BOARD, latest_prices, "latest_prices"),
         (FEED_HEALTH, feed_health, "feed_health"),
