@@ -1,15 +1,18 @@
-"""Analyses that place municipalities on the map. Coordinates come from the landed weather requests."""
+"""Analyses that place municipalities on the map, by the landed weather requests and any coordinate list."""
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celeiro.analytics.harvests import LATEST_YEAR
+from celeiro.errors import MissingFeedError
 from celeiro.functions.measures import exact_sum
 from celeiro.functions.parsing import date
 from celeiro.lakehouse import tables
-from celeiro.operators.frames import materialise
+from celeiro.operators.frames import materialise, union_by_name
 from celeiro.operators.joins import with_group_totals
 from celeiro.operators.spatial import nearest_neighbours, proximity_clusters
 from celeiro.plans.landed import LandedStar
@@ -22,11 +25,15 @@ NEIGHBOUR_KM = 30.0
 
 
 def locate_municipalities(answers: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Each municipality's first valid coordinates, and whether any answer gave it a day (``has_weather``)."""
+    """Each municipality's first valid coordinates, and whether any answer gave it a day (``has_weather``).
+
+    Rows without a time of request are from a coordinate list, and count only where no request has coordinates.
+    """
+    located = F.struct(F.isnull("consultado_em").alias("is_listed"), "linha", "latitude", "longitude")
     on_earth = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     holds_a_day = F.exists("daily.time", lambda day: date(day).isNotNull()).eqNullSafe(True)
     requested = answers.groupBy(municipality_code("codigo_ibge").alias("code")).agg(
-        F.min(F.when(on_earth, F.struct("linha", "latitude", "longitude"))).alias("first"),
+        F.min(F.when(on_earth, located)).alias("first"),
         F.max(holds_a_day).alias("has_weather"),
     )
     return by_code(requested.dropna(subset="first"), F.col("code"), municipalities).select(
@@ -85,4 +92,7 @@ def production_belts(spark: SparkSession, landing: str, year: int = LATEST_YEAR)
 
 
 def _located(star: LandedStar) -> DataFrame:
-    return locate_municipalities(star.landing.read(feeds.WEATHER), star.municipalities())
+    rows = [star.landing.read(feeds.WEATHER)]
+    with suppress(MissingFeedError):
+        rows.append(star.landing.read(feeds.COORDINATES))
+    return locate_municipalities(union_by_name(rows), star.municipalities())

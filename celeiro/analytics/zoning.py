@@ -93,12 +93,13 @@ def seed_field_zoning_check(spark: SparkSession, folder: str) -> DataFrame:
 def estimate_coverage(risks: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Advised rows and, estimated, their municipalities per crop and period, and over all periods (``TOTAL``).
 
-    The total is the union of the periods' HyperLogLog sketches, whose standard error is 0.8% at 14 bits.
+    Each task sends one HyperLogLog sketch per group to the shuffle, and the total is the union of the periods'
+    sketches. Their standard error is 0.8% at 14 bits.
     """
-    # Repeats are folded by a compiled hash aggregate first, as sketch aggregates are slow per row.
-    places = risks.where(risk_percent() > 0).groupBy("cultura", "periodo_plantio", "codigo_ibge").count()
-    periods = places.groupBy("cultura", "periodo_plantio").agg(
-        F.sum("count").alias("n_rows"), F.hll_sketch_agg("codigo_ibge", sketch_bits).alias("sketch")
+    periods = (
+        risks.where(risk_percent() > 0)
+        .groupBy("cultura", "periodo_plantio")
+        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("codigo_ibge", sketch_bits).alias("sketch"))
     )
     return (
         periods.withColumn("periodo_plantio", F.explode(F.array("periodo_plantio", F.lit("TOTAL"))))

@@ -9,10 +9,11 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from celeiro.analytics import climate, geography, harvests, prices, protection, seeds, suppliers, zoning
-from celeiro.errors import ContractError, MissingFeedError, UnknownKeyError
+from celeiro.errors import MissingFeedError, UnknownKeyError, summary_of
 from celeiro.functions.crops import TRACKED_CROPS
 from celeiro.lakehouse.catalog import Catalog
 from celeiro.lakehouse.manifest import check_lakehouse
@@ -123,8 +124,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("celeiro").setLevel(logging.INFO)
     try:
         return options.command(build_session(), options) or 0
-    except (UnknownKeyError, MissingFeedError, ContractError) as error:
-        print(f"celeiro: {error}", file=sys.stderr)
+    except (UnknownKeyError, MissingFeedError, ValueError, AnalysisException) as error:
+        print(f"celeiro: {summary_of(error)}", file=sys.stderr)
         return 2
 
 

@@ -31,32 +31,7 @@ _FAILURE_STEEPNESS = 4
 
 
 def yield_features(panel: DataFrame, year: int) -> DataFrame:
-    """The planted rows up to ``year`` with their ``features``; ``relative`` is set on training rows only.
-
-    What is "usual" for a row is measured on the other training years, so no row sees its own outcome.
-    """
-    planted = panel.where((F.col("ano") <= year) & (F.col("area_plantada_ha") > 0))
-    known = planted.withColumn("known", F.when(F.col("ano") < year, F.col("yield_t_ha")))
-    is_training = F.col("known").isNotNull()
-    scaled = with_group_totals(
-        known,
-        ["cultura"],
-        # The geometric mean, which a mistyped harvest barely moves.
-        crop_norm=F.zeroifnull(F.exp(F.avg(F.log("known")))),
-        crop_mean=F.avg("known"),
-        crop_failure_rate=F.avg(_failed("known")),
-    )
-    relative = _clamped(F.try_divide("known", "crop_norm"), *_PLAUSIBLE_RELATIVE_YIELD)
-    scaled = scaled.dropna(subset="crop_mean").withColumn("relative", F.when(is_training, relative))
-
-    series = Window.partitionBy(*_KEYS)
-
-    def in_other_years(value: Column, prior_years: float = 0.0) -> Column:
-        """The mean over the series' other training rows, drawn toward 0 by ``prior_years``."""
-        own = F.when(is_training, value)
-        total = F.zeroifnull(F.sum(own).over(series)) - F.zeroifnull(own)
-        return F.try_divide(total, F.count(own).over(series) - own.isNotNull().cast("int") + prior_years)
-
+    """The planted rows up to ``year`` with their ``features``: the local level, and each departure times it."""
     observed = F.col("observed_days") >= _MIN_OBSERVED_DAYS
     signals = {
         "trend": F.col("ano").cast("double"),
@@ -65,11 +40,11 @@ def yield_features(panel: DataFrame, year: int) -> DataFrame:
         "wetness": F.when(observed, F.log1p(F.try_divide("rain_mm", "observed_days"))),
         "frosts": F.when(observed, F.log1p("frost_days")),
     }
-    departures = scaled.withColumns(
+    departures = _with_training_targets(panel, year).withColumns(
         {
-            **{name: signal - in_other_years(signal) for name, signal in signals.items()},
-            "level": 1 + in_other_years(F.col("relative") - 1, _PRIOR_YEARS),
-            "own_mean": F.avg("known").over(series),
+            **{name: signal - _in_other_years(signal) for name, signal in signals.items()},
+            "level": 1 + _in_other_years(F.col("relative") - 1, _PRIOR_YEARS),
+            "own_mean": F.avg("known").over(Window.partitionBy(*_KEYS)),
         }
     )
     # Droughts are regional, so the state's mean departure steadies a noisy index and replaces a missing one.
@@ -79,6 +54,28 @@ def yield_features(panel: DataFrame, year: int) -> DataFrame:
     return materialise(regional.withColumn("features", F.array("level", *effects)), "features")
 
 
+def _with_training_targets(panel: DataFrame, year: int) -> DataFrame:
+    """Add the ``known`` yield and its ``relative`` size, both null from ``year`` on. Untrained crops are dropped."""
+    planted = panel.where((F.col("ano") <= year) & (F.col("area_plantada_ha") > 0))
+    scaled = with_group_totals(
+        planted.withColumn("known", F.when(F.col("ano") < year, F.col("yield_t_ha"))),
+        ["cultura"],
+        # The geometric mean, which a mistyped harvest barely moves.
+        crop_norm=F.zeroifnull(F.exp(F.avg(F.log("known")))),
+        crop_mean=F.avg("known"),
+        crop_failure_rate=F.avg(_failed("known")),
+    )
+    relative = _clamped(F.try_divide("known", "crop_norm"), *_PLAUSIBLE_RELATIVE_YIELD)
+    return scaled.dropna(subset="crop_mean").withColumn("relative", F.when(F.col("known").isNotNull(), relative))
+
+
+def _in_other_years(value: Column, prior_years: float = 0.0) -> Column:
+    """The mean over the series' other training rows, so no row sees its own outcome; the prior draws it to 0."""
+    series, own = Window.partitionBy(*_KEYS), F.when(F.col("known").isNotNull(), value)
+    total = F.zeroifnull(F.sum(own).over(series)) - F.zeroifnull(own)
+    return F.try_divide(total, F.count(own).over(series) - own.isNotNull().cast("int") + prior_years)
+
+
 def expected_yields(panel: DataFrame, year: int) -> DataFrame:
     """``yield_features`` with the ``expected`` yield of a model fitted to the years before ``year``."""
     rows = yield_features(panel, year)

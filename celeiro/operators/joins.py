@@ -17,17 +17,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     The table is broadcast only if its size is within the session's broadcast limit. Beyond that, every key
     is salted over several tasks, and adaptive execution splits whatever is still too large.
+
+    A left lookup takes one table row per key. Catalyst, seeing that, drops the join from any query that does
+    not use the table's columns.
     """
     if not fits_broadcast(table):
         # The planner takes an aggregate to be as large as its input. Measuring beats shuffling ``rows`` in vain.
         table = materialise(table, "lookup")
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
+        return rows.join(F.broadcast(table.dropDuplicates(on) if how == "left" else table), list(on), how)
+
     # A recomputed double may differ in its last digit, which would send a retried row to another task.
     stable = [name for name, dtype in rows.dtypes if dtype in ("string", "int", "bigint", "date")]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*on, *stable), F.lit(SALTS)))
+    salted, keys = rows.withColumn("_salt", F.pmod(F.hash(*on, *stable), F.lit(SALTS))), [*on, "_salt"]
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return skew_join(salted, copies.dropDuplicates(keys) if how == "left" else copies, keys, how).drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -52,6 +52,7 @@ def paginate(rows: DataFrame, page: Page, position: str) -> DataFrame:
     if skipped + page.size <= DEEPEST_TOP_K:
         total = rows.agg(F.count("*")).scalar()
         on_page = rows.orderBy(*order).offset(skipped).limit(page.size)
+        # This window has no partitions, which Spark warns about, but it sees only the rows of one page.
         numbered = on_page.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("long") + skipped)
     else:
         every_row, count = number_rows(rows, order, position)

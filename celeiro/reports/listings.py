@@ -13,7 +13,7 @@ from celeiro.lakehouse.star import Star
 from celeiro.operators.paging import FIRST_PAGE, MAX_PAGE_SIZE, Page, all_pages, paginate, where_given
 from celeiro.plans.landed import open_star
 from celeiro.plans.markets import ESTIMATES, HISTORY
-from celeiro.reports.lookups import as_crop, as_text, as_upper
+from celeiro.reports.lookups import as_crop, as_date, as_text, as_upper
 
 
 def crops_page(star: Star, page: Page = FIRST_PAGE) -> DataFrame:
@@ -130,9 +130,9 @@ def _place(name: str = "municipio_nome") -> tuple[Column, Column]:
 def _days_between(days: DataFrame, first: date | str | None, last: date | str | None) -> DataFrame:
     """Each bound is repeated on the month, which prunes the stored partitions."""
     if first:
-        day = F.lit(first).cast("date")
+        day = F.lit(as_date(first))
         days = days.where((F.col("data") >= day) & (F.col("ano_mes") >= year_month(day)))
     if last:
-        day = F.lit(last).cast("date")
+        day = F.lit(as_date(last))
         days = days.where((F.col("data") <= day) & (F.col("ano_mes") <= year_month(day)))
     return days

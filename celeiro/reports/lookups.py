@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def as_upper(argument: str | None) -> str:
     return as_text(argument).upper()
 
 
+def as_date(argument: date | str) -> date:
+    """Text must be an ISO date; anything else raises ``ValueError``."""
+    return argument if isinstance(argument, date) else date.fromisoformat(as_text(argument))
+
+
 def get_crop(star: Star, cultura: str) -> Row:
     """The crop's ``id_cultura`` and ``nome_padronizado``; raises ``UnknownKeyError`` if there is none."""
     return _only_row(star.crops(), "nome_padronizado", as_crop(cultura), "crop")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import functools
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,13 +22,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Results do not depend on these settings; they only make the jobs faster.
 SESSION_SETTINGS = {
-    # A fact has a handful of partitions per task, so writers can stay open instead of sorting the rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # One open file per tracked crop spares the largest fact a sort on its way to storage.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
     # Recording the Python line behind every column expression doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_scope: ContextVar[StoragePath | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The application's session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -35,13 +39,28 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def scratch_folder(spark: SparkSession, label: str) -> StoragePath:
-    """A new path in the shared checkpoint folder, which outlives any executor but not the application."""
+    """A new path in the shared checkpoint folder. It lasts until its ``scratch_scope`` or the application ends."""
+    if scope := _scope.get():
+        return scope.new_folder() / label
+    return _shared_folder(spark).temporary_folder("celeiro-") / label
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data that this thread makes inside the block, so long-running jobs do not pile it up."""
+    with _shared_folder(spark).working_folder() as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def _shared_folder(spark: SparkSession) -> StoragePath:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        shared = _single_machine_scratch()
-    return StoragePath(spark, shared).temporary_folder("celeiro-") / label
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return StoragePath(spark, shared or _single_machine_scratch())
 
 
 @functools.cache

@@ -130,5 +130,14 @@ def read_seed_reserve_files(folder: StoragePath, dialect: Dialect = SEMICOLON_UT
     return read_delimited(folder, dialect, renaming(SEED_RESERVE_HEADERS), ["especie", "areatotal"])
 
 
+def read_harvest_files(folder: StoragePath, dialect: Dialect = COMMA_UTF8) -> DataFrame:
+    """Harvest survey values saved as CSV under the service's field names, with a column for the crop."""
+    return read_delimited(folder, dialect, required=["d1c", "v", "cultura_raw"], defaults={"linha": POSITION})
+
+
+def read_coordinate_files(folder: StoragePath, dialect: Dialect = COMMA_UTF8) -> DataFrame:
+    return read_delimited(folder, dialect, required=["latitude", "longitude"], defaults={"linha": POSITION})
+
+
 def read_vegetation_files(folder: StoragePath, dialect: Dialect = COMMA_UTF8) -> DataFrame:
     return read_delimited(folder, dialect, required=["codigo_ibge", "ano"], defaults={"linha": POSITION})

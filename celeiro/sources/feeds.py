@@ -1,4 +1,4 @@
-"""The twelve raw feeds, and the landing folder that holds them."""
+"""The raw feeds, and the landing folder that holds them."""
 
 from __future__ import annotations
 
@@ -50,6 +50,11 @@ def _text(*names: str) -> str:
     return ", ".join(f"{name} string" for group in names for name in group.split())
 
 
+def _read_harvest_files(folder: StoragePath) -> DataFrame:
+    is_csv = ".csv" in next(folder.data_files())
+    return (csv_feeds if is_csv else json_feeds).read_harvest_files(folder)
+
+
 DIRECTORY = Feed(
     "ibge_municipios",
     f"""linha bigint, id string, nome string,
@@ -61,7 +66,7 @@ HARVESTS = Feed(
     "pam_valores",
     "linha bigint, " + _text("d1c d1n d2n d3n d4c d4n v cultura_raw"),
     required=("d1c", "d1n", "d2n", "d3n", "v", "cultura_raw"),
-    read_files=json_feeds.read_harvest_files,
+    read_files=_read_harvest_files,
 )
 ZONING = Feed(
     "zarc_riscos",
@@ -148,6 +153,14 @@ VEGETATION = Feed(
     read_files=csv_feeds.read_vegetation_files,
 )
 
+# Optional: places for municipalities whose weather was never requested.
+COORDINATES = Feed(
+    "coordenadas",
+    "linha bigint, codigo_ibge string, latitude double, longitude double",
+    required=("linha", "codigo_ibge", "latitude", "longitude"),
+    read_files=csv_feeds.read_coordinate_files,
+)
+
 
 class Landing:
     """A folder with each feed as the table ``<name>.parquet``, or as the publisher's files under ``<name>/``."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from celeiro.lakehouse.star import StoredStar
+from celeiro.session import scratch_scope
 from celeiro.sources.feeds import Feed
 
 
@@ -39,7 +40,8 @@ def follow(
     checkpoint = star.lake.run_log / "streams" / job.name
 
     def handle(rows: DataFrame, number: int) -> None:
-        job.apply(star, Batch(rows, f"{job.name}-{number}"))
+        with scratch_scope(star.spark):
+            job.apply(star, Batch(rows, f"{job.name}-{number}"))
 
     reader = star.spark.readStream.schema(job.feed.schema).option("maxFilesPerTrigger", files_per_batch)
     writer = reader.parquet(str(inbox)).writeStream.option("checkpointLocation", str(checkpoint))

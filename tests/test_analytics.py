@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import bisect
 import datetime as dt
+import math
 
-from celeiro.analytics import climate, harvests, prices, protection, seeds, suppliers, zoning
-from tests.support import assert_same_rows, query_duckdb, rows_of
+from celeiro.analytics import climate, geography, harvests, prices, protection, seeds, suppliers, zoning
+from celeiro.sources import feeds
+from tests.support import assert_same_rows, land, municipality, query_duckdb, rows_of
 
 RISKS = "cultura string, codigo_ibge string, tipo_solo string, periodo_plantio string, risco_climatico string"
 DAYS = """codigo_ibge string, data date, precipitacao_total_mm double,
@@ -77,6 +79,16 @@ def test_a_constant_yield_has_no_correlation(frame):
     )
 
 
+def test_the_first_valid_request_places_a_municipality_and_a_list_fills_the_gaps(spark, tmp_path):
+    land(tmp_path, feeds.DIRECTORY, [municipality(code, code) for code in "123"])
+    request = {"codigo_ibge": "1", "longitude": -50.0, "consultado_em": dt.datetime(2024, 1, 1)}
+    land(tmp_path, feeds.WEATHER, [request | {"latitude": degrees} for degrees in (math.nan, 91.0, -90.0, -10.0)])
+    (tmp_path / "coordenadas").mkdir()
+    (tmp_path / "coordenadas" / "list.csv").write_text("codigo_ibge,latitude,longitude\n1,1,1\n2,2,2\n2,3,3\n4,4,4")
+    places = geography.attach_coordinates(spark, str(tmp_path))
+    assert rows_of(places, "codigo_ibge", "latitude") == [("1", -90.0), ("2", 2.0)]
+
+
 def test_a_main_name_beats_an_alternate_one(frame):
     cultivars = frame(
         [("soja", "1", "X", "Outra", "Ação 1"), ("soja", None, "Y", "ACAO1", None), ("soja", "3", "Z", "Açã o1", None)],

@@ -40,8 +40,12 @@ def test_a_page_is_printed_as_json_lines(celeiro, sample_lake):
     assert [(row["id_producao"], row["ano"]) for row in map(json.loads, output.splitlines())] == [(3, 2020), (4, 2020)]
 
 
-def test_an_unknown_crop_is_a_bad_request(celeiro, sample_lake):
-    assert celeiro("get", "dossier", sample_lake.root, "--cultura", "café") == (2, "")
+def test_bad_requests_are_refused_without_a_traceback(celeiro, sample_lake):
+    root, refused = sample_lake.root, (2, "")
+    assert celeiro("get", "dossier", root, "--cultura", "café") == refused
+    assert celeiro("get", "weather", root, "--data-inicio", "01/01/2024") == refused
+    assert celeiro("get", "application-window", root, "--codigo-ibge", 5100000, "--ano", 2023, "--mes", 13) == refused
+    assert celeiro("sql", root, "SELECT nothing FROM dim_cultura") == refused
 
 
 def test_sql_binds_its_values(celeiro, sample_lake):

@@ -15,7 +15,7 @@ from celeiro.lakehouse.catalog import Catalog
 from celeiro.lakehouse.incremental import append_once, insert_absent, merge_newest
 from celeiro.lakehouse.manifest import check_lakehouse
 from celeiro.lakehouse.tables import Table
-from celeiro.session import scratch_folder
+from celeiro.session import scratch_folder, scratch_scope
 from tests.support import rows_of
 
 READINGS = Table("leituras", "part int, key string, version int", partition="part")
@@ -33,6 +33,16 @@ def test_a_cluster_must_name_its_shared_scratch_folder():
         scratch_folder(cluster, "test")
 
 
+def test_a_scratch_scope_removes_its_own_data_and_nothing_else(spark):
+    outside = scratch_folder(spark, "outside")
+    outside.write_text("kept")
+    with scratch_scope(spark):
+        inside = scratch_folder(spark, "inside")
+        inside.write_text("removed")
+    assert outside.exists()
+    assert not inside.exists()
+
+
 def test_a_load_replaces_only_its_partitions(lake, readings):
     lake.replace(READINGS, readings((1, "a", 1), (2, "b", 1), (2, "c", 1)))
     untouched = list((lake.folder(READINGS) / "part=1").data_files())

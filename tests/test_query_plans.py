@@ -63,3 +63,11 @@ def test_one_municipality_is_filtered_in_the_scan_by_its_id(sample_lake):
     plan = executed_plan(listings.weather_page(star, codigo_ibge="5100000"))
     assert all("EqualTo(id_municipio," in filters for filters in scans_of(plan, "fato_meteorologia", "PushedFilters"))
     assert listings.weather_page(star, codigo_ibge="0").isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_a_dimension_that_a_job_does_not_use_is_not_joined(spark, sample_lake, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    joins = [line for line in executed_plan(price_spreads(spark, str(sample_lake.root))).splitlines() if "Join" in line]
+    assert joins
+    assert not any("id_municipio" in join for join in joins)

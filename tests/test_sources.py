@@ -170,6 +170,11 @@ def test_harvest_arrays_lose_their_labels_and_gain_the_crop(put, landing):
     ]
 
 
+def test_harvest_values_may_come_as_csv(put, landing):
+    put("pam_valores/2023.csv", "D1C,D1N,D2N,D3N,V,cultura_raw\n5100001,Sorriso - MT,Área colhida,2023,...,soja\n")
+    assert rows_of(landing.read(feeds.HARVESTS), "cultura_raw", "d2n", "v") == [("soja", "Área colhida", "...")]
+
+
 def test_broken_weather_answers_do_not_stop_the_read(put, landing):
     answer = json.dumps({"daily": {"time": ["2024-01-01", None], "precipitation_sum": [None, 2]}})
     put("clima_respostas/weather_5100001.json", "\n".join([answer[:30], answer, '{"error": true}']))
