@@ -22,6 +22,8 @@ _KEYS = ("cultura", "codigo_ibge")
 
 # A relative yield outside this range is a typing error, and must not steer the fit.
 _PLAUSIBLE_RELATIVE_YIELD = (0.0, 4.0)
+# A vegetation index further than this from its usual value saw clouds or water, not crops.
+_PLAUSIBLE_INDEX_CHANGE = (-0.25, 0.25)
 # The crop's norm counts as this many years of a municipality's own history.
 _PRIOR_YEARS = 0.3
 _MIN_OBSERVED_DAYS = 180
@@ -33,25 +35,27 @@ _FAILURE_STEEPNESS = 4
 def yield_features(panel: DataFrame, year: int) -> DataFrame:
     """The planted rows up to ``year`` with their ``features``: the local level, and each departure times it."""
     observed = F.col("observed_days") >= _MIN_OBSERVED_DAYS
-    signals = {
-        "trend": F.col("ano").cast("double"),
-        "greenness": F.col("ndvi_mean_safra"),
-        "peak_greenness": F.col("ndvi_max_safra"),
-        "wetness": F.when(observed, F.log1p(F.try_divide("rain_mm", "observed_days"))),
-        "frosts": F.when(observed, F.log1p("frost_days")),
-    }
     departures = _with_training_targets(panel, year).withColumns(
         {
-            **{name: signal - _in_other_years(signal) for name, signal in signals.items()},
+            "trend": _departure(F.col("ano").cast("double")),
+            "mean_index": _departure(F.col("ndvi_mean_safra")),
+            "peak_index": _departure(F.col("ndvi_max_safra")),
+            "wetness": _departure(F.when(observed, F.log1p(F.try_divide("rain_mm", "observed_days")))),
+            "frosts": _departure(F.when(observed, F.log1p("frost_days"))),
             "level": 1 + _in_other_years(F.col("relative") - 1, _PRIOR_YEARS),
             "own_mean": F.avg("known").over(Window.partitionBy(*_KEYS)),
         }
     )
+    mean_index, peak_index = (_clamped(F.col(name), *_PLAUSIBLE_INDEX_CHANGE) for name in ("mean_index", "peak_index"))
+    departures = departures.withColumn("greenness", F.coalesce((mean_index + peak_index) / 2, mean_index, peak_index))
     # Droughts are regional, so the state's mean departure steadies a noisy index and replaces a missing one.
     regional = with_group_totals(departures.fillna({"uf": ""}), ["uf", "ano"], state_greenness=F.avg("greenness"))
-    regional = regional.withColumn("greenness", F.coalesce("greenness", "state_greenness"))
-    effects = (F.col("level") * F.zeroifnull(name) for name in (*signals, "state_greenness"))
-    return materialise(regional.withColumn("features", F.array("level", *effects)), "features")
+    greenness = F.coalesce("greenness", "state_greenness")
+    # A shortfall costs more than an equal surplus gains, so shortfalls get slopes of their own.
+    shortfalls = (F.least(signal, F.lit(0.0)) for signal in (greenness, "wetness"))
+    signals = ("trend", greenness, "state_greenness", "wetness", "frosts", *shortfalls)
+    features = F.array("level", *(F.col("level") * F.zeroifnull(signal) for signal in signals))
+    return materialise(regional.withColumn("features", features), "features")
 
 
 def _with_training_targets(panel: DataFrame, year: int) -> DataFrame:
@@ -66,7 +70,11 @@ def _with_training_targets(panel: DataFrame, year: int) -> DataFrame:
         crop_failure_rate=F.avg(_failed("known")),
     )
     relative = _clamped(F.try_divide("known", "crop_norm"), *_PLAUSIBLE_RELATIVE_YIELD)
-    return scaled.dropna(subset="crop_mean").withColumn("relative", F.when(F.col("known").isNotNull(), relative))
+    return scaled.dropna(subset="crop_mean").withColumn("relative", relative)
+
+
+def _departure(value: Column) -> Column:
+    return value - _in_other_years(value)
 
 
 def _in_other_years(value: Column, prior_years: float = 0.0) -> Column:
@@ -136,4 +144,4 @@ def _failed(yield_t_ha: str) -> Column:
 
 
 def _clamped(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

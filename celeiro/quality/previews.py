@@ -15,7 +15,7 @@ from celeiro.plans.seeds import clean_seed_fields
 from celeiro.plans.weather import clean_answers, explode_days
 from celeiro.sources import csv_feeds, feeds, json_feeds
 from celeiro.sources.crop_files import filled_periods
-from celeiro.sources.csv_feeds import SEMICOLON_UTF8
+from celeiro.sources.csv_feeds import SEMICOLON_UTF8, ZONING_DIALECT
 from celeiro.sources.delimited import Dialect, read_delimited
 from celeiro.sources.provenance import POSITION
 
@@ -33,13 +33,13 @@ def preview_cells(folder: StoragePath, dialect: Dialect) -> DataFrame:
     return cells.withColumn("field_value", trimmed("field_value"))
 
 
-def preview_zoning(folder: StoragePath, dialect: Dialect = SEMICOLON_UTF8) -> DataFrame:
+def preview_zoning(folder: StoragePath, dialect: Dialect = ZONING_DIALECT) -> DataFrame:
     """Each zoning row's folded crop label, code, soil and number of filled periods, whatever its file's layout."""
     return feeds.ZONING.conform(csv_feeds.read_zoning_files(folder, dialect)).select(
         "linha",
-        folded("nome_cultura").alias("cultura"),
-        F.col("geocodigo").alias("cod_municipio_ibge"),
-        F.col("cod_solo").alias("tipo_solo"),
+        folded(value_of("nome_cultura")).alias("cultura"),
+        value_of("geocodigo").alias("cod_municipio_ibge"),
+        value_of("cod_solo").alias("tipo_solo"),
         filled_periods().alias("filled_periods"),
     )
 

@@ -24,6 +24,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     # One open file per tracked crop spares the largest fact a sort on its way to storage.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # Raw feeds cost far more to parse than to read, so even a few megabytes are worth splitting over cores.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python line behind every column expression doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

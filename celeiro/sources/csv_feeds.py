@@ -19,6 +19,8 @@ REGISTRY_NULL_TOKENS = (*NULL_TOKENS, "-", "--")
 SEMICOLON_UTF8 = Dialect(";", skip_long_lines=True)
 SEMICOLON_LATIN1 = Dialect(";", "ISO-8859-1", skip_leading_space=True)
 COMMA_UTF8 = Dialect(",")
+# The widest feed keeps its null tokens until the unpivot, where they are far cheaper to find.
+ZONING_DIALECT = Dialect(";", skip_long_lines=True, null_tokens=())
 REGISTRY_DIALECT = Dialect(",", skip_leading_space=True, null_tokens=REGISTRY_NULL_TOKENS)
 
 # The file names under which CONAB publishes its six feeds.
@@ -59,7 +61,7 @@ SEED_FIELD_HEADERS = {
 SEED_RESERVE_HEADERS = {"dataplantia": "dataplantio"}
 
 
-def read_zoning_files(folder: StoragePath, dialect: Dialect = SEMICOLON_UTF8) -> DataFrame:
+def read_zoning_files(folder: StoragePath, dialect: Dialect = ZONING_DIALECT) -> DataFrame:
     """Climate-risk files. Without a label column, the crop is the one in a name such as ``zarc_soja.csv``."""
     return read_delimited(
         folder,

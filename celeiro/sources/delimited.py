@@ -86,7 +86,9 @@ def read_delimited(
         reader = dialect.reader(spark, [*columns, _MALFORMED])
         reader = reader.options(columnNameOfCorruptRecord=_MALFORMED, columnPruning=False)
         lines = reader.csv([_literal_path(file) for file in files]).where(_is_sound(columns, dialect))
-        part = transform_columns(lines.drop(_MALFORMED), columns, lambda text: value_of(text, dialect.null_tokens))
+        part = lines.drop(_MALFORMED)
+        if dialect.null_tokens:
+            part = transform_columns(part, columns, lambda text: value_of(text, dialect.null_tokens))
         if lacking := {name: value for name, value in defaults.items() if name not in columns}:
             as_text = {name: as_column(value).cast("string") for name, value in lacking.items()}
             part = with_provenance(part, every_file, path_pattern).withColumns(as_text).drop(*PROVENANCE)
