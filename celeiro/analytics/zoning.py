@@ -49,7 +49,7 @@ def find_planting_windows(risks: DataFrame, low_risk: float = LOW_RISK) -> DataF
     opens_window = _holds(ahead, F.lit(1)) & ~_holds(ahead, F.lit(PERIODS_PER_YEAR))
     length = F.bit_count(ahead.bitwiseXOR(ahead + 1)) - 1
     return (
-        period_sets(risks.where(F.col("tipo_solo").isNotNull()), keys, low_risk)
+        period_sets(risks.where(F.col("tipo_solo").isNotNull() & (risk_percent() > 0)), keys, low_risk)
         .withColumn("first_period", F.explode(F.sequence(F.lit(1), F.lit(PERIODS_PER_YEAR))))
         .withColumn("ahead", rotated.bitwiseAND(_WHOLE_YEAR))
         .where(opens_window | ((safe == _WHOLE_YEAR) & (first == 1)))

@@ -40,13 +40,10 @@ def match_crop(
     """
     key = as_column(key)
     match = _by_whole_words(key, crops)
-    if not synonyms:
-        return match
     tracked = {_literal_key(crop): crop for crop in reversed(crops)}
-    cases = F
-    for botanical_name, crop in synonyms.items():
-        cases = cases.when(key.contains(_literal_key(botanical_name)), tracked.get(_literal_key(crop)))
-    return cases.otherwise(match)
+    for botanical_name, crop in reversed(list(synonyms.items())):
+        match = F.when(key.contains(_literal_key(botanical_name)), tracked.get(_literal_key(crop))).otherwise(match)
+    return match
 
 
 def _by_whole_words(key: Column, crops: Sequence[str]) -> Column:

@@ -21,10 +21,14 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, as_column(value))
 
 
+def _unbounded_number(text: ColumnOrName) -> Column:
+    return F.regexp_extract(text, _NUMBER, 1).try_cast("double")
+
+
 def number(text: ColumnOrName) -> Column:
     """A decimal-point number as a double."""
     # Like ``finite``, but parsing only once: the remainder keeps a finite value and turns an overflow into NaN.
-    return F.nanvl(F.regexp_extract(text, _NUMBER, 1).try_cast("double") % math.inf, F.lit(None))
+    return F.nanvl(_unbounded_number(text) % math.inf, F.lit(None))
 
 
 def comma_number(text: ColumnOrName) -> Column:
@@ -34,7 +38,7 @@ def comma_number(text: ColumnOrName) -> Column:
 
 def integer(text: ColumnOrName) -> Column:
     """A number cut toward zero, so ``2023.0`` is 2023; null beyond 32 bits."""
-    return number(text).try_cast("int")
+    return _unbounded_number(text).try_cast("int")
 
 
 def integer_or_zero(text: ColumnOrName) -> Column:

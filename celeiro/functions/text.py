@@ -8,14 +8,17 @@ import re
 import unicodedata
 from collections.abc import Callable, Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
 
 ColumnOrName = Column | str
 
 # Spellings of "no value" in the feeds, besides the empty string.
 NULL_TOKENS = ("NA", "N/A", "nan", "NaN", "NULL", "null")
 
+# Text that sorts within these ranges cannot be empty or start with white space.
 _PLAIN_RANGES = (("0", "N"), ("O", "n"))
 
 # Spark has no Unicode normalisation function, but it ships ICU for its collations.
@@ -28,11 +31,17 @@ def as_column(value: ColumnOrName) -> Column:
 
 def _built_once_per_name(build: Callable[..., Column]) -> Callable[..., Column]:
     """Every load applies these expressions to dozens of columns, and each build is dozens of calls into the JVM."""
-    remembered = functools.cache(build)
+
+    @functools.cache
+    def remembered(context: SparkContext, *arguments: object) -> Column:
+        return build(*arguments)
 
     @functools.wraps(build)
     def expression(text: ColumnOrName, *arguments: object) -> Column:
-        return (remembered if isinstance(text, str) else build)(text, *arguments)
+        if isinstance(text, str):
+            # A column belongs to the JVM that built it, so the context is part of the key.
+            return remembered(get_active_spark_context(), text, *arguments)
+        return build(text, *arguments)
 
     return expression
 

@@ -65,7 +65,8 @@ def merge_newest(lake: Lakehouse, table: Table, rows: DataFrame, keys: Sequence[
         merged = first_per_key(union_by_name([stored, incoming]), keys, [F.desc(name) for name in version])
         with journal.working_folder() as own_copy:
             _stage(table, merged, own_copy)
-            lake.replace_partitions(dataclasses.replace(table, rebalanced=False), _staged(table, own_copy))
+            already_laid_out = dataclasses.replace(table, rebalanced=False, sorted_by=())
+            lake.replace_partitions(already_laid_out, _staged(table, own_copy))
     for copy in stopped:
         (copy / _PUBLISHED).write_text("")
     return touched

@@ -66,6 +66,9 @@ def write_table(table: Table, rows: DataFrame, folder: StoragePath, mode: str, p
     if table.rebalanced:
         rows = rows.hint("rebalance", table.partition)
     written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", partitions)
+    rows = rows.observe(written, F.count("*").alias("rows"))
+    if table.sorted_by:
+        rows = rows.sortWithinPartitions(*table.sorted_by)
+    writer = rows.write.option("partitionOverwriteMode", partitions)
     writer.parquet(str(folder), mode=mode, partitionBy=table.partition, compression=COMPRESSION)
     return written.get["rows"]

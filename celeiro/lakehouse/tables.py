@@ -21,6 +21,8 @@ class Table:
     partition: str | None = None
     # Gather each partition's rows before writing; for tables where every task would write to every partition.
     rebalanced: bool = False
+    # The order within each file, which lets a filter on these columns skip most of it.
+    sorted_by: tuple[str, ...] = ()
     # A load also drops the partitions for which it has no rows.
     replaced_whole: bool = False
 
@@ -34,12 +36,14 @@ class Table:
 
 
 CROPS = Table("dim_cultura", "id_cultura int, nome_padronizado string")
+# ``origem`` tells whether the official directory, the harvest survey or the zoning supplied the row.
 MUNICIPALITIES = Table(
     "dim_municipio",
     "id_municipio int, codigo_ibge string, nome string, uf string, microrregiao_id string, origem string",
 )
 MAINTAINERS = Table("dim_mantenedor", "id_mantenedor int, nome string, setor string")
 
+# One row per crop, municipality and year.
 HARVESTS = Table(
     "fato_producao_pam",
     """id_cultura int, id_municipio int, ano int, area_plantada_ha double, area_colhida_ha double,
@@ -47,17 +51,20 @@ HARVESTS = Table(
     partition="ano",
     rebalanced=True,
 )
+# One row per zoning row and ten-day period (dec1 to dec36), with the per cent risk as delivered. It has no key.
 RISKS = Table(
     "fato_risco_zarc",
     "id_cultura int, id_municipio int, tipo_solo string, periodo_plantio string, risco_climatico string",
     partition="id_cultura",
 )
+# One row per delivered row; a state's figure for a crop year is the sum of its rows in one feed.
 FORECASTS = Table(
     "fato_producao_conab",
     """feed string, id_cultura int, uf string, ano_agricola string, safra string,
        area_plantada_mil_ha double, producao_mil_t double, produtividade_t_ha double""",
     partition="feed",
 )
+# One row per quote, in reais per kg, repeats and corrections included.
 MONTHLY_PRICES = Table(
     "fato_precos_conab_mensal",
     """feed string, id_cultura int, uf string, cod_municipio_ibge string, id_municipio int, ano int, mes int,
@@ -70,18 +77,21 @@ WEEKLY_PRICES = Table(
        semana int, data_referencia string, nivel_comercializacao string, valor_kg double""",
     partition="feed",
 )
+# One row per product, crop and pest.
 PESTICIDES = Table(
     "fato_agrofit",
     """id_cultura int, cultura_raw string, nr_registro string, marca_comercial string, ingrediente_ativo string,
        titular_registro string, classe string, situacao string, praga_comum string, fonte string""",
     partition="fonte",
 )
+# One row per registration of a cultivar, valid from ``data_reg`` to ``data_val``.
 CULTIVARS = Table(
     "fato_registro_cultivares",
     """nr_registro string, id_cultura int, id_mantenedor int, cultivar string, nome_secundario string,
        situacao string, nr_formulario string, data_reg date, data_val date, fonte string""",
     partition="fonte",
 )
+# One row per registered establishment; ``uf`` and ``municipio`` are as declared.
 FERTILISER_SITES = Table(
     "fato_fertilizantes_estabelecimentos",
     """nr_registro_estabelecimento string, uf string, municipio string, id_municipio int, status_registro string,
@@ -89,6 +99,7 @@ FERTILISER_SITES = Table(
        classificacao string, fonte string""",
     partition="fonte",
 )
+# One row per field grown for sowing stock. It has no key.
 SEED_FIELDS = Table(
     "fato_sigef_producao",
     """id_cultura int, id_municipio int, safra string, especie string, categoria string, cultivar_raw string,
@@ -96,6 +107,7 @@ SEED_FIELDS = Table(
        area_ha double, producao_bruta_t double, producao_est_t double, fonte string""",
     partition="fonte",
 )
+# One row per declaration of seed saved for the farm's own use. It has no key.
 SEED_RESERVES = Table(
     "fato_sigef_reserva_semente",
     """id_cultura int, id_municipio int, tipo_periodo string, periodo string, especie string, cultivar_raw string,
@@ -103,6 +115,7 @@ SEED_RESERVES = Table(
        area_estimada_ha double, quantidade_reservada_t double, fonte string""",
     partition="fonte",
 )
+# One row per municipality and day. ``consultado_em`` and ``linha`` name its answer, so that later ones can be merged.
 WEATHER = Table(
     "fato_meteorologia",
     """id_municipio int, data date, precipitacao_total_mm double, temp_max_c double, temp_min_c double,
@@ -110,8 +123,10 @@ WEATHER = Table(
        consultado_em timestamp_ntz, linha bigint, ano_mes int""",
     partition="ano_mes",
     rebalanced=True,
+    sorted_by=("ano_mes", "id_municipio", "data"),
     replaced_whole=True,
 )
+# One row per municipality and year, with the season's peak and mean index.
 VEGETATION = Table(
     "fato_ndvi_satelite",
     "id_municipio int, ano int, ndvi_max_safra double, ndvi_mean_safra double, fonte string",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from celeiro.analytics.harvests import LATEST_YEAR, crop_year_panel
 from celeiro.functions.measures import below
+from celeiro.functions.parsing import finite
 from celeiro.models.scoring import STABLE_DECIMALS, Backtest
 from celeiro.operators.frames import materialise
 from celeiro.operators.joins import with_group_totals
@@ -54,7 +55,7 @@ def yield_features(panel: DataFrame, year: int) -> DataFrame:
     # A shortfall costs more than an equal surplus gains, so shortfalls get slopes of their own.
     shortfalls = (F.least(signal, F.lit(0.0)) for signal in (greenness, "wetness"))
     signals = ("trend", greenness, "state_greenness", "wetness", "frosts", *shortfalls)
-    features = F.array("level", *(F.col("level") * F.zeroifnull(signal) for signal in signals))
+    features = F.array("level", *(F.col("level") * F.zeroifnull(finite(signal)) for signal in signals))
     return materialise(regional.withColumn("features", features), "features")
 
 
@@ -62,7 +63,7 @@ def _with_training_targets(panel: DataFrame, year: int) -> DataFrame:
     """Add the ``known`` yield and its ``relative`` size, both null from ``year`` on. Untrained crops are dropped."""
     planted = panel.where((F.col("ano") <= year) & (F.col("area_plantada_ha") > 0))
     scaled = with_group_totals(
-        planted.withColumn("known", F.when(F.col("ano") < year, F.col("yield_t_ha"))),
+        planted.withColumn("known", F.when(F.col("ano") < year, finite("yield_t_ha"))),
         ["cultura"],
         # The geometric mean, which a mistyped harvest barely moves.
         crop_norm=F.zeroifnull(F.exp(F.avg(F.log("known")))),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from celeiro.analytics.climate import RAIN
 from celeiro.functions.measures import exact_mean
+from celeiro.functions.parsing import finite
 from celeiro.lakehouse import tables
 from celeiro.operators.frames import materialise, small_table
 from celeiro.operators.joins import with_group_totals
@@ -42,12 +43,13 @@ def cluster_profiles(profiles: DataFrame, zones: int = ZONES) -> DataFrame:
     if not count:
         return small_table(profiles.sparkSession, [], "codigo_ibge string, zone int, distance double")
 
-    scores = ((value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in zip(values, means, spreads))
+    moments = zip(values, means, spreads)
+    scores = F.array(*(F.try_divide(value - mean, F.lit(spread)) for value, mean, spread in moments))
     # The seeded start samples by position, so the layout must depend on the data alone.
     points = (
         profiles.repartition(max(_MIN_TASKS, count // _PROFILES_PER_TASK), "codigo_ibge")
         .sortWithinPartitions("codigo_ibge")
-        .withColumn("profile", F.array(*scores))
+        .withColumn("profile", F.transform(scores, lambda score: F.zeroifnull(finite(score))))
         .withColumn("features", array_to_vector("profile"))
     )
     # The default block solver fails when there are fewer distinct profiles than zones.

@@ -21,7 +21,7 @@ from celeiro.streaming.inbox import Batch, StreamJob
 
 ARRIVALS = Table(
     "chegadas_precos",
-    "feed string, dia date, fingerprint binary, n_rows bigint, n_bad bigint, n_loadable bigint, ano int",
+    "feed string, dia date, fingerprint array<bigint>, n_rows bigint, n_bad bigint, n_loadable bigint, ano int",
     partition="ano",
 )
 HEALTH = Table(
@@ -32,10 +32,11 @@ HEALTH = Table(
 
 
 def tally_arrivals(raw: DataFrame, crops: Sequence[str]) -> DataFrame:
-    """One row per distinct raw quote, known by its SHA-256, with how many copies came and what became of them."""
+    """One row per distinct raw quote, known by a 128-bit hash, with its number of copies and their fate."""
     quotes = raw.where(F.col("feed").isin(*MONTHLY_PRICES.feed_names, *WEEKLY_PRICES.feed_names))
-    texts = [value_of(name) for name in PRICES.schema.names if name != "recebido_em"]
-    fingerprint = F.unhex(F.sha2(F.to_json(F.array(*texts, F.col("recebido_em").cast("string"))), 256))
+    # Hashes skip nulls, so a null is written as the empty string, which no value is.
+    texts = [F.coalesce(value_of(name), F.lit("")) for name in PRICES.schema.names if name != "recebido_em"]
+    fingerprint = F.array(*(F.xxhash64(F.lit(seed), *texts, "recebido_em") for seed in (0, 1)))
     checked = clean_prices(quotes.withColumn("fingerprint", fingerprint)).select(
         "feed",
         F.to_date("recebido_em").alias("dia"),
@@ -61,7 +62,8 @@ def update_health(star: StoredStar, batch: Batch) -> None:
     days = sorted(day for (day,) in batch.rows.select(F.to_date("recebido_em")).dropna().distinct().collect())
     if not days:
         return
-    in_range = F.col("ano").between(days[0].year, days[-1].year) & F.col("dia").between(days[0], days[-1])
+    first, last = (F.lit(day.isoformat()).cast("date") for day in (days[0], days[-1]))
+    in_range = F.col("ano").between(F.year(first), F.year(last)) & F.col("dia").between(first, last)
     recounted = (
         lookup(lake.read(ARRIVALS).where(in_range), small_table(lake.spark, zip(days), "dia date"), ["dia"], "semi")
         .groupBy("ano", "feed", "dia")

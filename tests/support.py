@@ -44,7 +44,7 @@ def executed_plan(frame: DataFrame) -> str:
 def query_duckdb(sql: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as database:
         for table in Path(folder).glob("*.parquet"):
-            database.read_parquet(str(table)).create_view(table.stem)
+            database.read_parquet(f"{table}/*.parquet" if table.is_dir() else str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import statistics
 from collections import defaultdict
 
@@ -82,6 +83,13 @@ def test_one_training_row_is_enough_and_a_crop_without_any_is_left_out(panel, fr
     assert rows_of(yields.backtest_failures(expected, YEAR).reported_as("x")) == [("soja", "2", 0.0)]
 
 
+def test_weather_that_overflows_a_double_stops_no_model(panel, frame):
+    flooded = panel.withColumn("rain_mm", F.when(F.col("uf") == "MT", math.inf).otherwise(F.col("rain_mm")))
+    assert all(math.isfinite(value) for (value,) in rows_of(yields.expected_yields(flooded, YEAR), "expected"))
+    profiles = frame([("a", [math.inf] + [1] * 23), ("b", [0] * 24)], "codigo_ibge string, profile array<double>")
+    assert rows_of(cluster_profiles(profiles), "zone", "distance") == [(1, 0.0), (2, 0.0)]
+
+
 def test_price_forecasts_beat_the_twelve_month_mean(spark, sql, sample_landing):
     medians = f"""
         SELECT cultura, upper(uf), ano * 12 + mes, median(valor_kg) FROM ({sql["etl_prices_monthly"]})
