@@ -90,21 +90,17 @@ def seed_field_zoning_check(spark: SparkSession, folder: str) -> DataFrame:
     return judge_planting_dates(star.fact(tables.SEED_FIELDS), star.fact(tables.RISKS))
 
 
-def estimate_coverage(risks: DataFrame, sketch_bits: int = 14) -> DataFrame:
+def estimate_coverage(risks: DataFrame, standard_error: float = 0.01) -> DataFrame:
     """Advised rows and, estimated, their municipalities per crop and period, and over all periods (``TOTAL``).
 
-    Each task sends one HyperLogLog sketch per group to the shuffle, and the total is the union of the periods'
-    sketches. Their standard error is 0.8% at 14 bits.
+    Each task sends one fixed-size HyperLogLog sketch per group to the shuffle, however many rows it read.
+    ``hll_sketch_agg`` would do the same, but sorts its input once a task meets more than 128 groups.
     """
-    periods = (
-        risks.where(risk_percent() > 0)
-        .groupBy("cultura", "periodo_plantio")
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("codigo_ibge", sketch_bits).alias("sketch"))
-    )
     return (
-        periods.withColumn("periodo_plantio", F.explode(F.array("periodo_plantio", F.lit("TOTAL"))))
-        .groupBy("cultura", "periodo_plantio")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_municipios"))
+        risks.where(risk_percent() > 0)
+        .groupingSets([["cultura", "periodo_plantio"], ["cultura"]], "cultura", "periodo_plantio")
+        .agg(F.count("*").alias("n_rows"), F.approx_count_distinct("codigo_ibge", standard_error).alias("n_municipios"))
+        .fillna({"periodo_plantio": "TOTAL"})
     )
 
 

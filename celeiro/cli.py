@@ -28,10 +28,11 @@ from celeiro.plans.cultivars import clean_cultivar_registry, correct_spellings
 from celeiro.plans.dimensions import dim_crop, dim_municipality_backfill
 from celeiro.plans.ingest import SOURCES, ingest
 from celeiro.plans.landed import open_star
+from celeiro.plans.run_report import SUCCESS, ingest_audit
 from celeiro.plans.site_history import site_status_history
 from celeiro.quality import matches, verdicts
 from celeiro.quality.profile import cleaning_profile
-from celeiro.reports import application, dossier, estimates, listings, profiles, viability
+from celeiro.reports import application, dossier, estimates, listings, lookups, profiles, viability
 from celeiro.session import build_session
 from celeiro.sources.crop_files import split_risk_by_crop
 from celeiro.sources.feeds import Landing
@@ -43,6 +44,8 @@ from celeiro.streaming.risks import RISK_LOAD
 
 # Requests for one page or one key. Their options are the parameters of these functions.
 REQUESTS = {
+    "crop": lookups.get_crop,
+    "municipality": lookups.get_municipality,
     "crops": listings.crops_page,
     "municipalities": listings.municipalities_page,
     "production": listings.production_page,
@@ -68,6 +71,7 @@ JOBS = (
     application.application_window,
     estimates.estimate_audit,
     listings.export_weather_pages,
+    ingest_audit,
     verdicts.enforce_contract,
     verdicts.contract_failures,
     cleaning_profile,
@@ -134,7 +138,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     landing, lake = Landing(spark, options.landing), Lakehouse(spark, options.root)
     report = ingest(landing, lake, options.sources, options.strict, options.crops)
     print(report.status_json())
-    return int(report.status != "SUCCESS")
+    return int(report.status != SUCCESS)
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -155,7 +159,8 @@ def _get(spark: SparkSession, options: argparse.Namespace) -> None:
         name: Page(options.page, options.page_size) if name == "page" else getattr(options, name)
         for name in _parameters(options.request)
     }
-    for row in options.request(open_star(spark, options.folder), **arguments).toLocalIterator():
+    answer = options.request(open_star(spark, options.folder), **arguments)
+    for row in answer.collect() if isinstance(answer, DataFrame) else [answer]:
         print(json.dumps(row.asDict(recursive=True), ensure_ascii=False, default=str))
 
 

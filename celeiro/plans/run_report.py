@@ -8,11 +8,13 @@ import json
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from celeiro.lakehouse.store import Lakehouse
 from celeiro.operators.frames import small_table
 
 EXTRACT, VALIDATE, STORE = "extract", "validate", "store"
+SUCCESS, PARTIAL_FAILURE, FAILURE = "SUCCESS", "PARTIAL_FAILURE", "FAILURE"
 
 METRICS = """run_id string, source string, status string, source_seconds double,
     table_name string, stage string, rows bigint, stage_seconds double, error string"""
@@ -59,8 +61,8 @@ class RunReport:
     def status(self) -> str:
         failures = sum(bool(outcome.error) for outcome in self.outcomes)
         if not failures:
-            return "SUCCESS"
-        return "FAILURE" if failures == len(self.outcomes) else "PARTIAL_FAILURE"
+            return SUCCESS
+        return FAILURE if failures == len(self.outcomes) else PARTIAL_FAILURE
 
     def by_table(self, spark: SparkSession) -> DataFrame:
         """Per fact, the rows that its load read, set aside and stored."""
@@ -120,3 +122,20 @@ class RunReport:
 def read_metrics(lake: Lakehouse) -> DataFrame:
     """The metrics of all runs so far, as one audit table."""
     return lake.spark.read.schema(METRICS).csv(str(lake.run_log / "metrics"), header=True, escape='"')
+
+
+def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One row per past run on the lakehouse: its status, failed sources, rows per stage and empty loads."""
+    failed = F.array_sort(F.collect_set(F.when(F.col("status") == "failure", F.col("source"))))
+    status = (
+        F.when(F.size(failed) == 0, SUCCESS)
+        .when(F.bool_or(F.col("status") == "success"), PARTIAL_FAILURE)
+        .otherwise(FAILURE)
+    )
+    totals = (
+        F.sum(F.when(F.col("stage") == stage, F.col("rows")).otherwise(0)).alias(name)
+        for stage, name in ((EXTRACT, "raw_rows"), (VALIDATE, "bad_rows"), (STORE, "stored_rows"))
+    )
+    empty_loads = F.count_if((F.col("stage") == STORE) & (F.col("rows") == 0))
+    runs = read_metrics(Lakehouse(spark, root)).groupBy("run_id")
+    return runs.agg(status.alias("status"), failed.alias("failed_sources"), *totals, empty_loads.alias("empty_loads"))

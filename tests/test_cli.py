@@ -40,6 +40,11 @@ def test_a_page_is_printed_as_json_lines(celeiro, sample_lake):
     assert [(row["id_producao"], row["ano"]) for row in map(json.loads, output.splitlines())] == [(3, 2020), (4, 2020)]
 
 
+def test_a_single_key_is_looked_up(celeiro, sample_lake):
+    _, output = celeiro("get", "crop", sample_lake.root, "--cultura", "Milho")
+    assert json.loads(output) == {"id_cultura": 2, "nome_padronizado": "milho"}
+
+
 def test_bad_requests_are_refused_without_a_traceback(celeiro, sample_lake):
     root, refused = sample_lake.root, (2, "")
     assert celeiro("get", "dossier", root, "--cultura", "café") == refused

@@ -9,7 +9,7 @@ from celeiro.lakehouse import tables
 from celeiro.lakehouse.star import StoredStar
 from celeiro.lakehouse.store import write_table
 from celeiro.plans.ingest import ingest
-from celeiro.plans.run_report import read_metrics
+from celeiro.plans.run_report import ingest_audit, read_metrics
 from celeiro.sources import feeds
 from celeiro.sources.feeds import Landing
 from tests.support import land, municipality, query_duckdb, rows_of
@@ -49,6 +49,7 @@ def test_a_failing_source_is_recorded_and_does_not_stop_the_others(spark, lake,
     assert "ibge_municipios" in no_directory
     assert no_rows == "fato_ndvi_satelite: the load has no rows"
     assert rows_of(read_metrics(lake).where("error IS NOT NULL"), "source", "status") == [("zarc", "failure")]
+    assert rows_of(ingest_audit(spark, str(lake.root)), "run_id", "status") == [(report.run_id, "PARTIAL_FAILURE")]
 
 
 def test_in_a_strict_run_one_bad_row_keeps_all_tables_of_its_source_as_they_were(spark, lake, tmp_path):
@@ -61,6 +62,10 @@ def test_in_a_strict_run_one_bad_row_keeps_all_tables_of_its_source_as_they_were
         statuses.append(ingest(Landing(spark, str(tmp_path / name)), lake, ["sigef"], strict=True).status)
     assert statuses == ["SUCCESS", "FAILURE"]
     assert lake.read(tables.SEED_FIELDS).count() == 1
+    assert rows_of(ingest_audit(spark, str(lake.root)).drop("run_id")) == [
+        ("FAILURE", ["sigef"], 3, 1, 0, 0),
+        ("SUCCESS", [], 1, 0, 1, 1),
+    ]
 
 
 def test_tracking_more_crops_later_keeps_the_earlier_ids(spark, lake, tmp_path):
