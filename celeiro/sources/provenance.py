@@ -36,11 +36,11 @@ def with_provenance(scan: DataFrame, files: Iterable[str], path_pattern: str | N
     placed = scan.withColumns(
         {
             "_file": F.col("_metadata.file_path"),
-            "_slot": F.floor(F.col("_metadata.file_block_start") / F.col("_metadata.file_size") * slots_per_file),
+            "_split": F.floor(F.col("_metadata.file_block_start") / F.col("_metadata.file_size") * slots_per_file),
             "_row": F.monotonically_increasing_id() % (1 << ROW_COUNTER_BITS),
             LANDED_AT: F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz")),
         }
     )
     per_file = small_table(scan.sparkSession, described, f"_file string, _rank bigint, {FROM_PATH} string")
-    position = F.shiftleft(F.col("_rank") * slots_per_file + F.col("_slot"), ROW_COUNTER_BITS) + F.col("_row")
+    position = F.shiftleft(F.col("_rank") * slots_per_file + F.col("_split"), ROW_COUNTER_BITS) + F.col("_row")
     return lookup(placed, per_file, ["_file"], "left").withColumn(POSITION, position).select(*scan.columns, *PROVENANCE)

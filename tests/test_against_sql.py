@@ -80,3 +80,9 @@ def test_on_the_stored_lakehouse(request, comparisons, name):
 def test_on_empty_feeds(spark, tiny_landing, tmp_path, name):
     write_empty_copy(tiny_landing, tmp_path)
     compare(spark, name, str(tmp_path), str(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["ingest_all_sources", "etl_cultivars", "municipal_profile", "price_outliers"])
+def test_with_every_table_too_large_to_broadcast(spark, tiny_landing, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    compare(spark, name, tiny_landing, tiny_landing)

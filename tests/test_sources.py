@@ -70,7 +70,9 @@ def test_odd_headers_and_file_names(put, folder):
     assert rows_of(rows) == [("1", "2", "3", "4", "são [1] + 50%.csv")]
 
 
-def test_landing_position_follows_files_and_lines_across_splits(put, folder, configure):
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_landing_position_follows_files_and_lines_across_splits(put, folder, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     configure({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 1})
     put("a.csv", "n\n" + "\n".join(map(str, range(50))))
     put("b.csv", "n,other\n" + "\n".join(map(str, range(50, 900))))
