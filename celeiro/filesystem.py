@@ -57,10 +57,13 @@ class StoragePath:
         system.mkdirs(path)
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
         system, path = self._hadoop()
         stream = system.create(path)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 

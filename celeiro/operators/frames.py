@@ -46,14 +46,14 @@ def transform_columns(rows: DataFrame, columns: Sequence[str], change: Callable[
     return packed.withColumns({name: F.get("_changed", index) for index, name in enumerate(columns)}).drop("_changed")
 
 
-def materialise(rows: DataFrame, label: str) -> DataFrame:
-    """Write the rows to shared scratch storage and read them back.
+def materialise(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write the rows to shared scratch storage, with these Parquet ``options``, and read them back.
 
     This cuts the lineage, survives the loss of executors and gives the planner the true size.
     """
     spark = rows.sparkSession
     folder = str(scratch_folder(spark, label))
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -58,6 +58,11 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> tu
     in its partition plus the sizes of the partitions before it; only those sizes are collected.
     """
     stored = materialise(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "numbered")
+    return close_gaps(stored, name)
+
+
+def close_gaps(stored: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Turn a stored ``monotonically_increasing_id`` column into the numbers from 1, and count the rows."""
     partition = F.shiftright(name, ROW_COUNTER_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())
     firsts, total = [], 0

@@ -44,7 +44,12 @@ def scratch_folder(spark: SparkSession, label: str) -> StoragePath:
     """A new path in the shared checkpoint folder. It lasts until its ``scratch_scope`` or the application ends."""
     if scope := _scope.get():
         return scope.new_folder() / label
-    return _shared_folder(spark).temporary_folder("celeiro-") / label
+    return application_folder(spark) / label
+
+
+def application_folder(spark: SparkSession) -> StoragePath:
+    """A new folder in the shared checkpoint folder that lasts until the application ends."""
+    return _shared_folder(spark).temporary_folder("celeiro-")
 
 
 @contextmanager
