@@ -7,52 +7,70 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Every range counts as this much wider, so that a trace of something never seen before isolates nothing.
+RESOLUTION = 0.003
+
+
+class IsolationTree:
+    """A complete binary tree in heap order. Nodes below a leaf send every point to the left at no cost."""
+
+    def __init__(self, points: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> None:
+        self.weights, self.depth = weights, math.ceil(math.log2(len(points)))
+        nodes = 2 << self.depth
+        self.features, self.splits, self.costs = np.zeros(nodes, np.intp), np.full(nodes, np.inf), np.zeros(nodes)
+        self.lows, self.highs = np.zeros((2, nodes, len(weights)))
+        pending = [(1, points)]
+        while pending:
+            node, members = pending.pop()
+            low, high = self.lows[node], self.highs[node] = members.min(axis=0), members.max(axis=0)
+            chances = weights * (high > low)
+            if node >= 1 << self.depth or not chances.any():
+                self.costs[node] = usual_length(len(members))
+                continue
+            feature = self.features[node] = chances.cumsum().searchsorted(random.random() * chances.sum(), "right")
+            self.costs[node], self.splits[node] = 1, random.uniform(low[feature], np.nextafter(high[feature], -np.inf))
+            right = members[:, feature] > self.splits[node]
+            pending += [(2 * node, members[~right]), (2 * node + 1, members[right])]
+
+    def path_lengths(self, points: np.ndarray) -> np.ndarray:
+        """The splits that each point would be expected to pass, had it been among those that the tree grew on.
+
+        A point outside the range of a node widens that range, and a split that falls into the gap ends its path.
+        """
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.intp)
+        lengths, unisolated = np.zeros(len(points)), np.ones(len(points))
+        for _ in range(self.depth + 1):
+            lengths += unisolated * self.costs[nodes]
+            lows, highs = self.lows[nodes], self.highs[nodes]
+            gaps = np.abs(points - points.clip(lows, highs))
+            unisolated *= 1 - gaps / (highs - lows + gaps + RESOLUTION) @ self.weights
+            nodes = 2 * nodes + (points[rows, self.features[nodes]] > self.splits[nodes])
+        return lengths
+
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Complete binary trees in heap order, one per row. Nodes below a leaf send every point to the left."""
-
-    features: np.ndarray
-    splits: np.ndarray
-    path_lengths: np.ndarray
-    usual_length: float
+    trees: list[IsolationTree]
+    points_per_tree: int
 
     @classmethod
-    def grow(cls, points: np.ndarray, trees: int, points_per_tree: int, seed: int = 0) -> IsolationForest:
-        random = np.random.default_rng(seed)
-        size = min(points_per_tree, len(points))
-        depth = math.ceil(math.log2(max(size, 2)))
-        features = np.zeros((trees, 1 << depth), np.intp)
-        splits = np.full((trees, 1 << depth), np.inf)
-        path_lengths = np.zeros((trees, 1 << depth))
-        for tree in range(trees):
-            pending = [(1, 0, points[random.choice(len(points), size, replace=False)])]
-            while pending:
-                node, level, members = pending.pop()
-                varying = np.flatnonzero((members != members[:1]).any(axis=0))
-                if level == depth or not len(varying):
-                    path_lengths[tree, (node << depth - level) - (1 << depth)] = level + _usual_length(len(members))
-                    continue
-                feature = features[tree, node] = varying[random.integers(len(varying))]
-                values = members[:, feature]
-                splits[tree, node] = random.uniform(values.min(), values.max())
-                right = values > splits[tree, node]
-                pending += [(2 * node, level + 1, members[~right]), (2 * node + 1, level + 1, members[right])]
-        return cls(features, splits, path_lengths, _usual_length(size))
+    def grow(
+        cls, points: np.ndarray, trees: int, points_per_tree: int, weights: np.ndarray | None = None
+    ) -> IsolationForest:
+        """``weights`` say how often each feature is drawn for a split; by default all equally often."""
+        random, size = np.random.default_rng(0), min(points_per_tree, len(points))
+        weights = np.ones(points.shape[1]) if weights is None else weights
+        samples = (random.choice(points, size, replace=False) for _ in range(trees if size > 1 else 0))
+        return cls([IsolationTree(sample, weights / weights.sum(), random) for sample in samples], size)
 
     def score(self, points: np.ndarray) -> np.ndarray:
         """From 0 to 1: about a half or less for ordinary points. All score a half if the forest saw under two."""
-        if not self.usual_length:
+        if not self.trees:
             return np.full(len(points), 0.5)
-        rows, leaves, total = np.arange(len(points)), self.splits.shape[1], np.zeros(len(points))
-        for features, splits, path_lengths in zip(self.features, self.splits, self.path_lengths, strict=True):
-            nodes = np.ones(len(points), np.intp)
-            for _ in range(leaves.bit_length() - 1):
-                nodes = 2 * nodes + (points[rows, features[nodes]] > splits[nodes])
-            total += path_lengths[nodes - leaves]
-        return 2 ** (-total / len(self.splits) / self.usual_length)
+        mean_length = sum(tree.path_lengths(points) for tree in self.trees) / len(self.trees)
+        return 2 ** (-mean_length / usual_length(self.points_per_tree))
 
 
-def _usual_length(size: int) -> float:
+def usual_length(size: int) -> float:
     """The mean number of random splits that isolate one of so many points."""
     return 2 * sum(1 / k for k in range(2, size + 1))

@@ -20,6 +20,7 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 SCORE_STEPS = 1000
+LEAST_FEATURE_WEIGHT = 0.2
 # Scores above this are anomalous by the forest's own convention. It holds where no labels say better.
 UNCALIBRATED_THRESHOLD = 0.6
 
@@ -51,7 +52,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 def judge_quality(
     docs: DataFrame,
     labels: DataFrame,
-    trees: int = 200,
+    trees: int = 64,
     rows_per_tree: int = 256,
     max_training_rows: int = 20_000,
     max_good_loss: float = 0.01,
@@ -75,7 +76,7 @@ def judge_quality(
     examples = skew_join(counts.where(~F.col("base_failed")), verdicts, ["doc_id"], "left")
 
     sample = examples.orderBy(F.isnull("good"), F.xxhash64(*counts.columns)).limit(max_training_rows)
-    forest = IsolationForest.grow(_features(sample.toArrow()), trees, rows_per_tree)
+    forest = _grow(sample.toArrow(), trees, rows_per_tree)
     labelled = _with_scores(examples.where(F.isnotnull("good")), forest)
     histogram = labelled.groupBy(_step().alias("step"), "good").count().collect()
     last_step = calibrate(histogram, max_good_loss)
@@ -95,14 +96,28 @@ def calibrate(histogram: Sequence[tuple[int, bool, int]], max_good_loss: float)
     return int(best[np.abs(best - UNCALIBRATED_THRESHOLD * SCORE_STEPS).argmin()])
 
 
+def _grow(sample: pa.Table, trees: int, rows_per_tree: int) -> IsolationForest:
+    """Junk comes in crowds that would hide each other, so rows known to be bad are left out of the trees.
+
+    They still count in how often a statistic is split on: the more they differ in it from the rest, the more often.
+    """
+    points, is_bad = _features(sample), ~np.asarray(sample["good"].fill_null(True))
+    weights = np.full(points.shape[1], LEAST_FEATURE_WEIGHT)
+    if is_bad.any() and not is_bad.all():
+        low, high = np.quantile(points[~is_bad], [0.01, 0.99], axis=0)
+        weights += ((points[is_bad] < low) | (points[is_bad] > high)).mean(axis=0)
+    return IsolationForest.grow(points[~is_bad], trees, rows_per_tree, weights)
+
+
 def _step() -> Column:
     return F.ceil(F.col("anomaly_score") * SCORE_STEPS)
 
 
 def _with_scores(counts: DataFrame, forest: IsolationForest) -> DataFrame:
+    shared = counts.sparkSession.sparkContext.broadcast(forest)
     return map_batches(
         counts,
-        lambda batches: ([*batch.columns, forest.score(_features(batch))] for batch in batches),
+        lambda batches: ([*batch.columns, shared.value.score(_features(batch))] for batch in batches),
         f"{counts.schema.toDDL()}, anomaly_score double",
     )
 
