@@ -56,7 +56,7 @@ def identities(docs: DataFrame, block_bytes: int) -> DataFrame:
     width = F.greatest(F.ceil(F.length("text") / block_bytes), F.lit(1)).cast("int")
     sized = texts.withColumns({"text_sha256": F.sha2("text", 256), "copies": F.lit(1), "width": width})
     blocks = F.transform(
-        F.sequence(F.lit(0), F.col("width") - 1), lambda place: F.substring("text", place * block_bytes + 1, block_bytes)
+        F.sequence(F.lit(0), F.col("width") - 1), lambda k: F.substring("text", k * block_bytes + 1, block_bytes)
     )
     levels = [_name(sized.select(*_ROW, "copies", "width", F.posexplode_outer(blocks).alias("place", "content")))]
     widest = levels[0].agg(F.max("width")).first()[0] or 1
@@ -96,7 +96,8 @@ def _name(rows: DataFrame) -> DataFrame:
     ranges = rows.withColumn("shelf", _shelf()).repartitionByRange("shelf", "doc_id", "place")
     in_order = ranges.sortWithinPartitions("shelf", "content")
     named = stored(map_batches(in_order, _name_runs, f"{_PLACE}, name long, at_end binary"), "names")
-    ends = named.where(F.isnull("place")).select("name", F.min("name").over(Window.partitionBy("at_end")).alias("agreed"))
+    lowest = F.min("name").over(Window.partitionBy("at_end"))
+    ends = named.where(F.isnull("place")).select("name", lowest.alias("agreed"))
     # Two integers per range of the sort, however many rows there are.
     settled = named.where(F.isnotnull("place")).join(F.broadcast(ends.where("name != agreed")), "name", "left")
     return settled.select(*_ROW, "copies", "width", "place", F.coalesce("agreed", "name").alias("name"))

@@ -86,7 +86,8 @@ def scan_licenses(
     blocks = _blocks(texts, stride, order, prefix_tokens=sorted({order[entry[0]] for entry in index}))
     ddl = "token int, template_left int, template int, label string, template_tokens array<int>, required int"
     matches = _join(blocks, small_table(docs.sparkSession, index, ddl)).groupBy(*ROW_KEY)
-    matches = matches.agg(F.sort_array(F.collect_set(F.struct("start", "label", "template", "containment"))).alias("all"))
+    match = F.struct("start", "label", "template", "containment")
+    matches = matches.agg(F.sort_array(F.collect_set(match)).alias("all"))
     found = summaries.join(matches, ROW_KEY, "left")
     return found.select("doc_id", "n_words", "mentions", F.coalesce("all", F.array()).alias("matches"))
 
@@ -118,7 +119,7 @@ def _blocks(texts: DataFrame, stride: int, order: list[str], prefix_tokens: list
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - stride - 1, F.lit(0)), F.lit(stride))
     cut = F.transform(
         starts,
-        lambda start: F.struct(start.cast("long").alias("start"), F.slice("words", start + 1, 2 * stride).alias("words")),
+        lambda at: F.struct(at.cast("long").alias("start"), F.slice("words", at + 1, 2 * stride).alias("words")),
     )
     blocks = texts.where(promising).select(*ROW_KEY, F.inline_outer(cut)).where(promising)
     in_order = F.array_intersect(F.lit(order), "words")

@@ -25,7 +25,8 @@ CUES = {
 # Words that announce numbers and codes of things rather than of people.
 NEUTRAL_CUES = (
     "order invoice isbn version release build serial part item sku ticket total price amount sum population page "
-    "tracking published updated timestamp checksum coordinates install rechnung bestellung facture commande factura pedido"
+    "tracking published updated timestamp checksum coordinates install "
+    "rechnung bestellung facture commande factura pedido"
 )
 _CUE_WORDS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
 _NEUTRAL_WORDS = frozenset(NEUTRAL_CUES.split())

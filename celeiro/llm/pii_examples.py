@@ -20,11 +20,14 @@ BACKGROUND_CHARS = 120
 # Formats that are personal even without a word that says so:
 TELLING_FORMATS = {
     "email": ["W[at]W[dot]com", "W.W [at] W [dot] org", "W(at)W.de", "W (at) W (dot) net", "W{at}W.fr", "Wé@W.fr"],
-    "ip": ["2HHH:HHH:HHHH::HHH:HHHH", "2HHH:HHHH:HHHH:HH:HHHH:HHHH:HHH:HHHH", "fe80::HHHH:HHHH:HHHH:HHHH", "2HHH:HHH::H"],
-    "card": ["4999.9999.9999.9999", "4999 9999 9999 9999", "5999-9999-9999-9999", "4999999999999999", "3799 999999 99999"],
-    "phone": ["(N99) N99-9999", "N99-N99-9999", "N99.N99.9999", "0N 99 99 99 99", "(N9) 99999-9999", "+1 (N99) N99-9999"],
+    "ip": ["2HHH:HHH:HHHH::HHH:HHHH", "2HHH:HHHH:HHHH:HH:HHHH:HHHH:HHH:HHHH", "fe80::HHHH:HHHH:HHHH", "2HHH:HHH::H"],
+    "card": [*(f"N999{gap}9999{gap}9999{gap}9999" for gap in ("", " ", "-", ".")), "3799 999999 99999"],
+    "phone": [
+        *("(N99) N99-9999", "N99-N99-9999", "N99.N99.9999", "+1 (N99) N99-9999"),
+        *("0N 99 99 99 99", "(N9) 99999-9999"),
+    ],
     "national_id": ["999-99-9999", "999.999.999-99"],
-    "iban": ["AT00 9999 9999 9999 9999", "GB00 ABCE 9999 9999 9999 99", "FR00 9999 9999 9999 9999 9999 999", "ES0099999999999999999999"],
+    "iban": ["AT00" + " 9999" * 4, "GB00 ABCE 9999 9999 9999 99", "FR00" + " 9999" * 5 + " 999", "ES00" + "9" * 20],
 }
 # Formats that are personal only after such a word:
 AMBIGUOUS_FORMATS = {

@@ -64,7 +64,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, group_suffixes: int = 2048
 
 
 def _search(stretches: DataFrame, window: int, prefix_words: int, group_suffixes: int) -> DataFrame:
-    """Stretches with their ``length``: the repeated ones without ``text``, and with it those that need longer prefixes."""
+    """Stretches with their ``length``: repeated ones, and with their ``text`` those that need longer prefixes."""
     suffixes = map_batches(
         stretches,
         partial(_list_suffixes, window, prefix_words),

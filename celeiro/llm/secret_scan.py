@@ -27,7 +27,13 @@ class Rule:
 
 
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8, True),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_chars=8,
+        always_reported=True,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}", always_reported=True),
     Rule("hex", r"[0-9a-f]{32,}", always_reported=True),
     # The published prefixes of GitHub, GitLab, Slack, Stripe, Google and npm tokens.
@@ -35,7 +41,7 @@ RULES = (
     Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("bearer", r"Bearer ([\w.~+/-]{20,}=*)", 1),
     Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)@", 1, 6),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END [A-Z ]*PRIVATE KEY-----", 1, 32),
+    Rule("private_key", r"-{5}BEGIN [A-Z ]*PRIVATE KEY-{5}([A-Za-z0-9+/=\s]++)-{5}END [A-Z ]*PRIVATE KEY-{5}", 1, 32),
 )
 PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|password|xxxxx|12345678|^[$<{]"
 MIN_DISTINCT_CHARS = 6
@@ -70,7 +76,7 @@ def scan_secrets(
     verdict = F.when(widely_copied, "example").when(F.col("is_placeholder"), "placeholder").otherwise("live")
     judged = skew_join(candidates, ownership, ["value_sha256"]).withColumn("verdict", verdict)
 
-    fields = ["start", "rule", "end", "kind", "always_reported", "value_sha256", "n_repositories", "n_owners", "verdict"]
+    fields = "start rule end kind always_reported value_sha256 n_repositories n_owners verdict".split()
     in_order = F.transform(F.sort_array(F.collect_list(F.struct(*fields))), lambda found: found.dropFields("rule"))
     findings = judged.where("always_reported OR verdict = 'live'").groupBy(*ROW_KEY).agg(in_order.alias("findings"))
     every_row = scanned.select("doc_id", *ROW_KEY).join(findings, ROW_KEY, "left")

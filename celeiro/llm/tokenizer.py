@@ -134,7 +134,8 @@ def _rank_encoding(definition: dict) -> tiktoken.Encoding | None:
     if any([*options, definition["normalizer"], splitter["add_prefix_space"]]):
         return None
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
-    if merged != sorted(set(merged)) or any(_PLAIN_WORD.fullmatch(own["content"]) for own in definition["added_tokens"]):
+    added = (token["content"] for token in definition["added_tokens"])
+    if merged != sorted(set(merged)) or any(map(_PLAIN_WORD.fullmatch, added)):
         return None
     # Printable bytes stand for themselves in the vocabulary, and the others for the code points from 256.
     hidden = [code for code in range(256) if not chr(code).isprintable() or code == 0x20]

@@ -77,15 +77,17 @@ def test_sequences_hold_every_id_of_every_row_once(corpus, ids_of):
     found = Counter(
         (piece.doc_id, piece.doc_tokens, piece.start + place, token)
         for piece in pieces
-        for place, token in enumerate(np.frombuffer(sequences[piece.sequence_id].ids, "<u4", piece.length, 4 * piece.offset))
+        for ids in [np.frombuffer(sequences[piece.sequence_id].ids, "<u4")]
+        for place, token in enumerate(ids[piece.offset : piece.offset + piece.length])
     )
     wanted = ((doc_id, len(ids), *own) for doc_id, text in rows for ids in [ids_of(text)] for own in enumerate(ids))
     assert found == Counter(wanted)
 
 
 def test_only_sequences_of_a_power_of_two_go_unpadded(frame):
-    pieces = frame([(0, 0, 3, bytes(12)), (1, 0, 4, bytes(16))], "sequence_id long, offset long, length long, ids binary")
-    padded, bare = (np.frombuffer(row.ids, "<u4").tolist() for row in sorted(assemble_sequences(pieces, 6, 7).collect()))
+    ddl = "sequence_id long, offset long, length long, ids binary"
+    sequences = assemble_sequences(frame([(0, 0, 3, bytes(12)), (1, 0, 4, bytes(16))], ddl), window=6, pad_id=7)
+    padded, bare = (np.frombuffer(row.ids, "<u4").tolist() for row in sorted(sequences.collect()))
     assert (padded, bare) == ([0, 0, 0, 7, 7, 7], [0, 0, 0, 0])
 
 

@@ -47,7 +47,8 @@ def detector(spark, sample_landing) -> Detector:
 
 
 def test_the_strict_rules_equal_their_patterns(spark, folder_of):
-    parts = [*"@@..+- ()_\n\U0001f600", "a", "b.c", "1", "25", "256", "007", "1.2.3", "4111 1111 1111 1111", "+1 555 010"]
+    parts = [*"@@..+- ()_\n\U0001f600", "a", "b.c", "1", "25", "256", "007", "1.2.3"]
+    parts += ["4111 1111 1111 1111", "+1 555 010"]
     random = Random(5)
     rows = [(n, "".join(random.choices(parts, k=30))) for n in range(1500)] + ODD_TEXTS + ODD_ROWS
     report = personal_data_report(spark, folder_of(rows))

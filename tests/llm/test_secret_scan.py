@@ -36,7 +36,8 @@ def plain_summary(text: str) -> tuple:
 
 
 def test_the_standing_rules_equal_their_patterns(spark, folder_of):
-    parts = [*"=: '\"\né\U0001f600", "token", "Api_Key", "ſecret=", "PASSWD=", "AKIA", made_up(1, 6), "0123456789abcdef"]
+    parts = [*"=: '\"\né\U0001f600", "token", "Api_Key", "ſecret=", "PASSWD="]
+    parts += ["AKIA", made_up(1, 6), "0123456789abcdef"]
     random = Random(7)
     rows = [(n, "".join(random.choices(parts, k=60))) for n in range(800)]
     rows += [rows[0], rows[1], (2, rows[3][1]), (None, rows[4][1]), (801, "token=abcdefgh " * 3000)]
