@@ -60,7 +60,7 @@ def find_dry_spells(weather: DataFrame, min_days: int = LONG_SPELL_DAYS, dry_day
 
 def dry_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Every spell of at least fifteen days with under 1 mm of rain each."""
-    return find_dry_spells(open_star(spark, folder).fact(tables.WEATHER))
+    return open_star(spark, folder).reduced(tables.WEATHER, find_dry_spells)
 
 
 def summarise_periods(weather: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def summarise_periods(weather: DataFrame) -> DataFrame:
 
 def ten_day_climate(spark: SparkSession, folder: str) -> DataFrame:
     """Each municipality's climate on the zoning's calendar."""
-    return summarise_periods(open_star(spark, folder).fact(tables.WEATHER))
+    return open_star(spark, folder).reduced(tables.WEATHER, summarise_periods)
 
 
 def weather_while_growing(fields: DataFrame, weather: DataFrame) -> DataFrame:

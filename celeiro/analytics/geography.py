@@ -48,7 +48,7 @@ def locate_municipalities(answers: DataFrame, municipalities: DataFrame) -> Data
 
 def attach_coordinates(spark: SparkSession, landing: str) -> DataFrame:
     """The latitude and longitude for which each municipality's weather is requested."""
-    return _located(LandedStar(Landing(spark, landing))).drop("has_weather")
+    return located_places(LandedStar(Landing(spark, landing))).drop("has_weather")
 
 
 def find_stand_ins(places: DataFrame, k: int = STAND_INS) -> DataFrame:
@@ -60,7 +60,7 @@ def find_stand_ins(places: DataFrame, k: int = STAND_INS) -> DataFrame:
 
 def nearest_weather_source(spark: SparkSession, landing: str) -> DataFrame:
     """The three municipalities whose weather can best stand in for each one that has none."""
-    return find_stand_ins(_located(LandedStar(Landing(spark, landing))))
+    return find_stand_ins(located_places(LandedStar(Landing(spark, landing))))
 
 
 def find_belts(
@@ -88,10 +88,10 @@ def find_belts(
 def production_belts(spark: SparkSession, landing: str, year: int = LATEST_YEAR) -> DataFrame:
     """Connected belts of producing municipalities at most 30 km apart, per crop."""
     star = LandedStar(Landing(spark, landing))
-    return find_belts(star.fact(tables.HARVESTS), _located(star), year)
+    return find_belts(star.fact(tables.HARVESTS), located_places(star), year)
 
 
-def _located(star: LandedStar) -> DataFrame:
+def located_places(star: LandedStar) -> DataFrame:
     rows = [star.landing.read(feeds.WEATHER)]
     with suppress(MissingFeedError):
         rows.append(star.landing.read(feeds.COORDINATES))

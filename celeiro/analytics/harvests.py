@@ -40,12 +40,12 @@ def with_usual_yield(harvests: DataFrame) -> DataFrame:
     return with_yield(harvests).withColumn("usual_yield_t_ha", usual)
 
 
-def build_panel(harvests: DataFrame, weather: DataFrame, vegetation: DataFrame) -> DataFrame:
-    """One row per harvest, with its yield, usual yield, and the year's weather and vegetation index."""
+def build_panel(harvests: DataFrame, years: DataFrame, vegetation: DataFrame) -> DataFrame:
+    """One row per harvest, with its yield, usual yield, ``yearly_weather`` and vegetation index."""
     indices = ("ndvi_mean_safra", "ndvi_max_safra")
     return (
         with_usual_yield(harvests)
-        .join(yearly_weather(weather), _PLACE_YEAR, "left")
+        .join(years, _PLACE_YEAR, "left")
         .join(vegetation.select(*_PLACE_YEAR, *indices), _PLACE_YEAR, "left")
         .select(
             "cultura",
@@ -66,22 +66,19 @@ def build_panel(harvests: DataFrame, weather: DataFrame, vegetation: DataFrame)
 def crop_year_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The analyst's wide table, and the input of the yield and failure models."""
     star = open_star(spark, folder)
-    return build_panel(star.fact(tables.HARVESTS), star.fact(tables.WEATHER), star.fact(tables.VEGETATION))
+    years = star.reduced(tables.WEATHER, yearly_weather)
+    return build_panel(star.fact(tables.HARVESTS), years, star.fact(tables.VEGETATION))
 
 
-def find_losses(harvests: DataFrame, weather: DataFrame) -> DataFrame:
-    """Harvests well below their norm. The flags compare the year with the municipality's other covered years."""
+def find_losses(harvests: DataFrame, years: DataFrame) -> DataFrame:
+    """Harvests well below their norm. The flags compare its ``yearly_weather`` with other covered years'."""
     place = Window.partitionBy("codigo_ibge")
     n_others = F.nullif(F.count("*").over(place) - 1, F.lit(0))
     other_rain, other_frosts = (F.sum(name).over(place) - F.col(name) for name in ("rain_mm", "frost_days"))
-    unusual = (
-        yearly_weather(weather)
-        .where(F.col("observed_days") >= COVERED_YEAR_DAYS)
-        .select(
-            *_PLACE_YEAR,
-            below(F.col("rain_mm") * n_others, other_rain * SHORTFALL).alias("drought"),
-            ((F.col("frost_days") - UNUSUAL_FROST_DAYS) * n_others >= other_frosts).alias("frost"),
-        )
+    unusual = years.where(F.col("observed_days") >= COVERED_YEAR_DAYS).select(
+        *_PLACE_YEAR,
+        below(F.col("rain_mm") * n_others, other_rain * SHORTFALL).alias("drought"),
+        ((F.col("frost_days") - UNUSUAL_FROST_DAYS) * n_others >= other_frosts).alias("frost"),
     )
     usual = F.col("usual_yield_t_ha")
     lost = (usual - F.col("yield_t_ha")) * F.col("area_plantada_ha")
@@ -96,7 +93,7 @@ def find_losses(harvests: DataFrame, weather: DataFrame) -> DataFrame:
 def weather_losses(spark: SparkSession, folder: str) -> DataFrame:
     """The tonnes lost in bad harvests, and whether drought or unusual frost coincided."""
     star = open_star(spark, folder)
-    return find_losses(star.fact(tables.HARVESTS), star.fact(tables.WEATHER))
+    return find_losses(star.fact(tables.HARVESTS), star.reduced(tables.WEATHER, yearly_weather))
 
 
 def correlate_vegetation(harvests: DataFrame, vegetation: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def find_outliers(monthly_prices: DataFrame, factor: float = OUTLIER_FACTOR) ->
     medians = exact_median(quotes, peers, "valor_kg").where(F.col("n_values") >= MIN_PEERS)
     median = F.col("median")
     far_off = below(median * factor, "valor_kg") | below("valor_kg", median / factor)
-    return lookup(quotes, medians, peers).where(far_off).select(*quotes.columns, median.alias("mediana_kg"))
+    compared = lookup(quotes, medians, peers, spread_by=["codigo_ibge", "mes"])
+    return compared.where(far_off).select(*quotes.columns, median.alias("mediana_kg"))
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celeiro.functions.text import folded, trimmed
 from celeiro.lakehouse import tables
-from celeiro.operators.frames import small_table
-from celeiro.operators.joins import lookup
+from celeiro.operators.frames import materialise, small_table, union_by_name
+from celeiro.operators.joins import lookup, with_folded
 from celeiro.operators.similarity import jaccard_pairs
 from celeiro.plans.landed import open_star
 
@@ -28,6 +28,8 @@ TRAIT_MARKS = (
     ("GLT", "glufosinato"),
     ("STS", "clorimurom"),
 )
+_ANY_WORD = r"(\p{L}[\p{L}0-9]*)"
+_MARK_AFTER_NUMBER = r"[0-9] (\p{Lu}[\p{Lu}0-9]{1,4})(?![\p{L}0-9])"
 
 
 def registered_uses(pesticides: DataFrame, *columns: str) -> DataFrame:
@@ -70,8 +72,8 @@ def find_substitutes(
     pesticides: DataFrame, similarity: float = SUBSTITUTE_SIMILARITY, min_targets: int = MIN_TARGETS
 ) -> DataFrame:
     """Every pair of products, of any status, whose sets of crop and pest have at least this Jaccard similarity."""
-    uses = pesticides.select("nr_registro", "cultura", "praga_comum").dropna()
-    targets = uses.withColumn("praga", folded("praga_comum"))
+    uses = materialise(pesticides.select("nr_registro", "cultura", "praga_comum").dropna(), "uses")
+    targets = with_folded(uses, "praga_comum", "praga", spread_by=["nr_registro"])
     pairs = jaccard_pairs(targets, "nr_registro", ["cultura", "praga"], similarity, min_targets)
     return pairs.withColumnsRenamed({"a": "registro_a", "b": "registro_b"})
 
@@ -88,6 +90,9 @@ def match_traits(cultivars: DataFrame, pesticides: DataFrame, traits: DataFrame
     salts and esters; by default it is ``TRAIT_MARKS``. A mark counts as a whole word or straight after the
     cultivar's number. ``n_products`` counts the products with the ingredient and ``n_unmixed`` those with
     nothing else, which are safe to spray over the crop. Products are counted before they meet the cultivars.
+
+    A short word in capitals after the number is a mark too. If ``traits`` does not know it, the cultivar gets one
+    row for it with a null ingredient.
     """
     if traits is None:
         traits = small_table(cultivars.sparkSession, TRAIT_MARKS, "mark string, substance string")
@@ -102,13 +107,17 @@ def match_traits(cultivars: DataFrame, pesticides: DataFrame, traits: DataFrame
         )
         .withColumn("substance", F.regexp_extract("ingredient", r"\A[0-9,-]*\p{L}+", 0))
     )
-    words = F.regexp_extract_all(
-        F.upper(F.concat_ws(" ", "cultivar", "nome_secundario")), F.lit(r"\p{L}[\p{L}0-9]*"), 0
-    )
-    marked = cultivars.withColumn("mark", F.explode(F.array_distinct(words)))
-    return lookup(marked, lookup(ingredients, traits, ["substance"]), ["cultura", "mark"]).select(
-        "cultura", "nr_registro", "cultivar", "situacao", "mark", "ingredient", "n_products", "n_unmixed"
-    )
+    names = F.concat_ws(" / ", "cultivar", "nome_secundario")
+    columns = ["cultura", "nr_registro", "cultivar", "situacao"]
+
+    def each_mark(text: Column, pattern: str) -> DataFrame:
+        marks = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern)))
+        return cultivars.select(*columns, F.explode(marks).alias("mark"))
+
+    tolerated = lookup(ingredients, traits, ["substance"])
+    linked = lookup(each_mark(F.upper(names), _ANY_WORD), tolerated, ["cultura", "mark"], spread_by=["nr_registro"])
+    unknown = lookup(each_mark(names, _MARK_AFTER_NUMBER), traits, ["mark"], "anti", spread_by=["nr_registro"])
+    return union_by_name([linked, unknown]).select(*columns, "mark", "ingredient", "n_products", "n_unmixed")
 
 
 def tolerated_herbicides(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celeiro.functions.calendar import PERIODS_PER_YEAR, ten_day_period
+from celeiro.functions.calendar import PERIODS_PER_YEAR, period_number, ten_day_period
 from celeiro.functions.measures import exact_sum
 from celeiro.functions.parsing import number
+from celeiro.functions.text import ColumnOrName, as_column
 from celeiro.lakehouse import tables
 from celeiro.plans.landed import open_star
 
@@ -19,9 +20,9 @@ _PLAIN_RISKS = (0, 20, 30, 40)
 _WHOLE_YEAR = (1 << PERIODS_PER_YEAR) - 1
 
 
-def risk_percent() -> Column:
-    """``risco_climatico`` as a number. Only unusual spellings such as ``20%`` reach the parser."""
-    cell = F.col("risco_climatico")
+def risk_percent(cell: ColumnOrName = "risco_climatico") -> Column:
+    """A cell's risk as a number. Only unusual spellings such as ``20%`` reach the parser."""
+    cell = as_column(cell)
     plain = (F.when(cell == str(risk), float(risk)) for risk in _PLAIN_RISKS)
     return F.coalesce(*plain, number(F.replace(cell, F.lit("%"))))
 
@@ -31,7 +32,7 @@ def period_sets(risks: DataFrame, keys: list[str], low_risk: float = LOW_RISK) -
 
     However many ordinances a municipality has, each task sends one pair of integers per key to the shuffle.
     """
-    bit = _shift_left(F.lit(1).cast("long"), F.substring("periodo_plantio", 4, 2).try_cast("int") - 1)
+    bit = _shift_left(F.lit(1).cast("long"), period_number("periodo_plantio") - 1)
     cells = risks.select(*keys, bit.alias("bit"), risk_percent().alias("risk"))
     advised = F.col("risk") > 0
     return cells.groupBy(keys).agg(
@@ -61,11 +62,11 @@ def find_planting_windows(risks: DataFrame, low_risk: float = LOW_RISK) -> DataF
 
 def planting_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Low-risk planting windows, including those that cross the new year."""
-    return find_planting_windows(open_star(spark, folder).fact(tables.RISKS))
+    return open_star(spark, folder).reduced(tables.RISKS, find_planting_windows)
 
 
-def judge_planting_dates(fields: DataFrame, risks: DataFrame, low_risk: float = LOW_RISK) -> DataFrame:
-    """Fields and hectares per crop, municipality and verdict, by the least risk on any soil when planted."""
+def judge_planting_dates(fields: DataFrame, periods: DataFrame) -> DataFrame:
+    """Fields and hectares per crop, municipality and verdict, by the ``period_sets`` over all soils there."""
     keys, period = ["cultura", "codigo_ibge"], F.col("period")
     plantings = fields.groupBy(*keys, ten_day_period("data_plantio").alias("period")).agg(
         F.count("*").alias("n_fields"), exact_sum("area_ha").alias("area_ha")
@@ -78,7 +79,7 @@ def judge_planting_dates(fields: DataFrame, risks: DataFrame, low_risk: float =
         .otherwise("outside")
     )
     return (
-        plantings.join(period_sets(risks, keys, low_risk), keys, "left")
+        plantings.join(periods, keys, "left")
         .groupBy(*keys, verdict.alias("verdict"))
         .agg(F.sum("n_fields").alias("n_fields"), exact_sum("area_ha").alias("area_ha"))
     )
@@ -87,7 +88,8 @@ def judge_planting_dates(fields: DataFrame, risks: DataFrame, low_risk: float =
 def seed_field_zoning_check(spark: SparkSession, folder: str) -> DataFrame:
     """How much seed area was planted inside and outside the periods that the zoning advises."""
     star = open_star(spark, folder)
-    return judge_planting_dates(star.fact(tables.SEED_FIELDS), star.fact(tables.RISKS))
+    periods = star.reduced(tables.RISKS, lambda risks: period_sets(risks, ["cultura", "codigo_ibge"]))
+    return judge_planting_dates(star.fact(tables.SEED_FIELDS), periods)
 
 
 def estimate_coverage(risks: DataFrame, standard_error: float = 0.01) -> DataFrame:
@@ -106,7 +108,7 @@ def estimate_coverage(risks: DataFrame, standard_error: float = 0.01) -> DataFra
 
 def approx_zoning_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """About how many municipalities may plant each crop in each period, and at any time."""
-    return estimate_coverage(open_star(spark, folder).fact(tables.RISKS))
+    return open_star(spark, folder).reduced(tables.RISKS, estimate_coverage)
 
 
 def _holds(periods: Column, period: Column) -> Column:

@@ -13,12 +13,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from celeiro.analytics import climate, geography, harvests, prices, protection, seeds, suppliers, zoning
+from celeiro.analytics.gap_fill import weather_gap_fill
+from celeiro.analytics.seasons import zoning_season_changes
 from celeiro.errors import MissingFeedError, UnknownKeyError, summary_of
-from celeiro.functions.crops import TRACKED_CROPS
 from celeiro.lakehouse.catalog import Catalog
+from celeiro.lakehouse.compaction import TARGET_BYTES, compact
+from celeiro.lakehouse.integrity import check_integrity
 from celeiro.lakehouse.manifest import check_lakehouse
 from celeiro.lakehouse.star import StoredStar
 from celeiro.lakehouse.store import Lakehouse
+from celeiro.lakehouse.tables import FACTS
 from celeiro.models.prices import price_forecast
 from celeiro.models.scoreboard import model_scores
 from celeiro.models.yields import crop_failure_model, yield_model
@@ -30,6 +34,7 @@ from celeiro.plans.ingest import SOURCES, ingest
 from celeiro.plans.landed import open_star
 from celeiro.plans.run_report import SUCCESS, ingest_audit
 from celeiro.plans.site_history import site_status_history
+from celeiro.plans.tracking import track_crops
 from celeiro.quality import matches, verdicts
 from celeiro.quality.profile import cleaning_profile
 from celeiro.reports import application, dossier, estimates, listings, lookups, profiles, viability
@@ -84,6 +89,7 @@ JOBS = (
     zoning.planting_windows,
     zoning.seed_field_zoning_check,
     zoning.approx_zoning_coverage,
+    zoning_season_changes,
     climate.dry_spells,
     climate.ten_day_climate,
     climate.seed_field_weather,
@@ -117,7 +123,7 @@ JOBS = (
 )
 
 # Jobs that bring a stored table or set of files up to date from a landing folder.
-UPDATES = (dim_crop, dim_municipality_backfill, site_status_history, split_risk_by_crop)
+UPDATES = (dim_crop, dim_municipality_backfill, site_status_history, split_risk_by_crop, weather_gap_fill)
 
 STREAMS = {job.name: job for job in (RISK_LOAD, MONTHLY_RAIN, PRICE_BOARD, FEED_HEALTH)}
 
@@ -136,7 +142,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build or refresh the star schema from a landing folder."""
     landing, lake = Landing(spark, options.landing), Lakehouse(spark, options.root)
-    report = ingest(landing, lake, options.sources, options.strict, options.crops)
+    report = ingest(landing, lake, options.sources, options.strict, options.crops, reconcile=options.reconcile)
     print(report.status_json())
     return int(report.status != SUCCESS)
 
@@ -148,6 +154,26 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(not manifest.passed)
 
 
+def _integrity(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Find fact rows whose dimension row is missing, and keys that are stored twice."""
+    report = check_integrity(Lakehouse(spark, options.root))
+    report.summary.show(truncate=False)
+    print(f"The findings are in {report.saved_in}")
+    return int(not report.passed)
+
+
+def _track(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Track further crops, adding their history to the stored facts."""
+    counts = track_crops(Landing(spark, options.landing), Lakehouse(spark, options.root), options.crops)
+    counts.where("rows_after != rows_before").show(len(FACTS) * len(options.crops), truncate=False)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite a fact's small files as few large ones."""
+    fact = next(table for table in FACTS if table.name == options.fact)
+    compact(Lakehouse(spark, options.root), fact, options.target_mib << 20).show(truncate=False)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement over the stored tables, binding the values to its ? markers."""
     _deliver(Catalog(Lakehouse(spark, options.root)).sql(options.statement, options.values), options.output)
@@ -170,7 +196,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Extend a dimension, the site history or the per-crop risk files."""
+    """Extend a dimension, the site history, the per-crop risk files or the gap-filled weather."""
     _by_name(UPDATES)[options.job](spark, options.landing, options.target)
 
 
@@ -211,6 +237,12 @@ def _parser() -> argparse.ArgumentParser:
     ingestion = command(_ingest, "landing", "root")
     ingestion.add_argument("--sources", nargs="+", choices=SOURCES, default=SOURCES)
     ingestion.add_argument("--strict", action="store_true", help="fail a source on one bad row")
+    ingestion.add_argument("--reconcile", action="store_true", help="tell what became of every raw row")
+    command(_track, "landing", "root").add_argument("crops", nargs="+")
+    compaction = command(_compact, "root")
+    compaction.add_argument("fact", choices=[table.name for table in FACTS], metavar="fact")
+    compaction.add_argument("--target-mib", type=int, default=TARGET_BYTES >> 20)
+    command(_integrity, "root")
     command(_check, "root").add_argument("--manifest", help="where to save the JSON, instead of under the root")
     _add_requests(command(_get))
     run = command(_run, "folder", jobs=list(_by_name(JOBS)))
@@ -220,7 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, "inbox", "root", jobs=list(STREAMS))
     stream.add_argument("--every", help='keep polling at this interval, such as "5 minutes"')
     for loader in (ingestion, stream):
-        loader.add_argument("--crops", nargs="+", default=TRACKED_CROPS, help="the crops to keep")
+        loader.add_argument("--crops", nargs="+", default=(), help="crops to keep, besides those tracked so far")
     for reader in (run, sql):
         reader.add_argument("--output", help="a new Parquet folder for all rows; without it, the first rows are shown")
     return parser

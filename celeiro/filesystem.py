@@ -56,6 +56,14 @@ class StoragePath:
         system, path = self._hadoop()
         system.mkdirs(path)
 
+    def read_text(self) -> str:
+        system, path = self._hadoop()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode("utf-8"))
 

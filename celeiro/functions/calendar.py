@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from celeiro.functions.text import ColumnOrName
+from celeiro.functions.text import ColumnOrName, as_column
 
 PERIODS_PER_YEAR = 36
+PERIOD_PREFIX = "dec"
+
+
+def period_columns(columns: Iterable[str]) -> list[str]:
+    """The columns of a zoning table that each hold a ten-day period, however they are spelt."""
+    return [name for name in columns if name.lower().startswith(PERIOD_PREFIX)]
+
+
+def period_number(name: ColumnOrName) -> Column:
+    """The period that a name such as ``dec7``, ``dec07`` or ``decendio_7`` ends with; null unless it is 1 to 36."""
+    name = as_column(name)
+    # Nearly all names are the prefix and a number, which spares them the regular expression.
+    plain = F.substring(name, len(PERIOD_PREFIX) + 1, F.length(name)).try_cast("int")
+    number = F.coalesce(plain, F.regexp_extract(name, r"[0-9]+\z", 0).try_cast("int"))
+    return F.when(number.between(1, PERIODS_PER_YEAR), number)
 
 
 def ten_day_period(day: ColumnOrName) -> Column:

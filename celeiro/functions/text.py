@@ -8,6 +8,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Mapping
 
+from py4j.protocol import Py4JError
 from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,10 +79,19 @@ def folded(text: ColumnOrName) -> Column:
     Catalyst does not move filters below a JVM call, so filter first, and fold distinct values where possible.
     """
     text = as_column(text)
-    decomposed = F.java_method(F.lit(_NORMALISER), F.lit("decompose"), text, F.lit(True))
+    decomposed = F.java_method(F.lit(_normaliser(get_active_spark_context())), F.lit("decompose"), text, F.lit(True))
     return F.when(text.isNotNull(), trimmed(F.lower(F.regexp_replace(decomposed, r"\p{Mn}+", ""))))
 
 
+@functools.cache
+def _normaliser(context: SparkContext) -> str:
+    try:
+        getattr(context._jvm, _NORMALISER).decompose("", True)
+    except (Py4JError, TypeError) as error:
+        raise RuntimeError(f"folding accents needs {_NORMALISER}, which this build of Spark lacks") from error
+    return _NORMALISER
+
+
 def fold_literal(text: str) -> str:
     """``folded`` for the names that shape a plan: headers and configured crops."""
     decomposed = unicodedata.normalize("NFKD", text)

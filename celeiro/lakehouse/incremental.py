@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from celeiro.filesystem import StoragePath
-from celeiro.lakehouse.store import Lakehouse, write_table
+from celeiro.lakehouse.store import Lakehouse, complete_copies, partition_path, stage, with_bucket
 from celeiro.lakehouse.tables import Table
-from celeiro.operators.frames import union_by_name
+from celeiro.operators.frames import materialise
 from celeiro.operators.ranking import first_per_key, number_rows
 
-_COMPLETE = "_COMPLETE"
-_PUBLISHED = "_PUBLISHED"
-
 
 def insert_absent(lake: Lakehouse, dimension: Table, offers: DataFrame, order: Sequence[str]) -> int:
     """Add the first offer of each new natural key, with the next ids in ``order``. Stored rows never change.
@@ -40,47 +36,54 @@ def append_once(lake: Lakehouse, table: Table, rows: DataFrame, delivery: str) -
     The rows are written aside, marked complete and then moved into the table file by file. A second call only
     moves what a stopped one left behind, and the mark stays as the receipt.
     """
-    attempts, written = lake.run_log / "receipts" / table.name / delivery, 0
-    if not _complete_copies(attempts):
-        written = _stage(table, rows, attempts.new_folder())
-    for copy in _complete_copies(attempts):
-        for file in list(copy.data_files()):
-            (copy / file).move_to(lake.folder(table) / file)
+    attempts, written = _receipts(lake, table) / delivery, 0
+    if not complete_copies(attempts):
+        written = stage(table, rows, attempts.new_folder())
+    _move_in(lake, table, attempts)
     return written
 
 
-def merge_newest(lake: Lakehouse, table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> list:
-    """Upsert: keep per key the row with the greatest ``version``. Returns the partitions that were rewritten.
+def finish_appends(lake: Lakehouse, table: Table, prefix: str) -> None:
+    """Complete any stopped ``append_once`` of the deliveries whose names start like this."""
+    for attempts in _receipts(lake, table).folders():
+        if attempts.name.startswith(prefix):
+            _move_in(lake, table, attempts)
 
-    Only the partitions that the rows fall in are read, so the keys must determine the partition. Swapping a
-    partition is not atomic, so the result is first saved aside; if a merge stops during the swap, the next
-    one takes that copy as further input.
-    """
-    journal = lake.run_log / "merges" / table.name
-    stopped = [copy for copy in _complete_copies(journal) if not (copy / _PUBLISHED).exists()]
-    incoming = union_by_name([rows, *(_staged(table, copy) for copy in stopped)])
-    touched = [partition for (partition,) in incoming.select(table.partition).distinct().collect()]
-    if touched:
-        stored = lake.read(table).where(F.col(table.partition).isin(touched))
-        merged = first_per_key(union_by_name([stored, incoming]), keys, [F.desc(name) for name in version])
-        with journal.working_folder() as own_copy:
-            _stage(table, merged, own_copy)
-            already_laid_out = dataclasses.replace(table, rebalanced=False, sorted_by=())
-            lake.replace_partitions(already_laid_out, _staged(table, own_copy))
-    for copy in stopped:
-        (copy / _PUBLISHED).write_text("")
-    return touched
 
+def merge_newest(lake: Lakehouse, table: Table, rows: DataFrame, version: Sequence[str]) -> list[str]:
+    """Upsert: keep for each of the table's keys the row with the greatest ``version``; a tie keeps the stored one.
 
-def _stage(table: Table, rows: DataFrame, folder: StoragePath) -> int:
-    written = write_table(table, rows, folder, "append")
-    (folder / _COMPLETE).write_text("")
-    return written
+    The batch is computed once, and compared on keys and versions alone with the partitions that it falls in, whose
+    paths are returned. Only those in which it wins a row are rewritten. A key must determine its partition.
+    """
+    lake.finish_swaps(table)
+    newest, seen = first_per_key(rows, table.key, [F.desc(name) for name in version]), Observation()
+    placed = with_bucket(table, newest).select(*table.columns, partition_path(table).alias("_path"))
+    batch = materialise(placed.observe(seen, F.concat_ws("\n", F.collect_set("_path")).alias("paths")), "batch")
+    touched = sorted(seen.get["paths"].splitlines())
+
+    stored_version = [name for name in version if name in table.columns]
+    same_key = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in table.key]
+    new, old = (F.struct(*(F.col(f"{side}.{name}") for name in stored_version)) for side in ("new", "old"))
+
+    def winners(paths: list[str]) -> DataFrame:
+        offers = batch.where(F.col("_path").isin(paths)).alias("new")
+        return offers.join(lake.read(table, paths).alias("old"), [*same_key, new <= old], "anti")
+
+    if not any((lake.folder(table) / path).exists() for path in touched):
+        lake.swap_partitions(table, batch)
+    elif changed := [path for (path,) in winners(touched).select("_path").distinct().collect()]:
+        unbeaten = lake.read(table, changed).alias("old").join(batch.alias("new"), [*same_key, new > old], "anti")
+        lake.swap_partitions(table, unbeaten.unionByName(winners(changed).drop("_path")))
+    return touched
 
 
-def _complete_copies(parent: StoragePath) -> list[StoragePath]:
-    return [copy for copy in parent.folders() if (copy / _COMPLETE).exists()]
+def _move_in(lake: Lakehouse, table: Table, attempts: StoragePath) -> None:
+    lake.finish_swaps(table)
+    for copy in complete_copies(attempts):
+        for file in list(copy.data_files()):
+            (copy / file).move_to(lake.folder(table) / file)
 
 
-def _staged(table: Table, folder: StoragePath) -> DataFrame:
-    return folder.spark.read.schema(table.schema).parquet(str(folder))
+def _receipts(lake: Lakehouse, table: Table) -> StoragePath:
+    return lake.run_log / "receipts" / table.name

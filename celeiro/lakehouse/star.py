@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from celeiro.lakehouse import tables
 from celeiro.lakehouse.store import Lakehouse
 from celeiro.lakehouse.tables import Table
 from celeiro.operators.joins import lookup
-from celeiro.operators.paging import where_given
 
 # For each surrogate id: its dimension, and the names under which that dimension's columns appear in a fact.
 NAMES_BEHIND_IDS = {
@@ -24,6 +24,10 @@ NAMES_BEHIND_IDS = {
     ),
     "id_mantenedor": (tables.MAINTAINERS, {"nome": "mantenedor", "setor": "setor"}),
 }
+# Narrow columns that vary within a municipality or maintainer. A salted join spreads by the first that a fact has.
+_SPREADING_COLUMNS = ("periodo_plantio", "data", "mes", "data_plantio", "nr_registro", "nr_registro_estabelecimento")
+
+Reduction = Callable[[DataFrame], DataFrame]
 
 
 def as_seen_from_facts(dimension: DataFrame, surrogate: str) -> DataFrame:
@@ -44,23 +48,30 @@ class Star(ABC):
 
     def __init__(self, spark: SparkSession, tracked_crops: Sequence[str]) -> None:
         self.spark = spark
-        self.tracked_crops = tuple(crop.strip().lower() for crop in tracked_crops)
+        self.tracked_crops = tuple(dict.fromkeys(crop.strip().lower() for crop in tracked_crops))
 
     @abstractmethod
     def crops(self) -> DataFrame:
-        """``id_cultura`` and ``nome_padronizado``."""
+        """``id_cultura`` and ``nome_padronizado`` of every known crop."""
+
+    def tracked(self) -> DataFrame:
+        """The crops that the facts are loaded for, which are all that reports can speak of."""
+        return self.crops().where(F.col("nome_padronizado").isin(*self.tracked_crops))
 
     @abstractmethod
     def municipalities(self) -> DataFrame:
         """The municipality dimension, whose ids increase in the order of entry."""
 
     @abstractmethod
-    def fact(self, table: Table) -> DataFrame:
-        """The ``named_columns`` of a fact."""
+    def fact(self, table: Table, codigo_ibge: str | None = None) -> DataFrame:
+        """The ``named_columns`` of a fact, in one municipality if a code is given."""
+
+    def reduced(self, table: Table, reduce: Reduction, codigo_ibge: str | None = None) -> DataFrame:
+        """``reduce(fact)``, for a reduction that only groups or counts by ``codigo_ibge`` and needs no other name.
 
-    def fact_of(self, table: Table, codigo_ibge: str | None) -> DataFrame:
-        """The fact's rows in one municipality, or all of them without a code."""
-        return where_given(self.fact(table), ("codigo_ibge", codigo_ibge))
+        A stored fact is then reduced on its ids, and only the result meets the municipality dimension.
+        """
+        return reduce(self.fact(table, codigo_ibge))
 
     def best_feed(self, table: Table, preferred: str, fallback: str) -> DataFrame:
         """One feed of a fact whose two feeds overlap, so that nothing is counted twice."""
@@ -70,9 +81,18 @@ class Star(ABC):
 
 
 class StoredStar(Star):
-    def __init__(self, lake: Lakehouse, tracked_crops: Sequence[str] = TRACKED_CROPS) -> None:
-        super().__init__(lake.spark, tracked_crops)
+    """A lakehouse remembers its tracked crops. ``crops`` are tracked after those, or in a new one instead of five."""
+
+    def __init__(self, lake: Lakehouse, crops: Sequence[str] = ()) -> None:
         self.lake = lake
+        self._crop_list = lake.run_log / "tracked-crops.json"
+        remembered = json.loads(self._crop_list.read_text()) if self._crop_list.exists() else []
+        super().__init__(lake.spark, [*remembered, *crops] or TRACKED_CROPS)
+        self._has_new_crops = list(self.tracked_crops) != remembered
+
+    def remember_crops(self) -> None:
+        if self._has_new_crops:
+            self._crop_list.write_text(json.dumps(self.tracked_crops, ensure_ascii=False))
 
     def crops(self) -> DataFrame:
         return self.lake.read(tables.CROPS)
@@ -80,32 +100,43 @@ class StoredStar(Star):
     def municipalities(self) -> DataFrame:
         return self.lake.read(tables.MUNICIPALITIES)
 
-    def fact(self, table: Table) -> DataFrame:
-        return self.with_names(self.lake.read(table)).select(*named_columns(table))
+    def fact(self, table: Table, codigo_ibge: str | None = None) -> DataFrame:
+        return self.with_names(self._stored(table, codigo_ibge)).select(*named_columns(table))
 
-    def fact_of(self, table: Table, codigo_ibge: str | None) -> DataFrame:
-        """The code is resolved first, because a filter on the stored id lets Parquet skip whole row groups."""
-        if not codigo_ibge:
-            return self.fact(table)
-        ids = [row.id_municipio for row in self.municipalities().where(F.col("codigo_ibge") == codigo_ibge).take(1)]
-        rows = self.lake.read(table).where(F.col("id_municipio").isin(ids))
-        return self.with_names(rows).select(*named_columns(table))
+    def reduced(self, table: Table, reduce: Reduction, codigo_ibge: str | None = None) -> DataFrame:
+        rows = self._stored(table, codigo_ibge).withColumnRenamed("id_municipio", "codigo_ibge")
+        result = reduce(self.with_names(rows))
+        if "codigo_ibge" not in result.columns:
+            return result
+        codes = self.municipalities().select("id_municipio", "codigo_ibge")
+        by_id = result.withColumnRenamed("codigo_ibge", "id_municipio")
+        return lookup(by_id, codes, ["id_municipio"], "left").select(result.columns)
 
     def with_names(self, rows: DataFrame) -> DataFrame:
         """Add the names and codes behind whichever surrogate ids the rows have."""
         for surrogate in NAMES_BEHIND_IDS:
             if surrogate in rows.columns:
-                rows = lookup(rows, self._dimension(surrogate), [surrogate], "left")
+                rows = self._joined(rows, surrogate, surrogate)
         return rows
 
     def with_ids(self, rows: DataFrame, table: Table) -> DataFrame:
         """Add, by natural key, the surrogate ids that the table needs and the rows lack."""
-        for surrogate in NAMES_BEHIND_IDS:
+        for surrogate, (_, names) in NAMES_BEHIND_IDS.items():
             if surrogate in table.columns and surrogate not in rows.columns:
-                dimension = self._dimension(surrogate)
-                key = dimension.columns[1]
-                rows = lookup(rows, dimension.select(surrogate, key), [key], "left")
+                key, *others = names.values()
+                rows = self._joined(rows.drop(*others), surrogate, key)
         return rows
 
-    def _dimension(self, surrogate: str) -> DataFrame:
-        return as_seen_from_facts(self.lake.read(NAMES_BEHIND_IDS[surrogate][0]), surrogate)
+    def _stored(self, table: Table, codigo_ibge: str | None) -> DataFrame:
+        if not codigo_ibge:
+            return self.lake.read(table)
+        ids = [row.id_municipio for row in self.municipalities().where(F.col("codigo_ibge") == codigo_ibge).take(1)]
+        return self.lake.read_ids(table, "id_municipio", ids)
+
+    def _joined(self, rows: DataFrame, surrogate: str, on: str) -> DataFrame:
+        if surrogate == "id_cultura":
+            # No more rows than there are tracked crops, however many others the dimension lists.
+            crops = as_seen_from_facts(self.tracked(), surrogate).dropDuplicates([on])
+            return rows.join(F.broadcast(crops), on, "left")
+        dimension = as_seen_from_facts(self.lake.read(NAMES_BEHIND_IDS[surrogate][0]), surrogate)
+        return lookup(rows, dimension, [on], "left", [name for name in _SPREADING_COLUMNS if name in rows.columns][:1])

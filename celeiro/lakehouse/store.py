@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from celeiro.filesystem import StoragePath
-from celeiro.lakehouse.tables import Table
-from celeiro.operators.frames import materialise, small_table
+from celeiro.lakehouse.tables import BUCKET, IDS_PER_BUCKET, MAX_BUCKETS, Table
+from celeiro.operators.frames import small_table
 from celeiro.session import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -19,6 +21,14 @@ COMPRESSION = "zstd"
 # The folder for the quarantine, run reports and stream state. Its hyphen keeps it out of the SQL catalog.
 RUN_LOG = "run-log"
 
+_COMPLETE = "_COMPLETE"
+
+
+class Written(NamedTuple):
+    rows: int
+    # Their folders, noted only for a table that is replaced whole.
+    partitions: frozenset[str]
+
 
 class Lakehouse:
     """One folder per table under ``root``. Without a root, a new folder in shared scratch storage is used."""
@@ -34,41 +44,119 @@ class Lakehouse:
     def holds(self, table: Table) -> bool:
         return self.folder(table).holds_data(".parquet")
 
-    def read(self, table: Table) -> DataFrame:
-        """The stored rows; none if the table was never written."""
-        if not self.folder(table).exists():
-            return small_table(self.spark, [], table.ddl)
-        return self.spark.read.schema(table.schema).parquet(str(self.folder(table))).select(*table.columns)
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, or those of some partitions by ``partition_path``; none if the table was never written."""
+        rows = self._scan(table)
+        if partitions is not None:
+            rows = rows.where(partition_path(table).isin(list(partitions)))
+        return rows.select(table.columns)
+
+    def read_ids(self, table: Table, column: str, ids: Collection[int]) -> DataFrame:
+        """The stored rows with any of a few ids. The scan skips other buckets and row groups."""
+        rows = self._scan(table).where(F.col(column).isin(list(ids)))
+        if column == table.bucketed_by:
+            rows = rows.where(F.col(BUCKET).isin([_bucket_of(F.lit(own)) for own in ids]))
+        return rows.select(table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        return write_table(table, rows, self.folder(table), "append")
+        self.finish_swaps(table)
+        return write_table(table, rows, self.folder(table), "append").rows
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Store a load in place of the previous one and count its rows. A load without rows changes nothing."""
-        if table.replaced_whole and self.holds(table):
-            # This kind of overwrite empties the table first, so the rows are computed before it starts.
-            rows = materialise(rows.select(*table.columns), table.name)
-            written = 0 if rows.isEmpty() else write_table(table, rows, self.folder(table), "overwrite")
-        else:
-            written = self.replace_partitions(table, rows)
-        if not written:
+        self.finish_swaps(table)
+        earlier = list(self.folder(table).data_files()) if table.replaced_whole else []
+        written = self.replace_partitions(table, rows)
+        if not written.rows:
             log.warning("the load of %s has no rows; the stored table is left as it was", table.name)
-        return written
+        elif stale := [file for file in earlier if file.rpartition("/")[0] not in written.partitions]:
+            retired = self.retired(table).new_folder()
+            for file in stale:
+                (self.folder(table) / file).move_to(retired / file)
+        return written.rows
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> int:
+    def replace_partitions(self, table: Table, rows: DataFrame) -> Written:
         """Replace only the partitions that have rows. Spark stages the files, so a failed job changes nothing."""
         return write_table(table, rows, self.folder(table), "overwrite", partitions="dynamic")
 
+    def swap_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that have rows, where the rows come from those very partitions.
+
+        The rows are written once, aside, and marked complete. Each partition then changes places with its successor
+        by two renames, and is kept among the ``retired`` files.
+        """
+        copy = self._swaps(table).new_folder()
+        stage(table, rows, copy)
+        self._publish(table, copy)
+
+    def finish_swaps(self, table: Table) -> None:
+        """Complete a swap that was stopped. Every job does this before it changes the table."""
+        for copy in complete_copies(self._swaps(table)):
+            self._publish(table, copy)
+
+    def retired(self, table: Table) -> StoragePath:
+        """Where files that have left the table are kept, to be restored or expired by the storage's owner."""
+        return self.run_log / "retired" / table.name
+
+    def _swaps(self, table: Table) -> StoragePath:
+        return self.run_log / "swaps" / table.name
+
+    def _publish(self, table: Table, copy: StoragePath) -> None:
+        retired = self.retired(table) / copy.name
+        for path in _partitions_in(copy, len(table.folder_columns)):
+            current = self.folder(table) / path
+            if current.exists():
+                current.move_to(retired / path)
+            (copy / path).move_to(current)
+        copy.move_to(retired / "_journal")
+
+    def _scan(self, table: Table) -> DataFrame:
+        ddl = f"{table.ddl}, {BUCKET} int" if table.bucketed_by else table.ddl
+        if not self.folder(table).exists():
+            return small_table(self.spark, [], ddl)
+        return self.spark.read.schema(ddl).parquet(str(self.folder(table)))
+
+
+def with_bucket(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumn(BUCKET, _bucket_of(F.col(table.bucketed_by))) if table.bucketed_by else rows
+
+
+def partition_path(table: Table) -> Column:
+    """A row's folder within its table, such as ``ano_mes=202401/balde=3``."""
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in table.folder_columns))
 
-def write_table(table: Table, rows: DataFrame, folder: StoragePath, mode: str, partitions: str = "static") -> int:
-    """Write the table's declared columns to ``folder`` in its layout, counting the rows on the way."""
-    rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
+
+def write_table(table: Table, rows: DataFrame, folder: StoragePath, mode: str, partitions: str = "static") -> Written:
+    """Write the table's declared columns to ``folder`` in its layout, noting rows and partitions on the way."""
+    rows = with_bucket(table, rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema)))
     if table.rebalanced:
-        rows = rows.hint("rebalance", table.partition)
-    written = Observation()
-    rows = rows.observe(written, F.count("*").alias("rows"))
+        rows = rows.hint("rebalance", *table.folder_columns)
+    paths, written = F.collect_set(partition_path(table)) if table.replaced_whole else F.lit(""), Observation()
+    rows = rows.observe(written, F.count("*").alias("rows"), F.concat_ws("\n", paths).alias("paths"))
     if table.sorted_by:
-        rows = rows.sortWithinPartitions(*table.sorted_by)
+        rows = rows.sortWithinPartitions(*table.folder_columns, *table.sorted_by)
     writer = rows.write.option("partitionOverwriteMode", partitions)
-    writer.parquet(str(folder), mode=mode, partitionBy=table.partition, compression=COMPRESSION)
-    return written.get["rows"]
+    writer.parquet(str(folder), mode=mode, partitionBy=table.folder_columns, compression=COMPRESSION)
+    return Written(written.get["rows"], frozenset(written.get["paths"].splitlines()))
+
+
+def stage(table: Table, rows: DataFrame, folder: StoragePath) -> int:
+    """Write the rows to a folder of their own and mark that copy as complete."""
+    written = write_table(table, rows, folder, "append")
+    (folder / _COMPLETE).write_text("")
+    return written.rows
+
+
+def complete_copies(parent: StoragePath) -> list[StoragePath]:
+    return [copy for copy in parent.folders() if (copy / _COMPLETE).exists()]
+
+
+def _partitions_in(folder: StoragePath, depth: int) -> list[str]:
+    children = [child for child in folder.folders() if "=" in child.name]
+    if depth == 1:
+        return [child.name for child in children]
+    return [f"{child.name}/{path}" for child in children for path in _partitions_in(child, depth - 1)]
+
+
+def _bucket_of(key: Column) -> Column:
+    return F.pmod(F.floor(key / IDS_PER_BUCKET), F.lit(MAX_BUCKETS)).cast("int")

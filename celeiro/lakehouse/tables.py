@@ -7,6 +7,11 @@ from functools import cached_property
 
 from pyspark.sql.types import StructType
 
+# Runs of consecutive ids share a bucket, so a table gains buckets as it gains municipalities, up to a limit.
+BUCKET = "balde"
+IDS_PER_BUCKET = 512
+MAX_BUCKETS = 64
+
 
 @dataclass(frozen=True)
 class Table:
@@ -19,6 +24,10 @@ class Table:
     name: str
     ddl: str
     partition: str | None = None
+    # An id by which each partition is cut into buckets, so that a merge rewrites only those that it touches.
+    bucketed_by: str | None = None
+    # The columns that no two rows share, if there are any.
+    key: tuple[str, ...] = ()
     # Gather each partition's rows before writing; for tables where every task would write to every partition.
     rebalanced: bool = False
     # The order within each file, which lets a filter on these columns skip most of it.
@@ -34,6 +43,11 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.names
 
+    @property
+    def folder_columns(self) -> list[str]:
+        """The columns whose values name a row's folder, from the outside in."""
+        return [name for name in (self.partition, self.bucketed_by and BUCKET) if name]
+
 
 CROPS = Table("dim_cultura", "id_cultura int, nome_padronizado string")
 # ``origem`` tells whether the official directory, the harvest survey or the zoning supplied the row.
@@ -49,9 +63,10 @@ HARVESTS = Table(
     """id_cultura int, id_municipio int, ano int, area_plantada_ha double, area_colhida_ha double,
        qtde_produzida_ton double, valor_producao_mil_reais double""",
     partition="ano",
+    key=("id_cultura", "id_municipio", "ano"),
     rebalanced=True,
 )
-# One row per zoning row and ten-day period (dec1 to dec36), with the per cent risk as delivered. It has no key.
+# One row per zoning row and ten-day period (such as dec7), with the per cent risk as delivered. It has no key.
 RISKS = Table(
     "fato_risco_zarc",
     "id_cultura int, id_municipio int, tipo_solo string, periodo_plantio string, risco_climatico string",
@@ -90,6 +105,7 @@ CULTIVARS = Table(
     """nr_registro string, id_cultura int, id_mantenedor int, cultivar string, nome_secundario string,
        situacao string, nr_formulario string, data_reg date, data_val date, fonte string""",
     partition="fonte",
+    key=("nr_registro",),
 )
 # One row per registered establishment; ``uf`` and ``municipio`` are as declared.
 FERTILISER_SITES = Table(
@@ -98,6 +114,7 @@ FERTILISER_SITES = Table(
        cnpj string, razao_social string, nome_fantasia string, area_atuacao string, atividade string,
        classificacao string, fonte string""",
     partition="fonte",
+    key=("nr_registro_estabelecimento",),
 )
 # One row per field grown for sowing stock. It has no key.
 SEED_FIELDS = Table(
@@ -122,8 +139,10 @@ WEATHER = Table(
        temp_media_c double, umidade_media double, estacao_id string,
        consultado_em timestamp_ntz, linha bigint, ano_mes int""",
     partition="ano_mes",
+    bucketed_by="id_municipio",
+    key=("id_municipio", "data"),
     rebalanced=True,
-    sorted_by=("ano_mes", "id_municipio", "data"),
+    sorted_by=("id_municipio", "data"),
     replaced_whole=True,
 )
 # One row per municipality and year, with the season's peak and mean index.
@@ -131,6 +150,7 @@ VEGETATION = Table(
     "fato_ndvi_satelite",
     "id_municipio int, ano int, ndvi_max_safra double, ndvi_mean_safra double, fonte string",
     partition="fonte",
+    key=("id_municipio", "ano"),
 )
 
 DIMENSIONS = (CROPS, MUNICIPALITIES, MAINTAINERS)

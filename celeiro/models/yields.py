@@ -65,6 +65,7 @@ def _with_training_targets(panel: DataFrame, year: int) -> DataFrame:
     scaled = with_group_totals(
         planted.withColumn("known", F.when(F.col("ano") < year, finite("yield_t_ha"))),
         ["cultura"],
+        spread_by=["codigo_ibge"],
         # The geometric mean, which a mistyped harvest barely moves.
         crop_norm=F.zeroifnull(F.exp(F.avg(F.log("known")))),
         crop_mean=F.avg("known"),

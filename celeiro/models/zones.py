@@ -57,10 +57,10 @@ def cluster_profiles(profiles: DataFrame, zones: int = ZONES) -> DataFrame:
     members = model.transform(points).select("codigo_ibge", (F.col("prediction") + 1).alias("zone"), "profile")
     squares = F.zip_with("profile", "centre", lambda own, mean: F.pow(own - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    centred = with_group_totals(members, ["zone"], centre=F.array(*map(F.avg, values)))
+    centred = with_group_totals(members, ["zone"], spread_by=["codigo_ibge"], centre=F.array(*map(F.avg, values)))
     return centred.select("codigo_ibge", "zone", distance.alias("distance"))
 
 
 def climate_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Six climate zones over the municipalities whose weather covers every month of the year."""
-    return cluster_profiles(seasonal_profiles(open_star(spark, folder).fact(tables.WEATHER)))
+    return cluster_profiles(open_star(spark, folder).reduced(tables.WEATHER, seasonal_profiles))

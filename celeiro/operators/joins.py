@@ -7,16 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from celeiro.functions.text import folded
 from celeiro.operators.frames import estimated_bytes, materialise, union_by_name
 
 SALTS = 32
+TILE_ROWS = 256
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Join rows to a much smaller table, such as a dimension; ``how`` is inner, left, semi or anti.
 
-    The table is broadcast only if its size is within the session's broadcast limit. Beyond that, every key
-    is salted over several tasks, and adaptive execution splits whatever is still too large.
+    The table is broadcast only if its size is within the session's broadcast limit. Beyond that, every key is
+    salted by whichever ``spread_by`` columns the rows have, and adaptive execution splits whatever is still too
+    large. They must not be computed doubles, whose last digit could send a retried row to another task.
 
     A left lookup takes one table row per key. Catalyst, seeing that, drops the join from any query that does
     not use the table's columns.
@@ -24,14 +29,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     if not fits_broadcast(table):
         # The planner takes an aggregate to be as large as its input. Measuring beats shuffling ``rows`` in vain.
         table = materialise(table, "lookup")
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table.dropDuplicates(on) if how == "left" else table), list(on), how)
 
-    # A recomputed double may differ in its last digit, which would send a retried row to another task.
-    stable = [name for name, dtype in rows.dtypes if dtype in ("string", "int", "bigint", "date")]
-    salted, keys = rows.withColumn("_salt", F.pmod(F.hash(*on, *stable), F.lit(SALTS))), [*on, "_salt"]
+    def one_per(keys: Sequence[str], side: DataFrame) -> DataFrame:
+        return side.dropDuplicates(keys) if how == "left" else side
+
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(one_per(on, table)), list(on), how)
+    spread_by = [name for name in spread_by if name in rows.columns]
+    if not spread_by:
+        return skew_join(rows, one_per(on, table), on, how)
+    salted, keys = rows.withColumn("_salt", F.pmod(F.hash(*on, *spread_by), F.lit(SALTS))), [*on, "_salt"]
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return skew_join(salted, copies.dropDuplicates(keys) if how == "left" else copies, keys, how).drop("_salt")
+    return skew_join(salted, one_per(keys, copies), keys, how).drop("_salt")
+
+
+def with_folded(rows: DataFrame, text: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Add the folded form of a column that repeats few values, folding each of them once."""
+    forms = rows.select(text).distinct().withColumn(name, folded(text))
+    return lookup(rows.drop(name), forms, [text], "left", spread_by)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -49,10 +64,49 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "
     return rows.withColumn("_slot", slot).join(other.withColumn("_slot", slot), [*on, "_slot"], how).drop("_slot")
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Add aggregates of each row's group, which a window would compute by gathering the group in one task."""
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_id: str,
+    right_id: str,
+    condition: Column | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or semi join for keys with many rows on both sides, whose work is the product of the two.
+
+    Adaptive execution splits by input bytes and so misses these. Here each side of a key is cut by its id into
+    blocks of about ``TILE_ROWS``, and every pair of blocks is dealt out on its own.
+    """
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    in_blocks = (F.ceil(F.count_if(side) / TILE_ROWS) for side in (F.col("_is_left"), ~F.col("_is_left")))
+    blocks = sides.groupBy(*on).agg(F.array(*in_blocks).alias("_blocks")).where(F.array_min("_blocks") > 0)
+    tile, tasks = [*on, "_block0", "_block1"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(rows: DataFrame, row_id: str, side: int) -> DataFrame:
+        own, met = F.col("_blocks")[side], F.col("_blocks")[1 - side]
+        placed = skew_join(rows, blocks, on).withColumn(f"_block{side}", F.pmod(F.xxhash64(row_id), own))
+        copied = placed.withColumn(f"_block{1 - side}", F.explode(F.sequence(F.lit(0), met - 1))).drop("_blocks")
+        # A stated number of tasks keeps adaptive execution from merging tiles because their input is small.
+        return copied.repartition(tasks, *tile)
+
+    theirs = {name: f"_their_{name}" for name in tile}
+    same_tile = [F.col(name) == F.col(other) for name, other in theirs.items()]
+    others = deal(right, right_id, 1).withColumnsRenamed(theirs).hint("merge")
+    conditions = same_tile if condition is None else [*same_tile, condition]
+    return deal(left, left_id, 0).join(others, conditions, how).drop("_block0", "_block1", *theirs.values())
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), **aggregates: Column
+) -> DataFrame:
+    """Add aggregates of each row's group, which a window would compute by gathering the group in one task.
+
+    Where groups are few and large, name columns to ``spread_by``: the totals then reach the rows by a ``lookup``.
+    """
     rows = materialise(rows, "members")
-    return skew_join(rows, rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items())), keys)
+    totals = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return lookup(rows, totals, keys, spread_by=spread_by) if spread_by else skew_join(rows, totals, keys)
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, on: Sequence[str], day: str, since: str) -> DataFrame:

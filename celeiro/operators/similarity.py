@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celeiro.operators.frames import materialise
-from celeiro.operators.joins import skew_join, with_group_totals
+from celeiro.operators.joins import skew_join, tiled_join, with_group_totals
 
 # A text is cut into this many more segments than edits are allowed, so this many survive the edits.
 _INTACT_SEGMENTS = 3
@@ -37,9 +37,9 @@ def edit_distance_join(
     probes = _segment_signatures(left.select(*on, left_text).dropna().distinct(), left_text, growths)
     index = _segment_signatures(right.select(*on, right_text).dropna().distinct(), right_text, [(0,) * max_distance])
     distance = F.levenshtein(left_text, right_text, max_distance)
-    # The planner does not see how far the signatures multiply the rows, and might broadcast them.
-    pairs = skew_join(probes, index.hint("merge"), [*on, "signature"])
-    return pairs.select(*on, left_text, right_text, distance.alias("distance")).where(F.col("distance") >= 0).distinct()
+    probes, index = materialise(probes, "probes"), materialise(index, "signatures")
+    pairs = tiled_join(probes, index, [*on, "signature"], left_text, right_text, distance >= 0)
+    return pairs.select(*on, left_text, right_text, distance.alias("distance")).distinct()
 
 
 def _segment_signatures(texts: DataFrame, text: str, growths: Sequence[tuple[int, ...]]) -> DataFrame:
@@ -81,9 +81,10 @@ def jaccard_pairs(rows: DataFrame, item: str, token: Sequence[str], threshold: f
     distinct_sets = materialise(skew_join(members, leaders, ["item"]), "sets")
     pairs = _similar_sets(distinct_sets, token, Fraction(str(threshold)))
     pairs = pairs.union(leaders.select("item", "item", "size", F.lit(1.0)))
-    for end in "ab":
-        pairs = skew_join(pairs, copies.select(F.col("leader").alias(end), F.col("item").alias(f"copy_{end}")), [end])
-    once = pairs.where((F.col("a") != F.col("b")) | (F.col("copy_a") < F.col("copy_b")))
+    first, second = (copies.select(F.col("leader").alias(end), F.col("item").alias(f"copy_{end}")) for end in "ab")
+    half_expanded = materialise(skew_join(pairs, first, ["a"]), "pairs")
+    is_new = (F.col("a") != F.col("b")) | (F.col("copy_a") < F.col("copy_b"))
+    once = tiled_join(half_expanded, second, ["b"], "copy_a", "copy_b", is_new)
     ends = ("copy_a", "copy_b")
     return once.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "n_shared", "similarity")
 
@@ -102,8 +103,7 @@ def _similar_sets(members: DataFrame, token: Sequence[str], ratio: Fraction) ->
     rare = materialise(_rarest_members(members, token, ratio), "rare")
     left, right = (rare.toDF(end, f"size_{end}", f"best_{end}", *token) for end in "ab")
     candidates = (
-        skew_join(left, right, token)
-        .where((F.col("a") < F.col("b")) & suffices(F.least("best_a", "best_b")))
+        tiled_join(left, right, token, "a", "b", (F.col("a") < F.col("b")) & suffices(F.least("best_a", "best_b")))
         .groupBy("a", "b", size_a, size_b)
         .count()
         .where((F.col("count") >= 2) | suffices(F.lit(1)))

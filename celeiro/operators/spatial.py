@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from celeiro.functions import geo
 from celeiro.operators.components import connected_components
 from celeiro.operators.frames import materialise
-from celeiro.operators.joins import lookup, skew_join
+from celeiro.operators.joins import lookup, skew_join, tiled_join
 from celeiro.operators.ranking import top_per_key
 
 # Each level cuts a cell into 4 x 4. Level 1 has cells of 90 degrees, the last of about half a metre.
@@ -40,7 +40,8 @@ def nearest_neighbours(targets: DataFrame, donors: DataFrame, key: str, k: int,
     frontier = targets.select(key, place.alias("place"), F.explode(top_cells).alias("cell"))
     for level in range(2, depth + 1):
         children = cells.where(F.col("level") == level).drop("level")
-        frontier = _promising_cells(lookup(frontier.withColumnRenamed("cell", "parent"), children, ["parent"]), key, k)
+        within = lookup(frontier.withColumnRenamed("cell", "parent"), children, ["parent"], spread_by=[key])
+        frontier = _promising_cells(within, key, k)
 
     leaves = eligible.select(F.col(key).alias("donor"), place.alias("donor_place"), _cell(F.lit(depth)).alias("cell"))
     distance = geo.arc_of_chord(geo.chord("place", "donor_place"))
@@ -119,8 +120,8 @@ def _facing_points(points: DataFrame, keys: Sequence[str], radius: float) -> Dat
 def _linked_cubes(facing: DataFrame, radius: float) -> DataFrame:
     """The pairs of cubes that have two places within the radius.
 
-    The best-placed point of each side settles nearly every pair. The rest go through a semi join, which
-    stops at the first match and emits no pairs of points.
+    The best-placed point of each side settles nearly every pair. The rest go through a semi join in tiles,
+    which spreads two dense cubes over many tasks, stops at the first match and emits no pairs of points.
     """
     facing = materialise(facing, "facing")
     sides = {"from_a": F.col("in_a"), "from_b": ~F.col("in_a")}
@@ -128,11 +129,7 @@ def _linked_cubes(facing: DataFrame, radius: float) -> DataFrame:
         *(F.min(F.when(side, F.struct("far", "place")))["place"].alias(name) for name, side in sides.items())
     )
     close = geo.chord("from_a", "from_b") <= radius
-    undecided = skew_join(facing, best.where(~close).select("a", "b"), ["a", "b"], "semi")
-    left, right = (
-        undecided.where(side).select("a", "b", F.col("place").alias(name)).alias(name + "_side")
-        for name, side in sides.items()
-    )
-    same_pair = [F.col(f"from_a_side.{end}") == F.col(f"from_b_side.{end}") for end in "ab"]
-    confirmed = left.join(right, [*same_pair, close], "semi")
+    undecided = materialise(skew_join(facing, best.where(~close).select("a", "b"), ["a", "b"], "semi"), "undecided")
+    left, right = (undecided.where(side).select("a", "b", F.col("place").alias(name)) for name, side in sides.items())
+    confirmed = tiled_join(left, right, ["a", "b"], "from_a", "from_b", close, "semi")
     return best.where(close).select("a", "b").union(confirmed.select("a", "b"))

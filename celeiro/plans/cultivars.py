@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celeiro.functions.parsing import date
-from celeiro.functions.text import ColumnOrName, as_column, folded, respelled, scrubbed, split_alternate_name, value_of
+from celeiro.functions.text import ColumnOrName, as_column, respelled, scrubbed, split_alternate_name, value_of
 from celeiro.lakehouse import tables
 from celeiro.lakehouse.incremental import insert_absent
 from celeiro.lakehouse.star import Star
 from celeiro.lakehouse.store import Lakehouse
-from celeiro.operators.frames import transform_columns
+from celeiro.operators.frames import materialise, transform_columns
+from celeiro.operators.joins import lookup, with_folded
 from celeiro.operators.ranking import first_per_key
 from celeiro.plans.load import FactLoad, run_load
-from celeiro.plans.matching import with_tracked_crop
+from celeiro.plans.matching import ROW_MARKS, crops_by_label
 from celeiro.quality import rules
 from celeiro.sources import feeds
 from celeiro.sources.csv_feeds import REGISTRY_NULL_TOKENS
@@ -77,7 +78,7 @@ def sector(maintainer: ColumnOrName, public_bodies: Sequence[str] = PUBLIC_BODIE
 
 
 def clean_registry(raw: DataFrame) -> DataFrame:
-    """The registry's rows scrubbed and parsed; ``cultura`` is the folded plant name, tracked or not."""
+    """The registry's rows scrubbed and parsed; ``cultura`` is the plant name, tracked or not."""
     name, alternate_name = split_alternate_name("cultivar")
     return (
         transform_columns(raw, _FREE_TEXT, registry_text)
@@ -93,7 +94,7 @@ def clean_registry(raw: DataFrame) -> DataFrame:
                 "setor": F.coalesce(sector("mantenedor"), F.lit(NO_SECTOR)),
             }
         )
-        .withColumns({"cultura": folded("nome_comum"), "ano": F.year("data_reg")})
+        .withColumns({"cultura": F.col("nome_comum"), "ano": F.year("data_reg")})
     )
 
 
@@ -104,9 +105,9 @@ def distinct_applications(cleaned: DataFrame) -> DataFrame:
 
 def tracked_registrations(applications: DataFrame, star: Star) -> DataFrame:
     """A registration is what its first row says, so it is dropped if that row's crop is not tracked."""
-    registrations = first_per_key(applications, ["nr_registro"], ["linha"])
-    tracked = with_tracked_crop(registrations, "cultura", star.tracked_crops).dropna(subset="cultura")
-    return tracked.withColumn("setor", sector("mantenedor"))
+    registrations = first_per_key(applications, ["nr_registro"], ["linha"]).withColumnRenamed("cultura", "_label")
+    crops = crops_by_label(applications, "cultura", star.tracked_crops)
+    return lookup(registrations, crops, ["_label"], spread_by=ROW_MARKS).withColumn("setor", sector("mantenedor"))
 
 
 def add_maintainers(lake: Lakehouse, applications: DataFrame) -> int:
@@ -140,9 +141,10 @@ def dim_maintainer(spark: SparkSession, landing: str, root: str | None = None) -
 
 
 def clean_cultivar_registry(spark: SparkSession, landing: str) -> DataFrame:
-    """The whole cleaned registry, of all species, before validation."""
-    cleaned = clean_registry(Landing(spark, landing).read(feeds.CULTIVARS))
-    return distinct_applications(cleaned).select("linha", *CLEANED_COLUMNS)
+    """The whole cleaned registry, of all species, before validation. ``cultura`` is the folded plant name."""
+    applications = distinct_applications(clean_registry(Landing(spark, landing).read(feeds.CULTIVARS)))
+    stored = materialise(applications.select("linha", *CLEANED_COLUMNS), "applications")
+    return with_folded(stored, "nome_comum", "cultura", ROW_MARKS).select(stored.columns)
 
 
 def spelling_corrections(raw: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celeiro.errors import SPARK_ERRORS, MissingColumnsError, MissingFeedError, summary_of
-from celeiro.functions.crops import TRACKED_CROPS
 from celeiro.functions.text import has_value, trimmed_value, value_of
 from celeiro.lakehouse.incremental import insert_absent
+from celeiro.lakehouse.star import StoredStar
 from celeiro.lakehouse.store import Lakehouse
 from celeiro.lakehouse.tables import CROPS, MUNICIPALITIES
 from celeiro.operators.frames import small_table
-from celeiro.plans.matching import municipality_code
+from celeiro.plans.matching import OFFICIAL, municipality_code
 from celeiro.sources import feeds
 from celeiro.sources.feeds import Landing
 
@@ -29,12 +29,14 @@ def numbered_crops(spark: SparkSession, crops: Sequence[str]) -> DataFrame:
     return small_table(spark, enumerate(dict.fromkeys(crops), start=1), CROPS.ddl)
 
 
-def seed_crops(lake: Lakehouse, crops: Sequence[str] = TRACKED_CROPS) -> None:
-    configured = numbered_crops(lake.spark, crops)
-    if lake.holds(CROPS):
-        insert_absent(lake, CROPS, configured, ["id_cultura"])
+def seed_crops(star: StoredStar) -> None:
+    """Give every tracked crop an id, and have the lakehouse remember that it is tracked."""
+    configured = numbered_crops(star.spark, star.tracked_crops)
+    if star.lake.holds(CROPS):
+        insert_absent(star.lake, CROPS, configured, ["id_cultura"])
     else:
-        lake.append(CROPS, configured.coalesce(1))
+        star.lake.append(CROPS, configured.coalesce(1))
+    star.remember_crops()
 
 
 def add_crops(lake: Lakehouse, rows: DataFrame, label: str) -> int:
@@ -56,7 +58,7 @@ def directory_entries(directory: DataFrame) -> DataFrame:
         value_of("nome").alias("nome"),
         F.upper(state).alias("uf"),
         value_of("microrregiao.id").alias("microrregiao_id"),
-        F.lit("ibge").alias("origem"),
+        F.lit(OFFICIAL).alias("origem"),
     )
 
 
@@ -98,7 +100,7 @@ def backfill_municipalities(lake: Lakehouse, harvests: DataFrame, zoning: DataFr
 def dim_crop(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
     """Seed the tracked crops, add every other crop that the harvest survey names, and return the dimension."""
     lake = Lakehouse(spark, root)
-    seed_crops(lake)
+    seed_crops(StoredStar(lake))
     add_crops(lake, Landing(spark, landing).read(feeds.HARVESTS), "cultura_raw")
     return lake.read(CROPS).select("nome_padronizado", "id_cultura")
 

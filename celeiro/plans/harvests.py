@@ -58,6 +58,7 @@ HARVESTS = FactLoad(
     clean=clean_harvests,
     resolve=pivot_measures,
     crop_label="cultura_raw",
+    place_code="d1c",
 )
 
 

@@ -8,19 +8,18 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from celeiro.errors import ContractError, summary_of
-from celeiro.functions.crops import TRACKED_CROPS
 from celeiro.lakehouse.star import StoredStar
 from celeiro.lakehouse.store import Lakehouse
 from celeiro.plans.landed import LOADS
-from celeiro.plans.load import FactLoad, new_run_id, prepare_dimensions, set_aside, store_fact
-from celeiro.plans.run_report import EXTRACT, STORE, VALIDATE, RunReport, SourceOutcome, StageMetric
+from celeiro.plans.load import Delivery, FactLoad, new_run_id, prepare_dimensions
+from celeiro.plans.reconciliation import account_for
+from celeiro.plans.run_report import EXTRACT, REJECT, STORE, VALIDATE, RunReport, SourceOutcome, StageMetric
 from celeiro.session import run_concurrently
 from celeiro.sources.feeds import Landing
 
@@ -34,18 +33,20 @@ def ingest(
     lake: Lakehouse,
     sources: Sequence[str] = SOURCES,
     strict: bool = False,
-    crops: Sequence[str] = TRACKED_CROPS,
+    crops: Sequence[str] = (),
     concurrency: int = len(SOURCES),
+    reconcile: bool = False,
 ) -> RunReport:
     """Load the chosen sources, and save the run's status and metrics under ``run-log``.
 
     Bad rows are quarantined; with ``strict``, one bad row fails its whole source, which then writes nothing.
     A failing source does not stop the others. With ``concurrency`` 1 they run one by one, in the given order.
+    ``crops`` are as for ``StoredStar``. With ``reconcile``, one more pass accounts for every raw row in the report.
     """
     if unknown := sorted(set(sources) - set(SOURCES)):
         raise ValueError(f"unknown source(s) {', '.join(unknown)}; choose from {', '.join(SOURCES)}")
     started = time.monotonic()
-    run = _Run(new_run_id(), landing, StoredStar(lake, crops), strict)
+    run = _Run(new_run_id(), landing, StoredStar(lake, crops), strict, reconcile)
     warnings = prepare_dimensions(run.star, landing, [load for load in LOADS if load.source in sources])
     outcomes = run_concurrently(lake.spark, run.attempt, dict.fromkeys(sources), concurrency)
     report = RunReport(run.run_id, _seconds_since(started), outcomes, warnings)
@@ -60,35 +61,49 @@ class _Run:
     landing: Landing
     star: StoredStar
     strict: bool
+    reconcile: bool
 
     def attempt(self, source: str) -> SourceOutcome:
         loads = [load for load in LOADS if load.source == source]
         outcome, started = SourceOutcome(source, [load.table.name for load in loads]), time.monotonic()
         try:
-            self._stage(outcome, EXTRACT, loads, self._count)
-            self._stage(outcome, VALIDATE, loads, self._validate)
-            if self.strict and outcome.rows(VALIDATE):
-                raise ContractError(f"{outcome.rows(VALIDATE)} row(s) break a data contract of {source}")
-            self._stage(outcome, STORE, loads, partial(store_fact, self.star))
+            self._load(loads, outcome)
         except Exception as error:
             outcome.error = summary_of(error)
             log.error("source %s failed: %s", source, outcome.error, exc_info=not isinstance(error, ContractError))
         outcome.seconds = _seconds_since(started)
         return outcome
 
-    def _stage(
-        self, outcome: SourceOutcome, stage: str, loads: list[FactLoad], step: Callable[[FactLoad, DataFrame], int]
-    ) -> None:
-        for load in loads:
-            started = time.monotonic()
-            rows = step(load, self.landing.read(load.feed))
-            outcome.stages.append(StageMetric(load.table.name, stage, rows, _seconds_since(started)))
+    def _load(self, loads: list[FactLoad], outcome: SourceOutcome) -> None:
+        """All of a source's feeds are read and validated before the first of its facts is written."""
+        started, deliveries = time.monotonic(), []
 
-    def _count(self, load: FactLoad, raw: DataFrame) -> int:
-        return load.own_rows(raw).count()
+        def record(load: FactLoad, stage: str, rows: int) -> None:
+            nonlocal started
+            outcome.stages.append(StageMetric(load.table.name, stage, rows, _seconds_since(started)))
+            started = time.monotonic()
 
-    def _validate(self, load: FactLoad, raw: DataFrame) -> int:
-        return load.bad_rows(raw).count() if self.strict else set_aside(self.star.lake, load, raw, self.run_id)
+        for load in loads:
+            deliveries.append(Delivery.inspect(self.star, load, self.landing.read(load.feed)))
+            rejected = self.landing.rejected(load.feed)
+            unreadable = 0 if rejected is None else load.own_rows(rejected).count()
+            record(load, EXTRACT, deliveries[-1].n_rows + unreadable)
+            if unreadable:
+                record(load, REJECT, unreadable)
+        for delivery in deliveries:
+            record(delivery.load, VALIDATE, self._validate(delivery))
+        if self.strict and outcome.rows(VALIDATE):
+            raise ContractError(f"{outcome.rows(VALIDATE)} row(s) break a data contract of {outcome.source}")
+        for delivery in deliveries:
+            record(delivery.load, STORE, delivery.store(self.star))
+        for delivery in deliveries if self.reconcile else []:
+            counted = (outcome.rows(stage, delivery.load.table.name) for stage in (EXTRACT, REJECT, VALIDATE, STORE))
+            outcome.accounts.append(account_for(self.star, delivery, *counted))
+
+    def _validate(self, delivery: Delivery) -> int:
+        if self.strict and delivery.has_bad_rows:
+            return delivery.load.bad_rows(delivery.raw).count()
+        return delivery.set_aside(self.star.lake, self.run_id)
 
 
 def _seconds_since(started: float) -> float:
@@ -107,3 +122,8 @@ def ingest_strict_run(
 ) -> DataFrame:
     """Load only the sources without a single bad row, and give the verdict on each."""
     return ingest(Landing(spark, landing), Lakehouse(spark, root), sources, strict=True).by_source(spark)
+
+
+def load_reconciliation(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+    """Build the star schema in ``root``, by default scratch storage, and tell what became of every raw row."""
+    return ingest(Landing(spark, landing), Lakehouse(spark, root), reconcile=True).reconciliation(spark)

@@ -11,9 +11,11 @@ from celeiro.functions.crops import TRACKED_CROPS
 from celeiro.lakehouse.star import Star, StoredStar, named_columns
 from celeiro.lakehouse.store import Lakehouse
 from celeiro.lakehouse.tables import DIMENSIONS, Table
+from celeiro.operators.paging import where_given
 from celeiro.operators.ranking import first_per_key
 from celeiro.plans import cultivars, harvests, inputs, markets, seeds, vegetation, weather, zoning
 from celeiro.plans.dimensions import directory_entries, numbered_crops
+from celeiro.plans.matching import municipality_code
 from celeiro.sources.feeds import DIRECTORY, Landing
 
 LOADS = (
@@ -47,9 +49,13 @@ class LandedStar(Star):
         entries = directory_entries(self.landing.read(DIRECTORY)).where(F.col("codigo_ibge").isNotNull())
         return first_per_key(entries, ["codigo_ibge"], ["linha"]).withColumnRenamed("linha", "id_municipio")
 
-    def fact(self, table: Table) -> DataFrame:
+    def fact(self, table: Table, codigo_ibge: str | None = None) -> DataFrame:
+        """Where the feed has codes, one municipality's raw rows are picked before any is parsed or unpivoted."""
         load = next(load for load in LOADS if load.table == table)
-        return load.fact_rows(self.landing.read(load.feed), self).select(*named_columns(table))
+        raw = self.landing.read(load.feed)
+        if load.place_code:
+            raw = where_given(raw, (municipality_code(load.place_code), codigo_ibge))
+        return where_given(load.fact_rows(raw, self), ("codigo_ibge", codigo_ibge)).select(*named_columns(table))
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:

@@ -7,15 +7,17 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from celeiro.lakehouse.incremental import append_once
 from celeiro.lakehouse.star import Star, StoredStar
 from celeiro.lakehouse.store import Lakehouse
 from celeiro.lakehouse.tables import Table
+from celeiro.operators.frames import materialise
 from celeiro.operators.joins import lookup
 from celeiro.plans.dimensions import load_directory, seed_crops
-from celeiro.plans.matching import crops_by_label
+from celeiro.plans.matching import ROW_MARKS, crops_by_label, with_tracked_crop
 from celeiro.quality.quarantine import quarantine
 from celeiro.quality.rules import DataContract
 from celeiro.sources.feeds import Feed, Landing
@@ -38,6 +40,8 @@ class FactLoad:
     resolve: Callable[[DataFrame, Star], DataFrame] = lambda rows, star: rows
     # The raw column with the crop label, if rows of untracked crops are dropped before ``resolve``.
     crop_label: str | None = None
+    # The raw column with the municipality's code, if all rows behind a fact row share it.
+    place_code: str | None = None
     # The values of the raw ``feed`` column that belong to this fact, where facts share a raw table.
     feed_names: tuple[str, ...] = ()
     # Removes the cleaned rows that merely repeat another, so that they are not rejected twice.
@@ -55,14 +59,60 @@ class FactLoad:
         """The cleaned rows that break the contract, of tracked crops or not."""
         return self.drop_copies(self.contract.bad_rows(self.clean(self.own_rows(raw))))
 
-    def fact_rows(self, raw: DataFrame, star: Star) -> DataFrame:
+    def fact_rows(self, raw: DataFrame, star: Star, crops: DataFrame | None = None) -> DataFrame:
+        """``crops`` spares a pass over the labels, where ``crops_by_label`` of these rows is known already."""
         rows = self.good_rows(raw)
         if self.crop_label:
-            crops = crops_by_label(self.own_rows(raw), self.crop_label, star.tracked_crops)
-            labelled = rows.withColumn("_label", F.col(self.crop_label)).drop("cultura")
-            rows = lookup(labelled, crops, ["_label"]).drop("_label")
+            crops = crops_by_label(self.own_rows(raw), self.crop_label, star.tracked_crops) if crops is None else crops
+            rows = self.with_crop(rows, crops)
         return self.resolve(rows, star)
 
+    def with_crop(self, rows: DataFrame, crops: DataFrame, how: str = "inner") -> DataFrame:
+        labelled = rows.withColumn("_label", F.col(self.crop_label)).drop("cultura")
+        return lookup(labelled, crops, ["_label"], how, ROW_MARKS).drop("_label")
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """A load's raw rows, with what one pass over their labels and validated columns has found."""
+
+    load: FactLoad
+    raw: DataFrame
+    n_rows: int
+    has_bad_rows: bool
+    crops: DataFrame | None
+
+    @classmethod
+    def inspect(cls, star: Star, load: FactLoad, raw: DataFrame) -> Delivery:
+        own = load.own_rows(raw)
+        counts = F.count("*").alias("n_rows"), F.count_if(load.contract.is_broken()).alias("n_bad")
+        if not load.crop_label:
+            n_rows, n_bad = load.contract.coerce(load.clean(own)).agg(*counts).first()
+            return cls(load, raw, n_rows, n_bad > 0, None)
+        per_label = load.contract.coerce(load.clean(own)).groupBy(F.col(load.crop_label).alias("_label")).agg(*counts)
+        totals, sums = Observation(), (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "n_bad"))
+        matched = with_tracked_crop(per_label, "_label", star.tracked_crops).observe(totals, *sums)
+        crops = materialise(matched, "labels").select("_label", "cultura").dropna()
+        return cls(load, raw, totals.get["n_rows"], totals.get["n_bad"] > 0, crops)
+
+    def set_aside(self, lake: Lakehouse, name: str) -> int:
+        """Quarantine and count the rows that break the load's contract. Whole rows are read only if there are any."""
+        if not self.has_bad_rows:
+            return 0
+        bad = self.load.bad_rows(self.raw.withColumn("raw_row", F.struct("*")))
+        rejects = bad.select(self.load.contract.violations().alias("violations"), F.to_json("raw_row").alias("raw_row"))
+        return quarantine(lake, self.load.table, name, rejects)
+
+    def keyed_rows(self, star: StoredStar) -> DataFrame:
+        """The good rows as the fact stores them, with surrogate ids."""
+        if self.load.extend_dimension:
+            self.load.extend_dimension(star.lake, self.load.good_rows(self.raw))
+        rows = star.with_ids(self.load.fact_rows(self.raw, star, self.crops), self.load.table)
+        return rows.withColumn("fonte", F.lit(self.load.source))
+
+    def store(self, star: StoredStar) -> int:
+        return star.lake.replace(self.load.table, self.keyed_rows(star))
+
 
 def new_run_id() -> str:
     """Sorts by time and is unique even within a second."""
@@ -73,35 +123,22 @@ def prepare_dimensions(star: StoredStar, landing: Landing, loads: Iterable[FactL
     """Bring up to date the shared dimensions that the loads look keys up in; returns any warnings."""
     needed = {column for load in loads for column in load.table.columns}
     if "id_cultura" in needed:
-        seed_crops(star.lake, star.tracked_crops)
+        seed_crops(star)
     return load_directory(star.lake, landing) if "id_municipio" in needed else []
 
 
-def set_aside(lake: Lakehouse, load: FactLoad, raw: DataFrame, delivery: str) -> int:
-    """Validate a delivery: quarantine and count the rows that break the load's contract."""
-    if not load.contract.checks():
-        return 0
-    bad = load.bad_rows(raw.withColumn("raw_row", F.struct("*")))
-    rejects = bad.select(load.contract.violations().alias("violations"), F.to_json("raw_row").alias("raw_row"))
-    return quarantine(lake, load.table, delivery, rejects)
-
-
-def keyed_rows(star: StoredStar, load: FactLoad, raw: DataFrame) -> DataFrame:
-    """A delivery's good rows as the fact stores them, with surrogate ids."""
-    if load.extend_dimension:
-        load.extend_dimension(star.lake, load.good_rows(raw))
-    return star.with_ids(load.fact_rows(raw, star), load.table).withColumn("fonte", F.lit(load.source))
-
-
-def store_fact(star: StoredStar, load: FactLoad, raw: DataFrame) -> int:
-    return star.lake.replace(load.table, keyed_rows(star, load, raw))
-
-
 def load_delivery(star: StoredStar, load: FactLoad, raw: DataFrame) -> int:
     """Validate and store one delivery of raw rows; returns the number of fact rows written."""
-    raw = load.feed.conform(raw)
-    set_aside(star.lake, load, raw, new_run_id())
-    return store_fact(star, load, raw)
+    delivery = Delivery.inspect(star, load, load.feed.conform(raw))
+    delivery.set_aside(star.lake, new_run_id())
+    return delivery.store(star)
+
+
+def append_delivery(star: StoredStar, load: FactLoad, raw: DataFrame, name: str) -> int:
+    """Validate one delivery and add its rows to a fact that has no key, unless one of this name was added before."""
+    delivery = Delivery.inspect(star, load, load.feed.conform(raw))
+    delivery.set_aside(star.lake, name)
+    return append_once(star.lake, load.table, delivery.keyed_rows(star), name)
 
 
 def run_load(spark: SparkSession, landing: str, load: FactLoad, root: str | None = None) -> DataFrame:

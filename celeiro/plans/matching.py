@@ -14,6 +14,10 @@ from celeiro.operators.joins import lookup
 from celeiro.operators.ranking import first_per_key
 
 CODE_LENGTH = 7
+# The ``origem`` of the municipalities that the official directory lists.
+OFFICIAL = "ibge"
+# Columns of the raw feeds that vary from row to row, by which a salted join spreads a frequent place or label.
+ROW_MARKS = ("linha", "recebido_em", "data_do_plantio", "dataplantio", "praga_nome_comum")
 
 
 def with_tracked_crop(rows: DataFrame, label: str, crops: Sequence[str] = TRACKED_CROPS) -> DataFrame:
@@ -38,17 +42,18 @@ def by_code(rows: DataFrame, code: Column, municipalities: DataFrame, how: str =
     """Add the municipality that a ``municipality_code`` names. A left join keeps the rows without one."""
     known = as_seen_from_facts(municipalities, "id_municipio").withColumn("_code", F.col("codigo_ibge"))
     coded = rows.withColumn("_code", code).drop("codigo_ibge")
-    return lookup(coded, known, ["_code"], how).drop("_code")
+    return lookup(coded, known, ["_code"], how, ROW_MARKS).drop("_code")
 
 
 def by_name(rows: DataFrame, municipalities: DataFrame, how: str = "inner") -> DataFrame:
     """Add the municipality that ``municipio`` and ``uf`` name. A left join keeps the rows without one.
 
-    Case does not matter but accents do. Among namesakes in a state, the one entered last wins.
+    Case does not matter but accents do. Among namesakes in a state, the one entered last wins. Only the official
+    directory's rows count, since the codes that other feeds add under the same names may be cut short.
     """
     keys = ["_name", "_state"]
-    known = as_seen_from_facts(municipalities, "id_municipio").withColumns(
+    known = as_seen_from_facts(municipalities.where(F.col("origem") == OFFICIAL), "id_municipio").withColumns(
         {"_name": F.lower(trimmed("nome_municipio")), "_state": F.col("uf_municipio")}
     )
     named = rows.withColumns({"_name": F.lower(trimmed("municipio")), "_state": F.upper("uf")})
-    return lookup(named, first_per_key(known, keys, [F.desc("id_municipio")]), keys, how).drop(*keys)
+    return lookup(named, first_per_key(known, keys, [F.desc("id_municipio")]), keys, how, ROW_MARKS).drop(*keys)

@@ -5,15 +5,16 @@ from __future__ import annotations
 import csv
 import io
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, astuple, dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celeiro.lakehouse.store import Lakehouse
 from celeiro.operators.frames import small_table
+from celeiro.plans.reconciliation import Account
 
-EXTRACT, VALIDATE, STORE = "extract", "validate", "store"
+EXTRACT, REJECT, VALIDATE, STORE = "extract", "reject", "validate", "store"
 SUCCESS, PARTIAL_FAILURE, FAILURE = "SUCCESS", "PARTIAL_FAILURE", "FAILURE"
 
 METRICS = """run_id string, source string, status string, source_seconds double,
@@ -22,7 +23,7 @@ METRICS = """run_id string, source string, status string, source_seconds double,
 
 @dataclass(frozen=True)
 class StageMetric:
-    """``rows`` are the rows read, the rows found bad or the rows written, depending on the stage."""
+    """By stage, ``rows`` are the records read, the unreadable among them, the rows found bad or those written."""
 
     table_name: str
     stage: str
@@ -35,6 +36,7 @@ class SourceOutcome:
     source: str
     table_names: list[str]
     stages: list[StageMetric] = field(default_factory=list)
+    accounts: list[Account] = field(default_factory=list)
     seconds: float = 0.0
     error: str | None = None
 
@@ -44,7 +46,11 @@ class SourceOutcome:
 
     @property
     def warnings(self) -> list[str]:
-        return [f"{s.table_name}: the load has no rows" for s in self.stages if s.stage == STORE and not s.rows]
+        return [
+            *(f"{s.table_name}: {s.rows} record(s) could not be read" for s in self.stages if s.stage == REJECT),
+            *(f"{s.table_name}: the load has no rows" for s in self.stages if s.stage == STORE and not s.rows),
+            *(f"{a.table_name}: the row counts do not add up" for a in self.accounts if not a.adds_up),
+        ]
 
     def rows(self, stage: str, table_name: str | None = None) -> int:
         return sum(s.rows for s in self.stages if s.stage == stage and table_name in (None, s.table_name))
@@ -92,6 +98,12 @@ class RunReport:
                run_status string""",
         )
 
+    def reconciliation(self, spark: SparkSession) -> DataFrame:
+        """Per fact, what became of its raw rows, if the run was asked to reconcile them."""
+        counts = ", ".join(f"{count.name} bigint" for count in fields(Account)[1:])
+        accounts = [astuple(account) for outcome in self.outcomes for account in outcome.accounts]
+        return small_table(spark, accounts, f"table_name string, {counts}")
+
     def save(self, lake: Lakehouse) -> None:
         (lake.run_log / "status" / f"{self.run_id}.json").write_text(self.status_json())
         (lake.run_log / "metrics" / f"{self.run_id}.csv").write_text(self.metrics_csv())

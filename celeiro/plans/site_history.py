@@ -43,7 +43,8 @@ def versions_of(snapshots: DataFrame) -> DataFrame:
     """
     days = sorted(day for (day,) in snapshots.select("baixado_em").distinct().collect())
     calendar = small_table(snapshots.sparkSession, zip(days, [*days[1:], None]), "baixado_em date, valid_to date")
-    listed = lookup(snapshots.dropna(subset=_SITE), calendar, ["baixado_em"]).withColumn("record", F.struct(*_RECORD))
+    dated = lookup(snapshots.dropna(subset=_SITE), calendar, ["baixado_em"], spread_by=["linha"])
+    listed = dated.withColumn("record", F.struct(*_RECORD))
 
     in_time = Window.partitionBy(_SITE).orderBy("baixado_em")
     as_before = F.lag(F.struct("valid_to", "record")).over(in_time).eqNullSafe(F.struct("baixado_em", "record"))

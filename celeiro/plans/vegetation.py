@@ -38,6 +38,7 @@ VEGETATION = FactLoad(
     table=tables.VEGETATION,
     clean=clean_vegetation,
     resolve=first_of_each_year,
+    place_code="codigo_ibge",
 )
 
 

@@ -28,7 +28,6 @@ DAILY_MEASURES = {
     "temp_media_c": "temperature_2m_mean",
 }
 
-_DAY_KEY = ("id_municipio", "data")
 _READING_VERSION = ("consultado_em", "linha", "posicao")
 
 
@@ -56,7 +55,7 @@ def readings(answers: DataFrame, star: Star) -> DataFrame:
 
 def latest_readings(answers: DataFrame, star: Star) -> DataFrame:
     """One row per municipality and day: the latest reading, whole, even where an earlier one had more values."""
-    return first_per_key(readings(answers, star), _DAY_KEY, [F.desc(name) for name in _READING_VERSION])
+    return first_per_key(readings(answers, star), tables.WEATHER.key, [F.desc(name) for name in _READING_VERSION])
 
 
 WEATHER = FactLoad(
@@ -66,16 +65,17 @@ WEATHER = FactLoad(
     table=tables.WEATHER,
     clean=clean_answers,
     resolve=latest_readings,
+    place_code="codigo_ibge",
 )
 
 
-def merge_answers(star: StoredStar, answers: DataFrame) -> list[int]:
-    """Merge a batch of raw answers into the stored fact and return the months (``ano_mes``) it touched.
+def merge_answers(star: StoredStar, answers: DataFrame) -> list[str]:
+    """Merge a batch of raw answers into the stored fact and return the partitions that it falls in.
 
     A stored day gives way only to a later reading, so batches may come late, out of order or twice.
     """
     days = readings(WEATHER.good_rows(WEATHER.feed.conform(answers)), star)
-    return merge_newest(star.lake, tables.WEATHER, days, _DAY_KEY, _READING_VERSION)
+    return merge_newest(star.lake, tables.WEATHER, days, _READING_VERSION)
 
 
 def etl_weather(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celeiro.functions.calendar import period_columns
 from celeiro.functions.text import has_value, value_of
 from celeiro.lakehouse import tables
-from celeiro.lakehouse.star import Star
+from celeiro.lakehouse.star import Star, StoredStar
 from celeiro.plans.load import FactLoad, run_load
 from celeiro.plans.matching import by_code, municipality_code
 from celeiro.quality import rules
 from celeiro.sources import feeds
-from celeiro.sources.feeds import PERIOD_COLUMNS
 
 
 def clean_zoning(raw: DataFrame) -> DataFrame:
@@ -28,10 +28,15 @@ def clean_zoning(raw: DataFrame) -> DataFrame:
 def unpivot_periods(rows: DataFrame, star: Star) -> DataFrame:
     """One row per filled period, with the risk as delivered. Keys are resolved first, on 36 times fewer rows.
 
-    A delivery that already has ``periodo_plantio`` and ``risco_climatico`` columns passes through.
+    Every column whose name starts with ``dec`` is a period, named as that column is. A delivery that already has
+    ``periodo_plantio`` and ``risco_climatico`` columns passes through.
     """
     located = by_code(rows, municipality_code("geocodigo"), star.municipalities())
-    periods, cells = [F.lit(name) for name in PERIOD_COLUMNS], list(PERIOD_COLUMNS)
+    if isinstance(star, StoredStar):
+        # Files in this order let a request for one municipality skip the row groups of the others.
+        located = located.sortWithinPartitions("id_municipio")
+    cells = period_columns(rows.columns)
+    periods = [F.lit(name.lower()) for name in cells]
     if {"periodo_plantio", "risco_climatico"} <= set(rows.columns):
         periods.append(F.col("periodo_plantio"))
         cells.append("risco_climatico")
@@ -47,6 +52,7 @@ RISKS = FactLoad(
     clean=clean_zoning,
     resolve=unpivot_periods,
     crop_label="nome_cultura",
+    place_code="geocodigo",
 )
 
 

@@ -39,6 +39,15 @@ def risk_counts(star: StoredStar) -> DataFrame:
     return star.with_names(counts).select("cultura", "codigo_ibge", "risco_climatico", "n_rows", "n_periods")
 
 
+def risk_variety(star: StoredStar) -> DataFrame:
+    """Stored zoning rows per crop and municipality, and their distinct combinations of soil, period and risk."""
+    combinations = star.lake.read(tables.RISKS).groupBy(tables.RISKS.columns).count()
+    counts = combinations.groupBy("id_cultura", "id_municipio").agg(
+        F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct")
+    )
+    return star.with_names(counts).select("id_cultura", "cultura", "codigo_ibge", "n_rows", "n_distinct")
+
+
 def pesticide_counts(star: StoredStar) -> DataFrame:
     """Stored pesticide entries and their distinct products per crop."""
     entries = star.fact(tables.PESTICIDES).groupBy("cultura")

@@ -13,10 +13,11 @@ from celeiro.functions.text import folded, trimmed, value_of
 from celeiro.plans.harvests import clean_harvests
 from celeiro.plans.seeds import clean_seed_fields
 from celeiro.plans.weather import clean_answers, explode_days
-from celeiro.sources import csv_feeds, feeds, json_feeds
+from celeiro.sources import feeds
 from celeiro.sources.crop_files import filled_periods
-from celeiro.sources.csv_feeds import SEMICOLON_UTF8, ZONING_DIALECT
 from celeiro.sources.delimited import Dialect, read_delimited
+from celeiro.sources.feeds import Feed
+from celeiro.sources.files import accepted
 from celeiro.sources.provenance import POSITION
 
 
@@ -33,20 +34,21 @@ def preview_cells(folder: StoragePath, dialect: Dialect) -> DataFrame:
     return cells.withColumn("field_value", trimmed("field_value"))
 
 
-def preview_zoning(folder: StoragePath, dialect: Dialect = ZONING_DIALECT) -> DataFrame:
+def preview_zoning(folder: StoragePath) -> DataFrame:
     """Each zoning row's folded crop label, code, soil and number of filled periods, whatever its file's layout."""
-    return feeds.ZONING.conform(csv_feeds.read_zoning_files(folder, dialect)).select(
+    zoning = _as_loaded(feeds.ZONING, folder)
+    return zoning.select(
         "linha",
         folded(value_of("nome_cultura")).alias("cultura"),
         value_of("geocodigo").alias("cod_municipio_ibge"),
         value_of("cod_solo").alias("tipo_solo"),
-        filled_periods().alias("filled_periods"),
+        filled_periods(zoning).alias("filled_periods"),
     )
 
 
-def preview_seed_fields(folder: StoragePath, dialect: Dialect = SEMICOLON_UTF8) -> DataFrame:
+def preview_seed_fields(folder: StoragePath) -> DataFrame:
     """The main columns of seed-field exports in either layout, followed by any columns that are not known."""
-    raw = feeds.SEED_FIELDS.conform(csv_feeds.read_seed_field_files(folder, dialect))
+    raw = _as_loaded(feeds.SEED_FIELDS, folder)
     unknown = [name for name in raw.columns if name not in feeds.SEED_FIELDS.schema.names]
     return clean_seed_fields(raw).select("safra", "especie", "municipio", "uf", "area_ha", "producao_est_t", *unknown)
 
@@ -54,11 +56,15 @@ def preview_seed_fields(folder: StoragePath, dialect: Dialect = SEMICOLON_UTF8)
 def preview_harvests(folder: StoragePath) -> DataFrame:
     """Each value in the harvest survey's JSON arrays, with the crop that was requested."""
     texts = {"d1c": "cod_municipio_ibge", "d1n": "municipio_nome", "d2n": "variavel", "d3n": "ano"}
-    values = clean_harvests(json_feeds.read_harvest_files(folder))
+    values = clean_harvests(_as_loaded(feeds.HARVESTS, folder))
     return values.select("cultura", *(value_of(raw).alias(name) for raw, name in texts.items()), "valor")
 
 
 def preview_weather(folder: StoragePath) -> DataFrame:
     """One row per readable weather answer and position in its list of days, overlaps and bad dates included."""
-    days = explode_days(clean_answers(json_feeds.read_weather_files(folder)))
+    days = explode_days(clean_answers(_as_loaded(feeds.WEATHER, folder)))
     return days.select("linha", "posicao", "codigo_ibge", "data", "precipitacao_total_mm", "temp_media_c")
+
+
+def _as_loaded(feed: Feed, folder: StoragePath) -> DataFrame:
+    return accepted(feed.scan(folder))

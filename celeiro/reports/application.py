@@ -10,7 +10,6 @@ from celeiro.functions.measures import band_from, exact_sum, round2
 from celeiro.functions.text import contains_in_any_case
 from celeiro.lakehouse import tables
 from celeiro.lakehouse.star import Star
-from celeiro.operators.frames import small_table, union_by_name
 from celeiro.operators.joins import lookup
 from celeiro.plans.landed import open_star
 from celeiro.reports.lookups import get_municipality
@@ -31,18 +30,19 @@ def rain_in_window(rain: str) -> Column:
     return F.col(rain).between(*RAIN_WINDOW_MM)
 
 
-def rate_months(weather: DataFrame, sites: DataFrame, active_status: str = ACTIVE_STATUS) -> DataFrame:
-    """One row per municipality and month in ``weather``. Without rain readings the verdict is null."""
-    months = weather.groupBy("codigo_ibge", "ano_mes", "nome_municipio", F.col("uf_municipio").alias("uf")).agg(
-        exact_sum("precipitacao_total_mm").alias("rain")
-    )
+def monthly_totals(weather: DataFrame) -> DataFrame:
+    return weather.groupBy("codigo_ibge", "ano_mes").agg(exact_sum("precipitacao_total_mm").alias("rain"))
+
+
+def rate_months(months: DataFrame, sites: DataFrame, active_status: str = ACTIVE_STATUS) -> DataFrame:
+    """Judge ``monthly_totals`` that carry their municipality's ``nome`` and ``uf``. Null rain has no verdict."""
     supply = sites.where(contains_in_any_case("status_registro", active_status)).groupBy("uf").count()
     suppliers = F.zeroifnull("count")
     is_good = F.when(F.col("rain").isNotNull(), rain_in_window("rain") & (suppliers >= MIN_SUPPLIERS))
-    return lookup(months, supply, ["uf"], "left").select(
+    return lookup(months, supply, ["uf"], "left", spread_by=["codigo_ibge"]).select(
         "codigo_ibge",
         month_label("ano_mes").alias("mes_referencia"),
-        F.col("nome_municipio").alias("municipio"),
+        F.col("nome").alias("municipio"),
         "uf",
         suppliers.alias("estabelecimentos_insumos"),
         round2("rain").alias("acumulado_chuvas_mm"),
@@ -54,7 +54,9 @@ def rate_months(weather: DataFrame, sites: DataFrame, active_status: str = ACTIV
 def application_window(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every municipality and month that has weather."""
     star = open_star(spark, folder)
-    return rate_months(star.fact(tables.WEATHER), star.fact(tables.FERTILISER_SITES))
+    places = star.municipalities().select("codigo_ibge", "nome", "uf")
+    months = lookup(star.reduced(tables.WEATHER, monthly_totals), places, ["codigo_ibge"])
+    return rate_months(months, star.fact(tables.FERTILISER_SITES))
 
 
 def application_window_of(star: Star, codigo_ibge: str, ano: int, mes: int) -> DataFrame:
@@ -62,10 +64,8 @@ def application_window_of(star: Star, codigo_ibge: str, ano: int, mes: int) -> D
     if not 1 <= int(mes) <= 12:
         raise ValueError(f"mes must be from 1 to 12, not {mes}")
     place, month = get_municipality(star, codigo_ibge), int(ano) * 100 + int(mes)
-    blank = small_table(
-        star.spark,
-        [(place.codigo_ibge, place.nome, place.uf, month)],
-        "codigo_ibge string, nome_municipio string, uf_municipio string, ano_mes int",
-    )
-    days = star.fact_of(tables.WEATHER, place.codigo_ibge).where(F.col("ano_mes") == month)
-    return rate_months(union_by_name([days, blank]), star.fact(tables.FERTILISER_SITES).where(F.col("uf") == place.uf))
+    days = star.fact(tables.WEATHER, place.codigo_ibge).where(F.col("ano_mes") == month)
+    key = {"codigo_ibge": place.codigo_ibge, "nome": place.nome, "uf": place.uf}
+    named = {name: F.lit(value).cast("string") for name, value in key.items()}
+    total = days.agg(exact_sum("precipitacao_total_mm").alias("rain")).withColumns(named | {"ano_mes": F.lit(month)})
+    return rate_months(total, star.fact(tables.FERTILISER_SITES).where(F.col("uf") == place.uf))

@@ -12,7 +12,7 @@ from celeiro.lakehouse.star import Star
 from celeiro.operators.paging import where_given
 from celeiro.operators.ranking import as_ranked_list, most_frequent, smallest_distinct
 from celeiro.plans.landed import open_star
-from celeiro.reports.lookups import get_crop
+from celeiro.reports.lookups import get_tracked_crop
 
 # A status counts if it contains this text, so by default "NÃO REGISTRADA" counts too.
 REGISTERED_STATUS = "REGISTRAD"
@@ -54,16 +54,16 @@ def compile_dossiers(
 
 
 def input_dossier(spark: SparkSession, folder: str) -> DataFrame:
-    """The dossier of every crop."""
+    """The dossier of every tracked crop."""
     return _dossiers(open_star(spark, folder))
 
 
 def dossier_of(star: Star, cultura: str) -> DataFrame:
     """One crop's dossier. Raises ``UnknownKeyError`` for an unknown crop."""
-    return _dossiers(star, get_crop(star, cultura).nome_padronizado)
+    return _dossiers(star, get_tracked_crop(star, cultura))
 
 
 def _dossiers(star: Star, only_crop: str | None = None) -> DataFrame:
-    crops = star.crops().select(F.col("nome_padronizado").alias("cultura"))
+    crops = star.tracked().select(F.col("nome_padronizado").alias("cultura"))
     facts = map(star.fact, (tables.CULTIVARS, tables.SEED_FIELDS, tables.PESTICIDES))
     return compile_dossiers(*(where_given(rows, ("cultura", only_crop)) for rows in (crops, *facts)))

@@ -12,7 +12,7 @@ from celeiro.lakehouse.star import Star
 from celeiro.operators.paging import where_given
 from celeiro.plans.landed import open_star
 from celeiro.plans.markets import ESTIMATES, HISTORY
-from celeiro.reports.lookups import as_upper, get_crop
+from celeiro.reports.lookups import as_upper, get_tracked_crop
 
 # The largest error, in per cent either way, that still earns each grade.
 ACCURACY_GRADES = ((5, "Excelente (≤5%)"), (15, "Boa (5–15%)"), (30, "Regular (15–30%)"))
@@ -54,7 +54,7 @@ def estimate_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_of(star: Star, cultura: str, uf: str | None = None, limit: int | None = None) -> DataFrame:
     """One crop's grades by state and crop year. Raises ``UnknownKeyError`` for an unknown crop."""
-    rows = where_given(_audit(star), ("cultura", get_crop(star, cultura).nome_padronizado), ("uf", as_upper(uf)))
+    rows = where_given(_audit(star), ("cultura", get_tracked_crop(star, cultura)), ("uf", as_upper(uf)))
     ordered = rows.orderBy(F.asc_nulls_last("uf"), "ano_safra")
     return ordered.limit(int(limit)) if limit else ordered
 

@@ -98,7 +98,7 @@ def weather_page(
     page: Page = FIRST_PAGE,
 ) -> DataFrame:
     """Daily weather; both ends of the date range are included."""
-    rows = _days_between(star.fact_of(tables.WEATHER, as_text(codigo_ibge)), data_inicio, data_fim)
+    rows = _days_between(star.fact(tables.WEATHER, as_text(codigo_ibge)), data_inicio, data_fim)
     listed = rows.select("data", "precipitacao_total_mm", "temp_media_c", "umidade_media", *_place())
     return paginate(listed, page, "id_meteo")
 
@@ -111,7 +111,7 @@ def climate_risk_page(
     page: Page = FIRST_PAGE,
 ) -> DataFrame:
     """Planting risks per ten-day period and soil."""
-    risks = star.fact_of(tables.RISKS, as_text(codigo_ibge))
+    risks = star.fact(tables.RISKS, as_text(codigo_ibge))
     rows = where_given(risks, ("cultura", as_crop(cultura)), ("tipo_solo", as_text(id_solo)))
     listed = rows.select("periodo_plantio", "tipo_solo", "risco_climatico", "cultura", *_place("municipio"))
     return paginate(listed, page, "posicao")

@@ -34,6 +34,11 @@ def get_crop(star: Star, cultura: str) -> Row:
     return _only_row(star.crops(), "nome_padronizado", as_crop(cultura), "crop")
 
 
+def get_tracked_crop(star: Star, cultura: str) -> str:
+    """The name of a crop that the facts are loaded for; raises ``UnknownKeyError`` for any other."""
+    return _only_row(star.tracked(), "nome_padronizado", as_crop(cultura), "crop").nome_padronizado
+
+
 def get_municipality(star: Star, codigo_ibge: str) -> Row:
     """The municipality with exactly this code; raises ``UnknownKeyError`` if there is none."""
     municipalities = star.municipalities().select("id_municipio", "codigo_ibge", "nome", "uf")

@@ -13,7 +13,7 @@ from celeiro.operators.frames import small_table
 from celeiro.operators.joins import lookup, skew_join
 from celeiro.operators.ranking import modal_value
 from celeiro.plans.landed import open_star
-from celeiro.reports.lookups import get_crop, get_municipality
+from celeiro.reports.lookups import get_municipality, get_tracked_crop
 
 # A harvest below this many tonnes per planted hectare is a crop failure.
 FAILURE_YIELD = 1.0
@@ -24,23 +24,27 @@ _HARVEST_RECORD = "struct<ano: int, area_plantada_ha: double, qtde_produzida_ton
 _CLIMATE = ("temp_media_c", "umidade_media", "precipitacao_anual_mm")
 
 
-def describe_harvests(
-    harvests: DataFrame, risks: DataFrame, weather: DataFrame, failure_yield: float = FAILURE_YIELD
-) -> DataFrame:
-    """Add ``risco_zarc_predominante``, the struct ``resumo_climatico`` and ``ocorreu_quebra_safra``.
+def prevailing_risks(risks: DataFrame) -> DataFrame:
+    """The most frequent risk of each municipality and crop, over all soils and periods."""
+    return modal_value(risks, ["codigo_ibge", "cultura"], "risco_climatico")
 
-    The prevailing risk is the most frequent one over all soils and periods. A year without temperatures has
-    no climate summary at all. Both facts are reduced to the harvest's grain before they are joined.
-    """
-    prevailing = modal_value(risks, ["codigo_ibge", "cultura"], "risco_climatico")
+
+def climate_summaries(weather: DataFrame) -> DataFrame:
+    """The struct ``resumo_climatico`` per municipality and year. A year without temperatures has none at all."""
     summary = (exact_mean("temp_media_c"), exact_mean("umidade_media"), exact_sum("precipitacao_total_mm"))
     rounded = F.struct(*(round2(name).alias(name) for name in _CLIMATE))
-    climate = (
+    return (
         weather.groupBy("codigo_ibge", F.year("data").alias("ano"))
         .agg(*(value.alias(name) for name, value in zip(_CLIMATE, summary)))
         .where(F.col("temp_media_c").isNotNull())
         .select("codigo_ibge", "ano", rounded.alias("resumo_climatico"))
     )
+
+
+def describe_harvests(
+    harvests: DataFrame, prevailing: DataFrame, climate: DataFrame, failure_yield: float = FAILURE_YIELD
+) -> DataFrame:
+    """Add ``risco_zarc_predominante``, ``resumo_climatico`` and ``ocorreu_quebra_safra`` to each harvest."""
     area, quantity = map(F.col, _HARVEST)
     failed = F.when(quantity.isNotNull(), (area <= 0) | below(quantity, area * failure_yield))
     with_risk = skew_join(harvests, prevailing, ["codigo_ibge", "cultura"], "left")
@@ -54,7 +58,8 @@ def describe_harvests(
 def municipal_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The profile of every surveyed municipality, crop and year, as flat rows."""
     star = open_star(spark, folder)
-    return describe_harvests(star.fact(tables.HARVESTS), star.fact(tables.RISKS), star.fact(tables.WEATHER)).select(
+    risks, climate = star.reduced(tables.RISKS, prevailing_risks), star.reduced(tables.WEATHER, climate_summaries)
+    return describe_harvests(star.fact(tables.HARVESTS), risks, climate).select(
         *_KEY,
         F.col("nome_municipio").alias("municipio"),
         F.col("uf_municipio").alias("uf"),
@@ -74,12 +79,12 @@ def answer_profile_requests(star: Star, requests: DataFrame) -> DataFrame:
         {"codigo_ibge": trimmed("codigo_pedido"), "cultura": F.lower(trimmed("cultura_pedida"))}
     )
     municipalities = star.municipalities().select("codigo_ibge", "id_municipio", "nome", "uf")
-    crops = star.crops().withColumnRenamed("nome_padronizado", "cultura")
+    crops = star.tracked().withColumnRenamed("nome_padronizado", "cultura")
     with_crop = lookup(asked, crops, ["cultura"], "left")
-    harvests, risks, weather = _facts_covering(star, with_crop.dropna(subset="id_cultura"))
+    harvests, risks, climate = _facts_covering(star, with_crop.dropna(subset="id_cultura"))
 
     keys = lookup(with_crop, municipalities, ["codigo_ibge"], "left")
-    profiles = describe_harvests(skew_join(keys, harvests.select(*_KEY, *_HARVEST), _KEY, "left"), risks, weather)
+    profiles = describe_harvests(skew_join(keys, harvests.select(*_KEY, *_HARVEST), _KEY, "left"), risks, climate)
     status = (
         F.when(F.col("id_municipio").isNull(), "unknown_municipality")
         .when(F.col("id_cultura").isNull(), "unknown_crop")
@@ -101,21 +106,22 @@ def answer_profile_requests(star: Star, requests: DataFrame) -> DataFrame:
 
 
 def _facts_covering(star: Star, keys: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three facts cut to the requested crops, years and, if there is only one, municipality."""
+    """Harvests, risks and climate, cut to the requested crops, years and, if there is only one, municipality."""
     crops, first_code, last_code, first_year, last_year = keys.agg(
         F.collect_set("cultura"), F.min("codigo_ibge"), F.max("codigo_ibge"), F.min("ano"), F.max("ano")
     ).first()
     of_crops, only_code = F.col("cultura").isin(crops), first_code if first_code == last_code else None
+    of_years = F.floor(F.col("ano_mes") / 100).between(first_year, last_year)
     return (
-        star.fact_of(tables.HARVESTS, only_code).where(of_crops & F.col("ano").between(first_year, last_year)),
-        star.fact_of(tables.RISKS, only_code).where(of_crops),
-        star.fact_of(tables.WEATHER, only_code).where(F.floor(F.col("ano_mes") / 100).between(first_year, last_year)),
+        star.fact(tables.HARVESTS, only_code).where(of_crops & F.col("ano").between(first_year, last_year)),
+        star.reduced(tables.RISKS, lambda risks: prevailing_risks(risks.where(of_crops)), only_code),
+        star.reduced(tables.WEATHER, lambda days: climate_summaries(days.where(of_years)), only_code),
     )
 
 
 def profile_of(star: Star, codigo_ibge: str, cultura: str, ano: int) -> DataFrame:
     """One nested profile. Raises ``UnknownKeyError`` for an unknown municipality or crop."""
-    key = (get_municipality(star, codigo_ibge).codigo_ibge, get_crop(star, cultura).nome_padronizado, int(ano))
+    key = (get_municipality(star, codigo_ibge).codigo_ibge, get_tracked_crop(star, cultura), int(ano))
     request = small_table(star.spark, [key], "codigo_pedido string, cultura_pedida string, ano int")
     answer = answer_profile_requests(star, request).drop("status")
     return answer.withColumnsRenamed({"codigo_pedido": "codigo_ibge", "cultura_pedida": "cultura"})

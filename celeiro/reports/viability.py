@@ -11,7 +11,7 @@ from celeiro.lakehouse.star import Star
 from celeiro.operators.frames import small_table, union_by_name
 from celeiro.plans.landed import open_star
 from celeiro.plans.markets import MUNICIPAL_MONTHLY, STATE_MONTHLY
-from celeiro.reports.lookups import as_upper, get_crop
+from celeiro.reports.lookups import as_upper, get_tracked_crop
 
 # The ceiling price is this fixed multiple of the mean, not an observed maximum.
 CEILING_MARKUP = 1.2
@@ -54,7 +54,7 @@ def economic_viability(spark: SparkSession, folder: str) -> DataFrame:
 
 def viability_of(star: Star, cultura: str, uf: str, ano: int) -> DataFrame:
     """One row, with nulls where facts are lacking. Raises ``UnknownKeyError`` for an unknown crop."""
-    crop, state, year = get_crop(star, cultura).nome_padronizado, as_upper(uf), int(ano)
+    crop, state, year = get_tracked_crop(star, cultura), as_upper(uf), int(ano)
     in_year = (F.col("cultura") == crop) & (F.col("ano") == year)
     blank = small_table(star.spark, [(crop, state, year)], "cultura string, uf_municipio string, ano int")
     harvests = star.fact(tables.HARVESTS).where(in_year & (F.col("uf_municipio") == state))

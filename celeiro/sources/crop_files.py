@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celeiro.filesystem import StoragePath
+from celeiro.functions.calendar import period_columns
 from celeiro.functions.crops import TRACKED_CROPS
-from celeiro.functions.text import folded, has_value, value_of
+from celeiro.functions.text import has_value, value_of
+from celeiro.operators.joins import with_folded
 from celeiro.session import scratch_folder
 from celeiro.sources.delimited import Dialect
-from celeiro.sources.feeds import PERIOD_COLUMNS, ZONING, Landing
+from celeiro.sources.feeds import ZONING, Landing
 
-CROP_FILE_DIALECT = Dialect(";", multiline=True)
+CROP_FILE_DIALECT = Dialect(";")
 
 
 def write_crop_files(zoning: DataFrame, target: StoragePath, crops: Sequence[str] = TRACKED_CROPS) -> None:
@@ -26,16 +28,16 @@ def write_crop_files(zoning: DataFrame, target: StoragePath, crops: Sequence[str
     absent = [crop for crop in crops if not (target / f"cultura={crop}").holds_data()]
     if not absent:
         return
-    named = F.array(*(F.when(F.col("label").contains(crop), crop) for crop in absent))
-    labelled = zoning.withColumn("label", folded("nome_cultura"))
+    named = F.array(*(F.when(F.col("_label").contains(crop), crop) for crop in absent))
+    labelled = with_folded(zoning, "nome_cultura", "_label", spread_by=["linha"])
     routed = labelled.select(*zoning.columns, F.explode(named).alias("cultura")).dropna(subset="cultura")
     writer = CROP_FILE_DIALECT.writer(routed).partitionBy("cultura")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").csv(str(target))
 
 
-def filled_periods() -> Column:
+def filled_periods(zoning: DataFrame) -> Column:
     """How many of a zoning row's ten-day cells hold a value."""
-    return F.size(F.filter(F.array(*PERIOD_COLUMNS), lambda cell: has_value(cell)))
+    return F.size(F.filter(F.array(*period_columns(zoning.columns)), lambda cell: has_value(cell)))
 
 
 def split_risk_by_crop(spark: SparkSession, landing: str, target: str | None = None) -> DataFrame:
@@ -43,10 +45,10 @@ def split_risk_by_crop(spark: SparkSession, landing: str, target: str | None = N
     folder = StoragePath(spark, target) if target else scratch_folder(spark, "crop-files")
     zoning = Landing(spark, landing).read(ZONING)
     write_crop_files(zoning, folder)
-    written = CROP_FILE_DIALECT.reader(spark, [*zoning.columns, "cultura"]).csv(str(folder))
+    written = CROP_FILE_DIALECT.reader(spark, [*zoning.columns, "cultura"]).csv(str(folder), multiLine=True)
     return written.select(
         "cultura",
         F.col("linha").cast("bigint"),
         *(value_of(name).alias(name) for name in ("nome_cultura", "geocodigo", "cod_solo")),
-        filled_periods().alias("filled_periods"),
+        filled_periods(zoning).alias("filled_periods"),
     )

@@ -7,10 +7,11 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celeiro.errors import require_columns
-from celeiro.filesystem import StoragePath
+from celeiro.errors import ContractError, require_columns
+from celeiro.functions.calendar import period_columns
 from celeiro.functions.text import NULL_TOKENS, respelled
-from celeiro.sources.delimited import Dialect, read_delimited, renaming
+from celeiro.sources.delimited import Dialect, renaming, scan_delimited
+from celeiro.sources.files import RawFiles
 from celeiro.sources.provenance import FROM_PATH, LANDED_AT, POSITION
 
 # The cultivar registry also writes dashes for "no value".
@@ -61,43 +62,45 @@ SEED_FIELD_HEADERS = {
 SEED_RESERVE_HEADERS = {"dataplantia": "dataplantio"}
 
 
-def read_zoning_files(folder: StoragePath, dialect: Dialect = ZONING_DIALECT) -> DataFrame:
+def read_zoning_files(files: RawFiles) -> DataFrame:
     """Climate-risk files. Without a label column, the crop is the one in a name such as ``zarc_soja.csv``."""
-    return read_delimited(
-        folder,
-        dialect,
+    return scan_delimited(
+        files,
+        ZONING_DIALECT,
         _zoning_columns,
-        required=["geocodigo"],
         defaults={"linha": POSITION, "nome_cultura": FROM_PATH},
         path_pattern=r"/zarc_([^/.]+)[^/]*(?:/part-[^/]*)?$",
+        path_column="nome_cultura",
     )
 
 
 def _zoning_columns(headers: list[str]) -> list[str]:
+    if repeated := sorted({header for header in period_columns(headers) if headers.count(header) > 1}):
+        raise ContractError(f"a zoning file has the period column(s) {', '.join(repeated)} more than once")
     aliases = {header: column for header, column in ZONING_HEADERS.items() if column not in headers}
     code = next(filter(ZONING_CODE_HEADER.search, headers), None)
     return renaming(aliases | {code: "geocodigo"})(headers)
 
 
-def read_conab_files(folder: StoragePath, dialect: Dialect = SEMICOLON_LATIN1) -> DataFrame:
+def read_conab_files(files: RawFiles) -> DataFrame:
     """Forecast or price files. Each file, or its folder, is named after its feed, by CONAB's name or by ours."""
-    return read_delimited(
-        folder,
-        dialect,
-        required=["produto", "uf"],
+    return scan_delimited(
+        files,
+        SEMICOLON_LATIN1,
         defaults={"feed": respelled(FROM_PATH, CONAB_FILES), "recebido_em": LANDED_AT},
         path_pattern=f".*/({'|'.join([*CONAB_FILES, *CONAB_FILES.values()])})",
+        path_column="feed",
     )
 
 
-def read_pesticide_files(folder: StoragePath, dialect: Dialect = SEMICOLON_UTF8) -> DataFrame:
-    return read_delimited(folder, dialect, required=["cultura"])
+def read_pesticide_files(files: RawFiles) -> DataFrame:
+    return scan_delimited(files, SEMICOLON_UTF8)
 
 
-def read_registry_files(folder: StoragePath, dialect: Dialect = REGISTRY_DIALECT) -> DataFrame:
+def read_registry_files(files: RawFiles) -> DataFrame:
     """Cultivar registry exports. In one without common names, the species group stands in."""
     defaults = {"linha": POSITION, "nome_comum": "grupo_especie"}
-    return read_delimited(folder, dialect, _registry_columns, ["cultivar"], defaults)
+    return scan_delimited(files, REGISTRY_DIALECT, _registry_columns, defaults)
 
 
 def _registry_columns(headers: list[str]) -> list[str]:
@@ -107,39 +110,29 @@ def _registry_columns(headers: list[str]) -> list[str]:
     return columns
 
 
-def read_fertiliser_files(folder: StoragePath, dialect: Dialect = SEMICOLON_LATIN1) -> DataFrame:
+def read_fertiliser_files(files: RawFiles) -> DataFrame:
     """Downloads of the site registry, dated by an ISO day in the file's name, else by when it was written.
 
     Files are numbered from the last name to the first, so that a site's first row is from its newest download.
     """
     day = F.coalesce(F.col(FROM_PATH).try_cast("date"), F.to_date(LANDED_AT))
-    return read_delimited(
-        folder,
-        dialect,
-        required=["numero_registro_estabelecimento"],
+    return scan_delimited(
+        files.only(reversed(files.uris)),
+        SEMICOLON_LATIN1,
         defaults={"linha": POSITION, "baixado_em": day},
         path_pattern=r"(\d{4}-\d\d-\d\d)[^/]*$",
-        last_file_first=True,
     )
 
 
-def read_seed_field_files(folder: StoragePath, dialect: Dialect = SEMICOLON_UTF8) -> DataFrame:
+def read_seed_field_files(files: RawFiles) -> DataFrame:
     """Seed-field exports, with coded (``DS_ESPECIE``) or plain (``Especie``) headers."""
-    return read_delimited(folder, dialect, renaming(SEED_FIELD_HEADERS), ["especie", "area"])
+    return scan_delimited(files, SEMICOLON_UTF8, renaming(SEED_FIELD_HEADERS))
 
 
-def read_seed_reserve_files(folder: StoragePath, dialect: Dialect = SEMICOLON_UTF8) -> DataFrame:
-    return read_delimited(folder, dialect, renaming(SEED_RESERVE_HEADERS), ["especie", "areatotal"])
+def read_seed_reserve_files(files: RawFiles) -> DataFrame:
+    return scan_delimited(files, SEMICOLON_UTF8, renaming(SEED_RESERVE_HEADERS))
 
 
-def read_harvest_files(folder: StoragePath, dialect: Dialect = COMMA_UTF8) -> DataFrame:
-    """Harvest survey values saved as CSV under the service's field names, with a column for the crop."""
-    return read_delimited(folder, dialect, required=["d1c", "v", "cultura_raw"], defaults={"linha": POSITION})
-
-
-def read_coordinate_files(folder: StoragePath, dialect: Dialect = COMMA_UTF8) -> DataFrame:
-    return read_delimited(folder, dialect, required=["latitude", "longitude"], defaults={"linha": POSITION})
-
-
-def read_vegetation_files(folder: StoragePath, dialect: Dialect = COMMA_UTF8) -> DataFrame:
-    return read_delimited(folder, dialect, required=["codigo_ibge", "ano"], defaults={"linha": POSITION})
+def read_plain_files(files: RawFiles) -> DataFrame:
+    """Comma-separated files under the landed table's own column names: survey values, indices or coordinates."""
+    return scan_delimited(files, COMMA_UTF8, defaults={"linha": POSITION})

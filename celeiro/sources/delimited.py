@@ -5,9 +5,9 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from celeiro.errors import require_columns
 from celeiro.filesystem import StoragePath
 from celeiro.functions.text import NULL_TOKENS, ColumnOrName, as_column, fold_literal, value_of
 from celeiro.operators.frames import transform_columns, union_by_name
+from celeiro.sources.files import FILE, REJECTED, RawFiles, accepted, part_of_path
 from celeiro.sources.provenance import PROVENANCE, with_provenance
 
 _MALFORMED = "_malformed_line"
@@ -29,18 +30,14 @@ class Dialect:
     separator: str
     encoding: str = "UTF-8"
     skip_leading_space: bool = False
-    # A line with more fields than the header is skipped if true, and fails the read if false.
+    # A line with more fields than the header is rejected if true, and fails the read if false.
     skip_long_lines: bool = False
-    # Allows line breaks inside quoted values, at the price of one task per file.
-    multiline: bool = False
     null_tokens: tuple[str, ...] = NULL_TOKENS
 
     def reader(self, spark: SparkSession, columns: Sequence[str]) -> DataFrameReader:
         """A reader that takes the fields of each line, by position, as the text ``columns``."""
         schema = StructType([StructField(name, StringType()) for name in columns])
-        return spark.read.schema(schema).options(
-            **self._options(), ignoreLeadingWhiteSpace=self.skip_leading_space, multiLine=self.multiline
-        )
+        return spark.read.schema(schema).options(**self._options(), ignoreLeadingWhiteSpace=self.skip_leading_space)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.options(**self._options(), ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
@@ -49,6 +46,12 @@ class Dialect:
         return {"sep": self.separator, "encoding": self.encoding, "header": True, "escape": '"'}
 
 
+class _Layout(NamedTuple):
+    headers: tuple[str, ...]
+    # What ends a record, in a file where some quoted value holds a line break; else None.
+    record_end: str | None
+
+
 def normalise_header(header: str) -> str:
     """A header folded, with each run of spaces or punctuation as one underscore."""
     return re.sub(r"[\W_]+", "_", fold_literal(header)).strip("_")
@@ -59,72 +62,92 @@ def renaming(aliases: Mapping[str, str]) -> Callable[[list[str]], list[str]]:
     return lambda headers: [aliases.get(header, header) for header in headers]
 
 
-def read_delimited(
-    folder: StoragePath,
+def read_delimited(folder: StoragePath, dialect: Dialect, **options: object) -> DataFrame:
+    """The records that ``scan_delimited`` accepts from every file below ``folder``."""
+    return accepted(scan_delimited(RawFiles.below(folder), dialect, **options))
+
+
+def scan_delimited(
+    files: RawFiles,
     dialect: Dialect,
     name_columns: Callable[[list[str]], list[str]] = list,
-    required: Collection[str] = (),
     defaults: Mapping[str, ColumnOrName] | None = None,
     path_pattern: str | None = None,
-    last_file_first: bool = False,
+    path_column: str | None = None,
 ) -> DataFrame:
-    """Every file below ``folder``, plain or gzip, as one table of text columns with null tokens as null.
+    """The files, plain or gzip, as one table of text columns with null tokens as null, and the mark ``REJECTED``.
+
+    Files are grouped by layout and each layout is scanned once. Only files in which a quoted value holds a line
+    break are read whole by one task; the others are split. Short lines are padded with nulls.
 
-    Files are grouped by header and each layout is scanned once. ``name_columns`` turns a layout's normalised
-    headers into column names, of which ``required`` must be present. A column that a layout lacks takes its
-    value from ``defaults``, which may use the columns of ``with_provenance``, or is null. Short lines are padded
-    with nulls.
+    ``name_columns`` turns a layout's normalised headers into column names. A column that a file lacks takes its
+    value from ``defaults``, which may use the columns of ``with_provenance``; the default of ``path_column`` holds
+    only where ``path_pattern`` matches. Without a default it is null, or an error if the column is required.
     """
-    spark, defaults = folder.spark, defaults or {}
-    layouts = _files_by_header(folder, dialect)
-    every_file = sorted((file for files in layouts.values() for file in files), reverse=last_file_first)
-    parts = []
-    for headers, files in layouts.items():
-        columns = _distinct_names(name_columns(list(headers)))
-        require_columns(columns, required, f"the file {files[0]}")
+    defaults, parts = defaults or {}, []
+    for layout, uris in _files_by_layout(files, dialect).items():
+        columns = _distinct_names(name_columns(list(layout.headers)))
+        for uri in uris:
+            supplied = [name for name in defaults if name != path_column or part_of_path(uri, path_pattern)]
+            require_columns([*columns, *supplied], files.required, f"the file {uri}")
         # With column pruning, the parser would notice a wrong field count only for some projections.
-        reader = dialect.reader(spark, [*columns, _MALFORMED])
+        reader = dialect.reader(files.spark, [*columns, _MALFORMED])
         reader = reader.options(columnNameOfCorruptRecord=_MALFORMED, columnPruning=False)
-        lines = reader.csv([_literal_path(file) for file in files]).where(_is_sound(columns, dialect))
-        part = lines.drop(_MALFORMED)
+        records = reader.csv(files.only(uris).paths, multiLine=bool(layout.record_end), lineSep=layout.record_end)
+        part = records.withColumn(REJECTED, _is_too_long(columns, dialect)).drop(_MALFORMED)
         if dialect.null_tokens:
             part = transform_columns(part, columns, lambda text: value_of(text, dialect.null_tokens))
         if lacking := {name: value for name, value in defaults.items() if name not in columns}:
             as_text = {name: as_column(value).cast("string") for name, value in lacking.items()}
-            part = with_provenance(part, every_file, path_pattern).withColumns(as_text).drop(*PROVENANCE)
+            part = with_provenance(part, files.uris, path_pattern).withColumns(as_text).drop(*PROVENANCE)
         parts.append(part)
-    return union_by_name(parts) if parts else spark.range(0).select()
-
-
-def _files_by_header(folder: StoragePath, dialect: Dialect) -> dict[tuple[str, ...], list[str]]:
-    """The executors read the first lines; one name and header per file comes back."""
-    lines = folder.spark.read.text(str(folder), recursiveFileLookup=True)
-    leading = lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != "")).select(
-        "_metadata.file_path", F.col("value").cast("binary"), F.monotonically_increasing_id().alias("place")
-    )
+    blank = (F.lit(None).cast("string").alias(name) for name in files.required)
+    return union_by_name(parts) if parts else files.spark.range(0).select(*blank)
+
+
+def _files_by_layout(files: RawFiles, dialect: Dialect) -> dict[_Layout, list[str]]:
+    """One pass over the lines finds each file's header and whether any line ends inside quotes."""
+    line = F.col("value")
+    stays_open = line.contains('"') & _outside_quotes(line, dialect).rlike(f'{_field_start(dialect)}"')
+    # A set among the aggregates makes Spark hash the lines by file, where the header alone would have them sorted.
+    profiles = sorted(_first_lines(files.lines(), F.array_max(F.collect_set(stays_open))).collect())
+    record_ends = {}
+    if spanning := [uri for uri, _, spans_lines in profiles if spans_lines]:
+        raw_lines = files.spark.read.text(files.only(spanning).paths, lineSep="\n")
+        record_ends = {uri: "\r\n" if line[-1:] == b"\r" else "\n" for uri, line in _first_lines(raw_lines).collect()}
     layouts = defaultdict(list)
-    for file, line in sorted(leading.groupBy("file_path").agg(F.min_by("value", "place")).collect()):
-        text = bytes(line).decode(dialect.encoding, errors="replace")
+    for uri, header, _ in profiles:
+        text = bytes(header).decode(dialect.encoding, errors="replace")
         headers = next(csv.reader([text], delimiter=dialect.separator, skipinitialspace=True))
-        layouts[tuple(map(normalise_header, headers))].append(file)
+        layouts[_Layout(tuple(map(normalise_header, headers)), record_ends.get(uri))].append(uri)
     return layouts
 
 
+def _first_lines(lines: DataFrame, *more: Column) -> DataFrame:
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    placed = lines.select(F.col(FILE).alias("uri"), "value", place.alias("place"))
+    return placed.groupBy("uri").agg(F.min_by(F.col("value").cast("binary"), "place"), *more)
+
+
 def _distinct_names(names: list[str]) -> list[str]:
     """Empty and repeated headers get a name from their position."""
     return [name if name and name not in names[:index] else f"campo_{index + 1}" for index, name in enumerate(names)]
 
 
-def _literal_path(uri: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def _field_start(dialect: Dialect) -> str:
+    return rf"(\A|{re.escape(dialect.separator)}){' *' if dialect.skip_leading_space else ''}"
+
+
+def _outside_quotes(text: Column, dialect: Dialect) -> Column:
+    """The text without the quoted values that it closes."""
+    return F.regexp_replace(text, rf'{_field_start(dialect)}(?:"[^"]*+")++(?!")', "$1")
 
 
-def _is_sound(columns: Sequence[str], dialect: Dialect) -> Column:
+def _is_too_long(columns: Sequence[str], dialect: Dialect) -> Column:
     """Spark flags short and long lines alike, so the separators of flagged lines are counted."""
-    line, separator = F.col(_MALFORMED), re.escape(dialect.separator)
-    padding = " *" if dialect.skip_leading_space else ""
-    outside_quotes = F.regexp_replace(line, rf'(\A|{separator}){padding}(?:"[^"]*+")++', "$1")
-    overflows = F.col(columns[-1]).isNotNull() | (F.regexp_count(outside_quotes, F.lit(separator)) >= len(columns))
+    line = F.col(_MALFORMED)
+    separators = F.regexp_count(_outside_quotes(line, dialect), F.lit(re.escape(dialect.separator)))
+    overflows = F.col(columns[-1]).isNotNull() | (separators >= len(columns))
     complaint = F.concat(F.lit(f"expected {len(columns)} fields in the line: "), line)
-    if_too_long = F.lit(False) if dialect.skip_long_lines else F.raise_error(complaint)
-    return F.when(line.isNotNull() & overflows, if_too_long).otherwise(True)
+    if_too_long = F.lit(True) if dialect.skip_long_lines else F.raise_error(complaint)
+    return F.when(line.isNotNull() & overflows, if_too_long).otherwise(False)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,11 +13,13 @@ from pyspark.sql.types import StructType
 
 from celeiro.errors import MissingFeedError, require_columns
 from celeiro.filesystem import StoragePath
-from celeiro.functions.calendar import PERIODS_PER_YEAR
-from celeiro.operators.frames import materialise, small_table
+from celeiro.functions.calendar import PERIOD_PREFIX, PERIODS_PER_YEAR
+from celeiro.operators.frames import materialise, small_table, union_by_name
 from celeiro.sources import csv_feeds, json_feeds
+from celeiro.sources.delimited import normalise_header
+from celeiro.sources.files import REJECTED, RawFiles, accepted
 
-PERIOD_COLUMNS = tuple(f"dec{period}" for period in range(1, PERIODS_PER_YEAR + 1))
+PERIOD_COLUMNS = tuple(f"{PERIOD_PREFIX}{period}" for period in range(1, PERIODS_PER_YEAR + 1))
 
 
 @dataclass(frozen=True)
@@ -25,15 +28,22 @@ class Feed:
 
     name: str
     ddl: str
-    # Columns that a delivery must have, even if their values are null. The others are null when absent.
+    # Columns that every file of a delivery must supply, even if as nulls. The others are null when absent.
     required: tuple[str, ...]
-    read_files: Callable[[StoragePath], DataFrame]
+    read_files: Callable[[RawFiles], DataFrame]
     other_names: tuple[str, ...] = ()
+    # Undeclared columns whose names start like this belong to the feed too.
+    open_prefixes: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    def scan(self, folder: StoragePath) -> DataFrame:
+        """The conformed records of the publisher's files below ``folder``, rejected ones included."""
+        files = RawFiles.below(folder, self.required)
+        return self.conform(self.read_files(files)) if files.uris else small_table(folder.spark, [], self.ddl)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with every declared column in its declared type; unknown columns are carried along."""
         require_columns(rows.columns, self.required, f"the feed {self.name}")
@@ -50,9 +60,13 @@ def _text(*names: str) -> str:
     return ", ".join(f"{name} string" for group in names for name in group.split())
 
 
-def _read_harvest_files(folder: StoragePath) -> DataFrame:
-    is_csv = ".csv" in next(folder.data_files())
-    return (csv_feeds if is_csv else json_feeds).read_harvest_files(folder)
+def _read_harvest_files(files: RawFiles) -> DataFrame:
+    """The service's JSON arrays and CSV copies of them may lie side by side; each file's name tells which it is."""
+    by_reader = defaultdict(list)
+    for uri in files.uris:
+        is_csv = ".csv" in uri.rpartition("/")[2].lower()
+        by_reader[csv_feeds.read_plain_files if is_csv else json_feeds.read_harvest_files].append(uri)
+    return union_by_name(HARVESTS.conform(read(files.only(uris))) for read, uris in by_reader.items())
 
 
 DIRECTORY = Feed(
@@ -73,6 +87,7 @@ ZONING = Feed(
     "linha bigint, " + _text("nome_cultura safra geocodigo uf municipio cod_solo cod_ciclo portaria", *PERIOD_COLUMNS),
     required=("nome_cultura", "geocodigo"),
     read_files=csv_feeds.read_zoning_files,
+    open_prefixes=(PERIOD_PREFIX,),
 )
 FORECASTS = Feed(
     "conab_safras",
@@ -150,7 +165,7 @@ VEGETATION = Feed(
     "ndvi_safras",
     "linha bigint, " + _text("codigo_ibge ano ndvi_max_safra ndvi_mean_safra"),
     required=("linha", "codigo_ibge", "ano", "ndvi_max_safra", "ndvi_mean_safra"),
-    read_files=csv_feeds.read_vegetation_files,
+    read_files=csv_feeds.read_plain_files,
 )
 
 # Optional: places for municipalities whose weather was never requested.
@@ -158,7 +173,7 @@ COORDINATES = Feed(
     "coordenadas",
     "linha bigint, codigo_ibge string, latitude double, longitude double",
     required=("linha", "codigo_ibge", "latitude", "longitude"),
-    read_files=csv_feeds.read_coordinate_files,
+    read_files=csv_feeds.read_plain_files,
 )
 
 
@@ -171,7 +186,15 @@ class Landing:
         self._opened: dict[str, DataFrame] = {}
 
     def read(self, feed: Feed) -> DataFrame:
-        """The feed's raw rows. Raises if it was not delivered or lacks a required column."""
+        """The feed's raw rows. Raises if it was not delivered, or if any of its files lacks a required column."""
+        return accepted(self._records(feed))
+
+    def rejected(self, feed: Feed) -> DataFrame | None:
+        """The records of the feed's files that were too damaged to read; None if it came in a form without any."""
+        records = self._records(feed)
+        return records.where(REJECTED) if REJECTED in records.columns else None
+
+    def _records(self, feed: Feed) -> DataFrame:
         if feed.name not in self._opened:
             self._opened[feed.name] = self._open(feed)
         return self._opened[feed.name]
@@ -179,11 +202,17 @@ class Landing:
     def _open(self, feed: Feed) -> DataFrame:
         for name in (feed.name, *feed.other_names):
             if (table := self.folder / f"{name}.parquet").exists():
-                require_columns(self.spark.read.parquet(str(table)).columns, feed.required, f"the table {table}")
-                return self.spark.read.schema(feed.schema).parquet(str(table))
-            if (files := self.folder / name).holds_data():
+                return self._open_table(feed, table)
+            if (folder := self.folder / name).exists():
                 # Text is parsed once; counting, validating and loading then read only the columns they need.
-                return materialise(feed.conform(feed.read_files(files)), feed.name)
-            if files.exists():
-                return small_table(self.spark, [], feed.ddl)
+                return materialise(feed.scan(folder), feed.name)
         raise MissingFeedError(f"{self.folder} holds neither {feed.name}.parquet nor {feed.name}/")
+
+    def _open_table(self, feed: Feed, table: StoragePath) -> DataFrame:
+        found = self.spark.read.parquet(str(table)).schema
+        require_columns(found.names, feed.required, f"the table {table}")
+        undeclared = (field for field in found if field.name.lower() not in feed.schema.names)
+        extra = [field for field in undeclared if normalise_header(field.name).startswith(feed.open_prefixes)]
+        rows = self.spark.read.schema(StructType([*feed.schema, *extra])).parquet(str(table))
+        renamed = [F.col(f"`{field.name}`").cast("string").alias(normalise_header(field.name)) for field in extra]
+        return rows.select(*feed.schema.names, *renamed) if extra else rows

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from celeiro.filesystem import StoragePath
+from celeiro.errors import require_columns
+from celeiro.functions.parsing import number
+from celeiro.operators.frames import computed_once
+from celeiro.sources.files import FILE, REJECTED, RawFiles, part_of_path
 from celeiro.sources.provenance import FROM_PATH, LANDED_AT, POSITION, PROVENANCE, with_provenance
 
 MICRO_REGION = "struct<id: string, nome: string, mesorregiao: struct<nome: string, uf: struct<sigla: string>>>"
@@ -19,11 +26,12 @@ DIRECTORY_ENTRY = """id string, nome string,
 _HARVEST_FIELDS = ("D1C", "D1N", "D2N", "D3N", "D4C", "D4N", "V")
 WEATHER_ANSWER = f"""linha bigint, codigo_ibge string, latitude double, longitude double,
     consultado_em timestamp_ntz, daily {DAILY_SERIES}"""
+_CODE_IN_PATH = r"/[^/\d]*(\d{7})[^/]*$"
 
 
-def read_directory_files(folder: StoragePath) -> DataFrame:
+def read_directory_files(files: RawFiles) -> DataFrame:
     """The municipality directory, from JSON arrays of nested entries."""
-    return _scan(folder, DIRECTORY_ENTRY, multiLine=True, mode="FAILFAST").select(
+    return _scan_arrays(files, DIRECTORY_ENTRY).select(
         F.col(POSITION).alias("linha"),
         "id",
         "nome",
@@ -32,33 +40,105 @@ def read_directory_files(folder: StoragePath) -> DataFrame:
     )
 
 
-def read_harvest_files(folder: StoragePath) -> DataFrame:
+def read_harvest_files(files: RawFiles) -> DataFrame:
     """Harvest survey answers, without the element of column labels that opens each JSON array.
 
     An answer does not say which crop was requested, so it lies in a folder named ``<crop>`` or
     ``cultura=<crop>``. A truncated array fails the read, as it would lose a whole crop.
     """
-    schema = ", ".join(f"{name} string" for name in _HARVEST_FIELDS)
-    elements = _scan(folder, schema, r"([^/=]+)/[^/]+$", multiLine=True, mode="FAILFAST")
+    elements = _scan_arrays(files, ", ".join(f"{name} string" for name in _HARVEST_FIELDS), r"([^/=]+)/[^/]+$")
     is_label = F.coalesce(F.col("D1C").rlike(r"\A\D.*\(Código\)\z"), F.lit(False))
     return elements.where(~is_label).select(
         F.col(POSITION).alias("linha"),
         *(F.col(name).alias(name.lower()) for name in _HARVEST_FIELDS),
         F.col(FROM_PATH).alias("cultura_raw"),
+        F.lit(False).alias(REJECTED),
     )
 
 
-def read_weather_files(folder: StoragePath) -> DataFrame:
-    """Weather answers, one per line; broken lines are skipped and failed requests have a null ``daily``.
+def _scan_arrays(files: RawFiles, schema: str, path_pattern: str | None = None) -> DataFrame:
+    """The elements of each file's array. Every required field must be a key of some element in each file."""
+    if required := [name for name in StructType.fromDDL(schema).names if name.lower() in files.required]:
+        # Read as a variant, a field whose value is null still differs from one that is absent.
+        keyed = _elements(files, ", ".join(f"{name} variant" for name in required))
+        for uri, *counts in sorted(keyed.groupBy(FILE).agg(*map(F.count, required)).collect()):
+            present = [name for name, count in zip(required, counts, strict=True) if count]
+            require_columns(present, map(str.lower, required), f"the file {uri}")
+    return with_provenance(_elements(files, schema), files.uris, path_pattern)
+
+
+def _elements(files: RawFiles, schema: str) -> DataFrame:
+    return files.spark.read.schema(schema).json(files.paths, multiLine=True, mode="FAILFAST")
+
 
-    An answer saved just as the service sent it takes its municipality from the seven digits in its file's
-    name, and its time and position from the file too.
+def read_weather_files(files: RawFiles) -> DataFrame:
+    """Weather answers as JSON documents in any line layout. Broken ones are ``REJECTED``.
+
+    An unreadable value is null, and so is the ``daily`` of a failed request. An answer saved just as the service
+    sent it takes its municipality from the seven digits in its file's name, and its time and position from the
+    file too. A file whose lines are mostly whole answers is split like any text; another is read by one task.
     """
-    answers = _scan(folder, WEATHER_ANSWER, r"/[^/\d]*(\d{7})[^/]*$", mode="DROPMALFORMED")
-    fallbacks = {"linha": POSITION, "codigo_ibge": FROM_PATH, "consultado_em": LANDED_AT}
-    return answers.withColumns({name: F.coalesce(name, other) for name, other in fallbacks.items()}).drop(*PROVENANCE)
+    by_line = _check_weather_files(files)
+    whole = files.only(sorted(set(files.uris) - set(by_line)))
+    lines, texts = (
+        with_provenance(scan, files.uris, _CODE_IN_PATH)
+        for scan in (files.only(by_line).lines(), files.spark.read.text(whole.paths, wholetext=True))
+    )
+    documents = texts.select(*PROVENANCE, F.posexplode(_documents(F.col("value"))).alias("index", "value"))
+    documents = documents.withColumn(POSITION, F.col(POSITION) + F.col("index")).drop("index")
+    parsed = lines.unionByName(documents).select(*PROVENANCE, _parse_answer(F.col("value")).alias("answer"))
+
+    answer, series = F.col("answer"), StructType.fromDDL(DAILY_SERIES).names[1:]
+    measures = (F.transform(answer["daily"][name], number).alias(name) for name in series)
+    return computed_once(parsed, "answer").select(
+        F.coalesce(answer["linha"].try_cast("bigint"), POSITION).alias("linha"),
+        F.coalesce(answer["codigo_ibge"], FROM_PATH).alias("codigo_ibge"),
+        *(number(answer[name]).alias(name) for name in ("latitude", "longitude")),
+        F.coalesce(answer["consultado_em"].try_cast("timestamp_ntz"), LANDED_AT).alias("consultado_em"),
+        F.when(answer["daily"].isNotNull(), F.struct(answer["daily"]["time"].alias("time"), *measures)).alias("daily"),
+        _is_broken(answer).alias(REJECTED),
+    )
+
+
+def _check_weather_files(files: RawFiles) -> Sequence[str]:
+    """The files with an answer per line. Raises if a file has answers, but none with a place or with a result."""
+    line = F.col("value")
+    braces = [F.length(F.replace(line, F.lit(brace))) for brace in "{}"]
+    is_whole = F.trim(line).startswith("{") & F.trim(line).endswith("}") & (braces[0] == braces[1])
+    keys = {"daily": "daily|error", "codigo_ibge": "codigo_ibge"}
+    named = (F.when(F.bool_or(line.rlike(rf'"(?:{key})"\s*(?::|\z)')), name) for name, key in keys.items())
+    mostly = 2 * F.count_if(is_whole) > F.count("*")
+    profiles = files.lines().groupBy(FILE).agg(mostly, F.array_compact(F.array(*named)))
+
+    by_line, doubtful, required = [], {}, keys.keys() & files.required
+    for uri, mostly_whole, present in profiles.collect():
+        by_line += [uri] * mostly_whole
+        present += ["codigo_ibge"] * bool(part_of_path(uri, _CODE_IN_PATH))
+        if required - set(present):
+            doubtful[uri] = present
+    if doubtful:
+        texts = files.spark.read.text(files.only(doubtful).paths, wholetext=True)
+        has_answer = F.exists(_documents(line), lambda document: ~_is_broken(_parse_answer(document)))
+        for (uri,) in texts.where(has_answer).select(FILE).take(1):
+            require_columns(doubtful[uri], required, f"the file {uri}")
+    return by_line
+
+
+def _documents(text: Column) -> Column:
+    """Cut a text after each line that ends a document, and what does not parse also before each that opens one."""
+    parts = F.transform(
+        F.split(text, r"(?<=\})[ \t\r]*+\n\s*+(?![,}\]])"),
+        lambda part: F.when(_is_broken(_parse_answer(part)), F.split(part, r"\n(?=\{)")).otherwise(F.array(part)),
+    )
+    return F.filter(F.flatten(parts), lambda document: document.rlike(r"\S"))
+
+
+def _parse_answer(document: Column) -> Column:
+    """Every value is taken as text, so that only broken syntax can fail an answer."""
+    as_text = re.sub("bigint|double|timestamp_ntz", "string", WEATHER_ANSWER)
+    unmarked = F.ltrim(document, F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    return F.from_json(unmarked, f"{as_text}, unparsed string", {"columnNameOfCorruptRecord": "unparsed"})
 
 
-def _scan(folder: StoragePath, schema: str, path_pattern: str | None = None, **options: object) -> DataFrame:
-    rows = folder.spark.read.schema(schema).options(recursiveFileLookup=True, **options).json(str(folder))
-    return with_provenance(rows, sorted(rows.inputFiles()), path_pattern)
+def _is_broken(answer: Column) -> Column:
+    return answer["unparsed"].isNotNull()

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 from celeiro.operators.frames import small_table
 from celeiro.operators.joins import lookup
 from celeiro.operators.ranking import ROW_COUNTER_BITS
+from celeiro.sources.files import FILE, part_of_path
 
 POSITION, LANDED_AT, FROM_PATH = PROVENANCE = ("_position", "_landed_at", "_from_path")
 
@@ -26,16 +25,12 @@ def with_provenance(scan: DataFrame, files: Iterable[str], path_pattern: str | N
     bits place the row's file split among all splits and its low bits count rows within the task, so no sort is
     needed and the order holds however Spark splits and packs the files.
     """
-    described = []
-    for rank, uri in enumerate(files):
-        found = re.search(path_pattern, unquote(uri)) if path_pattern else None
-        # DataFrame.inputFiles and the scan's metadata spell a URI without a host differently.
-        described.append((uri.replace(":///", ":/"), rank, found[1] if found else None))
+    described = [(uri, rank, part_of_path(uri, path_pattern)) for rank, uri in enumerate(files)]
     slots_per_file = _SLOTS // max(len(described), 1)
     since_epoch = F.unix_micros("_metadata.file_modification_time")
     placed = scan.withColumns(
         {
-            "_file": F.col("_metadata.file_path"),
+            "_file": F.col(FILE),
             "_split": F.floor(F.col("_metadata.file_block_start") / F.col("_metadata.file_size") * slots_per_file),
             "_row": F.monotonically_increasing_id() % (1 << ROW_COUNTER_BITS),
             LANDED_AT: F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz")),
@@ -43,4 +38,5 @@ def with_provenance(scan: DataFrame, files: Iterable[str], path_pattern: str | N
     )
     per_file = small_table(scan.sparkSession, described, f"_file string, _rank bigint, {FROM_PATH} string")
     position = F.shiftleft(F.col("_rank") * slots_per_file + F.col("_split"), ROW_COUNTER_BITS) + F.col("_row")
-    return lookup(placed, per_file, ["_file"], "left").withColumn(POSITION, position).select(*scan.columns, *PROVENANCE)
+    ranked = lookup(placed, per_file, ["_file"], "left", spread_by=["_split", "_row"])
+    return ranked.withColumn(POSITION, position).select(*scan.columns, *PROVENANCE)

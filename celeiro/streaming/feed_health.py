@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celeiro.functions.calendar import year_month
 from celeiro.functions.text import value_of
 from celeiro.lakehouse.incremental import append_once, merge_newest
 from celeiro.lakehouse.star import StoredStar
 from celeiro.lakehouse.tables import Table
-from celeiro.operators.frames import small_table
 from celeiro.operators.joins import lookup
 from celeiro.plans.markets import MONTHLY_PRICES, WEEKLY_PRICES, clean_prices
 from celeiro.plans.matching import crops_by_label
@@ -21,13 +21,16 @@ from celeiro.streaming.inbox import Batch, StreamJob
 
 ARRIVALS = Table(
     "chegadas_precos",
-    "feed string, dia date, fingerprint array<bigint>, n_rows bigint, n_bad bigint, n_loadable bigint, ano int",
-    partition="ano",
+    "feed string, dia date, fingerprint array<bigint>, n_rows bigint, n_bad bigint, n_loadable bigint, ano_mes int",
+    partition="ano_mes",
+    rebalanced=True,
+    sorted_by=("dia",),
 )
 HEALTH = Table(
     "auditoria_precos",
     "feed string, dia date, n_rows bigint, n_repeats bigint, n_bad bigint, n_loadable bigint, ano int",
     partition="ano",
+    key=("feed", "dia"),
 )
 
 
@@ -45,8 +48,8 @@ def tally_arrivals(raw: DataFrame, crops: Sequence[str]) -> DataFrame:
         F.col("produto").alias("_label"),
     )
     return (
-        lookup(checked, crops_by_label(quotes, "produto", crops), ["_label"], "left")
-        .groupBy(F.year("dia").alias("ano"), "feed", "dia", "fingerprint")
+        lookup(checked, crops_by_label(quotes, "produto", crops), ["_label"], "left", spread_by=["fingerprint"])
+        .groupBy(year_month("dia").alias("ano_mes"), "feed", "dia", "fingerprint")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if("is_bad").alias("n_bad"),
@@ -59,20 +62,19 @@ def update_health(star: StoredStar, batch: Batch) -> None:
     """A repeat may come in any later batch, so the days that a batch touches are counted again from the log."""
     lake = star.lake
     append_once(lake, ARRIVALS, tally_arrivals(batch.rows, star.tracked_crops), batch.name)
-    days = sorted(day for (day,) in batch.rows.select(F.to_date("recebido_em")).dropna().distinct().collect())
+    days = [day for (day,) in batch.rows.select(F.to_date("recebido_em")).dropna().distinct().collect()]
     if not days:
         return
-    first, last = (F.lit(day.isoformat()).cast("date") for day in (days[0], days[-1]))
-    in_range = F.col("ano").between(F.year(first), F.year(last)) & F.col("dia").between(first, last)
     recounted = (
-        lookup(lake.read(ARRIVALS).where(in_range), small_table(lake.spark, zip(days), "dia date"), ["dia"], "semi")
-        .groupBy("ano", "feed", "dia")
+        lake.read(ARRIVALS, {f"ano_mes={day.year * 100 + day.month}" for day in days})
+        .where(f"dia IN ({', '.join(f'DATE {day.isoformat()!r}' for day in days)})")
+        .groupBy(F.year("dia").alias("ano"), "feed", "dia")
         .agg(
             *(F.sum(name).alias(name) for name in ("n_rows", "n_bad", "n_loadable")),
             (F.sum("n_rows") - F.count_distinct("fingerprint")).alias("n_repeats"),
         )
     )
-    merge_newest(lake, HEALTH, recounted, ["feed", "dia"], version=["n_rows"])
+    merge_newest(lake, HEALTH, recounted, version=["n_rows"])
 
 
 FEED_HEALTH = StreamJob("feed-health", PRICES, update_health)

@@ -8,7 +8,6 @@ from celeiro.analytics.prices import weekly_quotes
 from celeiro.lakehouse.incremental import merge_newest
 from celeiro.lakehouse.star import StoredStar
 from celeiro.lakehouse.tables import Table
-from celeiro.plans.load import keyed_rows
 from celeiro.plans.markets import WEEKLY_PRICES
 from celeiro.streaming.inbox import Batch, StreamJob
 
@@ -17,15 +16,16 @@ BOARD = Table(
     """id_cultura int, id_municipio int, nivel_comercializacao string,
        week_start date, recebido_em timestamp_ntz, valor_kg double""",
     partition="id_cultura",
+    bucketed_by="id_municipio",
+    key=("id_cultura", "id_municipio", "nivel_comercializacao"),
+    rebalanced=True,
 )
 
-_MARKET = ("id_cultura", "id_municipio", "nivel_comercializacao")
-
 
 def update_board(star: StoredStar, batch: Batch) -> None:
     """A correction replaces the quote of its week, while a late quote for an older week changes nothing."""
-    quotes = weekly_quotes(keyed_rows(star, WEEKLY_PRICES, batch.rows)).dropna(subset=_MARKET)
-    merge_newest(star.lake, BOARD, quotes, _MARKET, version=("week_start", "recebido_em", "valor_kg"))
+    quotes = weekly_quotes(star.with_ids(WEEKLY_PRICES.fact_rows(batch.rows, star), BOARD)).dropna(subset=BOARD.key)
+    merge_newest(star.lake, BOARD, quotes, version=("week_start", "recebido_em", "valor_kg"))
 
 
 PRICE_BOARD = StreamJob("price-board", WEEKLY_PRICES.feed, update_board)

@@ -18,14 +18,14 @@ MONTHS = Table(
     "chuva_mensal",
     "id_municipio int, ano_mes int, n_days int, rain_mm double, frost_days int",
     partition="ano_mes",
+    bucketed_by="id_municipio",
     rebalanced=True,
 )
 
 
 def update_months(star: StoredStar, batch: Batch) -> None:
-    """Merge the batch into the daily fact and total its months afresh, so a revised day is never added twice."""
-    touched = merge_answers(star, batch.rows)
-    days = star.lake.read(WEATHER.table).where(F.col("ano_mes").isin(touched))
+    """Merge the batch into the daily fact and total its partitions afresh, so no revised day is added twice."""
+    days = star.lake.read(WEATHER.table, merge_answers(star, batch.rows))
     months = days.groupBy("id_municipio", "ano_mes").agg(
         F.count("*").alias("n_days"), exact_sum(RAIN).alias("rain_mm"), frost_days().alias("frost_days")
     )

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from celeiro.lakehouse.incremental import append_once
 from celeiro.lakehouse.star import StoredStar
-from celeiro.plans.load import keyed_rows, set_aside
+from celeiro.plans.load import append_delivery
 from celeiro.plans.zoning import RISKS
 from celeiro.streaming.inbox import Batch, StreamJob
 
 
 def add_risks(star: StoredStar, batch: Batch) -> None:
     """The fact has no key and keeps repeated rows, so only the batch's name can tell a replay."""
-    set_aside(star.lake, RISKS, batch.rows, batch.name)
-    append_once(star.lake, RISKS.table, keyed_rows(star, RISKS, batch.rows), batch.name)
+    append_delivery(star, RISKS, batch.rows, batch.name)
 
 
 RISK_LOAD = StreamJob("risk-load", RISKS.feed, add_risks)

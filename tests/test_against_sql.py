@@ -17,6 +17,7 @@ from tests.support import assert_matches_sql
 LOADS = (
     ingest.ingest_all_sources,
     ingest.ingest_strict_run,
+    ingest.load_reconciliation,
     dimensions.dim_municipality,
     cultivars.dim_maintainer,
     harvests.etl_pam,
@@ -75,7 +76,10 @@ def test_on_the_stored_lakehouse(request, comparisons, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["ingest_all_sources", "input_dossier", "cleaning_profile", "export_weather_pages", "nearest_weather_source"],
+    [
+        *("ingest_all_sources", "input_dossier", "cleaning_profile", "export_weather_pages", "nearest_weather_source"),
+        *("load_reconciliation", "weather_gap_fill", "zoning_season_changes"),
+    ],
 )
 def test_on_empty_feeds(spark, tiny_landing, tmp_path, name):
     write_empty_copy(tiny_landing, tmp_path)

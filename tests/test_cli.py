@@ -5,6 +5,8 @@ import json
 import pytest
 
 from celeiro.cli import main
+from celeiro.lakehouse import tables
+from celeiro.plans.tracking import CROP_LOADS
 from celeiro.sources import feeds
 from tests.support import land
 
@@ -68,3 +70,15 @@ def test_updates_and_streams_write_under_the_root(celeiro, spark, tiny_landing,
     assert celeiro("update", "dim_crop", tiny_landing, tmp_path / "lake")[0] == 0
     assert celeiro("stream", "feed-health", tmp_path / "inbox", tmp_path / "lake")[0] == 0
     assert {"dim_cultura", "auditoria_precos"} <= {folder.name for folder in (tmp_path / "lake").iterdir()}
+
+
+def test_a_lakehouse_gains_a_crop_is_compacted_and_checked(celeiro, lake, frame, tmp_path):
+    for load in CROP_LOADS:
+        land(tmp_path, load.feed, [{"cultura": "Soja"}, {"cultura": "Arroz"}] * (load.feed is feeds.PESTICIDES))
+    assert celeiro("ingest", tmp_path, lake.root, "--sources", "agrofit", "--reconcile")[0] == 0
+    assert "arroz" in celeiro("track", tmp_path, lake.root, "arroz")[1]
+    assert celeiro("compact", lake.root, "fato_agrofit")[0] == 0
+    assert (len(list(lake.folder(tables.PESTICIDES).data_files())), lake.read(tables.PESTICIDES).count()) == (1, 2)
+    assert celeiro("integrity", lake.root)[0] == 0
+    lake.append(tables.VEGETATION, frame([(9, 2020, None, None, "ndvi")], tables.VEGETATION.ddl))
+    assert celeiro("integrity", lake.root)[0] == 1

@@ -5,14 +5,21 @@ from pathlib import Path
 
 import pytest
 
+from celeiro.errors import UnknownKeyError
 from celeiro.lakehouse import tables
 from celeiro.lakehouse.star import StoredStar
 from celeiro.lakehouse.store import write_table
+from celeiro.plans import load
+from celeiro.plans.dimensions import dim_crop, dim_municipality_backfill
 from celeiro.plans.ingest import ingest
+from celeiro.plans.landed import LandedStar
 from celeiro.plans.run_report import ingest_audit, read_metrics
+from celeiro.plans.tracking import CROP_LOADS, track_crops
+from celeiro.reports.dossier import input_dossier
+from celeiro.reports.viability import viability_of
 from celeiro.sources import feeds
 from celeiro.sources.feeds import Landing
-from tests.support import land, municipality, query_duckdb, rows_of
+from tests.support import assert_same_rows, land, municipality, query_duckdb, rows_of
 
 FIELD = {"especie": "Soja", "municipio": "Sorriso", "uf": "MT", "area": "1"}
 
@@ -92,3 +99,72 @@ def test_a_run_killed_inside_a_write_restarts_cleanly(spark, lake, tiny_landing,
     expected = query_duckdb(sql["etl_climate_risk"], tiny_landing)
     assert rows_of(StoredStar(lake).fact(tables.RISKS), *expected.column_names) == rows_of(expected)
     assert rows_of(lake.read(tables.MUNICIPALITIES)) == ids
+
+
+def test_extending_the_dimensions_changes_no_later_load_or_report(spark, lake, sample_landing):
+    def matched_by_name() -> list:
+        ingest(Landing(spark, sample_landing), lake, ["sigef", "fertilizantes"])
+        facts = (tables.SEED_FIELDS, tables.SEED_RESERVES, tables.FERTILISER_SITES)
+        return [rows_of(lake.read(fact)) for fact in facts]
+
+    first, root = matched_by_name(), str(lake.root)
+    assert not dim_municipality_backfill(spark, sample_landing, root).where("length(codigo_ibge) < 7").isEmpty()
+    assert dim_crop(spark, sample_landing, root).count() > 5
+    assert matched_by_name() == first
+    assert input_dossier(spark, root).count() == 5
+    with pytest.raises(UnknownKeyError):
+        viability_of(StoredStar(lake), "arroz", "MT", 2023)
+
+
+def test_tracking_further_crops_adds_their_history_and_touches_no_stored_file(spark, lake, tiny_landing):
+    def stored_files() -> set:
+        return {(table, file) for table in tables.DIMENSIONS + tables.FACTS for file in lake.folder(table).data_files()}
+
+    landing = Landing(spark, tiny_landing)
+    ingest(landing, lake)
+    before = stored_files()
+    counts = track_crops(landing, lake, ["Aveia", "arroz"])
+    grown = counts.where("rows_after > rows_before")
+    assert rows_of(grown.select("cultura", "id_cultura", "rows_before").distinct()) == [
+        ("arroz", 7, 0),
+        ("aveia", 6, 0),
+    ]
+    after, star = stored_files(), StoredStar(lake)
+    assert before < after and counts.count() == 9 * 7
+    from_scratch = LandedStar(landing, star.tracked_crops)
+    for table in (own.table for own in CROP_LOADS):
+        assert_same_rows(rows_of(star.fact(table)), rows_of(from_scratch.fact(table)))
+    track_crops(landing, lake, ["arroz"])
+    assert stored_files() == after
+
+
+def test_every_raw_row_is_accounted_for_and_a_lost_one_is_reported(spark, lake, tmp_path, monkeypatch):
+    land(tmp_path, feeds.DIRECTORY, [municipality("5100001", "Sorriso")])
+    # The last line has one field too many on purpose.
+    zoning = ["nome_cultura;geocodigo;dec1;dec2", "Soja;5100001;20;30", ";5100001;20", "Arroz;1", "Arroz;1;20"]
+    (tmp_path / "zarc_riscos").mkdir()
+    (tmp_path / "zarc_riscos" / "all.csv").write_text("\n".join([*zoning, "Soja;1;20", "Soja;5100001;20;20;20"]))
+    land(tmp_path, feeds.VEGETATION, [{"codigo_ibge": "5100001", "ano": year} for year in ("2020", "2020", "2021")])
+
+    def run():
+        return ingest(Landing(spark, str(tmp_path)), lake, ["zarc", "ndvi"], reconcile=True)
+
+    report = run()
+    assert rows_of(report.reconciliation(spark)) == [
+        ("fato_ndvi_satelite", 3, 0, 0, 0, 0, 1, 2, 2),
+        ("fato_risco_zarc", 6, 1, 2, 1, 1, 0, 1, 2),
+    ]
+    saved = json.loads(Path(str(lake.run_log), "status", f"{report.run_id}.json").read_text("utf-8"))
+    assert saved["warnings"] == ["fato_risco_zarc: 1 record(s) could not be read"]
+    assert saved["sources"][1]["accounts"][0]["superseded_rows"] == 1
+
+    store = lake.replace
+    monkeypatch.setattr(lake, "replace", lambda table, rows: store(table, rows.limit(1)))
+    assert run().outcomes[1].warnings == ["fato_ndvi_satelite: the row counts do not add up"]
+
+
+def test_whole_rows_are_fetched_for_the_quarantine_only_if_one_is_bad(spark, lake, tmp_path, monkeypatch):
+    land(tmp_path, feeds.DIRECTORY, [municipality("5100001", "Sorriso")])
+    land(tmp_path, feeds.ZONING, [{"nome_cultura": "Soja", "geocodigo": "5100001", "dec1": "20"}])
+    monkeypatch.delattr(load.FactLoad, "bad_rows")
+    assert ingest(Landing(spark, str(tmp_path)), lake, ["zarc"]).status == "SUCCESS"

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,13 +13,15 @@ from celeiro.errors import SPARK_ERRORS
 from celeiro.filesystem import StoragePath
 from celeiro.lakehouse import tables
 from celeiro.lakehouse.catalog import Catalog
+from celeiro.lakehouse.compaction import compact
 from celeiro.lakehouse.incremental import append_once, insert_absent, merge_newest
+from celeiro.lakehouse.integrity import check_integrity
 from celeiro.lakehouse.manifest import check_lakehouse
 from celeiro.lakehouse.tables import Table
 from celeiro.session import scratch_folder, scratch_scope
 from tests.support import rows_of
 
-READINGS = Table("leituras", "part int, key string, version int", partition="part")
+READINGS = Table("leituras", "part int, key string, version int", partition="part", key=("key",))
 WHOLE_READINGS = dataclasses.replace(READINGS, replaced_whole=True)
 
 
@@ -78,15 +81,55 @@ def test_dimension_rows_and_ids_never_change(lake, frame):
     assert rows_of(lake.read(tables.MAINTAINERS)) == [(1, "B", "x"), (2, "A", "x"), (3, "C", "x")]
 
 
-def test_an_append_stopped_between_two_files_is_finished_not_repeated(lake, readings, monkeypatch):
-    rows, move = readings((1, "a", 1), (1, "a", 1), (2, "b", 1)), StoragePath.move_to
+def files_of(lake, table: Table) -> set[str]:
+    return set(lake.folder(table).data_files())
+
+
+def test_a_merge_keeps_the_newest_and_rewrites_only_where_it_wins(lake, readings):
+    def merge(*rows) -> set[str]:
+        before = files_of(lake, READINGS)
+        merge_newest(lake, READINGS, readings(*rows), ["version"])
+        return {file.partition("/")[0] for file in before ^ files_of(lake, READINGS)}
+
+    merge((1, "a", 5), (1, "b", 5), (2, "c", 5))
+    batch = [(1, "a", 4), (1, "b", 6), (1, "b", 7), (1, "d", 1), (2, "c", 4)]
+    assert merge(*batch) == {"part=1"}
+    assert merge(*batch) == merge() == set()
+    assert rows_of(lake.read(READINGS)) == [(1, "a", 5), (1, "b", 7), (1, "d", 1), (2, "c", 5)]
+    assert not (lake.run_log / "swaps").holds_data()
+
+
+def test_a_batch_for_one_place_leaves_the_other_buckets_alone(spark, lake):
+    table = Table("dias", "part int, id int, version int", partition="part", bucketed_by="id", key=("part", "id"))
+    everywhere = spark.range(4 * tables.IDS_PER_BUCKET).selectExpr("1 AS part", "int(id)", "1 AS version")
+    lake.replace(table, everywhere)
+    before, one_place = files_of(lake, table), everywhere.where("id = 1200").withColumn("version", F.lit(2))
+    assert merge_newest(lake, table, one_place, ["version"]) == ["part=1/balde=2"]
+    assert {file.rpartition("/")[0] for file in before ^ files_of(lake, table)} == {"part=1/balde=2"}
+    assert rows_of(lake.read_ids(table, "id", [1200, 7])) == [(1, 7, 1), (1, 1200, 2)]
+    assert lake.read(table).count() == everywhere.count()
+
+
+@pytest.fixture
+def dying_after_one_move(monkeypatch):
+    move = StoragePath.move_to
 
     def move_one_and_stop(file: StoragePath, target: StoragePath) -> None:
         move(file, target)
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoragePath, "move_to", move_one_and_stop)
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(StoragePath, "move_to", move_one_and_stop)
+            yield
+
+    return block
+
+
+def test_an_append_stopped_between_two_files_is_finished_not_repeated(lake, readings, dying_after_one_move):
+    rows = readings((1, "a", 1), (1, "a", 1), (2, "b", 1))
+    with dying_after_one_move():
         append_once(lake, READINGS, rows, "monday")
     assert 0 < lake.read(READINGS).count() < 3
     for _ in range(2):
@@ -94,33 +137,43 @@ def test_an_append_stopped_between_two_files_is_finished_not_repeated(lake, read
     assert rows_of(lake.read(READINGS)) == rows_of(rows)
 
 
-def test_a_merge_keeps_the_newest_and_rewrites_only_what_it_touches(lake, readings):
-    def merge(*rows) -> list:
-        return merge_newest(lake, READINGS, readings(*rows), ["key"], ["version"])
-
-    merge((1, "a", 5), (1, "b", 5), (2, "c", 5))
-    untouched = list((lake.folder(READINGS) / "part=2").data_files())
-    assert merge((1, "a", 4), (1, "b", 6), (1, "b", 7), (1, "d", 1)) == [1]
-    assert merge() == []
-    assert rows_of(lake.read(READINGS)) == [(1, "a", 5), (1, "b", 7), (1, "d", 1), (2, "c", 5)]
-    assert list((lake.folder(READINGS) / "part=2").data_files()) == untouched
-    assert not lake.run_log.holds_data()
-
-
-def test_a_merge_that_dies_while_swapping_a_partition_loses_nothing(lake, readings, monkeypatch):
+def test_a_merge_that_dies_while_swapping_a_partition_loses_nothing(lake, readings, dying_after_one_move):
     lake.replace(READINGS, readings((1, "old", 1)))
-    swap = lake.replace_partitions
+    with dying_after_one_move():
+        merge_newest(lake, READINGS, readings((1, "new", 1)), ["version"])
+    merge_newest(lake, READINGS, readings((2, "other", 1)), ["version"])
+    assert rows_of(lake.read(READINGS), "key") == [("new",), ("old",), ("other",)]
 
-    def lose_the_old_rows_and_stop(table: Table, rows) -> None:
-        swap(table, rows.where("key = 'new'"))
-        raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(lake, "replace_partitions", lose_the_old_rows_and_stop)
-        merge_newest(lake, READINGS, readings((1, "new", 1)), ["key"], ["version"])
-    merge_newest(lake, READINGS, readings((2, "other", 1)), ["key"], ["version"])
-    assert rows_of(lake.read(READINGS), "key") == [("new",), ("old",), ("other",)]
-    assert merge_newest(lake, READINGS, readings(), ["key"], ["version"]) == []
+def test_a_stopped_compaction_is_finished_and_a_finished_one_rewrites_nothing(lake, readings, dying_after_one_move):
+    for chunk in range(3):
+        lake.append(READINGS, readings((1, "a", chunk), (1, "a", chunk), (2, None, chunk)))
+    rows = rows_of(lake.read(READINGS))
+    with dying_after_one_move():
+        compact(lake, READINGS)
+    assert rows_of(compact(lake, READINGS), "part", "files_after") == [(1, 1), (2, 1)]
+    files = files_of(lake, READINGS)
+    compact(lake, READINGS)
+    assert (files_of(lake, READINGS), rows_of(lake.read(READINGS))) == (files, rows)
+
+
+def test_compaction_aims_at_the_target_size(spark, lake):
+    rows = spark.range(0, 24_000, 1, 24).selectExpr("1 AS part", "md5(string(id)) AS key", "1 AS version")
+    lake.append(READINGS, rows)
+    [(_, files_before, files_after, bytes_before, _)] = rows_of(compact(lake, READINGS, target_bytes=150_000))
+    assert (files_before, files_after) == (24, -(-bytes_before // 150_000))
+
+
+def test_the_integrity_check_names_missing_ids_and_repeated_keys(lake, frame, sample_lake):
+    assert check_integrity(sample_lake).passed
+    lake.append(tables.MUNICIPALITIES, frame([(1, "5100001", None, None, None, "ibge")], tables.MUNICIPALITIES.ddl))
+    seasons = [(1, 2020), (1, None), (1, None), (1, None), (2, 2020), (2, 2021), (None, 2020)]
+    lake.append(tables.VEGETATION, frame([(*key, None, None, "ndvi") for key in seasons], tables.VEGETATION.ddl))
+    report = check_integrity(lake)
+    assert not report.passed
+    assert rows_of(report.summary.where("n_rows > 0 OR NOT passed")) == [("fato_ndvi_satelite", 7, 0, 2, 0, 2, False)]
+    found = dict(rows_of(report.findings, "value", "n_rows"))
+    assert found == {'{"id_municipio":1,"ano":null}': 3, '{"id_municipio":2}': 2}
 
 
 def test_the_catalog_exposes_only_readable_folders_with_plain_names(lake, readings):

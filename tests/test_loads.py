@@ -136,7 +136,8 @@ def test_late_answers_merge_into_a_bulk_loaded_fact(spark, lake, tmp_path):
     weather.etl_weather(spark, str(tmp_path), str(lake.root))
     land(tmp_path / "late", feeds.WEATHER, [answer(4, ["2024-01-01"], [2.0]), answer(6, ["2024-01-02"], [None])])
     star = StoredStar(lake)
-    assert weather.merge_answers(star, Landing(spark, str(tmp_path / "late")).read(feeds.WEATHER)) == [202401]
+    late = Landing(spark, str(tmp_path / "late")).read(feeds.WEATHER)
+    assert weather.merge_answers(star, late) == ["ano_mes=202401/balde=0"]
     assert [rain for _, rain in rows_of(star.fact(tables.WEATHER), "data", "precipitacao_total_mm")] == [1.0, 1.0, None]
 
 

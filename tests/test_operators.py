@@ -12,11 +12,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from celeiro.operators import paging
+from celeiro.operators import paging, spatial
 from celeiro.operators.components import connected_components
 from celeiro.operators.frames import computed_once, materialise
 from celeiro.operators.intervals import sum_over_spans
-from celeiro.operators.joins import as_of_join, lookup, skew_join, with_group_totals
+from celeiro.operators.joins import as_of_join, lookup, skew_join, tiled_join, with_group_totals
 from celeiro.operators.medians import exact_median
 from celeiro.operators.paging import Page, all_pages, paginate, where_given
 from celeiro.operators.ranking import as_ranked_list, first_per_key, modal_value, number_rows, smallest_distinct
@@ -89,7 +89,7 @@ def test_lookup_gives_the_same_rows_broadcast_or_salted(frame, configure, how):
 
 def test_a_salted_lookup_spreads_a_hot_key(spark, configure):
     configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16})
-    joined = lookup(hot_rows(spark, 30_000), spark.range(997).toDF("key"), ["key"])
+    joined = lookup(hot_rows(spark, 30_000), spark.range(997).toDF("key"), ["key"], spread_by=["id"])
     assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 4_000
 
 
@@ -277,3 +277,30 @@ def test_jaccard_join_misses_no_pair(frame, threshold, min_size):
     ]
     rows = frame([(item, token) for item, tokens in enumerate(sets) for token in tokens] * 2, "item int, token int")
     assert_same_rows(rows_of(jaccard_pairs(rows, "item", ["token"], threshold, min_size)), expected)
+
+
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_the_pairs_of_thousands_of_identical_sets_come_from_many_tasks(spark):
+    rows = spark.range(3000).withColumn("token", F.explode(F.sequence(F.lit(1), F.lit(5))))
+    pairs = jaccard_pairs(rows, "id", ["token"], 0.8)
+    counts = rows_per_task(pairs)
+    assert sum(counts) == 3000 * 2999 // 2 and max(counts) < sum(counts) / 3
+    assert rows_of(pairs.where("a = 2997 OR b = 1"), "a", "b") == [(0, 1), (2997, 2998), (2997, 2999)]
+
+
+def test_two_dense_cubes_that_are_barely_apart_are_compared_in_many_tasks(frame, monkeypatch):
+    compared = []
+
+    def recording_join(left, right, on, left_id, right_id, *how):
+        compared.extend(rows_per_task(tiled_join(left, right, on, left_id, right_id)))
+        return tiled_join(left, right, on, left_id, right_id, *how)
+
+    monkeypatch.setattr(spatial, "tiled_join", recording_join)
+    # Two parallel diagonals 30.2 km apart, whose bounding boxes come much closer than that.
+    places = [(side, 0.192 * side + k / 1e4, 0.192 * side + 0.1 - k / 1e4) for side in (0, 1) for k in range(1000)]
+    clusters = proximity_clusters(frame(places, "side int, latitude double, longitude double"), [], 30)
+    assert [count for *_, count in rows_of(clusters.groupBy("cluster").count())] == [1000, 1000]
+    assert sum(compared) > 500_000 and max(compared) < sum(compared) / 2

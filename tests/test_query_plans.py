@@ -7,10 +7,12 @@ import re
 import pytest
 
 from celeiro.analytics.prices import price_spreads
+from celeiro.analytics.seeds import saved_seed_share
 from celeiro.lakehouse import tables
 from celeiro.lakehouse.star import StoredStar
 from celeiro.plans.landed import open_star
 from celeiro.reports import listings
+from celeiro.reports.profiles import climate_summaries, prevailing_risks
 from celeiro.reports.viability import viability_of
 from tests.support import executed_plan
 
@@ -71,3 +73,23 @@ def test_a_dimension_that_a_job_does_not_use_is_not_joined(spark, sample_lake, c
     joins = [line for line in executed_plan(price_spreads(spark, str(sample_lake.root))).splitlines() if "Join" in line]
     assert joins
     assert not any("id_municipio" in join for join in joins)
+
+
+@pytest.mark.parametrize(("table", "reduce"), [(tables.RISKS, prevailing_risks), (tables.WEATHER, climate_summaries)])
+def test_a_stored_fact_is_aggregated_before_it_is_shuffled_or_named(sample_lake, configure, table, reduce):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    above_the_scan = executed_plan(StoredStar(sample_lake).reduced(table, reduce)).partition(table.name)[0]
+    assert "Join [id_municipio" in above_the_scan
+    assert "HashAggregate" in above_the_scan.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_a_salted_join_does_not_widen_the_scan(spark, sample_lake, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = executed_plan(saved_seed_share(spark, str(sample_lake.root)))
+    assert not any(re.search("especie|cultivar_raw|area_", read) for read in scans_of(plan, "fato_sigef", "ReadSchema"))
+
+
+@pytest.mark.parametrize(("table", "feed"), [(tables.RISKS, "zarc_riscos"), (tables.WEATHER, "clima_respostas")])
+def test_one_place_is_picked_from_a_landed_feed_before_its_rows_are_multiplied(spark, tiny_landing, table, feed):
+    plan = executed_plan(open_star(spark, tiny_landing).fact(table, "5100000"))
+    assert all("5100000" in filters for filters in scans_of(plan, feed, "DataFilters"))

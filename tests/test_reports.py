@@ -18,7 +18,13 @@ from celeiro.reports.application import application_window_of, rate_months
 from celeiro.reports.dossier import compile_dossiers, dossier_of
 from celeiro.reports.estimates import audit_of, grade_forecasts
 from celeiro.reports.lookups import get_crop, get_municipality
-from celeiro.reports.profiles import answer_profile_requests, describe_harvests, profile_of
+from celeiro.reports.profiles import (
+    answer_profile_requests,
+    climate_summaries,
+    describe_harvests,
+    prevailing_risks,
+    profile_of,
+)
 from celeiro.reports.viability import value_harvests, viability_of
 from celeiro.sources import feeds
 from tests.support import assert_same_rows, land, query_duckdb, rows_of
@@ -52,7 +58,7 @@ def test_crop_failure_risk_ties_and_climate_summaries(frame):
         [("a", day, 2.67, None, 1), ("a", day, 2.68, None, 2), ("b", day, None, None, 9)],
         "codigo_ibge string, data date, temp_media_c double, umidade_media double, precipitacao_total_mm double",
     )
-    profiles = describe_harvests(harvests, risks, weather).orderBy("codigo_ibge").collect()
+    profiles = sorted(describe_harvests(harvests, prevailing_risks(risks), climate_summaries(weather)).collect())
     assert [row.ocorreu_quebra_safra for row in profiles] == [True, False, True, None, None]
     assert [row.risco_zarc_predominante for row in profiles[:2]] == ["20", None]
     assert [row.resumo_climatico for row in profiles[:2]] == [(2.68, None, 3.0), None]
@@ -107,7 +113,7 @@ def test_rain_limits_and_supply_tiers(frame):
     ]
     weather = frame(
         [(str(n), 202401, "x", str(n), case[0]) for n, case in enumerate(cases)],
-        "codigo_ibge string, ano_mes int, nome_municipio string, uf_municipio string, precipitacao_total_mm double",
+        "codigo_ibge string, ano_mes int, nome string, uf string, rain double",
     )
     sites = frame(
         [(str(n), "Inativo") for n, case in enumerate(cases) for _ in range(case[1])] + [("5", "Cancelado")],

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
 import gzip
 import json
@@ -45,16 +44,18 @@ def landing(spark, tmp_path) -> Landing:
 @pytest.mark.parametrize("multiline", [False, True])
 def test_long_lines_are_skipped_and_short_ones_padded_whatever_is_selected(put, folder, multiline):
     lines = ["a;b;c", "1;x;y", "2;x", '3;"x;""y"";z;"', "4;x;y;z", "5;x;y;", "6;;;;z", "7;;;", "8;;", '9;5" pipe']
-    put("export.csv", "\n".join(lines))
-    rows = read_delimited(folder, dataclasses.replace(csv_feeds.SEMICOLON_UTF8, multiline=multiline))
+    quoted = "x\ny" if multiline else "x y"
+    put("export.csv", "\n".join([*lines, f'0;"{quoted}"']))
+    rows = read_delimited(folder, csv_feeds.SEMICOLON_UTF8)
     assert rows_of(rows) == [
+        ("0", quoted, None),
         ("1", "x", "y"),
         ("2", "x", None),
         ("3", 'x;"y";z;', None),
         ("8", None, None),
         ("9", '5" pipe', None),
     ]
-    assert rows.count() == len(rows.select("b").collect()) == 5
+    assert rows.count() == len(rows.select("b").collect()) == 6
 
 
 def test_a_long_line_fails_a_dialect_that_does_not_skip(put, folder):
@@ -163,7 +164,7 @@ def test_directory_arrays(put, landing):
 
 
 def test_harvest_arrays_lose_their_labels_and_gain_the_crop(put, landing):
-    labels = {"D1C": "Município (Código)", "V": "Valor"}
+    labels = {"D1C": "Município (Código)", "D1N": "Município", "D2N": "Variável", "D3N": "Ano", "V": "Valor"}
     put("pam_valores/feijão/2023.json", json.dumps([labels, {"D1C": "5100001", "V": "-"}, {"V": "3"}]))
     put("pam_valores/cultura=soja/2023.json", json.dumps([labels]))
     assert rows_of(landing.read(feeds.HARVESTS), "cultura_raw", "d1c", "v") == [
