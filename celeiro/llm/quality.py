@@ -20,6 +20,7 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 SCORE_STEPS = 1000
+MIN_GOOD_ROWS = 32
 LEAST_FEATURE_WEIGHT = 0.2
 # Scores above this are anomalous by the forest's own convention. It holds where no labels say better.
 UNCALIBRATED_THRESHOLD = 0.6
@@ -97,16 +98,18 @@ def calibrate(histogram: Sequence[tuple[int, bool, int]], max_good_loss: float)
 
 
 def _grow(sample: pa.Table, trees: int, rows_per_tree: int) -> IsolationForest:
-    """Junk comes in crowds that would hide each other, so rows known to be bad are left out of the trees.
+    """Junk comes in crowds that would hide each other, so the trees grow on good rows if enough are known.
 
-    They still count in how often a statistic is split on: the more they differ in it from the rest, the more often.
+    Bad rows count in how often a statistic is split on: the more of them are unusual in it, the more often.
     """
-    points, is_bad = _features(sample), ~np.asarray(sample["good"].fill_null(True))
+    points = _features(sample)
+    is_good, is_bad = np.asarray(sample["good"].fill_null(False)), ~np.asarray(sample["good"].fill_null(True))
+    ordinary = points[is_good if is_good.sum() >= MIN_GOOD_ROWS else ~is_bad]
     weights = np.full(points.shape[1], LEAST_FEATURE_WEIGHT)
-    if is_bad.any() and not is_bad.all():
-        low, high = np.quantile(points[~is_bad], [0.01, 0.99], axis=0)
+    if is_bad.any() and len(ordinary):
+        low, high = np.quantile(ordinary, [0.01, 0.99], axis=0)
         weights += ((points[is_bad] < low) | (points[is_bad] > high)).mean(axis=0)
-    return IsolationForest.grow(points[~is_bad], trees, rows_per_tree, weights)
+    return IsolationForest.grow(ordinary, trees, rows_per_tree, weights)
 
 
 def _step() -> Column:
