@@ -23,6 +23,8 @@ from celeiro.llm.tokenizer import tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+# A licence template whose words are more scattered than this has met them by chance.
+MIN_ADJACENCY = 0.8
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +100,7 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
 
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names or quotes. The score is the best containment of a template."""
+    notices = F.filter("matches", lambda match: match["adjacency"] >= MIN_ADJACENCY)
     return scan_licenses(read_documents(spark, folder)).select(
         "doc_id",
         "n_words",
@@ -105,8 +108,8 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min("mentions.start").alias("first_word"),
         F.array_max("mentions.start").alias("last_word"),
         _listed(F.col("mentions.label")).alias("base_labels"),
-        _listed(F.concat("mentions.label", "matches.label")).alias("labels"),
-        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
+        _listed(F.concat("mentions.label", notices["label"])).alias("labels"),
+        F.coalesce(F.array_max(notices["containment"]), F.lit(0.0)).alias("score"),
     )
 
 

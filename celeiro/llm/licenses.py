@@ -53,6 +53,9 @@ TEMPLATES = (
     ("all-rights-reserved", "All rights reserved"),
 )
 
+_INDEX_ENTRY = """token int, template_left int, template int, label string, template_tokens array<int>, required int,
+    word_pairs array<string>"""
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold_percent: int = 90, stride: int = 24
@@ -61,8 +64,9 @@ def scan_licenses(
 
     A mention has ``start`` (a word number from 0) and ``label``. A match is a block that holds at least
     ``threshold_percent`` of a template's distinct words: ``start``, ``label``, ``template`` (its position in the
-    list) and ``containment``. Both lists are sorted, and empty for an empty text. A block of twice ``stride`` words
-    starts every ``stride`` words, a stride being at least the longest template, so each notice lies whole in one.
+    list), ``containment``, and ``adjacency``, the share of the template's word pairs that stand side by side there
+    too. Both lists are sorted, and empty for an empty text. A block of twice ``stride`` words starts every
+    ``stride`` words, a stride being at least the longest template, so each notice lies whole in one.
     """
     spelt = [re.findall(WORD, text.lower()) for _, text in templates]
     if not spelt or not all(spelt):
@@ -84,10 +88,9 @@ def scan_licenses(
 
     index = _prefix_index([label for label, _ in templates], spelt, order, threshold_percent)
     blocks = _blocks(texts, stride, order, prefix_tokens=sorted({order[entry[0]] for entry in index}))
-    ddl = "token int, template_left int, template int, label string, template_tokens array<int>, required int"
-    matches = _join(blocks, small_table(docs.sparkSession, index, ddl)).groupBy(*ROW_KEY)
-    match = F.struct("start", "label", "template", "containment")
-    matches = matches.agg(F.sort_array(F.collect_set(match)).alias("all"))
+    match = F.struct("start", "label", "template", "containment", "adjacency")
+    joined = _join(blocks, small_table(docs.sparkSession, index, _INDEX_ENTRY))
+    matches = joined.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(match)).alias("all"))
     found = summaries.join(matches, ROW_KEY, "left")
     return found.select("doc_id", "n_words", "mentions", F.coalesce("all", F.array()).alias("matches"))
 
@@ -109,7 +112,8 @@ def _prefix_index(labels: list[str], spelt: list[list[str]], order: list[str], t
         tokens = sorted({number[word] for word in words})
         required = max(-(-threshold_percent * len(tokens) // 100), 1)
         prefix = tokens[: len(tokens) - required + 1]
-        rows += [(token, len(tokens) - place, template, label, tokens, required) for place, token in enumerate(prefix)]
+        pairs = [f" {' '.join(words[start : start + 2])} " for start in range(max(len(words) - 1, 1))]
+        rows += [(token, len(tokens) - k, template, label, tokens, required, pairs) for k, token in enumerate(prefix)]
     return rows
 
 
@@ -124,7 +128,7 @@ def _blocks(texts: DataFrame, stride: int, order: list[str], prefix_tokens: list
     blocks = texts.where(promising).select(*ROW_KEY, F.inline_outer(cut)).where(promising)
     in_order = F.array_intersect(F.lit(order), "words")
     numbers = F.transform(in_order, lambda token: (F.array_position(F.lit(order), token) - 1).cast("int"))
-    return computed_once(blocks.select(*ROW_KEY, "start", numbers.alias("tokens")), "tokens")
+    return computed_once(blocks.select(*ROW_KEY, "start", "words", numbers.alias("tokens")), "tokens")
 
 
 def _join(blocks: DataFrame, index: DataFrame) -> DataFrame:
@@ -134,4 +138,7 @@ def _join(blocks: DataFrame, index: DataFrame) -> DataFrame:
     enough_left = F.least(F.size("tokens") - F.col("place"), "template_left") >= required
     candidates = lookup(probes, index, ["token"]).where(long_enough & enough_left)
     verified = candidates.where(F.size(shared) >= required)
-    return verified.withColumn("containment", F.size(shared) / F.size("template_tokens"))
+    spelt = F.concat_ws(" ", F.lit(""), "words", F.lit(""))
+    adjacent = F.filter("word_pairs", lambda pair: F.contains(spelt, pair))
+    scored = verified.withColumn("containment", F.size(shared) / F.size("template_tokens"))
+    return scored.withColumn("adjacency", F.size(adjacent) / F.size("word_pairs"))

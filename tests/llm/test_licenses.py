@@ -50,13 +50,13 @@ def test_the_filters_lose_no_block_that_meets_the_threshold(corpus, percent):
                 if 100 * (shared := len(wanted & set(words[start : start + 16]))) >= percent * len(wanted):
                     expected[doc_id, start, label, number, shared / len(wanted)] += 1
     found = scan_licenses(corpus(rows), templates, percent, stride=8).select("doc_id", F.inline("matches"))
-    assert expected and tally(found) == expected
+    assert expected and tally(found.drop("adjacency")) == expected
 
 
 def test_notices_are_labelled_across_lines_and_despite_an_edit(spark, folder_of):
     edited = "# Redistribution and use in source and binary forms,\n# with or without changes, are permitted"
     rows = [(n, f"{prose(n, n)}\n{edited}\n{prose(n, 30)}") for n in range(60)]
-    rows += [(100, "Licensed under CC BY-NC 4.0. See the MIT license."), (101, "the rights of all under the law")]
+    rows += [(100, "Licensed under CC BY-NC 4.0. See the MIT license."), (101, "seats reserved for all with rights")]
     expected = Counter({("bsd", 12 / 13): 60, ("cc-by-nc,mit", 1.0): 1, ("", 0.0): 1})
     assert tally(license_report(spark, folder_of(rows)), "labels", "score") == expected
 
