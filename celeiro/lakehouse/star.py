@@ -73,6 +73,10 @@ class Star(ABC):
         """
         return reduce(self.fact(table, codigo_ibge))
 
+    def rereadable(self, rows: DataFrame) -> DataFrame:
+        """A small selection from a fact, in a form that is cheap to read twice."""
+        return rows
+
     def best_feed(self, table: Table, preferred: str, fallback: str) -> DataFrame:
         """One feed of a fact whose two feeds overlap, so that nothing is counted twice."""
         rows = self.fact(table)

@@ -11,6 +11,7 @@ from celeiro.functions.crops import TRACKED_CROPS
 from celeiro.lakehouse.star import Star, StoredStar, named_columns
 from celeiro.lakehouse.store import Lakehouse
 from celeiro.lakehouse.tables import DIMENSIONS, Table
+from celeiro.operators.frames import materialise
 from celeiro.operators.paging import where_given
 from celeiro.operators.ranking import first_per_key
 from celeiro.plans import cultivars, harvests, inputs, markets, seeds, vegetation, weather, zoning
@@ -57,6 +58,9 @@ class LandedStar(Star):
             raw = where_given(raw, (municipality_code(load.place_code), codigo_ibge))
         return where_given(load.fact_rows(raw, self), ("codigo_ibge", codigo_ibge)).select(*named_columns(table))
 
+    def rereadable(self, rows: DataFrame) -> DataFrame:
+        return materialise(rows, "selection")
+
 
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The star schema in ``folder``, which is either the root of a lakehouse or a landing folder."""

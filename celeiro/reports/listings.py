@@ -100,7 +100,7 @@ def weather_page(
     """Daily weather; both ends of the date range are included."""
     rows = _days_between(star.fact(tables.WEATHER, as_text(codigo_ibge)), data_inicio, data_fim)
     listed = rows.select("data", "precipitacao_total_mm", "temp_media_c", "umidade_media", *_place())
-    return paginate(listed, page, "id_meteo")
+    return paginate(star.rereadable(listed) if as_text(codigo_ibge) else listed, page, "id_meteo")
 
 
 def climate_risk_page(
@@ -114,7 +114,7 @@ def climate_risk_page(
     risks = star.fact(tables.RISKS, as_text(codigo_ibge))
     rows = where_given(risks, ("cultura", as_crop(cultura)), ("tipo_solo", as_text(id_solo)))
     listed = rows.select("periodo_plantio", "tipo_solo", "risco_climatico", "cultura", *_place("municipio"))
-    return paginate(listed, page, "posicao")
+    return paginate(star.rereadable(listed) if as_text(codigo_ibge) else listed, page, "posicao")
 
 
 def export_weather_pages(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
