@@ -22,8 +22,9 @@ def period_number(name: ColumnOrName) -> Column:
     """The period that a name such as ``dec7``, ``dec07`` or ``decendio_7`` ends with; null unless it is 1 to 36."""
     name = as_column(name)
     # Nearly all names are the prefix and a number, which spares them the regular expression.
-    plain = F.substring(name, len(PERIOD_PREFIX) + 1, F.length(name)).try_cast("int")
-    number = F.coalesce(plain, F.regexp_extract(name, r"[0-9]+\z", 0).try_cast("int"))
+    rest = F.substring(name, len(PERIOD_PREFIX) + 1, 3)
+    digits = F.when(rest.between("0", "99") & (F.length(rest) < 3), rest)
+    number = F.coalesce(digits, F.regexp_substr(name, F.lit(r"[0-9]+\z"))).try_cast("int")
     return F.when(number.between(1, PERIODS_PER_YEAR), number)
 
 

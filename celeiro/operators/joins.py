@@ -76,7 +76,8 @@ def tiled_join(
     """An inner or semi join for keys with many rows on both sides, whose work is the product of the two.
 
     Adaptive execution splits by input bytes and so misses these. Here each side of a key is cut by its id into
-    blocks of about ``TILE_ROWS``, and every pair of blocks is dealt out on its own.
+    blocks of about ``TILE_ROWS``, and every pair of blocks is dealt out on its own. A semi join therefore gives a
+    row once for each block in which it has a match.
     """
     sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
     in_blocks = (F.ceil(F.count_if(side) / TILE_ROWS) for side in (F.col("_is_left"), ~F.col("_is_left")))

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celeiro.lakehouse.incremental import append_once, finish_appends
 from celeiro.lakehouse.star import StoredStar
 from celeiro.lakehouse.store import Lakehouse
+from celeiro.lakehouse.tables import CROPS
 from celeiro.operators.frames import materialise, union_by_name
+from celeiro.plans.ingest import ingest
 from celeiro.plans.landed import LOADS
 from celeiro.plans.load import Delivery, new_run_id, prepare_dimensions
 from celeiro.session import run_concurrently
 from celeiro.sources.feeds import Landing
 
 CROP_LOADS = tuple(load for load in LOADS if "id_cultura" in load.table.ddl)
+# The staples that the feeds cover beyond the five crops of a new lakehouse.
+FURTHER_CROPS = ("aveia", "arroz", "feijao")
 _DELIVERY_PREFIX = "new-crops-"
 
 
@@ -53,6 +57,16 @@ def track_crops(landing: Landing, lake: Lakehouse, crops: Sequence[str]) -> Data
     )
 
 
+def add_tracked_crops(
+    spark: SparkSession, landing: str, root: str | None = None, crops: Sequence[str] = FURTHER_CROPS
+) -> DataFrame:
+    """``track_crops`` in ``root``, by default scratch storage. If no lakehouse is there yet, it is built first."""
+    landed, lake = Landing(spark, landing), Lakehouse(spark, root)
+    if not lake.holds(CROPS):
+        ingest(landed, lake)
+    return track_crops(landed, lake, crops)
+
+
 def _stored_counts(lake: Lakehouse) -> DataFrame:
     stored = union_by_name(
         lake.read(load.table).select(

@@ -36,7 +36,7 @@ def preview_cells(folder: StoragePath, dialect: Dialect) -> DataFrame:
 
 def preview_zoning(folder: StoragePath) -> DataFrame:
     """Each zoning row's folded crop label, code, soil and number of filled periods, whatever its file's layout."""
-    zoning = _as_loaded(feeds.ZONING, folder)
+    zoning = _parsed(feeds.ZONING, folder)
     return zoning.select(
         "linha",
         folded(value_of("nome_cultura")).alias("cultura"),
@@ -48,7 +48,7 @@ def preview_zoning(folder: StoragePath) -> DataFrame:
 
 def preview_seed_fields(folder: StoragePath) -> DataFrame:
     """The main columns of seed-field exports in either layout, followed by any columns that are not known."""
-    raw = _as_loaded(feeds.SEED_FIELDS, folder)
+    raw = _parsed(feeds.SEED_FIELDS, folder)
     unknown = [name for name in raw.columns if name not in feeds.SEED_FIELDS.schema.names]
     return clean_seed_fields(raw).select("safra", "especie", "municipio", "uf", "area_ha", "producao_est_t", *unknown)
 
@@ -56,15 +56,15 @@ def preview_seed_fields(folder: StoragePath) -> DataFrame:
 def preview_harvests(folder: StoragePath) -> DataFrame:
     """Each value in the harvest survey's JSON arrays, with the crop that was requested."""
     texts = {"d1c": "cod_municipio_ibge", "d1n": "municipio_nome", "d2n": "variavel", "d3n": "ano"}
-    values = clean_harvests(_as_loaded(feeds.HARVESTS, folder))
+    values = clean_harvests(_parsed(feeds.HARVESTS, folder))
     return values.select("cultura", *(value_of(raw).alias(name) for raw, name in texts.items()), "valor")
 
 
 def preview_weather(folder: StoragePath) -> DataFrame:
     """One row per readable weather answer and position in its list of days, overlaps and bad dates included."""
-    days = explode_days(clean_answers(_as_loaded(feeds.WEATHER, folder)))
+    days = explode_days(clean_answers(_parsed(feeds.WEATHER, folder)))
     return days.select("linha", "posicao", "codigo_ibge", "data", "precipitacao_total_mm", "temp_media_c")
 
 
-def _as_loaded(feed: Feed, folder: StoragePath) -> DataFrame:
-    return accepted(feed.scan(folder))
+def _parsed(feed: Feed, folder: StoragePath) -> DataFrame:
+    return accepted(feed.scan(folder, check_each_file=False))

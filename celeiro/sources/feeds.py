@@ -39,9 +39,9 @@ class Feed:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
-    def scan(self, folder: StoragePath) -> DataFrame:
+    def scan(self, folder: StoragePath, check_each_file: bool = True) -> DataFrame:
         """The conformed records of the publisher's files below ``folder``, rejected ones included."""
-        files = RawFiles.below(folder, self.required)
+        files = RawFiles.below(folder, self.required if check_each_file else ())
         return self.conform(self.read_files(files)) if files.uris else small_table(folder.spark, [], self.ddl)
 
     def conform(self, rows: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def test_losses_and_their_flags_at_the_limits(frame):
         *days("lone", earlier, [3] * 329),
         *days("lone", latest, [0] * 330, frosts=9),
     ]
-    losses = harvests.find_losses(frame(rows, HARVESTS), frame(weather, DAYS))
+    losses = harvests.find_losses(frame(rows, HARVESTS), climate.yearly_weather(frame(weather, DAYS)))
     assert rows_of(losses, "codigo_ibge", "lost_ton", "drought", "frost") == [
         ("cold", 1.0, False, True),
         ("dry", 1.0, True, False),
