@@ -3,7 +3,7 @@
 Every operator takes a DataFrame of documents with an integer ``doc_id`` and a string ``text``. Unless its docstring
 says otherwise:
 
-* a null text is an empty one, and texts of any length are processed whole;
+* a null text is an empty one, bytes that are not UTF-8 read as U+FFFD, and texts of any length are processed whole;
 * the result has one row per input row, repeated rows and null ids included, and none for an empty table;
 * other columns are ignored whatever their names, and operators that return documents pass them through.
 """

@@ -18,7 +18,16 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celeiro.llm.runtime import Batches, Columns, map_batches, spare_name, stored, text_function, text_slices
+from celeiro.llm.runtime import (
+    Batches,
+    Columns,
+    map_batches,
+    spare_name,
+    stored,
+    text_function,
+    text_slices,
+    whole_text,
+)
 from celeiro.llm.words import bounds_of
 
 UNDETERMINED = "und"
@@ -50,7 +59,7 @@ class LanguageModel:
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of every whole ``text`` by its ``lang``. Rows that lack either teach nothing."""
-    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     per_task = map_batches(labelled, _count_ngrams, "lang string, bucket int, n long")
     totals = stored(per_task.groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "ngrams")
     languages = sorted(row.lang for row in totals.select("lang").distinct().take(MAX_KNOWN_LANGUAGES + 1))

@@ -36,7 +36,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def row_key(*also: Column) -> list[Column]:
