@@ -5,7 +5,8 @@ import json
 import pytest
 
 from celeiro.errors import ContractError, MissingColumnsError
-from celeiro.plans.load import set_aside
+from celeiro.lakehouse.star import StoredStar
+from celeiro.plans.load import Delivery
 from celeiro.plans.vegetation import VEGETATION
 from celeiro.quality import rules
 from celeiro.quality.quarantine import QUARANTINE
@@ -35,7 +36,7 @@ def test_even_a_nullable_column_must_exist(frame):
 
 def test_the_quarantine_keeps_the_raw_row_and_every_rule_it_breaks(lake, frame):
     raw = frame([(1, "5100001", "s/d", "-9999", "1"), (2, "5100001", "2024", "-1", "x")], VEGETATION.feed.ddl)
-    assert [set_aside(lake, VEGETATION, raw, "monday") for _ in range(2)] == [1, 0]
+    assert [Delivery.inspect(StoredStar(lake), VEGETATION, raw).set_aside(lake, "monday") for _ in range(2)] == [1, 0]
     (reject,) = lake.read(QUARANTINE).collect()
     assert (reject.table_name, reject.delivery) == ("fato_ndvi_satelite", "monday")
     assert list(map(tuple, reject.violations)) == [("ano", "not_null", None), ("ndvi_max_safra", "range", -9999.0)]
