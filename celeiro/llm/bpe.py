@@ -44,19 +44,19 @@ def encode(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 32_768, round
 
     def encode_leaves(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            yield [*batch.columns, load_codec(shared.value).encode(batch["text"])]
+            yield [*batch.columns, load_codec(shared).encode(batch["text"])]
 
     def finish(codec: Codec, doc_ids: object, ids: pa.ListArray) -> Columns:
         return [doc_ids, ids, codec.decode(ids)] if round_trip else [doc_ids, ids]
 
     def encode_whole(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            codec = load_codec(shared.value)
+            codec = load_codec(shared)
             yield finish(codec, batch["doc_id"], codec.encode(batch["text"]))
 
     def join_leaves(batches: Batches) -> Iterator[Columns]:
         for doc_id, leaves, copies in _leaves_by_text(batches):
-            codec = load_codec(shared.value)
+            codec = load_codec(shared)
             _, ids = concatenate(leaves, codec.encode_one)
             yield from [finish(codec, [doc_id], pa.ListArray.from_arrays([0, len(ids)], ids))] * copies
 
@@ -75,7 +75,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     ids = F.coalesce(F.array_compact(F.col("ids").cast("array<int>")), F.array())
     return map_batches(
         encoded.select(F.col("doc_id").cast("long"), ids.alias("ids")),
-        lambda batches: ([batch[0], load_codec(shared.value).decode(batch["ids"])] for batch in batches),
+        lambda batches: ([batch[0], load_codec(shared).decode(batch["ids"])] for batch in batches),
         "doc_id long, text string",
     )
 

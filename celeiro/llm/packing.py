@@ -75,7 +75,7 @@ def _cut(docs: DataFrame, tokenizer_path: str, window: int, end_id: int) -> Data
     def cut(batches: Batches) -> Iterator[Columns]:
         next_number = TaskContext.get().partitionId() << ROW_COUNTER_BITS
         for batch in text_slices(batches):
-            encoded = load_codec(shared.value).encode(batch["text"])
+            encoded = load_codec(shared).encode(batch["text"])
             sizes = encoded.value_lengths().to_numpy().astype(np.int64)
             content = np.insert(encoded.flatten().to_numpy().astype("<u4"), np.cumsum(sizes), end_id).tobytes()
             sizes, n_pieces = sizes + 1, sizes // window + 1

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.llm.pii_candidates import CUES, NEUTRAL_CUES, Span, iban_remainder, passes_luhn
-from celeiro.llm.runtime import Batches, Columns, map_batches, whole_text
+from celeiro.llm.runtime import Batches, Columns, map_batches, stored, whole_text
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 BACKGROUND_CHARS = 120
@@ -59,7 +59,8 @@ def planted_examples(docs: DataFrame, count: int = 8000, background_rows: int =
         for batch in batches:
             yield list(zip(*(_example(Random(seed), backgrounds) for seed in batch["id"].to_pylist()), strict=True))
 
-    return map_batches(docs.sparkSession.range(count), plant, f"text string, spans {SPANS}")
+    # Stored, because two Python steps in one stage would double the workers that every executor keeps from then on.
+    return stored(map_batches(docs.sparkSession.range(count), plant, f"text string, spans {SPANS}"), "examples")
 
 
 def _example(random: Random, backgrounds: list[list[str]]) -> tuple[str, list[Span]]:

@@ -26,6 +26,7 @@ Columns = Sequence[object]
 # Array code needs some tens of bytes per byte of text, so it sees this much text at a time.
 SLICE_BYTES = 1 << 20
 ROW_KEY = ["doc", "variant"]
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _equipped_applications: set[str] = set()
@@ -66,7 +67,7 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], ddl: str) -> DataFrame:
     """Run ``work`` over the batches of each partition; what it yields becomes rows of the schema ``ddl``."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def run(batches: Batches) -> Batches:
@@ -78,7 +79,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], d
 
 def text_function(spark: SparkSession, work: Callable[[pa.Array], Columns], ddl: str) -> Column:
     """A struct column with the fields ``ddl``, which ``work`` computes from slices of the column ``text``."""
-    _ship_package(spark)
+    _prepare(spark)
     fields = StructType.fromDDL(ddl)
     schema = to_arrow_schema(fields)
 
@@ -134,6 +135,13 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    # Spark's default batches of 64 MB would be held several times over, outside the executor's heap.
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, 4 * SLICE_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package without having it installed. A zipped package was submitted with the job."""
     context, package = spark.sparkContext, Path(celeiro.__file__).parent

@@ -8,6 +8,7 @@ import os
 import re
 from array import array
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ _WIDE_SPACE_BYTES = sorted({chr(code).encode()[-2] for code in range(0x80, 0x300
 # A text in the parts that it would be cut into. It shows whether a tokenizer lets tokens run across such cuts.
 _PROBE = ["It's", " of", " the", " 12", " 345,", "  a.", "\nB:", "\n\n\tc)", " \n "]
 
+_codecs: WeakKeyDictionary[Broadcast, Codec] = WeakKeyDictionary()
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -44,9 +47,11 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
 
 
-@functools.lru_cache(maxsize=1)
-def load_codec(definition: str) -> Codec:
-    return Codec(definition)
+def load_codec(shared: Broadcast) -> Codec:
+    """The codec lasts as long as the worker holds the broadcast, so its memory is freed when other work arrives."""
+    if shared not in _codecs:
+        _codecs[shared] = Codec(shared.value)
+    return _codecs[shared]
 
 
 class Codec:
