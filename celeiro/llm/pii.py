@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from celeiro.llm.boosting import BoostedTrees, platt_scaling, sigmoid
 from celeiro.llm.pii_candidates import KINDS, Span, candidate_spans, certain_spans, describe, suspect_lines
-from celeiro.llm.runtime import Batches, Columns, map_batches, text_function, text_slices, whole_text
+from celeiro.llm.runtime import Batches, Columns, map_batches, stored, text_function, text_slices, whole_text
+from celeiro.llm.sampling import bounded_sample
 
 CANDIDATES_PER_STEP = 4096
 FINDINGS = "array<struct<kind: string, start: long, end: long, probability: double, by_rule: boolean>>"
@@ -67,7 +68,7 @@ def fit_detector(
         _label_candidates,
         "draw long, features array<int>, personal boolean",
     )
-    sample = described.orderBy(*described.columns).limit(max_candidates).toArrow()
+    sample = bounded_sample(stored(described, "candidates"), max_candidates, F.col("draw"))
     width = len(describe("", Span(KINDS[0], 0, 0)))
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     labels, held_out = np.asarray(sample["personal"]), np.asarray(sample["draw"]) % 4 == 0

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from celeiro.llm.pii_candidates import CUES, NEUTRAL_CUES, Span, iban_remainder, passes_luhn
 from celeiro.llm.runtime import Batches, Columns, map_batches, stored, whole_text
+from celeiro.llm.sampling import bounded_sample
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 BACKGROUND_CHARS = 120
@@ -52,8 +53,8 @@ def planted_examples(docs: DataFrame, count: int = 8000, background_rows: int =
     The words around each planted value come from the middle of one of at most ``background_rows`` documents.
     """
     middle = F.substring(whole_text(), (F.length(whole_text()) / 2).cast("int"), BACKGROUND_CHARS)
-    sample = docs.select(middle.alias("words")).orderBy(F.xxhash64("words")).take(background_rows)
-    backgrounds = [re.findall(r"[^\W\d_]+[,.]?", row.words) for row in sample] or [[]]
+    sample = bounded_sample(docs.select("doc_id", middle.alias("words")), background_rows, F.xxhash64("doc_id"))
+    backgrounds = [re.findall(r"[^\W\d_]+[,.]?", words) for words in sample["words"].to_pylist()] or [[]]
 
     def plant(batches: Batches) -> Iterator[Columns]:
         for batch in batches:

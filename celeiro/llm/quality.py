@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from celeiro.llm.isolation_forest import IsolationForest
 from celeiro.llm.runtime import Columns, id_and_text, map_batches, stored, text_function
+from celeiro.llm.sampling import bounded_sample
 from celeiro.llm.words import Words, scramble, window_hashes
 from celeiro.operators.joins import skew_join
 
@@ -64,9 +65,10 @@ def judge_quality(
     kept unless their score exceeds the threshold.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null labels are ignored, and of conflicting
-    ones the worse holds. The forest grows on at most ``max_training_rows`` documents that pass the base rules,
-    labelled ones first. The threshold makes the fewest errors over all such labelled documents while losing at most
-    ``max_good_loss`` of the good ones.
+    ones the worse holds. Only documents that pass the base rules count from here on. Junk comes in crowds that would
+    hide each other, so the forest grows on the good ones among at most ``max_training_rows`` labelled documents, or
+    on any documents if hardly one is labelled good. The threshold makes the fewest errors over all labelled
+    documents while losing at most ``max_good_loss`` of the good ones.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     counts = rule_statistics(docs).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
@@ -74,12 +76,16 @@ def judge_quality(
     verdicts = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         (F.min(F.col("quality").cast("int")) > 0).alias("good")
     )
-    examples = skew_join(counts.where(~F.col("base_failed")), verdicts, ["doc_id"], "left")
-
-    sample = examples.orderBy(F.isnull("good"), F.xxhash64(*counts.columns)).limit(max_training_rows)
-    forest = _grow(sample.toArrow(), trees, rows_per_tree)
-    labelled = _with_scores(examples.where(F.isnotnull("good")), forest)
-    histogram = labelled.groupBy(_step().alias("step"), "good").count().collect()
+    passing = counts.where(~F.col("base_failed"))
+    labelled = stored(skew_join(passing, verdicts.dropna(), ["doc_id"]), "labelled-statistics")
+
+    sample = bounded_sample(labelled, max_training_rows)
+    points, is_good = _features(sample), np.asarray(sample["good"])
+    ordinary = points[is_good]
+    if len(ordinary) < MIN_GOOD_ROWS:
+        ordinary = _features(bounded_sample(passing, max_training_rows))
+    forest = IsolationForest.grow(ordinary, trees, rows_per_tree, _feature_weights(ordinary, points[~is_good]))
+    histogram = _with_scores(labelled, forest).groupBy(_step().alias("step"), "good").count().collect()
     last_step = calibrate(histogram, max_good_loss)
     return _with_scores(counts, forest).withColumns(
         {"threshold": F.lit(last_step / SCORE_STEPS), "kept": ~F.col("base_failed") & (_step() <= last_step)}
@@ -97,19 +103,13 @@ def calibrate(histogram: Sequence[tuple[int, bool, int]], max_good_loss: float)
     return int(best[np.abs(best - UNCALIBRATED_THRESHOLD * SCORE_STEPS).argmin()])
 
 
-def _grow(sample: pa.Table, trees: int, rows_per_tree: int) -> IsolationForest:
-    """Junk comes in crowds that would hide each other, so the trees grow on good rows if enough are known.
-
-    Bad rows count in how often a statistic is split on: the more of them are unusual in it, the more often.
-    """
-    points = _features(sample)
-    is_good, is_bad = np.asarray(sample["good"].fill_null(False)), ~np.asarray(sample["good"].fill_null(True))
-    ordinary = points[is_good if is_good.sum() >= MIN_GOOD_ROWS else ~is_bad]
-    weights = np.full(points.shape[1], LEAST_FEATURE_WEIGHT)
-    if is_bad.any() and len(ordinary):
+def _feature_weights(ordinary: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """A statistic is split on the more often, the more of the bad rows are unusual in it."""
+    weights = np.full(ordinary.shape[1], LEAST_FEATURE_WEIGHT)
+    if len(bad) and len(ordinary):
         low, high = np.quantile(ordinary, [0.01, 0.99], axis=0)
-        weights += ((points[is_bad] < low) | (points[is_bad] > high)).mean(axis=0)
-    return IsolationForest.grow(ordinary, trees, rows_per_tree, weights)
+        weights += ((bad < low) | (bad > high)).mean(axis=0)
+    return weights
 
 
 def _step() -> Column:

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from celeiro.llm.runtime import text_function, text_slices, whole_groups
+from celeiro.llm.sampling import bounded_sample
 from celeiro.llm.words import Words
 from tests.llm.corpora import words_of
 
@@ -41,3 +42,9 @@ def test_bytes_that_are_not_utf8_reach_the_operators_as_replacement_characters(s
     docs = spark.sql("SELECT string(X'61FF62') AS text")
     echoed = text_function(spark, lambda texts: [texts.to_pylist()], "text string")
     assert docs.select(echoed["text"]).first()[0] == "a\N{REPLACEMENT CHARACTER}b"
+
+
+def test_a_sample_is_bounded_and_does_not_depend_on_the_partitions(spark):
+    one, other = (bounded_sample(spark.range(0, 50_000, 1, partitions), 100) for partitions in (1, 7))
+    assert one == other and len(one) == 100
+    assert len(bounded_sample(spark.range(30), 100)) == 30
