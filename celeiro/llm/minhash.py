@@ -19,7 +19,7 @@ class MinHash:
     """How documents are sketched, and how alike two must be to count as near copies.
 
     With the defaults, a pair exactly at the threshold shares no band three times in a million, and its estimate
-    falls short about as often. Both chances vanish quickly above the threshold.
+    falls short nine times. Both chances vanish quickly above the threshold.
     """
 
     shingle_words: int = 5

@@ -27,7 +27,7 @@ _TILE = ["bucket", "low", "high"]
 
 
 def near_duplicates(
-    docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = 128, links_per_task: int = 500_000
+    docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = 384, links_per_task: int = 500_000
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable over links) and ``kept`` (it is that id).
 
@@ -51,12 +51,11 @@ def near_duplicates(
     members = stored(_shared_buckets(sets), "buckets")
     involved = id_and_text(docs).join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "semi")
     shingles = stored(map_batches(involved, partial(_full_sets, minhash), "node long, shingles binary"), "shingles")
-    signatures = sets.select("node", "signature")
 
-    links = stored(_confirm(_pivot_trials(members, signatures, minhash), shingles, minhash).union(copy_links), "links")
+    links = stored(_confirm(_pivot_trials(members, sets, minhash), shingles, minhash).union(copy_links), "links")
     settled = smallest_reachable(links, links_per_task)
     untried = _with_component(members.where("size > 2 AND node != pivot"), settled)
-    trials = _tile_trials(untried, signatures, minhash, tile_rows)
+    trials = _tile_trials(untried, sets, minhash, tile_rows)
     links = stored(_confirm(trials, shingles, minhash).union(settled), "links")
     labelled = _with_component(sketches.withColumn("node", F.col("doc_id")), smallest_reachable(links, links_per_task))
     kept = F.col("doc_id").eqNullSafe(F.col("component"))
@@ -79,8 +78,9 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     return skew_join(entries, buckets.where("size > 1"), ["bucket"])
 
 
-def _pivot_trials(members: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
+def _pivot_trials(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Each member against its bucket's pivot, as a tile of its own, unless their signatures rule a link out."""
+    signatures = sets.select("node", "signature")
     pairs = members.where("node != pivot").select("node", "pivot").distinct().join(signatures, "node")
     pairs = skew_join(pairs, signatures.toDF("pivot", "pivot_signature"), ["pivot"])
 
@@ -94,10 +94,11 @@ def _pivot_trials(members: DataFrame, signatures: DataFrame, minhash: MinHash) -
     return ends.withColumns({"bucket": F.lit(0), "component": F.col("node"), "partners": partners})
 
 
-def _tile_trials(members: DataFrame, signatures: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
+def _tile_trials(members: DataFrame, sets: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
     """All pairs of a bucket that lie in different components, screened in tiles that each join two blocks.
 
-    Members of the bucket's largest component get blocks of their own, which meet only the blocks of the others.
+    Members of the bucket's largest component get blocks of their own, which meet only the blocks of the others. A
+    pair that shares several buckets is tried in the first of them only.
     """
     members = stored(members.select("bucket", "node", "component"), "open-buckets")
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
@@ -111,7 +112,8 @@ def _tile_trials(members: DataFrame, signatures: DataFrame, minhash: MinHash, ti
     in_main, others, mains = F.col("component") == F.col("main"), F.col("other_blocks"), F.col("main_blocks")
     block = F.when(in_main, others + _spread(mains)).otherwise(_spread(others))
     last_met = F.when(in_main, others).otherwise(others + mains) - 1
-    placed = skew_join(members, mixed, ["bucket"]).join(signatures, "node").withColumn("block", block)
+    placed = skew_join(members, mixed, ["bucket"]).join(sets, "node").withColumn("block", block)
+    placed = placed.withColumn("band", F.array_position("buckets", F.col("bucket"))).where("band > 0")
     tiles = placed.withColumn("met", F.explode(F.sequence(F.lit(0), last_met))).select(
         "bucket",
         F.least("block", "met").alias("low"),
@@ -120,6 +122,7 @@ def _tile_trials(members: DataFrame, signatures: DataFrame, minhash: MinHash, ti
         "component",
         "block",
         "signature",
+        F.slice("buckets", 1, F.col("band") - 1).alias("earlier"),
     )
     return map_batches(
         tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block"),
@@ -167,6 +170,8 @@ def _screen_tiles(minhash: MinHash, batches: Batches) -> Iterator[Columns]:
             likely = minhash.may_be_alike(signatures[left, None], signatures[right])
             apart = np.less if second == start else np.not_equal
             likely &= apart(components[left, None], components[right])
+            if likely.any():
+                likely &= ~_met_before(batch["earlier"][left], batch["earlier"][right])
             for column in np.flatnonzero(likely.any(axis=0)):
                 partners[second + column] = nodes[:0]
             for row in np.flatnonzero(likely.any(axis=1)):
@@ -175,6 +180,15 @@ def _screen_tiles(minhash: MinHash, batches: Batches) -> Iterator[Columns]:
             yield [*batch.take(list(partners)).columns[:5], list(partners.values())]
 
 
+def _met_before(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """For each pair, whether the two share a bucket in any earlier band."""
+    met = np.zeros((len(left), len(right)), bool)
+    by_band = (side.flatten().to_numpy().reshape(len(side), -1).T for side in (left, right))
+    for ours, theirs in zip(*by_band, strict=True):
+        met |= ours[:, None] == theirs
+    return met
+
+
 def _confirm_tiles(minhash: MinHash, batches: Batches) -> Iterator[Columns]:
     for batch, bounds in whole_groups(batches, _TILE):
         nodes, components, partners = (batch[name].to_pylist() for name in ("node", "component", "partners"))
