@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from celeiro.operators.frames import estimated_bytes, materialise, union_by_name
 
 SALTS = 32
 TILE_ROWS = 256
+MAX_HOT_KEYS = 65_536
 
 
 def lookup(
@@ -64,6 +66,32 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "
     return rows.withColumn("_slot", slot).join(other.withColumn("_slot", slot), [*on, "_slot"], how).drop("_slot")
 
 
+def salted_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Sequence[str], sizes: DataFrame
+) -> DataFrame:
+    """An inner join that deals the rows of each hot key, by ``spread_by``, over as many salts as its size calls for.
+
+    ``sizes`` is a stored table of keys and about how many of the rows have them, their ``size``. It steers the
+    balance only, never the result. A key is hot if it has over one part in ``MAX_HOT_KEYS`` of the total, so fewer
+    keys than that are broadcast, and only their rows of ``other`` are copied. Unlike ``skew_join``, this needs no
+    adaptive execution and also helps where narrow rows fetch a bulky value.
+    """
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), list(on))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    rows_per_salt = max(math.ceil(total / MAX_HOT_KEYS), TILE_ROWS)
+    large = sizes.where(F.col("size") > rows_per_salt).repartition(1)
+    hot = F.broadcast(large.groupBy(*on).agg(F.ceil(F.max("size") / rows_per_salt).alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, list(on), "left").withColumn("_salt", salt).drop("_salts")
+
+    dealt = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    copies = with_salt(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies, [*on, "_salt"]).drop("_salt")
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

@@ -16,7 +16,7 @@ from celeiro.operators import paging, spatial
 from celeiro.operators.components import connected_components
 from celeiro.operators.frames import computed_once, materialise
 from celeiro.operators.intervals import sum_over_spans
-from celeiro.operators.joins import as_of_join, lookup, skew_join, tiled_join, with_group_totals
+from celeiro.operators.joins import as_of_join, lookup, salted_join, skew_join, tiled_join, with_group_totals
 from celeiro.operators.medians import exact_median
 from celeiro.operators.paging import Page, all_pages, paginate, where_given
 from celeiro.operators.ranking import as_ranked_list, first_per_key, modal_value, number_rows, smallest_distinct
@@ -304,3 +304,22 @@ def test_two_dense_cubes_that_are_barely_apart_are_compared_in_many_tasks(frame,
     clusters = proximity_clusters(frame(places, "side int, latitude double, longitude double"), [], 30)
     assert [count for *_, count in rows_of(clusters.groupBy("cluster").count())] == [1000, 1000]
     assert sum(compared) > 500_000 and max(compared) < sum(compared) / 2
+
+
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, configure):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    sizes = materialise(rows.groupBy("key").agg(F.count("*").alias("size")), "sizes")
+    joined = salted_join(rows, sizes, ["key"], ["id"], sizes)
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 90_000
+    assert max(per_task) < 1.5 * statistics.mean(per_task)
+
+
+@pytest.mark.parametrize("stated", [[], [(1, 900), (1, 5000), (2, 10**12), (None, 10**12), (7, None)]])
+def test_a_salted_join_gives_the_same_rows_however_wrong_the_sizes_are(frame, configure, stated):
+    configure(NO_BROADCAST)
+    rows = frame([(n, [1, 1, 2, 3, None][n % 5]) for n in range(500)], "id long, key long")
+    other = frame([(1, "a"), (1, "b"), (2, "c"), (4, "d"), (None, "e")], "key long, value string")
+    joined = salted_join(rows, other, ["key"], ["id"], frame(stated, "key long, size long"))
+    assert sorted(joined.collect()) == sorted(rows.join(other, "key").collect())
