@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from celeiro.llm.components import DisjointSets, smallest_reachable
 from celeiro.llm.minhash import MinHash
 from celeiro.llm.runtime import Batches, Columns, id_and_text, map_batches, stored, text_slices, whole_groups
-from celeiro.operators.joins import skew_join
+from celeiro.operators.joins import salted_join, skew_join
 
 _TILE = ["bucket", "low", "high"]
 
@@ -44,19 +44,21 @@ def near_duplicates(
     )
     sketch = F.struct(F.col("doc_id").alias("node"), "signature", "buckets")
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = stored(linkable.groupBy("digest").agg(F.min(sketch).alias("first")).select("digest", "first.*"), "sets")
-    copies = skew_join(linkable.select("doc_id", "digest"), sets.select("digest", "node"), ["digest"])
-    copy_links = copies.where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
+    sets = linkable.groupBy("digest").agg(F.min(sketch).alias("first"), F.count("*").alias("size"))
+    sets = stored(sets.select("digest", "size", "first.*"), "sets")
 
-    members = stored(_shared_buckets(sets), "buckets")
+    buckets = stored(_shared_buckets(sets), "buckets")
+    members = stored(_bucket_members(sets, buckets), "members")
     involved = id_and_text(docs).join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "semi")
     shingles = stored(map_batches(involved, partial(_full_sets, minhash), "node long, shingles binary"), "shingles")
 
-    links = stored(_confirm(_pivot_trials(members, sets, minhash), shingles, minhash).union(copy_links), "links")
+    pivots = buckets.select(F.col("pivot").alias("node"), "size")
+    trials = salted_join(_pivot_trials(members, buckets, sets, minhash), shingles, ["node"], ["high"], pivots)
+    links = stored(_confirm(trials, minhash).union(_copy_links(linkable, sets)), "links")
     settled = smallest_reachable(links, links_per_task)
     untried = _with_component(members.where("size > 2 AND node != pivot"), settled)
-    trials = _tile_trials(untried, sets, minhash, tile_rows)
-    links = stored(_confirm(trials, shingles, minhash).union(settled), "links")
+    trials = skew_join(_tile_trials(untried, buckets, sets, minhash, tile_rows), shingles, ["node"])
+    links = stored(_confirm(trials, minhash).union(settled), "links")
     labelled = _with_component(sketches.withColumn("node", F.col("doc_id")), smallest_reachable(links, links_per_task))
     kept = F.col("doc_id").eqNullSafe(F.col("component"))
     return labelled.select("doc_id", "n_shingles", F.col("component").alias("component_id"), kept.alias("kept"))
@@ -72,17 +74,30 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _copy_links(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    copied = sets.where("size > 1").select("digest", "node", "size")
+    copies = salted_join(sketches.select("doc_id", "digest"), copied, ["digest"], ["doc_id"], copied)
+    return copies.where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
+
+
+def _bucket_entries(sets: DataFrame) -> DataFrame:
+    return sets.select("node", F.explode("buckets").alias("bucket"))
+
+
 def _shared_buckets(sets: DataFrame) -> DataFrame:
-    entries = sets.select("node", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
-    return skew_join(entries, buckets.where("size > 1"), ["bucket"])
+    buckets = _bucket_entries(sets).groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
+    return buckets.where("size > 1")
 
 
-def _pivot_trials(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _bucket_members(sets: DataFrame, buckets: DataFrame) -> DataFrame:
+    return salted_join(_bucket_entries(sets), buckets, ["bucket"], ["node"], buckets)
+
+
+def _pivot_trials(members: DataFrame, buckets: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Each member against its bucket's pivot, as a tile of its own, unless their signatures rule a link out."""
     signatures = sets.select("node", "signature")
     pairs = members.where("node != pivot").select("node", "pivot").distinct().join(signatures, "node")
-    pairs = skew_join(pairs, signatures.toDF("pivot", "pivot_signature"), ["pivot"])
+    pairs = salted_join(pairs, signatures.toDF("pivot", "pivot_signature"), ["pivot"], ["node"], buckets)
 
     def screen(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -94,7 +109,9 @@ def _pivot_trials(members: DataFrame, sets: DataFrame, minhash: MinHash) -> Data
     return ends.withColumns({"bucket": F.lit(0), "component": F.col("node"), "partners": partners})
 
 
-def _tile_trials(members: DataFrame, sets: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
+def _tile_trials(
+    members: DataFrame, buckets: DataFrame, sets: DataFrame, minhash: MinHash, tile_rows: int
+) -> DataFrame:
     """All pairs of a bucket that lie in different components, screened in tiles that each join two blocks.
 
     Members of the bucket's largest component get blocks of their own, which meet only the blocks of the others. A
@@ -102,8 +119,8 @@ def _tile_trials(members: DataFrame, sets: DataFrame, minhash: MinHash, tile_row
     """
     members = stored(members.select("bucket", "node", "component"), "open-buckets")
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    buckets = parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("n"))
-    mixed = buckets.where("n > main.size").select(
+    totals = parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("n"))
+    mixed = totals.where("n > main.size").select(
         "bucket",
         F.col("main.component").alias("main"),
         F.ceil((F.col("n") - F.col("main.size")) / tile_rows).alias("other_blocks"),
@@ -112,7 +129,7 @@ def _tile_trials(members: DataFrame, sets: DataFrame, minhash: MinHash, tile_row
     in_main, others, mains = F.col("component") == F.col("main"), F.col("other_blocks"), F.col("main_blocks")
     block = F.when(in_main, others + _spread(mains)).otherwise(_spread(others))
     last_met = F.when(in_main, others).otherwise(others + mains) - 1
-    placed = skew_join(members, mixed, ["bucket"]).join(sets, "node").withColumn("block", block)
+    placed = salted_join(members, mixed, ["bucket"], ["node"], buckets).join(sets, "node").withColumn("block", block)
     placed = placed.withColumn("band", F.array_position("buckets", F.col("bucket"))).where("band > 0")
     tiles = placed.withColumn("met", F.explode(F.sequence(F.lit(0), last_met))).select(
         "bucket",
@@ -135,10 +152,10 @@ def _spread(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _confirm(trials: DataFrame, shingles: DataFrame, minhash: MinHash) -> DataFrame:
+def _confirm(trials: DataFrame, minhash: MinHash) -> DataFrame:
     """Test each node against its partners, sending its set once per tile. Gives links that span what is connected."""
-    loaded = skew_join(trials, shingles, ["node"]).repartition(*_TILE).sortWithinPartitions(*_TILE)
-    return map_batches(loaded, partial(_confirm_tiles, minhash), "a long, b long")
+    tiles = trials.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    return map_batches(tiles, partial(_confirm_tiles, minhash), "a long, b long")
 
 
 def _sketch(minhash: MinHash, batches: Batches) -> Iterator[Columns]:

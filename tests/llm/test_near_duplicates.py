@@ -56,13 +56,20 @@ def test_components_equal_those_of_all_pairs(corpus):
 
 
 def test_tiles_alone_find_every_link_that_pivots_leave(corpus, monkeypatch):
-    shared_buckets = search._shared_buckets
+    members = search._bucket_members
     without_pivots = ["bucket", "node", "size + 1 AS size", "-1L AS pivot"]
-    monkeypatch.setattr(search, "_shared_buckets", lambda sets: shared_buckets(sets).selectExpr(*without_pivots))
+    monkeypatch.setattr(search, "_bucket_members", lambda *tables: members(*tables).selectExpr(*without_pivots))
     rows = borderline_corpus()
     assert tally(near_duplicates(corpus(rows), MinHash(shingle_words=2), tile_rows=8)) == plain_components(rows, 2)
 
 
+def test_large_groups_of_copies_stay_whole_when_they_are_salted(corpus, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    texts = [prose(3, 30)] * 600 + [f"{prose(4, 30)} ending{n}" for n in range(600)]
+    rows = [*enumerate(texts, 20_000), *borderline_corpus()]
+    assert tally(near_duplicates(corpus(rows), MinHash(shingle_words=2))) == plain_components(rows, 2)
+
+
 def test_dropping_keeps_whole_rows_and_those_without_an_id(corpus):
     docs = corpus([*ODD_ROWS, (1, prose(5, 300)), (2, edited(prose(5, 300), 2, 0)), (3, prose(9100, 60))])
     survivors = drop_near_duplicates(docs)
