@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from celeiro.llm.runtime import Batches, Columns, id_and_text, map_batches, spare_name, stored, whole_text
 from celeiro.operators.frames import union_by_name
-from celeiro.operators.joins import skew_join
+from celeiro.operators.joins import salted_join
 
 # Rows that share an id are told apart by their digest. It has no say in which documents are equal.
 _ROW = ["doc_id", "text_sha256"]
@@ -34,10 +34,12 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
     group. A row without an id stays only if no row of its group has one.
     """
     rows = stored(identities(docs, block_bytes), "identities")
-    groups = rows.groupBy("level", "name").agg(F.min("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
-    members = skew_join(rows, groups, ["level", "name"]).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    groups = rows.groupBy("level", "name").agg(F.min("doc_id").alias("keep_id"), F.sum("copies").alias("size"))
+    groups = stored(groups, "groups")
+    members = salted_join(rows, groups, ["level", "name"], ["doc_id"], groups)
+    members = members.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)
-    return members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+    return members.select("doc_id", "keep_id", F.col("size").alias("group_size"), kept.alias("kept"), "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
