@@ -76,8 +76,6 @@ def salted_join(
     keys than that are broadcast, and only their rows of ``other`` are copied. Unlike ``skew_join``, this needs no
     adaptive execution and also helps where narrow rows fetch a bulky value.
     """
-    if fits_broadcast(other):
-        return rows.join(F.broadcast(other), list(on))
     total = sizes.agg(F.sum("size")).first()[0] or 0
     rows_per_salt = max(math.ceil(total / MAX_HOT_KEYS), TILE_ROWS)
     large = sizes.where(F.col("size") > rows_per_salt).repartition(1)
