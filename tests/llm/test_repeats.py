@@ -41,6 +41,12 @@ def test_removal_equals_counting_every_window(corpus, configure, window, group_s
     assert tally(remove_repeats(corpus(rows), window, group_suffixes)) == plain_removal(rows, window)
 
 
+def test_a_very_common_passage_goes_everywhere_without_broadcasts(corpus, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [(seed, f"{prose(100 + seed, seed % 9)} {prose(1, 11 + seed % 4)}") for seed in range(1200)]
+    assert tally(remove_repeats(corpus(rows), 12)) == plain_removal(rows, 12)
+
+
 def test_an_empty_table_gives_no_rows(corpus):
     assert remove_repeats(corpus([])).isEmpty()
 
