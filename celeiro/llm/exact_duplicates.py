@@ -43,13 +43,24 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
-    """The rows that ``exact_duplicates`` keeps, unchanged. Of rows with one id and equal texts, any one stays."""
+    """The rows that ``exact_duplicates`` keeps, unchanged. Of rows with one id and equal texts, any one stays.
+
+    The texts meet only the ids that lose a row. They are normalised again only where an id also keeps one.
+    """
+    verdicts = stored(exact_duplicates(docs, block_bytes).select(*_ROW, "kept"), "verdicts")
+    per_id = verdicts.groupBy("doc_id").agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("any_kept"))
+    losing = stored(per_id.where("NOT all_kept").drop("all_kept"), "losing-ids")
+    same_id = docs["doc_id"].cast("long").eqNullSafe(losing["doc_id"])
+    untouched, divided = docs.join(losing, same_id, "anti"), losing.where("any_kept")
+    if divided.isEmpty():
+        return untouched
+
     key, turn = spare_name(docs, "key"), spare_name(docs, "turn")
-    keepers = stored(exact_duplicates(docs, block_bytes).where("kept").select(F.struct(*_ROW).alias(key)), "keepers")
+    keepers = verdicts.where("kept").select(F.struct(*_ROW).alias(key))
     own_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.sha2(_normalised(), 256).alias("text_sha256"))
-    survivors = docs.withColumn(key, own_key).join(keepers, key, "semi")
+    survivors = docs.join(divided, same_id, "semi").withColumn(key, own_key).join(keepers, key, "semi")
     numbered = survivors.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(turn) == 1).drop(key, turn)
+    return untouched.union(numbered.where(F.col(turn) == 1).drop(key, turn))
 
 
 def identities(docs: DataFrame, block_bytes: int) -> DataFrame:

@@ -49,15 +49,18 @@ def near_duplicates(
 
     buckets = stored(_shared_buckets(sets), "buckets")
     members = stored(_bucket_members(sets, buckets), "members")
-    involved = id_and_text(docs).join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "semi")
+    # Stored, so that the planner knows how few they are before it decides to shuffle every text.
+    nodes = stored(members.select("node").distinct(), "nodes")
+    candidates = stored(sets.join(nodes, "node", "semi"), "candidates")
+    involved = id_and_text(docs).join(nodes.toDF("doc_id"), "doc_id", "semi")
     shingles = stored(map_batches(involved, partial(_full_sets, minhash), "node long, shingles binary"), "shingles")
 
     pivots = buckets.select(F.col("pivot").alias("node"), "size")
-    trials = salted_join(_pivot_trials(members, buckets, sets, minhash), shingles, ["node"], ["high"], pivots)
+    trials = salted_join(_pivot_trials(members, buckets, candidates, minhash), shingles, ["node"], ["high"], pivots)
     links = stored(_confirm(trials, minhash).union(_copy_links(linkable, sets)), "links")
     settled = smallest_reachable(links, links_per_task)
     untried = _with_component(members.where("size > 2 AND node != pivot"), settled)
-    trials = skew_join(_tile_trials(untried, buckets, sets, minhash, tile_rows), shingles, ["node"])
+    trials = skew_join(_tile_trials(untried, buckets, candidates, minhash, tile_rows), shingles, ["node"])
     links = stored(_confirm(trials, minhash).union(settled), "links")
     labelled = _with_component(sketches.withColumn("node", F.col("doc_id")), smallest_reachable(links, links_per_task))
     kept = F.col("doc_id").eqNullSafe(F.col("component"))

@@ -12,7 +12,7 @@ from celeiro.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from celeiro.llm.jobs import exact_duplicate_report
 from celeiro.llm.plain_sql import EXACT_DUPLICATES
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, Document, sha256, tally
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, executed_plan
 
 
 def plain_groups(rows: list[Document]) -> Counter:
@@ -47,3 +47,9 @@ def test_odd_rows_and_copies_of_very_long_texts(corpus):
 
 def test_the_report_equals_its_sql(spark, tiny_landing):
     assert_matches_sql(exact_duplicate_report(spark, tiny_landing), EXACT_DUPLICATES, tiny_landing)
+
+
+def test_texts_under_ids_of_their_own_are_not_normalised_or_shuffled_again(corpus):
+    survivors = drop_exact_duplicates(corpus([(1, "a b"), (2, "a\nb"), (3, "c"), (None, "d")]))
+    assert tally(survivors, "doc_id", "text") == Counter([(1, "a b"), (3, "c"), (None, "d")])
+    assert not re.search("sha2|Exchange hashpartitioning", executed_plan(survivors))
