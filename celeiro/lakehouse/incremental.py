@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.filesystem import StoragePath
-from celeiro.lakehouse.store import Lakehouse, complete_copies, partition_path, stage, with_bucket
+from celeiro.lakehouse.store import (
+    Lakehouse,
+    complete_copies,
+    declared_columns,
+    first_per_table_key,
+    partition_path,
+    stage,
+    with_bucket,
+)
 from celeiro.lakehouse.tables import Table
-from celeiro.operators.frames import materialise
+from celeiro.operators.frames import materialise, union_by_name
 from celeiro.operators.ranking import first_per_key, number_rows
 
 
@@ -50,34 +58,41 @@ def finish_appends(lake: Lakehouse, table: Table, prefix: str) -> None:
             _move_in(lake, table, attempts)
 
 
-def merge_newest(lake: Lakehouse, table: Table, rows: DataFrame, version: Sequence[str]) -> list[str]:
+def merge_newest(
+    lake: Lakehouse, table: Table, rows: DataFrame, version: Sequence[str], few_repeats: bool = False
+) -> list[str]:
     """Upsert: keep for each of the table's keys the row with the greatest ``version``; a tie keeps the stored one.
 
     The batch is computed once, and compared on keys and versions alone with the partitions that it falls in, whose
     paths are returned. Only those in which it wins a row are rewritten. A key must determine its partition.
+
+    With ``few_repeats`` the batch is not first reduced to one row per key, which spares a shuffle. Parts of the
+    version that the table does not store must then come last.
     """
     lake.finish_swaps(table)
-    newest, seen = first_per_key(rows, table.key, [F.desc(name) for name in version]), Observation()
-    placed = with_bucket(table, newest).select(*table.columns, partition_path(table).alias("_path"))
-    batch = materialise(placed.observe(seen, F.concat_ws("\n", F.collect_set("_path")).alias("paths")), "batch")
-    touched = sorted(seen.get["paths"].splitlines())
-
-    stored_version = [name for name in version if name in table.columns]
-    same_key = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in table.key]
-    new, old = (F.struct(*(F.col(f"{side}.{name}") for name in stored_version)) for side in ("new", "old"))
+    unstored = [name for name in version if name not in table.columns]
+    order = [*(F.desc(name) for name in version if name not in unstored), F.asc("_is_new"), *map(F.desc, unstored)]
+    offers = rows if few_repeats else first_per_key(rows, table.key, [F.desc(name) for name in version])
+    batch = with_bucket(table, materialise(offers.select(*declared_columns(table), *unstored), "batch"))
+    offered = _rows_per_partition(table, batch)
+    touched = sorted(offered)
+    n_stored = lake.read(table, touched).count()
 
     def winners(paths: list[str]) -> DataFrame:
-        offers = batch.where(F.col("_path").isin(paths)).alias("new")
-        return offers.join(lake.read(table, paths).alias("old"), [*same_key, new <= old], "anti")
-
-    if not any((lake.folder(table) / path).exists() for path in touched):
-        lake.swap_partitions(table, batch)
-    elif changed := [path for (path,) in winners(touched).select("_path").distinct().collect()]:
-        unbeaten = lake.read(table, changed).alias("old").join(batch.alias("new"), [*same_key, new > old], "anti")
-        lake.swap_partitions(table, unbeaten.unionByName(winners(changed).drop("_path")))
+        # Not a join: facts compress so well that the planner would broadcast millions of rows from either side.
+        new = batch if paths == touched else batch.where(partition_path(table).isin(paths))
+        sides = lake.read(table, paths).withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True))
+        return first_per_table_key(table, union_by_name(sides), order, n_stored + sum(offered.values()))
+
+    if changed := sorted(_rows_per_partition(table, winners(touched).where("_is_new"))) if n_stored else touched:
+        lake.swap_partitions(table, winners(changed))
     return touched
 
 
+def _rows_per_partition(table: Table, rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy(*table.folder_columns).count().select(partition_path(table), "count").collect())
+
+
 def _move_in(lake: Lakehouse, table: Table, attempts: StoragePath) -> None:
     lake.finish_swaps(table)
     for copy in complete_copies(attempts):

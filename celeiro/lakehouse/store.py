@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from celeiro.filesystem import StoragePath
 from celeiro.lakehouse.tables import BUCKET, IDS_PER_BUCKET, MAX_BUCKETS, Table
-from celeiro.operators.frames import small_table
+from celeiro.operators.frames import small_table, task_count
+from celeiro.operators.ranking import first_per_key
 from celeiro.session import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ _COMPLETE = "_COMPLETE"
 
 class Written(NamedTuple):
     rows: int
-    # Their folders, noted only for a table that is replaced whole.
+    # Their folders, noted only when a table that is replaced whole is overwritten.
     partitions: frozenset[str]
 
 
@@ -126,12 +127,33 @@ def partition_path(table: Table) -> Column:
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in table.folder_columns))
 
 
+def declared_columns(table: Table) -> list[Column]:
+    return [F.col(field.name).cast(field.dataType) for field in table.schema]
+
+
+def first_per_table_key(table: Table, rows: DataFrame, order: Sequence[Column], n_rows: int) -> DataFrame:
+    """The first row of each of the table's keys, among about ``n_rows``. A key must determine its partition.
+
+    A bucketed table's rows are gathered by folder, so one shuffle and one sort serve both this and ``write_table``.
+    """
+    if not table.bucketed_by:
+        return first_per_key(rows, table.key, order)
+    gathered = with_bucket(table, rows).repartition(task_count(rows.sparkSession, n_rows), *table.folder_columns)
+    return first_per_key(gathered, list(dict.fromkeys([*table.folder_columns, *table.key])), order)
+
+
 def write_table(table: Table, rows: DataFrame, folder: StoragePath, mode: str, partitions: str = "static") -> Written:
-    """Write the table's declared columns to ``folder`` in its layout, noting rows and partitions on the way."""
-    rows = with_bucket(table, rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema)))
-    if table.rebalanced:
-        rows = rows.hint("rebalance", *table.folder_columns)
-    paths, written = F.collect_set(partition_path(table)) if table.replaced_whole else F.lit(""), Observation()
+    """Write the table's declared columns to ``folder`` in its layout, noting rows and partitions on the way.
+
+    Rows that come with their bucket, as from ``first_per_table_key``, are taken to be gathered by folder already.
+    """
+    if table.bucketed_by and BUCKET in rows.columns:
+        rows = rows.select(*declared_columns(table), BUCKET)
+    else:
+        rows = with_bucket(table, rows.select(*declared_columns(table)))
+        rows = rows.hint("rebalance", *table.folder_columns) if table.rebalanced else rows
+    notes_paths = table.replaced_whole and mode == "overwrite"
+    paths, written = F.collect_set(partition_path(table)) if notes_paths else F.lit(""), Observation()
     rows = rows.observe(written, F.count("*").alias("rows"), F.concat_ws("\n", paths).alias("paths"))
     if table.sorted_by:
         rows = rows.sortWithinPartitions(*table.folder_columns, *table.sorted_by)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
@@ -13,6 +14,11 @@ from pyspark.sql.types import StructType
 
 from celeiro.session import scratch_folder
 
+# Sorting this many narrow fact rows takes a few hundred megabytes.
+ROWS_PER_TASK = 2_000_000
+# An idle core is worth a task of its own from this share of a full one.
+_LEAST_TASK_SHARE = 1 / 64
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str) -> DataFrame:
     """Settings or results held in Python as a local relation, whose size Catalyst knows."""
@@ -60,3 +66,12 @@ def materialise(rows: DataFrame, label: str, **options: str) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, which comes from file sizes and costs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to keep the cores busy and to give none much over ``ROWS_PER_TASK`` of the rows.
+
+    Spark sizes tasks by compressed bytes, which says little about rows that are unfolded from lists or repeat much.
+    """
+    full_tasks = max(n_rows, 1) / ROWS_PER_TASK
+    return math.ceil(max(full_tasks, min(full_tasks / _LEAST_TASK_SHARE, spark.sparkContext.defaultParallelism)))

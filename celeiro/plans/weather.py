@@ -75,7 +75,7 @@ def merge_answers(star: StoredStar, answers: DataFrame) -> list[str]:
     A stored day gives way only to a later reading, so batches may come late, out of order or twice.
     """
     days = readings(WEATHER.good_rows(WEATHER.feed.conform(answers)), star)
-    return merge_newest(star.lake, tables.WEATHER, days, _READING_VERSION)
+    return merge_newest(star.lake, tables.WEATHER, days, _READING_VERSION, few_repeats=True)
 
 
 def etl_weather(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from celeiro.lakehouse.integrity import check_integrity
 from celeiro.lakehouse.manifest import check_lakehouse
 from celeiro.lakehouse.tables import Table
 from celeiro.session import scratch_folder, scratch_scope
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 READINGS = Table("leituras", "part int, key string, version int", partition="part", key=("key",))
 WHOLE_READINGS = dataclasses.replace(READINGS, replaced_whole=True)
@@ -110,6 +110,15 @@ def test_a_batch_for_one_place_leaves_the_other_buckets_alone(spark, lake):
     assert lake.read(table).count() == everywhere.count()
 
 
+def test_a_merge_broadcasts_neither_the_batch_nor_the_stored_rows(lake, readings, monkeypatch):
+    lake.replace(READINGS, readings((1, "a", 1), (1, None, 2), (1, "b", None)))
+    merged = []
+    monkeypatch.setattr(lake, "swap_partitions", lambda table, rows: merged.append(rows))
+    merge_newest(lake, READINGS, readings((1, "a", None), (1, None, 3), (1, "b", 0)), ["version"])
+    assert rows_of(merged[0], "key", "version") == [("a", 1), ("b", 0), (None, 3)]
+    assert "Broadcast" not in executed_plan(merged[0])
+
+
 @pytest.fixture
 def dying_after_one_move(monkeypatch):
     move = StoragePath.move_to
