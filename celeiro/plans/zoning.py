@@ -9,6 +9,7 @@ from celeiro.functions.calendar import period_columns
 from celeiro.functions.text import has_value, value_of
 from celeiro.lakehouse import tables
 from celeiro.lakehouse.star import Star, StoredStar
+from celeiro.operators.frames import task_count
 from celeiro.plans.load import FactLoad, run_load
 from celeiro.plans.matching import by_code, municipality_code
 from celeiro.quality import rules
@@ -32,14 +33,16 @@ def unpivot_periods(rows: DataFrame, star: Star) -> DataFrame:
     ``periodo_plantio`` and ``risco_climatico`` columns passes through.
     """
     located = by_code(rows, municipality_code("geocodigo"), star.municipalities())
-    if isinstance(star, StoredStar):
-        # Files in this order let a request for one municipality skip the row groups of the others.
-        located = located.sortWithinPartitions("id_municipio")
     cells = period_columns(rows.columns)
     periods = [F.lit(name.lower()) for name in cells]
     if {"periodo_plantio", "risco_climatico"} <= set(rows.columns):
         periods.append(F.col("periodo_plantio"))
         cells.append("risco_climatico")
+    if isinstance(star, StoredStar):
+        # A writing task sorts all its fact rows, so the raw rows are dealt out by how many of those they become.
+        # Files in this order also let a request for one municipality skip the row groups of the others.
+        tasks, order = task_count(star.spark, rows.count() * len(cells)), ("cultura", "id_municipio")
+        located = located.repartitionByRange(tasks, *order, "linha").sortWithinPartitions(*order)
     long = located.select("*", F.posexplode(F.array(*cells)).alias("_index", "_cell")).where(has_value("_cell"))
     return long.withColumns({"periodo_plantio": F.get(F.array(*periods), "_index"), "risco_climatico": F.col("_cell")})
 
