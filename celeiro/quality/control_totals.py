@@ -11,8 +11,11 @@ from celeiro.lakehouse import tables
 from celeiro.lakehouse.star import StoredStar
 from celeiro.lakehouse.tables import Table
 from celeiro.operators.frames import union_by_name
+from celeiro.operators.joins import lookup
+from celeiro.operators.ranking import number_rows
 
 NO_CROP = "-"
+_WORD_BITS = 64
 
 
 def row_counts(star: StoredStar, facts: Sequence[Table] = tables.FACTS) -> DataFrame:
@@ -31,10 +34,11 @@ def row_counts(star: StoredStar, facts: Sequence[Table] = tables.FACTS) -> DataF
 
 def risk_counts(star: StoredStar) -> DataFrame:
     """Stored zoning rows and their distinct periods per crop, municipality and risk."""
+    keys = ["id_cultura", "id_municipio", "risco_climatico"]
     counts = (
-        star.lake.read(tables.RISKS)
-        .groupBy("id_cultura", "id_municipio", "risco_climatico")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("periodo_plantio").cast("int").alias("n_periods"))
+        _period_counts(star, keys)
+        .groupBy(*keys)
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_periods").cast("int").alias("n_periods"))
     )
     return star.with_names(counts).select("cultura", "codigo_ibge", "risco_climatico", "n_rows", "n_periods")
 
@@ -52,3 +56,18 @@ def pesticide_counts(star: StoredStar) -> DataFrame:
     """Stored pesticide entries and their distinct products per crop."""
     entries = star.fact(tables.PESTICIDES).groupBy("cultura")
     return entries.agg(F.count("*").alias("n_rows"), F.count_distinct("nr_registro").alias("n_products"))
+
+
+def _period_counts(star: StoredStar, keys: Sequence[str]) -> DataFrame:
+    """Rows whose ``n_rows`` and ``n_periods`` (distinct) add up to each key's; one ``without_period`` has the nulls.
+
+    Each period is one bit of a word, so a task holds one entry per key and 64 periods instead of one per period.
+    """
+    risks = star.lake.read(tables.RISKS)
+    periods, _ = number_rows(risks.select("periodo_plantio").dropna().distinct(), ["periodo_plantio"], "_number")
+    numbered = lookup(risks, periods, ["periodo_plantio"], "left", spread_by=["id_municipio"])
+    words = numbered.groupBy(*keys, F.expr(f"_number DIV {_WORD_BITS}").alias("_word")).agg(
+        F.count("*").alias("n_rows"), F.bit_or(F.expr(f"shiftleft(1L, int(_number % {_WORD_BITS}))")).alias("_bits")
+    )
+    n_periods = F.zeroifnull(F.bit_count("_bits"))
+    return words.select(*keys, "n_rows", n_periods.alias("n_periods"), F.isnull("_word").alias("without_period"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +14,8 @@ from celeiro.operators import frames
 from celeiro.plans.dimensions import seed_crops
 from celeiro.plans.load import load_delivery
 from celeiro.plans.zoning import RISKS
+from celeiro.quality import control_totals
+from tests.support import executed_plan, rows_of
 
 CODE = "5100001"
 
@@ -31,3 +34,21 @@ def test_the_risks_of_one_crop_and_place_are_written_by_tasks_of_bounded_size(sp
     assert load_delivery(star, RISKS, raw) == 36_000
     files = Path(str(star.lake.folder(tables.RISKS))).rglob("*.parquet")
     assert max(pq.read_metadata(file).num_rows for file in files) < 2 * 3600
+
+
+@pytest.fixture
+def many_periods(star, frame) -> StoredStar:
+    rows = [(1, 1, soil, f"dec{period}", "20") for soil in ("1", "1", None) for period in range(150)]
+    rows += [(1, 1, "1", None, "20"), (1, 1, "1", None, "30"), (1, 1, "1", None, "30")]
+    star.lake.append(tables.RISKS, frame(rows, tables.RISKS.ddl))
+    return star
+
+
+def groups_places_by_period(plan: str) -> bool:
+    return bool(re.search(r"keys=\[[^\]]*id_municipio[^\]]*periodo_plantio", plan))
+
+
+def test_periods_are_counted_without_a_group_for_each(many_periods):
+    counts = control_totals.risk_counts(many_periods)
+    assert rows_of(counts) == [("soja", CODE, "20", 451, 150), ("soja", CODE, "30", 2, 0)]
+    assert not groups_places_by_period(executed_plan(counts))
