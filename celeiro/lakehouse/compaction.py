@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 import math
 
 from pyspark.sql import DataFrame, Row
@@ -34,9 +33,8 @@ def compact(lake: Lakehouse, table: Table, target_bytes: int = TARGET_BYTES) ->
         and not _mark(lake, table, size, target_bytes).exists()
     ]
     # All partitions are listed before the first is swapped.
-    merged = [lake.read(table, [path]).coalesce(math.ceil(before[path].n_bytes / target_bytes)) for path in due]
-    as_merged = dataclasses.replace(table, rebalanced=False)
-    run_concurrently(lake.spark, lambda rows: lake.swap_partitions(as_merged, rows), merged, _CONCURRENT_PARTITIONS)
+    merged = {path: lake.read(table, [path]).coalesce(math.ceil(before[path].n_bytes / target_bytes)) for path in due}
+    run_concurrently(lake.spark, lambda item: lake.swap_partition(table, *item), merged.items(), _CONCURRENT_PARTITIONS)
 
     after = _file_sizes(lake, table) if due else before
     for path in due:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from celeiro.filesystem import StoragePath
 from celeiro.lakehouse.tables import BUCKET, IDS_PER_BUCKET, MAX_BUCKETS, Table
-from celeiro.operators.frames import small_table, task_count
+from celeiro.operators.frames import ROWS_PER_TASK, small_table, task_count
 from celeiro.operators.ranking import first_per_key
 from celeiro.session import scratch_folder
 
@@ -90,6 +90,14 @@ class Lakehouse:
         stage(table, rows, copy)
         self._publish(table, copy)
 
+    def swap_partition(self, table: Table, path: str, rows: DataFrame) -> None:
+        """``swap_partitions`` for the rows of one ``partition_path``, which need no shuffle and no sort by folder."""
+        copy, content = self._swaps(table).new_folder(), rows.drop(*table.folder_columns)
+        flat = Table(table.name, content.schema.toDDL(), sorted_by=table.sorted_by)
+        if write_table(flat, content, copy / path, "append").rows:
+            (copy / _COMPLETE).write_text("")
+            self._publish(table, copy)
+
     def finish_swaps(self, table: Table) -> None:
         """Complete a swap that was stopped. Every job does this before it changes the table."""
         for copy in complete_copies(self._swaps(table)):
@@ -157,7 +165,9 @@ def write_table(table: Table, rows: DataFrame, folder: StoragePath, mode: str, p
     rows = rows.observe(written, F.count("*").alias("rows"), F.concat_ws("\n", paths).alias("paths"))
     if table.sorted_by:
         rows = rows.sortWithinPartitions(*table.folder_columns, *table.sorted_by)
-    writer = rows.write.option("partitionOverwriteMode", partitions)
+    # A row group is read by one task, and by its bytes alone it could hold hundreds of millions of rows.
+    writer = rows.write.option("parquet.block.row.count.limit", ROWS_PER_TASK)
+    writer = writer.option("partitionOverwriteMode", partitions)
     writer.parquet(str(folder), mode=mode, partitionBy=table.folder_columns, compression=COMPRESSION)
     return Written(written.get["rows"], frozenset(written.get["paths"].splitlines()))
 

@@ -45,9 +45,10 @@ def risk_counts(star: StoredStar) -> DataFrame:
 
 def risk_variety(star: StoredStar) -> DataFrame:
     """Stored zoning rows per crop and municipality, and their distinct combinations of soil, period and risk."""
-    combinations = star.lake.read(tables.RISKS).groupBy(tables.RISKS.columns).count()
+    combinations = _period_counts(star, ["id_cultura", "id_municipio", "tipo_solo", "risco_climatico"])
+    distinct = F.col("n_periods") + F.col("without_period").cast("int")
     counts = combinations.groupBy("id_cultura", "id_municipio").agg(
-        F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct")
+        F.sum("n_rows").alias("n_rows"), F.sum(distinct).alias("n_distinct")
     )
     return star.with_names(counts).select("id_cultura", "cultura", "codigo_ibge", "n_rows", "n_distinct")
 

@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from celeiro.lakehouse import tables
+from celeiro.lakehouse.compaction import compact
 from celeiro.lakehouse.star import StoredStar
 from celeiro.operators import frames
 from celeiro.plans.dimensions import seed_crops
@@ -52,3 +54,23 @@ def test_periods_are_counted_without_a_group_for_each(many_periods):
     counts = control_totals.risk_counts(many_periods)
     assert rows_of(counts) == [("soja", CODE, "20", 451, 150), ("soja", CODE, "30", 2, 0)]
     assert not groups_places_by_period(executed_plan(counts))
+
+
+def test_combinations_are_counted_without_a_group_for_each(many_periods):
+    variety = control_totals.risk_variety(many_periods)
+    assert rows_of(variety) == [(1, "soja", CODE, 453, 302)]
+    assert not groups_places_by_period(executed_plan(variety))
+
+
+def test_compaction_does_not_sort_a_partition_by_its_own_folder(many_periods, monkeypatch):
+    lake, write, sorted_by = many_periods.lake, DataFrameWriter.parquet, []
+    lake.append(tables.RISKS, lake.read(tables.RISKS))
+    rows = rows_of(lake.read(tables.RISKS))
+
+    def noting_write(writer, path, partitionBy, **options):
+        sorted_by.extend(partitionBy)
+        write(writer, path, partitionBy=partitionBy, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    assert rows_of(compact(lake, tables.RISKS), "id_cultura", "files_after") == [(1, 1)]
+    assert (rows_of(lake.read(tables.RISKS)), sorted_by) == (rows, [])
