@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celeiro.analytics.geography import STAND_INS, located_places
 from celeiro.lakehouse import tables
 from celeiro.lakehouse.store import Lakehouse
 from celeiro.lakehouse.tables import Table
-from celeiro.operators.frames import materialise, union_by_name
-from celeiro.operators.joins import tiled_join
-from celeiro.operators.ranking import top_per_key
-from celeiro.operators.spatial import nearest_neighbours
+from celeiro.operators.frames import materialise, task_count
+from celeiro.operators.joins import lookup
+from celeiro.operators.ranking import number_rows, top_per_key
+from celeiro.operators.spatial import nearest_neighbours, spatial_order
 from celeiro.plans.landed import LandedStar
 from celeiro.plans.weather import DAILY_MEASURES
 from celeiro.sources.feeds import Landing
 
 # A donor nearer than this weighs no more than one at this distance.
 NEAREST_KM = 1.0
+# A year of so many places and of their donors is filled at once, in some ten megabytes.
+PLACES_PER_REGION = 256
 
 FILLED_WEATHER = Table(
     "meteorologia_completa",
@@ -43,30 +50,73 @@ def fill_gaps(weather: DataFrame, places: DataFrame, k: int = STAND_INS) -> Data
     """One row per place and date that occurs in ``weather``; ``observed`` if the place has that day itself.
 
     Each measure is the place's own value, or else the weighted mean of its donors' own values of that day, or else
-    null. ``n_estimated`` counts the means. Both inputs are read several times, so they should be stored.
+    null. ``n_estimated`` counts the means. ``weather`` has one row per place and day. Both inputs are read several
+    times, so they should be stored.
+
+    Neighbours share their donors, so places are filled in regions, to each of which a reading travels only once.
     """
-    key, measures = ["codigo_ibge", "data"], list(DAILY_MEASURES)
-    # Dates lie within three centuries, which bounds this list.
-    calendar = weather.agg(F.collect_set("data")).scalar()
-    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    every_day = places.repartition(tasks, "codigo_ibge").withColumn("days", calendar)
-    offered = weather.select(F.col("codigo_ibge").alias("donor"), "data", F.struct(*measures).alias("lent"))
-    contributions = [
-        every_day.select("codigo_ibge", F.explode("days").alias("data")),
-        weather.join(places, "codigo_ibge", "semi").select(*key, *measures, F.lit(True).alias("observed")),
-        tiled_join(materialise(find_donors(places, k), "donors"), offered, ["donor"], "codigo_ibge", "data"),
-    ]
-
-    def estimate(name: str) -> Column:
-        lent = F.col("lent")[name]
-        weight = F.when(lent.isNotNull(), F.col("weight"))
-        return F.when(F.max(name).isNull(), F.sum(lent * weight) / F.sum(weight))
-
-    return union_by_name(contributions).groupBy(key).agg(
-        *(F.coalesce(F.max(name), estimate(name)).alias(name) for name in measures),
-        (F.count("observed") > 0).alias("observed"),
-        sum(estimate(name).isNotNull().cast("int") for name in measures).alias("n_estimated"),
+    calendar = _calendar(weather)
+    numbered, n_places = number_rows(places, [*spatial_order(), "codigo_ibge"], "_number")
+    regions = numbered.select("codigo_ibge", F.ceil(F.col("_number") / PLACES_PER_REGION).alias("region"))
+    own = places.select("codigo_ibge", F.col("codigo_ibge").alias("donor"), F.lit(0.0).alias("weight"))
+    links = materialise(own.unionByName(find_donors(places, k)).join(regions, "codigo_ibge"), "donors")
+
+    offered = weather.select(F.col("codigo_ibge").alias("donor"), "data", F.year("data").alias("ano"), *DAILY_MEASURES)
+    lent = lookup(offered, links.select("donor", "region").distinct(), ["donor"], spread_by=["data"])
+    yearly_links = links.withColumn("ano", F.explode(F.lit(list(calendar)).cast("array<int>")))
+    tasks = task_count(places.sparkSession, n_places * sum(map(len, calendar.values())))
+    # Both sides stem from the links, and only columns named anew keep them apart.
+    wanted, given = (
+        side.toDF(*side.columns).repartition(tasks, "region", "ano").groupBy("region", "ano")
+        for side in (yearly_links, lent)
     )
+    return wanted.cogroup(given).applyInArrow(_region_filler(calendar), FILLED_WEATHER.schema[:-1])
+
+
+def _calendar(weather: DataFrame) -> dict[int, pa.Array]:
+    """The dates that occur, by year. They lie within three centuries, which bounds their number."""
+    days = weather.select("data").distinct().toArrow()["data"].combine_chunks().sort()
+    years = pc.year(days)
+    return {year.as_py(): days.filter(pc.equal(years, year)) for year in years.unique()}
+
+
+def _region_filler(calendar: dict[int, pa.Array]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Fills one region's year. It is a closure so that executors can run it without this package."""
+    measures = list(DAILY_MEASURES)
+
+    def fill(links: pa.Table, readings: pa.Table) -> pa.Table:
+        # A place's link to itself has no weight, and so leads its links.
+        links = links.sort_by([(name, "ascending") for name in ("codigo_ibge", "weight", "donor")])
+        weights, donors, days = links["weight"].to_numpy(), links["donor"].unique(), calendar[links["ano"][0].as_py()]
+        own, linked = np.flatnonzero(weights == 0), pc.index_in(links["donor"], donors).to_numpy()
+        cells = pc.index_in(readings["donor"], donors).to_numpy(), pc.index_in(readings["data"], days).to_numpy()
+
+        def by_link_and_day(values: np.ndarray | bool, absent: float | bool) -> np.ndarray:
+            grid = np.full((len(donors), len(days)), absent)
+            grid[cells] = values
+            return grid[linked]
+
+        filled, n_estimated = {}, np.zeros((len(own), len(days)), np.int32)
+        for name in measures:
+            values = by_link_and_day(readings[name].to_numpy(), np.nan)
+            known = ~np.isnan(values)
+            total = np.add.reduceat(np.where(known, values, 0) * weights[:, None], own)
+            weight = np.add.reduceat(known * weights[:, None], own)
+            estimated = ~known[own] & (weight > 0)
+            n_estimated += estimated
+            result = np.divide(total, weight, out=values[own], where=estimated)
+            filled[name] = pa.array(result.ravel(), from_pandas=True)
+        return pa.table(
+            {
+                "codigo_ibge": links["codigo_ibge"].take(np.repeat(own, len(days))),
+                "data": pa.concat_arrays([days] * len(own)),
+                **filled,
+                "observed": by_link_and_day(True, False)[own].ravel(),
+                "n_estimated": n_estimated.ravel(),
+            }
+        )
+
+    return fill
 
 
 def weather_gap_fill(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:

@@ -51,6 +51,11 @@ def nearest_neighbours(targets: DataFrame, donors: DataFrame, key: str, k: int,
     return nearest.select(key, "nearness", "donor", "distance_km")
 
 
+def spatial_order() -> list[Column]:
+    """Sort keys under which rows that follow one another mostly lie close together."""
+    return [_cell(F.lit(level)) for level in range(1, _LEVELS + 1)]
+
+
 def _cell(level: Column) -> Column:
     """The number of the row's cell in a square grid laid over latitude and longitude."""
     side = F.pow(F.lit(_CELL_SPLIT), level).cast("long")
