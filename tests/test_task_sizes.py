@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from celeiro.lakehouse import tables
 from celeiro.lakehouse.compaction import compact
 from celeiro.lakehouse.star import StoredStar
 from celeiro.operators import frames
+from celeiro.plans import weather
 from celeiro.plans.dimensions import seed_crops
 from celeiro.plans.load import load_delivery
 from celeiro.plans.zoning import RISKS
@@ -74,3 +76,20 @@ def test_compaction_does_not_sort_a_partition_by_its_own_folder(many_periods, mo
     monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
     assert rows_of(compact(lake, tables.RISKS), "id_cultura", "files_after") == [(1, 1)]
     assert (rows_of(lake.read(tables.RISKS)), sorted_by) == (rows, [])
+
+
+def answer(linha: int, days: list[int], rain: list[float | None]) -> tuple:
+    daily = {"time": [f"2024-01-{day:02}" for day in days], "precipitation_sum": rain}
+    return linha, CODE, None, None, dt.datetime(2024, 2, 1), daily
+
+
+def test_a_weather_merge_shuffles_its_days_once_straight_to_their_folders(star, frame, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 2)
+    ddl, merged = weather.WEATHER.feed.ddl, []
+    weather.merge_answers(star, frame([answer(2, [1, 2, 2], [1.0, 2.0, 3.0])], ddl))
+    monkeypatch.setattr(star.lake, "swap_partitions", lambda table, rows: merged.append(rows))
+    batch = [answer(1, [2, 3], [4.0, 5.0]), answer(2, [2] * 4, [6.0] * 4), answer(3, [1], [None])]
+    weather.merge_answers(star, frame(batch, ddl))
+    assert rows_of(merged[0], "linha", "precipitacao_total_mm") == [(1, 5.0), (2, 3.0), (3, None)]
+    plan = executed_plan(merged[0]).partition("Initial Plan")[0]
+    assert re.findall(r"Exchange \w+\((\w+)", plan) == ["ano_mes"]
