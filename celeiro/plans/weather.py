@@ -11,6 +11,7 @@ from celeiro.functions.text import value_of
 from celeiro.lakehouse import tables
 from celeiro.lakehouse.incremental import merge_newest
 from celeiro.lakehouse.star import Star, StoredStar
+from celeiro.lakehouse.store import first_per_table_key
 from celeiro.operators.frames import computed_once
 from celeiro.operators.ranking import first_per_key
 from celeiro.plans.load import FactLoad, run_load
@@ -55,7 +56,11 @@ def readings(answers: DataFrame, star: Star) -> DataFrame:
 
 def latest_readings(answers: DataFrame, star: Star) -> DataFrame:
     """One row per municipality and day: the latest reading, whole, even where an earlier one had more values."""
-    return first_per_key(readings(answers, star), tables.WEATHER.key, [F.desc(name) for name in _READING_VERSION])
+    order = [F.desc(name) for name in _READING_VERSION]
+    if isinstance(star, StoredStar):
+        n_days = answers.agg(F.sum(F.array_size("daily.time"))).first()[0] or 0
+        return first_per_table_key(tables.WEATHER, readings(answers, star), order, n_days)
+    return first_per_key(readings(answers, star), tables.WEATHER.key, order)
 
 
 WEATHER = FactLoad(

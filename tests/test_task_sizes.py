@@ -93,3 +93,12 @@ def test_a_weather_merge_shuffles_its_days_once_straight_to_their_folders(star,
     assert rows_of(merged[0], "linha", "precipitacao_total_mm") == [(1, 5.0), (2, 3.0), (3, None)]
     plan = executed_plan(merged[0]).partition("Initial Plan")[0]
     assert re.findall(r"Exchange \w+\((\w+)", plan) == ["ano_mes"]
+
+
+def test_a_weather_load_sorts_its_days_only_in_tasks_of_bounded_size(star, frame, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 10)
+    answers = frame([answer(linha, [1, 2], [1.0, 2.0]) for linha in range(500)], weather.WEATHER.feed.ddl)
+    days = weather.latest_readings(answers, star)
+    assert rows_of(days, "linha", "precipitacao_total_mm") == [(499, 1.0), (499, 2.0)]
+    assert not re.search("WindowGroupLimit.*Partial", executed_plan(days))
+    assert days.rdd.getNumPartitions() >= 100
