@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,8 @@ def track_crops(landing: Landing, lake: Lakehouse, crops: Sequence[str]) -> Data
     before = materialise(_stored_counts(lake), "crop-counts").withColumnRenamed("n_rows", "rows_before")
     prepare_dimensions(star, landing, CROP_LOADS)
     wanted = star.tracked().where(F.col("nome_padronizado").isin([crop.strip().lower() for crop in crops]))
-    ids = [row.id_cultura for row in wanted.collect()]
+    names = {row.id_cultura: row.nome_padronizado for row in wanted.collect()}
+    ids = list(names)
 
     def add_history(delivery: Delivery) -> None:
         table, crop = delivery.load.table, F.col("id_cultura")
@@ -46,7 +48,8 @@ def track_crops(landing: Landing, lake: Lakehouse, crops: Sequence[str]) -> Data
         present = {row.id_cultura for row in lake.read(table).where(crop.isin(ids)).select(crop).distinct().collect()}
         if absent := [own for own in ids if own not in present]:
             delivery.set_aside(lake, f"{_DELIVERY_PREFIX}{'-'.join(map(str, ids))}")
-            append_once(lake, table, delivery.keyed_rows(star).where(crop.isin(absent)), name)
+            history = _narrowed(delivery, [names[own] for own in absent]).keyed_rows(star)
+            append_once(lake, table, history.where(crop.isin(absent)), name)
 
     run_concurrently(lake.spark, add_history, deliveries, len(deliveries))
     key, facts = ["table_name", "id_cultura"], F.lit([load.table.name for load in CROP_LOADS])
@@ -67,6 +70,14 @@ def add_tracked_crops(
     return track_crops(landed, lake, crops)
 
 
+def _narrowed(delivery: Delivery, crops: Sequence[str]) -> Delivery:
+    """Drop the other crops' rows before they are shuffled or multiplied, unless crops compete for the fact's keys."""
+    key = delivery.load.table.key
+    if delivery.crops is None or key and "id_cultura" not in key:
+        return delivery
+    return dataclasses.replace(delivery, crops=delivery.crops.where(F.col("cultura").isin(*crops)))
+
+
 def _stored_counts(lake: Lakehouse) -> DataFrame:
     stored = union_by_name(
         lake.read(load.table).select(

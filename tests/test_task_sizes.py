@@ -14,12 +14,13 @@ from celeiro.lakehouse import tables
 from celeiro.lakehouse.compaction import compact
 from celeiro.lakehouse.star import StoredStar
 from celeiro.operators import frames
-from celeiro.plans import weather
+from celeiro.plans import tracking, weather, zoning
 from celeiro.plans.dimensions import seed_crops
 from celeiro.plans.load import load_delivery
 from celeiro.plans.zoning import RISKS
 from celeiro.quality import control_totals
-from tests.support import executed_plan, rows_of
+from celeiro.sources import feeds
+from tests.support import executed_plan, land, municipality, rows_of
 
 CODE = "5100001"
 
@@ -102,3 +103,14 @@ def test_a_weather_load_sorts_its_days_only_in_tasks_of_bounded_size(star, frame
     assert rows_of(days, "linha", "precipitacao_total_mm") == [(499, 1.0), (499, 2.0)]
     assert not re.search("WindowGroupLimit.*Partial", executed_plan(days))
     assert days.rdd.getNumPartitions() >= 100
+
+
+def test_only_the_rows_of_new_crops_are_unpivoted(spark, star, tmp_path, monkeypatch):
+    land(tmp_path, feeds.DIRECTORY, [municipality(CODE, "Um")])
+    land(tmp_path, feeds.ZONING, [{"nome_cultura": own, "geocodigo": CODE, "dec1": "20"} for own in ("Soja", "Aveia")])
+    cells = []
+    monkeypatch.setattr(tracking, "CROP_LOADS", (RISKS,))
+    monkeypatch.setattr(zoning, "task_count", lambda spark, n_rows: cells.append(n_rows) or 1)
+    counts = tracking.track_crops(feeds.Landing(spark, tmp_path), star.lake, ["aveia"])
+    assert rows_of(counts.where("rows_after > 0"), "cultura", "rows_after") == [("aveia", 1)]
+    assert cells == [36]
