@@ -12,7 +12,7 @@ from celeiro.lakehouse import tables
 from celeiro.lakehouse.incremental import merge_newest
 from celeiro.lakehouse.star import Star, StoredStar
 from celeiro.lakehouse.store import first_per_table_key
-from celeiro.operators.frames import computed_once
+from celeiro.operators.frames import computed_once, estimated_bytes, task_count
 from celeiro.operators.ranking import first_per_key
 from celeiro.plans.load import FactLoad, run_load
 from celeiro.plans.matching import by_code, municipality_code
@@ -30,6 +30,8 @@ DAILY_MEASURES = {
 }
 
 _READING_VERSION = ("consultado_em", "linha", "posicao")
+# A low guess at the room that a day takes in a landed table, by which a lazy plan is sized without a count.
+_BYTES_PER_DAY = 3
 
 
 def clean_answers(raw: DataFrame) -> DataFrame:
@@ -45,9 +47,11 @@ def explode_days(answers: DataFrame) -> DataFrame:
     )
 
 
-def readings(answers: DataFrame, star: Star) -> DataFrame:
-    """Every dated day of every answer for a known municipality."""
+def readings(answers: DataFrame, star: Star, tasks: int = 1) -> DataFrame:
+    """Every dated day of every answer for a known municipality. Several ``tasks`` get the answers dealt out first."""
     located = by_code(answers, municipality_code("codigo_ibge"), star.municipalities())
+    if tasks > 1:
+        located = located.repartition(tasks, "linha")
     days = computed_once(explode_days(located), "data").where(F.col("data").isNotNull())
     return days.withColumns(
         {"umidade_media": F.lit(None).cast("double"), "estacao_id": F.lit(STATION), "ano_mes": year_month("data")}
@@ -60,7 +64,9 @@ def latest_readings(answers: DataFrame, star: Star) -> DataFrame:
     if isinstance(star, StoredStar):
         n_days = answers.agg(F.sum(F.array_size("daily.time"))).first()[0] or 0
         return first_per_table_key(tables.WEATHER, readings(answers, star), order, n_days)
-    return first_per_key(readings(answers, star), tables.WEATHER.key, order)
+    # Each task sorts its days to drop the repeated ones, and one split of a file can hold tens of millions.
+    tasks = task_count(star.spark, estimated_bytes(answers) // _BYTES_PER_DAY)
+    return first_per_key(readings(answers, star, tasks), tables.WEATHER.key, order)
 
 
 WEATHER = FactLoad(

@@ -16,6 +16,7 @@ from celeiro.lakehouse.star import StoredStar
 from celeiro.operators import frames
 from celeiro.plans import tracking, weather, zoning
 from celeiro.plans.dimensions import seed_crops
+from celeiro.plans.landed import LandedStar
 from celeiro.plans.load import load_delivery
 from celeiro.plans.zoning import RISKS
 from celeiro.quality import control_totals
@@ -114,3 +115,13 @@ def test_only_the_rows_of_new_crops_are_unpivoted(spark, star, tmp_path, monkeyp
     counts = tracking.track_crops(feeds.Landing(spark, tmp_path), star.lake, ["aveia"])
     assert rows_of(counts.where("rows_after > 0"), "cultura", "rows_after") == [("aveia", 1)]
     assert cells == [36]
+
+
+def test_the_answers_of_one_large_file_are_dealt_out_before_their_days_are_sorted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 500)
+    land(tmp_path, feeds.DIRECTORY, [municipality(CODE, "Um")])
+    answers = [answer(linha, [1, 2], [1.0, linha / 7]) for linha in range(701)]
+    land(tmp_path, feeds.WEATHER, [dict(zip(feeds.WEATHER.schema.names, own, strict=True)) for own in answers])
+    days = LandedStar(feeds.Landing(spark, tmp_path)).fact(tables.WEATHER)
+    assert rows_of(days, "linha", "precipitacao_total_mm") == [(700, 1.0), (700, 100.0)]
+    assert int(re.search(r"hashpartitioning\(linha#\w+, (\d+)\)", executed_plan(days))[1]) >= 3
