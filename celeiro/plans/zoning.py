@@ -15,6 +15,9 @@ from celeiro.plans.matching import by_code, municipality_code
 from celeiro.quality import rules
 from celeiro.sources import feeds
 
+# A shuffle to at most this many tasks streams its rows to disk; one to more holds all that a task sends in memory.
+_STREAMED_TASKS = 200
+
 
 def clean_zoning(raw: DataFrame) -> DataFrame:
     return raw.withColumns(
@@ -32,21 +35,29 @@ def unpivot_periods(rows: DataFrame, star: Star) -> DataFrame:
     Every column whose name starts with ``dec`` is a period, named as that column is. A delivery that already has
     ``periodo_plantio`` and ``risco_climatico`` columns passes through.
     """
-    located = by_code(rows, municipality_code("geocodigo"), star.municipalities())
     cells = period_columns(rows.columns)
     periods = [F.lit(name.lower()) for name in cells]
     if {"periodo_plantio", "risco_climatico"} <= set(rows.columns):
         periods.append(F.col("periodo_plantio"))
         cells.append("risco_climatico")
-    if isinstance(star, StoredStar):
-        # A writing task sorts all its fact rows, so the raw rows are dealt out by how many of those they become.
-        # Files in this order also let a request for one municipality skip the row groups of the others.
-        tasks, order = task_count(star.spark, rows.count() * len(cells)), ("cultura", "id_municipio")
-        located = located.repartitionByRange(tasks, *order, "linha").sortWithinPartitions(*order)
+    located = _located_for_storage(rows, star, len(cells)) if isinstance(star, StoredStar) else _located(rows, star)
     long = located.select("*", F.posexplode(F.array(*cells)).alias("_index", "_cell")).where(has_value("_cell"))
     return long.withColumns({"periodo_plantio": F.get(F.array(*periods), "_index"), "risco_climatico": F.col("_cell")})
 
 
+def _located(rows: DataFrame, star: Star) -> DataFrame:
+    return by_code(rows, municipality_code("geocodigo"), star.municipalities())
+
+
+def _located_for_storage(rows: DataFrame, star: Star, n_cells: int) -> DataFrame:
+    """A writing task sorts all its fact rows, so the raw rows are dealt out by how many of those they become."""
+    tasks, order = task_count(star.spark, rows.count() * n_cells), ("cultura", "id_municipio")
+    # Spread first, so that no task holds a whole file split and the ranges are sampled without a second scan.
+    spread = rows.repartition(min(tasks, _STREAMED_TASKS), "linha", "geocodigo")
+    # Files in this order let a request for one municipality skip the row groups of the others.
+    return _located(spread, star).repartitionByRange(tasks, *order, "linha").sortWithinPartitions(*order)
+
+
 RISKS = FactLoad(
     source="zarc",
     feed=feeds.ZONING,

@@ -125,3 +125,11 @@ def test_the_answers_of_one_large_file_are_dealt_out_before_their_days_are_sorte
     days = LandedStar(feeds.Landing(spark, tmp_path)).fact(tables.WEATHER)
     assert rows_of(days, "linha", "precipitacao_total_mm") == [(700, 1.0), (700, 100.0)]
     assert int(re.search(r"hashpartitioning\(linha#\w+, (\d+)\)", executed_plan(days))[1]) >= 3
+
+
+def test_a_file_split_of_risks_is_spread_before_it_is_cut_into_many_ranges(frame, star, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 1)
+    ddl = "linha long, nome_cultura string, geocodigo string, dec1 string"
+    raw = frame([(linha, "Soja", CODE, "20") for linha in range(6)], ddl)
+    plan = executed_plan(RISKS.fact_rows(feeds.ZONING.conform(raw), star))
+    assert re.search(r"(?s)rangepartitioning\(cultura.*, 216\).*hashpartitioning\(linha[^)]*, 200\)", plan)
