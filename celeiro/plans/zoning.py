@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celeiro.functions.calendar import period_columns
@@ -17,6 +17,7 @@ from celeiro.sources import feeds
 
 # A shuffle to at most this many tasks streams its rows to disk; one to more holds all that a task sends in memory.
 _STREAMED_TASKS = 200
+_CELL_SEPARATOR = ";"
 
 
 def clean_zoning(raw: DataFrame) -> DataFrame:
@@ -40,11 +41,29 @@ def unpivot_periods(rows: DataFrame, star: Star) -> DataFrame:
     if {"periodo_plantio", "risco_climatico"} <= set(rows.columns):
         periods.append(F.col("periodo_plantio"))
         cells.append("risco_climatico")
-    located = _located_for_storage(rows, star, len(cells)) if isinstance(star, StoredStar) else _located(rows, star)
-    long = located.select("*", F.posexplode(F.array(*cells)).alias("_index", "_cell")).where(has_value("_cell"))
+    if isinstance(star, StoredStar):
+        located, risks = _located_for_storage(_packed(rows, cells), star, len(cells)), _unpacked()
+    else:
+        located, risks = _located(rows, star), F.array(*cells)
+    long = located.select("*", F.posexplode(risks).alias("_index", "_cell")).where(has_value("_cell"))
     return long.withColumns({"periodo_plantio": F.get(F.array(*periods), "_index"), "risco_climatico": F.col("_cell")})
 
 
+def _packed(rows: DataFrame, cells: list[str]) -> DataFrame:
+    """The rows with their cells as one text, since a shuffle spends 16 bytes on each text however short it is.
+
+    A null cell becomes an empty one, and neither is a risk. Cells that ``split`` would not give back go as a list.
+    """
+    texts = [F.col(name).cast("string") for name in cells]
+    joined = rows.withColumn("_joined", F.concat_ws(_CELL_SEPARATOR, *(F.coalesce(text, F.lit("")) for text in texts)))
+    splits_back = ~F.concat_ws("", *texts).contains(_CELL_SEPARATOR) & F.is_valid_utf8("_joined")
+    return joined.withColumn("_cells", F.when(~splits_back, F.array(*texts))).drop(*cells)
+
+
+def _unpacked() -> Column:
+    return F.coalesce("_cells", F.split("_joined", _CELL_SEPARATOR))
+
+
 def _located(rows: DataFrame, star: Star) -> DataFrame:
     return by_code(rows, municipality_code("geocodigo"), star.municipalities())
 

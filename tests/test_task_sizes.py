@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +19,7 @@ from celeiro.operators import frames
 from celeiro.plans import tracking, weather, zoning
 from celeiro.plans.dimensions import seed_crops
 from celeiro.plans.landed import LandedStar
-from celeiro.plans.load import load_delivery
+from celeiro.plans.load import Delivery, load_delivery
 from celeiro.plans.zoning import RISKS
 from celeiro.quality import control_totals
 from celeiro.sources import feeds
@@ -133,3 +135,22 @@ def test_a_file_split_of_risks_is_spread_before_it_is_cut_into_many_ranges(frame
     raw = frame([(linha, "Soja", CODE, "20") for linha in range(6)], ddl)
     plan = executed_plan(RISKS.fact_rows(feeds.ZONING.conform(raw), star))
     assert re.search(r"(?s)rangepartitioning\(cultura.*, 216\).*hashpartitioning\(linha[^)]*, 200\)", plan)
+
+
+def shuffled_columns(rows) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan carries."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.select("*").explain("formatted")
+    plan = printed.getvalue()
+    return [set(re.findall(r"(\w+)#", own)) for own in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
+
+
+def test_risk_cells_are_shuffled_as_one_text_and_come_back_unchanged(spark, star):
+    # The cells with a separator and with broken UTF-8 are made up for the test.
+    odd = "get(array('30', '20;30', ';', string(X'33FF'), '', NULL, ' 40% '), int(id)) AS dec2"
+    raw = spark.range(7).selectExpr("id linha", "'Soja' nome_cultura", f"'{CODE}' geocodigo", odd, "'20' dec36")
+    rows = Delivery.inspect(star, RISKS, feeds.ZONING.conform(raw)).keyed_rows(star)
+    risks = rows.selectExpr("periodo_plantio", "hex(risco_climatico)")
+    filled = [("dec2", cell) for cell in (b"30", b"20;30", b";", b"3\xff", b" 40% ")] + [("dec36", b"20")] * 7
+    assert sorted(rows_of(risks)) == sorted((period, cell.hex().upper()) for period, cell in filled)
+    assert [names & set(feeds.PERIOD_COLUMNS) for names in shuffled_columns(risks) if "linha" in names] == [set()] * 2
