@@ -64,7 +64,8 @@ def merge_newest(
     """Upsert: keep for each of the table's keys the row with the greatest ``version``; a tie keeps the stored one.
 
     The batch is computed once, and compared on keys and versions alone with the partitions that it falls in, whose
-    paths are returned. Only those in which it wins a row are rewritten. A key must determine its partition.
+    paths are returned. Only those in which it wins a row are rewritten. Where it is newer than all that a partition
+    holds, that is known without shuffling any keys. A key must determine its partition.
 
     With ``few_repeats`` the batch is not first reduced to one row per key, which spares a shuffle. Parts of the
     version that the table does not store must then come last.
@@ -74,23 +75,37 @@ def merge_newest(
     order = [*(F.desc(name) for name in version if name not in unstored), F.asc("_is_new"), *map(F.desc, unstored)]
     offers = rows if few_repeats else first_per_key(rows, table.key, [F.desc(name) for name in version])
     batch = with_bucket(table, materialise(offers.select(*declared_columns(table), *unstored), "batch"))
-    offered = _rows_per_partition(table, batch)
-    touched = sorted(offered)
-    n_stored = lake.read(table, touched).count()
+    touched = _partitions_of(table, batch)
 
-    def winners(paths: list[str]) -> DataFrame:
+    def both_sides(paths: list[str]) -> DataFrame:
         # Not a join: facts compress so well that the planner would broadcast millions of rows from either side.
         new = batch if paths == touched else batch.where(partition_path(table).isin(paths))
-        sides = lake.read(table, paths).withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True))
-        return first_per_table_key(table, union_by_name(sides), order, n_stored + sum(offered.values()))
+        stored = with_bucket(table, lake.read(table, paths))
+        return union_by_name([stored.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True))])
+
+    sizes, changed = _sizes_and_sure_wins(table, both_sides(touched), version[0])
+
+    def winners(paths: list[str]) -> DataFrame:
+        return first_per_table_key(table, both_sides(paths), order, sum(sizes[path] for path in paths))
 
-    if changed := sorted(_rows_per_partition(table, winners(touched).where("_is_new"))) if n_stored else touched:
-        lake.swap_partitions(table, winners(changed))
+    if doubtful := [path for path in touched if path not in changed]:
+        changed.update(_partitions_of(table, winners(doubtful).where("_is_new")))
+    if changed:
+        lake.swap_partitions(table, winners(sorted(changed)))
     return touched
 
 
-def _rows_per_partition(table: Table, rows: DataFrame) -> dict[str, int]:
-    return dict(rows.groupBy(*table.folder_columns).count().select(partition_path(table), "count").collect())
+def _partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    return sorted({path for (path,) in rows[table.folder_columns].distinct().select(partition_path(table)).collect()})
+
+
+def _sizes_and_sure_wins(table: Table, rows: DataFrame, version: str) -> tuple[dict[str, int], set[str]]:
+    """The rows of each partition, and the partitions where some new row has a greater version than all stored ones."""
+    is_new = F.col("_is_new")
+    offered, stored = (F.max(F.when(side, F.col(version))) for side in (is_new, ~is_new))
+    figures = F.count("*").alias("_size"), (F.every(is_new) | (offered > stored)).alias("_wins")
+    found = rows.groupBy(*table.folder_columns).agg(*figures).select(partition_path(table), "_size", "_wins").collect()
+    return {path: size for path, size, _ in found}, {path for path, _, wins in found if wins}
 
 
 def _move_in(lake: Lakehouse, table: Table, attempts: StoragePath) -> None:

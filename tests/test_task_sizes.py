@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from celeiro.lakehouse import tables
+from celeiro.lakehouse import incremental, tables
 from celeiro.lakehouse.compaction import compact
 from celeiro.lakehouse.star import StoredStar
 from celeiro.operators import frames
@@ -154,3 +154,15 @@ def test_risk_cells_are_shuffled_as_one_text_and_come_back_unchanged(spark, star
     filled = [("dec2", cell) for cell in (b"30", b"20;30", b";", b"3\xff", b" 40% ")] + [("dec36", b"20")] * 7
     assert sorted(rows_of(risks)) == sorted((period, cell.hex().upper()) for period, cell in filled)
     assert [names & set(feeds.PERIOD_COLUMNS) for names in shuffled_columns(risks) if "linha" in names] == [set()] * 2
+
+
+def test_only_a_batch_that_may_be_stale_is_compared_by_key_before_it_is_merged(star, frame, monkeypatch):
+    ddl, pick, shuffled = weather.WEATHER.feed.ddl, incremental.first_per_table_key, []
+    weather.merge_answers(star, frame([answer(5, [1, 2], [1.0, 2.0])], ddl))
+    monkeypatch.setattr(incremental, "first_per_table_key", lambda *own: shuffled.append(own[-1]) or pick(*own))
+    *place, _, daily = answer(1, [2], [3.0])
+    weather.merge_answers(star, frame([(*place, dt.datetime(2024, 3, 1), daily)], ddl))
+    assert shuffled == [3]
+    weather.merge_answers(star, frame([answer(9, [2, 3], [4.0, 5.0])], ddl))
+    assert shuffled == [3, 4, 4]
+    assert rows_of(star.lake.read(tables.WEATHER), "linha", "precipitacao_total_mm") == [(1, 3.0), (5, 1.0), (9, 5.0)]
