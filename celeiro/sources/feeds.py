@@ -205,7 +205,7 @@ class Landing:
                 return self._open_table(feed, table)
             if (folder := self.folder / name).exists():
                 # Text is parsed once; counting, validating and loading then read only the columns they need.
-                return materialise(feed.scan(folder), feed.name)
+                return materialise(feed.scan(folder), feed.name, compression="zstd")
         raise MissingFeedError(f"{self.folder} holds neither {feed.name}.parquet nor {feed.name}/")
 
     def _open_table(self, feed: Feed, table: StoragePath) -> DataFrame:

@@ -166,3 +166,12 @@ def test_only_a_batch_that_may_be_stale_is_compared_by_key_before_it_is_merged(s
     weather.merge_answers(star, frame([answer(9, [2, 3], [4.0, 5.0])], ddl))
     assert shuffled == [3, 4, 4]
     assert rows_of(star.lake.read(tables.WEATHER), "linha", "precipitacao_total_mm") == [(1, 3.0), (5, 1.0), (9, 5.0)]
+
+
+def test_the_parsed_copy_of_a_feed_is_compressed_like_the_facts(spark, tmp_path):
+    (folder := tmp_path / feeds.ZONING.name).mkdir()
+    (folder / "zarc_soja.csv").write_text(f"geocodigo;dec1\n{CODE};20\n")
+    rows = feeds.Landing(spark, tmp_path).read(feeds.ZONING)
+    assert rows_of(rows, "nome_cultura", "dec1") == [("soja", "20")]
+    copies = (pq.read_metadata(uri.removeprefix("file://")) for uri in rows.inputFiles())
+    assert {copy.row_group(0).column(0).compression for copy in copies} == {"ZSTD"}
