@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.lakehouse.star import NAMES_BEHIND_IDS
-from celeiro.lakehouse.store import Lakehouse
+from celeiro.lakehouse.store import COMPRESSION, Lakehouse
 from celeiro.lakehouse.tables import FACTS, Table
 from celeiro.operators.frames import materialise, small_table, union_by_name
 from celeiro.operators.joins import lookup
@@ -17,6 +17,7 @@ from celeiro.session import run_concurrently
 ORPHANS = {"id_cultura": "crop_orphans", "id_municipio": "municipality_orphans", "id_mantenedor": "maintainer_orphans"}
 SURPLUS = "surplus_rows"
 _CONCURRENT_COUNTS = 8
+_DAYS_PER_GROUP = 16
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ def check_integrity(lake: Lakehouse) -> IntegrityReport:
     """
     folder = str((lake.run_log / "integrity").new_folder())
     found = union_by_name(part for table in FACTS for part in _findings(lake, table))
-    found.write.parquet(folder, mode="append")
+    found.write.parquet(folder, mode="append", compression=COMPRESSION)
     findings = lake.spark.read.schema(found.schema).parquet(folder)
 
     kinds, faulty_rows = [*ORPHANS.values(), SURPLUS], F.col("n_rows") - (F.col("fault") == SURPLUS).cast("int")
@@ -66,5 +67,20 @@ def _findings(lake: Lakehouse, table: Table) -> list[DataFrame]:
             absent = lookup(counts, dimension.select(surrogate), [surrogate], "anti")
             parts.append(described(absent, fault, [surrogate]))
     if table.key:
-        parts.append(described(rows.groupBy(*table.key).count().where("count > 1"), SURPLUS, list(table.key)))
+        parts.append(described(_rows_per_key(rows, table.key).where("count > 1"), SURPLUS, list(table.key)))
     return parts
+
+
+def _rows_per_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The ``count`` of each key. Where it ends in a date, a run of days is one group with a counter for each day.
+
+    A daily fact has about as many keys as rows, so a group per key would have a task hold its whole file split.
+    """
+    *others, last = key
+    if dict(rows.dtypes)[last] != "date":
+        return rows.groupBy(*key).count()
+    slotted = rows.withColumn("_slot", F.zeroifnull(F.pmod(F.unix_date(last), F.lit(_DAYS_PER_GROUP))))
+    counters = (F.count_if(F.col("_slot") == slot) for slot in range(_DAYS_PER_GROUP))
+    runs = slotted.groupBy(*others, F.date_sub(last, "_slot").alias("_first")).agg(F.array(*counters).alias("_counts"))
+    days = runs.select(*others, "_first", F.posexplode("_counts").alias("_slot", "count")).where("count > 0")
+    return days.select(*others, F.date_add("_first", "_slot").alias(last), "count")

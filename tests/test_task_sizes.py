@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import json
 import re
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from celeiro.lakehouse import incremental, tables
+from celeiro.lakehouse import incremental, integrity, tables
 from celeiro.lakehouse.compaction import compact
 from celeiro.lakehouse.star import StoredStar
 from celeiro.operators import frames
@@ -175,3 +176,14 @@ def test_the_parsed_copy_of_a_feed_is_compressed_like_the_facts(spark, tmp_path)
     assert rows_of(rows, "nome_cultura", "dec1") == [("soja", "20")]
     copies = (pq.read_metadata(uri.removeprefix("file://")) for uri in rows.inputFiles())
     assert {copy.row_group(0).column(0).compression for copy in copies} == {"ZSTD"}
+
+
+def test_repeated_days_are_found_without_a_group_for_each(star, frame):
+    days = [None, *(dt.date(1969, 12, 10) + dt.timedelta(step) for step in range(40))]
+    copies = {(place, day): (index + 2) % 4 for place in (1, None) for index, day in enumerate(days)}
+    stored = [(*key, *[None] * 8, 197001 + copy) for key, n in copies.items() for copy in range(n)]
+    star.lake.append(tables.WEATHER, frame(stored, tables.WEATHER.ddl))
+    repeats = integrity._findings(star.lake, tables.WEATHER)[-1]
+    found = {tuple(json.loads(row.value).values()): row.n_rows for row in repeats.collect()}
+    assert found == {(place, day and day.isoformat()): n for (place, day), n in copies.items() if n > 1}
+    assert ["data" in names for names in shuffled_columns(repeats)] == [False]
