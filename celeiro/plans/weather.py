@@ -29,7 +29,7 @@ DAILY_MEASURES = {
     "temp_media_c": "temperature_2m_mean",
 }
 
-_READING_VERSION = ("consultado_em", "linha", "posicao")
+_READING_VERSION = ("consultado_em", "linha", "_lag")
 # A low guess at the room that a day takes in a landed table, by which a lazy plan is sized without a count.
 _BYTES_PER_DAY = 3
 
@@ -53,6 +53,9 @@ def readings(answers: DataFrame, star: Star, tasks: int = 1) -> DataFrame:
     if tasks > 1:
         located = located.repartition(tasks, "linha")
     days = computed_once(explode_days(located), "data").where(F.col("data").isNotNull())
+    # This orders an answer's readings of one day as ``posicao`` does, but seldom changes from day to day and so
+    # takes next to no room in a compressed shuffle.
+    days = days.withColumn("_lag", F.col("posicao") - F.unix_date("data"))
     return days.withColumns(
         {"umidade_media": F.lit(None).cast("double"), "estacao_id": F.lit(STATION), "ano_mes": year_month("data")}
     )

@@ -187,3 +187,10 @@ def test_repeated_days_are_found_without_a_group_for_each(star, frame):
     found = {tuple(json.loads(row.value).values()): row.n_rows for row in repeats.collect()}
     assert found == {(place, day and day.isoformat()): n for (place, day), n in copies.items() if n > 1}
     assert ["data" in names for names in shuffled_columns(repeats)] == [False]
+
+
+def test_the_last_reading_of_a_day_wins_without_its_position_being_shuffled(star, frame):
+    answers = frame([answer(1, [9, 2, 9, 1, 2], [1.0, 2.0, 3.0, 4.0, 5.0])], weather.WEATHER.feed.ddl)
+    days = weather.latest_readings(answers, star).selectExpr("day(data)", "precipitacao_total_mm")
+    assert rows_of(days) == [(1, 4.0), (2, 5.0), (9, 3.0)]
+    assert ["posicao" in names for names in shuffled_columns(days)] == [False]
