@@ -16,6 +16,8 @@ from celeiro.session import scratch_folder
 
 # Sorting this many narrow fact rows takes a few hundred megabytes.
 ROWS_PER_TASK = 2_000_000
+# A shuffle to at most this many tasks streams its rows to disk; one to more holds all that a task sends in memory.
+STREAMED_TASKS = 200
 # An idle core is worth a task of its own from this share of a full one.
 _LEAST_TASK_SHARE = 1 / 64
 

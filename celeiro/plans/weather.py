@@ -12,7 +12,7 @@ from celeiro.lakehouse import tables
 from celeiro.lakehouse.incremental import merge_newest
 from celeiro.lakehouse.star import Star, StoredStar
 from celeiro.lakehouse.store import first_per_table_key
-from celeiro.operators.frames import computed_once, estimated_bytes, task_count
+from celeiro.operators.frames import STREAMED_TASKS, computed_once, estimated_bytes, task_count
 from celeiro.operators.ranking import first_per_key
 from celeiro.plans.load import FactLoad, run_load
 from celeiro.plans.matching import by_code, municipality_code
@@ -66,7 +66,9 @@ def latest_readings(answers: DataFrame, star: Star) -> DataFrame:
     order = [F.desc(name) for name in _READING_VERSION]
     if isinstance(star, StoredStar):
         n_days = answers.agg(F.sum(F.array_size("daily.time"))).first()[0] or 0
-        return first_per_table_key(tables.WEATHER, readings(answers, star), order, n_days)
+        # Dealing out the answers costs less than spilling all the days of a file split on the way to their folders.
+        days = readings(answers, star, STREAMED_TASKS if task_count(star.spark, n_days) > STREAMED_TASKS else 1)
+        return first_per_table_key(tables.WEATHER, days, order, n_days)
     # Each task sorts its days to drop the repeated ones, and one split of a file can hold tens of millions.
     tasks = task_count(star.spark, estimated_bytes(answers) // _BYTES_PER_DAY)
     return first_per_key(readings(answers, star, tasks), tables.WEATHER.key, order)

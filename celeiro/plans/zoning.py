@@ -9,14 +9,12 @@ from celeiro.functions.calendar import period_columns
 from celeiro.functions.text import has_value, value_of
 from celeiro.lakehouse import tables
 from celeiro.lakehouse.star import Star, StoredStar
-from celeiro.operators.frames import task_count
+from celeiro.operators.frames import STREAMED_TASKS, task_count
 from celeiro.plans.load import FactLoad, run_load
 from celeiro.plans.matching import by_code, municipality_code
 from celeiro.quality import rules
 from celeiro.sources import feeds
 
-# A shuffle to at most this many tasks streams its rows to disk; one to more holds all that a task sends in memory.
-_STREAMED_TASKS = 200
 _CELL_SEPARATOR = ";"
 
 
@@ -72,7 +70,7 @@ def _located_for_storage(rows: DataFrame, star: Star, n_cells: int) -> DataFrame
     """A writing task sorts all its fact rows, so the raw rows are dealt out by how many of those they become."""
     tasks, order = task_count(star.spark, rows.count() * n_cells), ("cultura", "id_municipio")
     # Spread first, so that no task holds a whole file split and the ranges are sampled without a second scan.
-    spread = rows.repartition(min(tasks, _STREAMED_TASKS), "linha", "geocodigo")
+    spread = rows.repartition(min(tasks, STREAMED_TASKS), "linha", "geocodigo")
     # Files in this order let a request for one municipality skip the row groups of the others.
     return _located(spread, star).repartitionByRange(tasks, *order, "linha").sortWithinPartitions(*order)
 

@@ -194,3 +194,11 @@ def test_the_last_reading_of_a_day_wins_without_its_position_being_shuffled(star
     days = weather.latest_readings(answers, star).selectExpr("day(data)", "precipitacao_total_mm")
     assert rows_of(days) == [(1, 4.0), (2, 5.0), (9, 3.0)]
     assert ["posicao" in names for names in shuffled_columns(days)] == [False]
+
+
+def test_a_file_split_of_answers_is_spread_before_its_days_go_to_many_tasks(star, frame, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 1)
+    answers = frame([answer(linha, [1, 2], [1.0, 2.0]) for linha in range(101)], weather.WEATHER.feed.ddl)
+    days = weather.latest_readings(answers, star)
+    assert ["daily" in names for names in shuffled_columns(days)] == [True, False]
+    assert rows_of(days, "linha", "precipitacao_total_mm") == [(100, 1.0), (100, 2.0)]
