@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -130,9 +130,9 @@ def with_bucket(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn(BUCKET, _bucket_of(F.col(table.bucketed_by))) if table.bucketed_by else rows
 
 
-def partition_path(table: Table) -> Column:
+def partition_path(table: Table, value: Callable[[str], Column] = F.col) -> Column:
     """A row's folder within its table, such as ``ano_mes=202401/balde=3``."""
-    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in table.folder_columns))
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value(name).cast("string")) for name in table.folder_columns))
 
 
 def declared_columns(table: Table) -> list[Column]:
@@ -161,7 +161,7 @@ def write_table(table: Table, rows: DataFrame, folder: StoragePath, mode: str, p
         rows = with_bucket(table, rows.select(*declared_columns(table)))
         rows = rows.hint("rebalance", *table.folder_columns) if table.rebalanced else rows
     notes_paths = table.replaced_whole and mode == "overwrite"
-    paths, written = F.collect_set(partition_path(table)) if notes_paths else F.lit(""), Observation()
+    paths, written = _distinct_paths(table) if notes_paths else F.lit(""), Observation()
     rows = rows.observe(written, F.count("*").alias("rows"), F.concat_ws("\n", paths).alias("paths"))
     if table.sorted_by:
         rows = rows.sortWithinPartitions(*table.folder_columns, *table.sorted_by)
@@ -183,6 +183,12 @@ def complete_copies(parent: StoragePath) -> list[StoragePath]:
     return [copy for copy in parent.folders() if (copy / _COMPLETE).exists()]
 
 
+def _distinct_paths(table: Table) -> Column:
+    """The aggregate of the rows' ``partition_path``s, each spelt out once rather than for every row."""
+    folders = F.collect_set(F.struct(*table.folder_columns))
+    return F.transform(folders, lambda folder: partition_path(table, folder.getField))
+
+
 def _partitions_in(folder: StoragePath, depth: int) -> list[str]:
     children = [child for child in folder.folders() if "=" in child.name]
     if depth == 1:

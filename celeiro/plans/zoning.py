@@ -66,13 +66,14 @@ def _located(rows: DataFrame, star: Star) -> DataFrame:
     return by_code(rows, municipality_code("geocodigo"), star.municipalities())
 
 
-def _located_for_storage(rows: DataFrame, star: Star, n_cells: int) -> DataFrame:
+def _located_for_storage(rows: DataFrame, star: StoredStar, n_cells: int) -> DataFrame:
     """A writing task sorts all its fact rows, so the raw rows are dealt out by how many of those they become."""
     tasks, order = task_count(star.spark, rows.count() * n_cells), ("cultura", "id_municipio")
     # Spread first, so that no task holds a whole file split and the ranges are sampled without a second scan.
     spread = rows.repartition(min(tasks, STREAMED_TASKS), "linha", "geocodigo")
+    ranges = _located(spread, star).repartitionByRange(tasks, *order, "linha")
     # Files in this order let a request for one municipality skip the row groups of the others.
-    return _located(spread, star).repartitionByRange(tasks, *order, "linha").sortWithinPartitions(*order)
+    return star.with_ids(ranges, tables.RISKS).sortWithinPartitions(*order)
 
 
 RISKS = FactLoad(

@@ -202,3 +202,12 @@ def test_a_file_split_of_answers_is_spread_before_its_days_go_to_many_tasks(star
     days = weather.latest_readings(answers, star)
     assert ["daily" in names for names in shuffled_columns(days)] == [True, False]
     assert rows_of(days, "linha", "precipitacao_total_mm") == [(100, 1.0), (100, 2.0)]
+
+
+def test_crop_ids_are_looked_up_before_the_periods_are_unpivoted(star, frame):
+    raw = frame([(1, "Soja", CODE, "20")], "linha long, nome_cultura string, geocodigo string, dec1 string")
+    risks = Delivery.inspect(star, RISKS, feeds.ZONING.conform(raw)).keyed_rows(star).select(tables.RISKS.columns)
+    assert rows_of(risks) == [(1, 1, None, "dec1", "20")]
+    after, _, before = executed_plan(risks).partition("Generate posexplode")
+    assert "Join" not in after
+    assert re.search(r"Sort \[cultura\S+ ASC NULLS FIRST, id_municipio", before)
